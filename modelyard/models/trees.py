@@ -54,7 +54,8 @@ class TreeLearner(ABC):
         def fit_one(learner: TreeLearner, subset: int) -> Transformer:
             weight = F.col("_counts")[subset] * F.when(F.col("_label") == 1, learner.positive_weight).otherwise(1.0)
             estimator = learner.estimator().setFeaturesCol("_features").setLabelCol("_label").setWeightCol("_weight")
-            model = estimator.fit(rows.withColumn("_weight", weight).where("_weight > 0"))
+            # The copy lacks the training summary, which would drag the session along to every scoring task.
+            model = estimator.fit(rows.withColumn("_weight", weight).where("_weight > 0")).copy()
             if learner.classifies:
                 model.setProbabilityCol("_probability").setRawPredictionCol("_raw")
             return model.setPredictionCol("_prediction")

@@ -13,14 +13,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from modelyard.functions import ColumnLike, as_column
 from modelyard.functions.numbers import lottery
 from modelyard.operators.joins import Lookup
 from modelyard.operators.reshaping import all_present
 from modelyard.session import shuffle_partitions, single_task_rows
-from modelyard.storage import materialize, materialize_measured
+from modelyard.storage import materialize_measured
 
 # A bucket holds at most 2^14 distinct ids. The other 50 bits are accumulated in two tiers of 25.
 _ID_BUCKET_BITS = 14
@@ -61,10 +61,8 @@ def value_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str] = (
     if rows <= single_task_rows(df.sparkSession):
         return Order(keys)
     point = F.struct(*(part.alias(f"part{place}") for place, part in enumerate([*map(F.col, by), *keys])))
-    buckets = _bucket_count(df)
-    sample = df.select(point.alias("cut")).sample(min(1.0, buckets / rows), seed=0)
-    cuts = materialize(sample.agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
-    return Order(keys, [_cuts_passed(point, cuts.scalar(), 4 * buckets)])
+    sample = df.sample(min(1.0, _bucket_count(df) / rows), seed=0).select(point.alias("cut"))
+    return Order(keys, [_cuts_passed(point, sample)])
 
 
 def order_of(df: DataFrame, order_by: str | Order, by: Sequence[str] = ()) -> Order:
@@ -188,9 +186,12 @@ def _bucket_count(df: DataFrame) -> int:
     return _BUCKETS_PER_PARTITION * shuffle_partitions(df.sparkSession)
 
 
-def _cuts_passed(point: Column, cuts: Column, limit: int) -> Column:
-    """How many of the sorted cuts lie at or below the point, found by bisection."""
-    strides = F.lit([1 << power for power in reversed(range(limit.bit_length()))])
+def _cuts_passed(point: Column, sample: DataFrame) -> Column:
+    """How many of the sampled cuts lie at or below the point, found by bisection."""
+    # As JSON, cuts of any type become one constant, which is the same for every scan and every retry.
+    count, text = sample.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType)))
+    strides = F.lit([1 << power for power in reversed(range(max(count.bit_length(), 1)))])
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)

@@ -48,25 +48,29 @@ def approx_top_values(df: DataFrame, columns: Columns, top: int, counters: int =
     names = list(columns)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.empty(0, np.int64)
-        kept = dict.fromkeys(names, (nothing, nothing))
+        kept = dict.fromkeys(names, np.empty((3, 0), np.int64))
         for batch in batches:
             for name in names:
-                kept[name] = _absorb(*kept[name], batch[name].drop_null().to_numpy(), counters)
-        for name, (values, counts) in kept.items():
+                kept[name] = _absorb(kept[name], batch[name].drop_null().to_numpy(), counters)
+        for name, (values, counts, _) in kept.items():
             yield pa.record_batch({"column_name": pa.repeat(name, len(values)), "value": values, "n": counts})
 
     numbers = df.select(*(column.cast("long").alias(name) for name, column in zip(names, named(columns))))
     summaries = numbers.mapInArrow(summarize, "column_name string, value long, n long")
-    estimate = F.greatest(F.sum("n"), F.lit(1)).alias("n_estimate")
+    estimate = F.sum("n").alias("n_estimate")
     return rank_groups(summaries.groupBy("column_name", "value").agg(estimate), "n_estimate", top)
 
 
-def _absorb(values: np.ndarray, counts: np.ndarray, new: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count new values into a summary. If it overflows, all counts pay for the largest that is evicted."""
-    values, slots = np.unique(np.concatenate([values, new]), return_inverse=True)
-    counts = np.bincount(slots, np.concatenate([counts, np.ones_like(new)]), len(values)).astype(np.int64)
+def _absorb(summary: np.ndarray, new: np.ndarray, counters: int) -> np.ndarray:
+    """Count new values into a summary, whose rows are the values, their counts since admission, and credits.
+
+    If it overflows, the values with the least credit leave, and all others pay the highest credit that left.
+    """
+    entries = np.hstack([summary, [new, np.ones_like(new), np.ones_like(new)]])
+    entries = entries[:, np.argsort(entries[0])]
+    values, starts = np.unique(entries[0], return_index=True)
+    counts, credits = np.add.reduceat(entries[1:], starts, axis=1)
     if len(values) <= counters:
-        return values, counts
-    order = np.argpartition(-counts, counters)
-    return values[order[:counters]], counts[order[:counters]] - counts[order[counters]]
+        return np.stack([values, counts, credits])
+    order = np.argpartition(-credits, counters)
+    return np.stack([values, counts, credits - credits[order[counters]]])[:, order[:counters]]

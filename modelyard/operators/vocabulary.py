@@ -50,14 +50,20 @@ def stack_corpus(df: DataFrame, texts: Texts) -> DataFrame:
     return stacked.select(tokenize("text").alias("words"), start.alias("start"))
 
 
+def count_words(corpus: DataFrame) -> DataFrame:
+    """Each ``word`` with its count ``n``, and ``first``, which orders the words by first appearance."""
+    # An inner explode would have Spark tokenize every text again, only to skip the empty ones early.
+    words = corpus.select("start", F.posexplode_outer("words").alias("position", "word"))
+    first = F.min(F.col("start") + F.col("position")).alias("first")
+    return words.groupBy("word").agg(F.count("*").alias("n"), first).where(F.col("first").isNotNull())
+
+
 def fit_vocabulary(corpus: DataFrame, num_words: int | None = None) -> DataFrame:
     """``word``, ``token_id`` and count ``n``. Ids run from 1 by falling count, ties by first appearance.
 
     With ``num_words``, only the ids below it are listed, and the long tail is never sorted.
     """
-    words = corpus.select("start", F.posexplode_outer("words").alias("position", "word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n"), F.min(F.col("start") + F.col("position")).alias("first"))
-    counts, rows = materialize_measured(counts.where(F.col("first").isNotNull()))
+    counts, rows = materialize_measured(count_words(corpus))
     order = value_order(counts, [-F.col("n"), "first"], rows=rows)
     wanted = None if num_words is None else lambda low, high, total: low < num_words
     ranked = running_sum(counts, F.lit(1), order, wanted=wanted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.models.trees import load_model
@@ -12,7 +12,7 @@ from modelyard.operators.sampling import assign_batches
 from modelyard.plans.clicks.conversion import RAW_TASK, score_clicks
 from modelyard.plans.clicks.features import RAW_FEATURES, raw_examples, read_clicks
 from modelyard.sources.tables import SCHEMAS, train_rows, unlabelled_rows
-from modelyard.storage import Folder, small_table
+from modelyard.storage import Folder
 from modelyard.streaming.batches import (
     BATCH_ID,
     FILES_PER_BATCH,
@@ -34,9 +34,8 @@ def stream_examples(
     sizes = BatchTable(out, "batch_sizes", "n_rows long")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        written = Observation()
-        examples.write(batch.observe(written, F.count("*").alias("n_rows")), batch_id)
-        sizes.write(small_table(spark, [written.get], sizes.schema), batch_id)
+        examples.write(batch, batch_id)
+        sizes.write(examples.read([batch_id]).agg(F.count("*").alias("n_rows")), batch_id)
 
     clicks = raw_examples(train_rows(stream_files(spark, inbox, SCHEMAS["ad_clicks"], files_per_batch)))
     for_each_batch(clicks.select("click_id", F.array(*RAW_FEATURES).alias("features"), "label"), append, out)

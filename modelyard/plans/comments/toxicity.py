@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.epochs import Schedule, Training, train_network
+from modelyard.models.epochs import Schedule, Training, read_history, train_network
 from modelyard.operators.joins import attach_columns
 from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import binary_report
@@ -41,6 +41,7 @@ def comment_toxicity_scoring(
     scored = out.write("predictions", rows.select("comment_id", "is_test", "split", *_by_label("scores"), "truths"))
     last_steps = [
         lambda: encoder.save(out.child("model")),
+        lambda: out.write("epochs", read_history(out.child("model"))),
         lambda: out.write("held_out_metrics", _label_report(scored.where(F.col("split") == VALID))),
         lambda: _submit(unlabelled_rows(ids), unlabelled_rows(scored), out),
     ]

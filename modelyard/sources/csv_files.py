@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from modelyard.operators.ordering import head
 from modelyard.operators.profiles import per_column
 from modelyard.operators.reshaping import union_rows
 
@@ -18,7 +19,6 @@ INTEGER_PATTERN = r"[+-]?+\d++"
 NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_csv(
@@ -58,6 +58,11 @@ def read_csv(
     return raw.select(*(column.alias(name) for name, column in typed.items()), malformed)
 
 
+def read_prefix(spark: SparkSession, path: str, schema: StructType | str, n: int, order_by: str) -> DataFrame:
+    """The first ``n`` records by a unique column, since many files have no order of their own."""
+    return head(read_csv(spark, path, schema), n, order_by)
+
+
 def read_csv_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read every field as text, under the names in the header."""
     return _reader(spark, line_end).csv(path)
@@ -90,12 +95,7 @@ def infer_kinds(texts: DataFrame, missing: Sequence[str] = ("",)) -> DataFrame:
     return per_column(texts, facts)
 
 
-def write_csv(df: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write new files that :func:`read_csv` reads back unchanged. Null is an empty field."""
-    df.write.options(**DIALECT, lineSep=line_end, timestampNTZFormat=TIME_FORMAT).csv(path)
-
-
-def _reader(spark: SparkSession, line_end: str | None):
+def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
     reader = spark.read.options(**DIALECT)
     return reader.options(multiLine=True, lineSep=line_end) if line_end else reader
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,10 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_measured(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize ``df`` and take one aggregate, by default the row count, in the same pass."""
-    observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    stored = materialize(df.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    # An Observation object would leave the session unserializable in Spark 4.1, which breaks Spark ML's models.
+    observed = df.observe("measure", F.count("*") if measure is None else measure)
+    stored = materialize(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    return stored, (metrics.apply("measure").get(0) if metrics.contains("measure") else None) or 0
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,11 @@ class BatchTable:
     def batch_ids(self) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in self.folder.find(f"{self.name}/{BATCH_ID}=*")]
 
-    def read(self) -> DataFrame:
-        schema = f"{self.schema}, {BATCH_ID} long"
-        return self.folder.read(self.name, schema) if self.batch_ids() else small_table(self.folder.spark, [], schema)
+    def read(self, batches: Container[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones without listing the files of the others."""
+        spark, root, schema = self.folder.spark, self.folder.path(self.name), f"{self.schema}, {BATCH_ID} long"
+        paths = [f"{root}/{BATCH_ID}={batch}" for batch in self.batch_ids() if batches is None or batch in batches]
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class KeyedTable:
 
     def _since_snapshot(self, before: int | None) -> DataFrame:
         last = max((batch for batch in self.versions.batch_ids() if before is None or batch < before), default=-1)
-        return self.versions.read().where(F.col(BATCH_ID).between(last - last % self.snapshot_every, last))
+        return self.versions.read(range(last - last % self.snapshot_every, last + 1))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.key, BATCH_ID)]

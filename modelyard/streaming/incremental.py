@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -63,12 +64,11 @@ def fit_incremental(stream: DataFrame, holdout: DataFrame, task: Task, folder: F
                 raise RuntimeError(f"chunk {chunk_no} arrived before chunk {learned + 1}")
             with Examples.pack(batch.where(F.col("chunk_no") == chunk_no), task.key, parts, rows=rows) as chunk:
                 model = model.update(chunk)
-            predicted = linear_margin(task.features, model.weights) > 0
             entry = {
                 "chunk_no": chunk_no,
                 "rows_seen": model.rows_seen,
                 "weights": model.weights,
-                "accuracy": holdout.agg(accuracy(F.col(task.label) == 1, predicted)).first()[0],
+                "accuracy": progressive_validation([model.weights], holdout, task)[0],
                 "precision": model.precision.ravel(),
             }
             folder.append(_HISTORY, small_table(folder.spark, [entry], _HISTORY_SCHEMA))
@@ -79,6 +79,13 @@ def fit_incremental(stream: DataFrame, holdout: DataFrame, task: Task, folder: F
     return _read_history(folder).drop("precision")
 
 
+def progressive_validation(weight_history: Sequence[Sequence[float]], holdout: DataFrame, task: Task) -> list[float]:
+    """The holdout's accuracy under each set of weights, from one pass over it."""
+    positive = F.col(task.label) == 1
+    scores = [accuracy(positive, linear_margin(task.features, weights) > 0) for weights in weight_history]
+    return list(holdout.agg(*scores).first())
+
+
 def _read_history(folder: Folder) -> DataFrame:
     if folder.holds(_HISTORY):
         return folder.read(_HISTORY, _HISTORY_SCHEMA)
