@@ -9,3 +9,8 @@ ColumnLike = Column | str
 def as_column(column: ColumnLike) -> Column:
     """Accept a column's name wherever a column is expected."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that SQL and ``col`` take literally, dots and spaces included."""
+    return "`" + name.replace("`", "``") + "`"

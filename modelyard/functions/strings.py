@@ -15,7 +15,7 @@ NAME_PATTERN = r"(?s)^(.*), (.*\.)"
 
 # Words end at spaces, tabs, line feeds and all ASCII punctuation but the apostrophe.
 WORD_SEPARATORS = " \t\n" + string.punctuation.replace("'", "")
-_WORD_PATTERN = "[^" + "".join("\\" + character for character in WORD_SEPARATORS) + "]+"
+_SEPARATOR_CLASS = "".join("\\" + character for character in WORD_SEPARATORS)
 
 
 class NameParts(NamedTuple):
@@ -48,7 +48,7 @@ def first_item(column: ColumnLike, separator: str = ",") -> Column:
 
 def tokenize(column: ColumnLike) -> Column:
     """The lower-cased words of a whole text, in order."""
-    return F.regexp_extract_all(F.lower(column), F.lit(_WORD_PATTERN), 0)
+    return F.array_remove(F.split(F.lower(column), f"[{_SEPARATOR_CLASS}]+"), "")
 
 
 def text_length(column: ColumnLike, unit: str) -> Column:
@@ -56,5 +56,5 @@ def text_length(column: ColumnLike, unit: str) -> Column:
     if unit == "characters":
         return F.length(column)
     if unit == "words":
-        return F.regexp_count(column, F.lit(_WORD_PATTERN))
+        return F.regexp_count(column, F.lit(f"[^{_SEPARATOR_CLASS}]+"))
     raise ValueError(f"unknown unit of length: {unit!r}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,20 +17,22 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import lottery
 from modelyard.operators.matrices import Matrix
 
-_SMALLEST_PARTITION_CELLS = 1 << 18
+_SMALLEST_PARTITION_CELLS = 1 << 19
 _LARGEST_PARTITION_CELLS = 1 << 25
 
 # The most partial sums that one task, or the application, adds up.
 FAN_IN = 32
+_SUMS_SCHEMA = "part long, sums binary"
 
 
 def partitions_for(cells: int) -> int:
     """How many partitions a training matrix gets.
 
-    Both their number and their size grow with the data, the size up to a bound. Nothing else has a say, so a
-    model comes out the same on any cluster.
+    Both their number and their size grow with the data, the size up to a bound; powers of two fill the cores
+    evenly. Nothing but the data has a say, so a model comes out the same on any cluster.
     """
-    return max(2, math.ceil(math.sqrt(cells / _SMALLEST_PARTITION_CELLS)), math.ceil(cells / _LARGEST_PARTITION_CELLS))
+    balanced = 2 ** round(math.log2(max(cells / _SMALLEST_PARTITION_CELLS, 4)) / 2)
+    return max(balanced, math.ceil(cells / _LARGEST_PARTITION_CELLS))
 
 
 def deal(df: DataFrame, key: str, partitions: int, seed: int = 0) -> DataFrame:
@@ -75,27 +78,25 @@ class Examples:
 
     def total(self, partial: Callable[..., Sequence[np.ndarray | float]]) -> list[np.ndarray]:
         """One pass: call ``partial`` with each partition's matrices, and add up each of the arrays it returns."""
+        if not self.rows:
+            raise ValueError("there are no rows to learn from")
         *edges, width = accumulate(self.widths)
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = [np.frombuffer(cell.as_buffer(), np.float32) for batch in batches for cell in batch["cells"]]
             if pieces:
                 sums = partial(*np.split(np.concatenate(pieces).reshape(-1, width), edges, axis=1))
-                yield _sums_row(TaskContext.get().partitionId(), [np.asarray(part, np.float64) for part in sums])
+                yield _sums_row(TaskContext.get().partitionId(), sums)
 
-        def merge(group: pa.Table) -> pa.Table:
-            rows = group.to_pylist()
-            return pa.Table.from_batches([_sums_row(rows[0]["part"] // FAN_IN, _add_up(rows))])
+        def merge(team: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_sums_row(team["team"][0].as_py(), _add_up(team))])
 
         sums, parts = self.blocks.mapInArrow(summarize, _SUMS_SCHEMA), self.partitions
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
             teams = sums.withColumn("team", F.floor(F.col("part") / FAN_IN)).repartition(parts, "team")
             sums = teams.groupBy("team").applyInArrow(merge, _SUMS_SCHEMA)
-        rows = sums.collect()
-        if not rows:
-            raise ValueError("there are no rows to learn from")
-        return _add_up(rows)
+        return _add_up(sums.toArrow())
 
     def __enter__(self) -> Examples:
         return self
@@ -104,18 +105,19 @@ class Examples:
         self.blocks.unpersist()
 
 
-_SUMS_SCHEMA = "part long, shapes array<array<long>>, sums array<binary>"
+def _sums_row(part: int, sums: Sequence[np.ndarray | float]) -> pa.RecordBatch:
+    packed = io.BytesIO()
+    for array in sums:
+        np.save(packed, array, allow_pickle=False)
+    return pa.record_batch({"part": [part], "sums": [packed.getvalue()]})
 
 
-def _sums_row(part: int, sums: Sequence[np.ndarray]) -> pa.RecordBatch:
-    shapes = pa.array([[list(array.shape) for array in sums]], pa.list_(pa.list_(pa.int64())))
-    return pa.record_batch({"part": [part], "shapes": shapes, "sums": [[array.tobytes() for array in sums]]})
+def _add_up(parts: pa.Table) -> list[np.ndarray]:
+    """Add in the order of the partitions, so that rounding doesn't depend on which task ended first."""
 
+    def unpack(cell: pa.BinaryScalar) -> Iterator[np.ndarray]:
+        packed = pa.BufferReader(cell.as_buffer())
+        while packed.tell() < packed.size():
+            yield np.load(packed).astype(np.float64)
 
-def _add_up(rows: Sequence) -> list[np.ndarray]:
-    """Add in the order of the partitions, so that rounding doesn't depend on which task ended first."""
-    rows = sorted(rows, key=lambda row: row["part"])
-    return [
-        sum(np.frombuffer(row["sums"][place]) for row in rows).reshape(shape)
-        for place, shape in enumerate(rows[0]["shapes"])
-    ]
+    return [sum(arrays) for arrays in zip(*map(unpack, parts.sort_by("part")["sums"]))]

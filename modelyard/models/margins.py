@@ -18,7 +18,7 @@ from modelyard.operators.matrices import Step
 
 log = logging.getLogger(__name__)
 
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 2048
 _REMEMBERED_STEPS = 20
 
 
@@ -66,9 +66,10 @@ def fit_margins(
             inputs, targets, counts = (matrix[start : start + _ROWS_AT_ONCE] for matrix in matrices)
             yield np.hstack([expand(inputs), np.ones((len(inputs), 1), np.float32)]), targets, counts
 
-    def moments(*matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wide = (features.astype(np.float64) for features, _, _ in blocks(*matrices))
-        return sum(features.T @ features for features in wide), matrices[-1].sum(axis=0, dtype=np.float64)
+    def moments(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The Gram matrix only steers the search, so a block of each partition's shuffled rows stands for the rest.
+        features = next(blocks(inputs, targets, counts))[0]
+        return features.T @ features * (len(inputs) / len(features)), counts.sum(axis=0, dtype=np.float64)
 
     gram, sizes = examples.total(moments)
     shape = (len(gram), len(costs), n_subsets, n_targets)
@@ -108,10 +109,11 @@ def _minimize(
     weights, reach = np.zeros(shape), np.ones(shape[1])
     value, slope = objective(weights)
     memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-    for _ in range(max_passes):
+    for done in range(max_passes):
         direction = _descent(slope, memory, precondition)
         unfinished = -_dot(slope, direction) > 2 * tolerance * value
         if not unfinished.any():
+            log.debug("%d margin models converged after %d passes", shape[1], done + 1)
             return weights
         move = direction * reach * unfinished
         new_value, new_slope = objective(weights + move)

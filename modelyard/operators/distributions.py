@@ -7,14 +7,13 @@ counts, so ties and hot groups shrink before the first shuffle, and no task ever
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions import quoted
 from modelyard.operators.frequencies import value_counts
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import running_sum, value_order
@@ -27,6 +26,19 @@ STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum")
 _FENCE_TOLERANCE = 1e-9
 _SMALLEST_DENSITY = 1e-12
 
+_MEAN = "sum(repeats * value) / sum(repeats)"
+# Spark has no weighted variance. Covariances are centred as they accumulate, so this form of the weighted sum
+# of squared deviations keeps its digits where the mean dwarfs the spread; raw squares would not.
+_SQUARES = f"count(*) * (covar_pop(repeats * value, value) - {_MEAN} * covar_pop(repeats, value))"
+_MOMENTS = {
+    "n": "sum(repeats)",
+    "n_distinct": "count(*)",
+    "mean": _MEAN,
+    "std": f"sqrt(try_divide(greatest({_SQUARES}, 0), sum(repeats) - 1))",
+    "minimum": "min(value)",
+    "maximum": "max(value)",
+}
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -39,7 +51,7 @@ class Distribution:
     @classmethod
     def of(cls, df: DataFrame, columns: Columns, by: Sequence[str] = ()) -> Distribution:
         numbers = {name: column.cast("double") for name, column in zip(columns, named(columns))}
-        counts = value_counts(df, numbers, by).where(~F.isnan("value")).withColumnRenamed("n", "repeats")
+        counts = value_counts(df, numbers, by).where("NOT isnan(value)").withColumnRenamed("n", "repeats")
         stored, rows = materialize_measured(counts)
         return cls(stored, [*by, "column_name"], rows)
 
@@ -49,20 +61,17 @@ class Distribution:
 
     def moments(self) -> DataFrame:
         """Per series: ``n``, ``n_distinct``, ``mean``, sample ``std``, ``minimum`` and ``maximum``."""
-        return self.counts.groupBy(*self.series).agg(*named(_moments()))
+        return self.counts.groupBy(*self.series).agg(*_aggregates(_MOMENTS))
 
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """The moments, and exact quantiles that are interpolated linearly between neighbouring values."""
         order = value_order(self.counts, ["value"], self.series, self.rows)
-
-        def holds_a_quantile(low: Column, high: Column, total: Column) -> Column:
-            places = [(total - 1) * share for share in quantiles.values()]
-            return reduce(operator.or_, ((low <= F.ceil(place)) & (F.floor(place) < high) for place in places))
-
-        ranked = running_sum(self.counts, "repeats", order, self.series, holds_a_quantile).groupBy(*self.series)
-        picks = named({name: _quantile(share) for name, share in quantiles.items()})
+        places = [f"({{total}} - 1) * {share}D" for share in quantiles.values()]
+        wanted = " OR ".join(f"({{low}} <= ceil({place}) AND floor({place}) < {{high}})" for place in places)
+        ranked = running_sum(self.counts, "repeats", order, self.series, wanted).groupBy(*self.series)
+        picks = _aggregates({name: _quantile(share) for name, share in quantiles.items()})
         if not order.tiers:
-            return ranked.agg(*named(_moments()), *picks)
+            return ranked.agg(*_aggregates(_MOMENTS), *picks)
         return self.moments().join(ranked.agg(*picks), list(self.series))
 
     def density_histogram(self, max_bins: int = 50) -> DataFrame:
@@ -129,25 +138,12 @@ class Distribution:
         return figures.attach(self.counts, self.series).where(F.col("n").isNotNull())
 
 
-def _moments() -> dict[str, Column]:
-    value, repeats = F.col("value"), F.col("repeats")
-    n = F.sum(repeats)
-    mean = F.sum(repeats * value) / n
-    # Spark has no weighted variance. Covariances are centred as they accumulate, so this form of the weighted
-    # sum of squared deviations keeps its digits where the mean dwarfs the spread; raw squares would not.
-    squares = F.count("*") * (F.covar_pop(repeats * value, value) - mean * F.covar_pop(repeats, value))
-    return {
-        "n": n,
-        "n_distinct": F.count("*"),
-        "mean": mean,
-        "std": F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), n - 1)),
-        "minimum": F.min(value),
-        "maximum": F.max(value),
-    }
-
-
-def _quantile(share: float) -> Column:
+def _quantile(share: float) -> str:
     """Pick the two values around place ``share * (n - 1)`` from rows that carry their running count."""
-    place = (F.col("sum_of_group") - 1) * share
-    below, above = (F.max(F.when(F.col("sum_before") <= side(place), F.col("value"))) for side in (F.floor, F.ceil))
-    return below + (above - below) * F.max(place - F.floor(place))
+    place = f"((sum_of_group - 1) * {share}D)"
+    below, above = (f"max(value) FILTER (WHERE sum_before <= {side}({place}))" for side in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * max({place} - floor({place}))"
+
+
+def _aggregates(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

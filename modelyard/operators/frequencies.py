@@ -24,10 +24,9 @@ def value_counts(
 
     Each entry of ``subsets`` adds a count, under its name, of the rows that meet its condition.
     """
-    subsets = dict(subsets or {})
-    values = long_form(df.withColumns(subsets), columns, [*by, *subsets]).where(all_present(by))
-    counts = {"n": F.count("*"), **{name: F.count_if(name) for name in subsets}}
-    return values.groupBy(*by, "column_name", "value").agg(*named(counts))
+    values = long_form(df.where(all_present(by)), columns, df.columns if subsets else by)
+    counts = [F.count_if(condition).alias(name) for name, condition in (subsets or {}).items()]
+    return values.groupBy(*by, "column_name", "value").agg(F.expr("count(*) AS n"), *counts)
 
 
 def aligned_counts(df: DataFrame, columns: Columns, subsets: Mapping[str, Column]) -> DataFrame:

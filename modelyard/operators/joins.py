@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql import types as T
 
-from modelyard.functions.numbers import row_sum
+from modelyard.functions import quoted
 from modelyard.operators.reshaping import all_present
 from modelyard.session import broadcast_bytes, shuffle_partitions
 from modelyard.storage import materialize, materialize_measured
@@ -31,8 +31,8 @@ class Lookup:
 
     @classmethod
     def of(cls, df: DataFrame) -> Lookup:
-        widths = [_bytes(F.col(field.name), field.dataType) for field in df.schema]
-        table, size = materialize_measured(df, F.sum(row_sum(F.lit(16), *widths)))
+        widths = " + ".join(_bytes(quoted(field.name), field.dataType) for field in df.schema)
+        table, size = materialize_measured(df, F.expr(f"sum(16L + {widths})"))
         return cls(table, size <= broadcast_bytes(df.sparkSession))
 
     def part(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
@@ -75,7 +75,7 @@ def attach_columns(template: DataFrame, values: DataFrame, key: Sequence[str]) -
 
 def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     theirs = {name: f"_lookup_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    condition = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in theirs.items()))
     return left.join(right.withColumnsRenamed(theirs), condition, "left").drop(*theirs.values())
 
 
@@ -87,16 +87,14 @@ def _salts_of_busy_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
     return materialize(counts.select(*on, n_salts.alias("_n_salts")).where("_n_salts > 1"))
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """About how many bytes a value takes in a row."""
-    if isinstance(kind, (StringType, BinaryType)):
-        payload = F.octet_length(value)
-    elif isinstance(kind, StructType):
-        payload = row_sum(*(_bytes(value[field.name], field.dataType) for field in kind))
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        payload = 8 * F.array_size(value)
-    elif isinstance(kind, ArrayType):
-        payload = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes(item, kind.elementType))
+def _bytes(value: str, kind: T.DataType) -> str:
+    """In SQL: about how many bytes a value takes in a row."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        payload = f"octet_length({value})"
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        payload = f"8L * array_size({value})"
+    elif isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.UserDefinedType)):
+        payload = f"octet_length(CAST({value} AS string))"
     else:
-        return F.lit(8)
-    return 8 + F.coalesce(payload, F.lit(0))
+        return "8"
+    return f"8L + coalesce({payload}, 0)"

@@ -7,7 +7,7 @@ its bucket's carry. A row's bucket follows from its own values, so a retried tas
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
-from modelyard.functions import ColumnLike, as_column
+from modelyard.functions import ColumnLike, as_column, quoted
 from modelyard.functions.numbers import lottery
-from modelyard.operators.joins import Lookup
 from modelyard.operators.reshaping import all_present
 from modelyard.session import shuffle_partitions, single_task_rows
 from modelyard.storage import materialize_measured
@@ -27,15 +26,22 @@ _ID_BUCKET_BITS = 14
 _ID_TIER_BITS = 25
 _BUCKETS_PER_PARTITION = 16
 
-BucketFilter = Callable[[Column, Column, Column], Column]
-
 
 @dataclass(frozen=True)
 class Order:
-    """Ascending sort keys, and ever finer bucket numbers that never decrease along them."""
+    """Ascending sort keys, and ever finer bucket numbers that never decrease along them.
+
+    The bucket numbers may use working columns, which ``steps`` sets one after the other.
+    """
 
     keys: Sequence[Column]
     tiers: Sequence[Column] = ()
+    steps: Sequence[tuple[str, Column]] = ()
+
+    def add_tiers(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
+        for name, column in self.steps:
+            df = df.withColumn(name, column)
+        return df.withColumns(dict(zip(names, self.tiers))).drop(*dict(self.steps))
 
 
 def id_order(name: str) -> Order:
@@ -61,8 +67,8 @@ def value_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str] = (
     if rows <= single_task_rows(df.sparkSession):
         return Order(keys)
     point = F.struct(*(part.alias(f"part{place}") for place, part in enumerate([*map(F.col, by), *keys])))
-    sample = df.sample(min(1.0, _bucket_count(df) / rows), seed=0).select(point.alias("cut"))
-    return Order(keys, [_cuts_passed(point, sample)])
+    sample = df.sample(min(1.0, _bucket_count(df) / rows), seed=0).select(point.alias("_point"))
+    return Order(keys, [F.col("_range")], [("_point", point), *_bisection(sample)])
 
 
 def order_of(df: DataFrame, order_by: str | Order, by: Sequence[str] = ()) -> Order:
@@ -101,12 +107,12 @@ def add_rank(
 
 
 def running_sum(
-    df: DataFrame, weight: ColumnLike, order: Order, by: Sequence[str] = (), wanted: BucketFilter | None = None
+    df: DataFrame, weight: ColumnLike, order: Order, by: Sequence[str] = (), wanted: str | None = None
 ) -> DataFrame:
     """Add ``sum_before``, the weight of a group's earlier rows, and ``sum_of_group``.
 
-    ``wanted(low, high, total)`` tells whether the caller needs the rows whose running weight lies from ``low``
-    up to ``high``. Buckets that aren't wanted may be left out before they are shuffled and sorted.
+    ``wanted`` is an SQL condition on ``{low}``, ``{high}`` and ``{total}`` that tells whether the caller needs
+    the rows whose running weight lies in that range. Other buckets may be left out before they are shuffled.
     """
     summed = _scan(df, as_column(weight), order, by, _SUM, wanted)
     return summed.withColumnsRenamed({"_before": "sum_before", "_total": "sum_of_group"})
@@ -114,7 +120,7 @@ def running_sum(
 
 def running_min(df: DataFrame, value: ColumnLike, order: Order, by: Sequence[str], output: str) -> DataFrame:
     """Add the smallest value among a group's rows up to and including this one."""
-    scanned = _scan(df, as_column(value), order, by, _MIN, None)
+    scanned = _scan(df, as_column(value), order, by, _MIN)
     return scanned.withColumn(output, F.least("_before", as_column(value))).drop("_before", "_total")
 
 
@@ -137,63 +143,63 @@ def head(df: DataFrame, n: int, order_by: str) -> DataFrame:
 
 
 class _Fold(NamedTuple):
-    """An aggregate, and how to join two of its results, of which either may be null."""
+    """In SQL: an aggregate of ``_value``, and how to join two of its results, of which either may be null."""
 
-    aggregate: Callable[[ColumnLike], Column]
-    merge: Callable[[Column, Column], Column]
+    aggregate: str
+    merge: str
 
 
-_SUM = _Fold(F.sum, lambda first, second: F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0)))
-_MIN = _Fold(F.min, F.least)
+_SUM = _Fold("sum(_value)", "coalesce({}, 0) + coalesce({}, 0)")
+_MIN = _Fold("min(_value)", "least({}, {})")
 
 
 def _scan(
-    df: DataFrame, value: Column, order: Order, by: Sequence[str], fold: _Fold, wanted: BucketFilter | None
+    df: DataFrame, value: Column, order: Order, by: Sequence[str], fold: _Fold, wanted: str | None = None
 ) -> DataFrame:
-    # Tiers that can't be null keep the optimizer from adding filters that would defeat shuffle reuse.
-    tiers = {f"_tier{level}": F.coalesce(tier, F.lit(0)) for level, tier in enumerate(order.tiers)}
-    rows = df.where(all_present(by)).withColumns({**tiers, "_value": value})
-    return _scan_tiers(rows, by, list(tiers), order.keys, fold, wanted).select(*df.columns, "_before", "_total")
+    """Add ``_before`` and ``_total``, the fold over a group's earlier rows and over all of them."""
+    tiers = [f"_tier{level}" for level in range(len(order.tiers))]
+    keys = {f"_key{place}": key for place, key in enumerate(order.keys)}
+    rows = order.add_tiers(df.where(all_present(by)), tiers).withColumns({**keys, "_value": value})
+    return _scan_tiers(rows, by, tiers, list(keys), fold, wanted).drop(*tiers, *keys, "_value")
 
 
 def _scan_tiers(
-    rows: DataFrame,
-    by: Sequence[str],
-    tiers: Sequence[str],
-    keys: Sequence[ColumnLike],
-    fold: _Fold,
-    wanted: BucketFilter | None = None,
+    rows: DataFrame, by: Sequence[str], tiers: list[str], keys: list[str], fold: _Fold, wanted: str | None = None
 ) -> DataFrame:
     bucket = [*by, *tiers]
-    window = Window.partitionBy(*bucket).orderBy(*keys)
-    folded = fold.aggregate("_value")
-    earlier = folded.over(window.rowsBetween(Window.unboundedPreceding, -1))
+    partition = f"PARTITION BY {', '.join(map(quoted, bucket))}" if bucket else ""
+    window = f"{fold.aggregate} OVER ({partition} ORDER BY {', '.join(keys)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier, whole = f"{window} 1 PRECEDING)", f"{window} UNBOUNDED FOLLOWING)"
     if not tiers:
-        whole = folded.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return rows.withColumns({"_before": fold.merge(F.lit(None), earlier), "_total": whole})
+        return rows.selectExpr("*", f"{fold.merge.format('NULL', earlier)} AS _before", f"{whole} AS _total")
 
-    buckets = _scan_tiers(rows.groupBy(*bucket).agg(folded.alias("_value")), by, tiers[:-1], tiers[-1:], fold)
-    carry = [*bucket, F.col("_before").alias("_carry"), "_total"]
-    if wanted is None:
-        joined = rows.join(buckets.select(*carry), bucket, "left")
+    sums, n_sums = materialize_measured(rows.groupBy(*bucket).agg(F.expr(f"{fold.aggregate} AS _value")))
+    few = n_sums <= single_task_rows(rows.sparkSession)
+    if few:
+        sums = _scan_tiers(sums.coalesce(1), by, [], tiers, fold)
     else:
-        needed = buckets.where(wanted(F.col("_before"), F.col("_before") + F.col("_value"), F.col("_total")))
-        joined = rows.join(Lookup.of(needed.select(*carry)).hinted(), bucket)
-    return joined.withColumn("_before", fold.merge(F.col("_carry"), earlier)).drop("_carry")
+        sums = _scan_tiers(sums, by, tiers[:-1], tiers[-1:], fold)
+    if wanted:
+        sums = sums.where(wanted.format(low="_before", high="(_before + _value)", total="_total"))
+    carries = sums.drop("_value").withColumnRenamed("_before", "_carry").hint("broadcast" if few else "merge")
+    joined = rows.join(carries, bucket, "inner" if wanted else "left")
+    return joined.selectExpr("*", f"{fold.merge.format('_carry', earlier)} AS _before").drop("_carry")
 
 
 def _bucket_count(df: DataFrame) -> int:
     return _BUCKETS_PER_PARTITION * shuffle_partitions(df.sparkSession)
 
 
-def _cuts_passed(point: Column, sample: DataFrame) -> Column:
-    """How many of the sampled cuts lie at or below the point, found by bisection."""
-    # As JSON, cuts of any type become one constant, which is the same for every scan and every retry.
-    count, text = sample.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType)))
-    strides = F.lit([1 << power for power in reversed(range(max(count.bit_length(), 1)))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+def _bisection(sample: DataFrame) -> list[tuple[str, Column]]:
+    """Steps that leave in ``_range`` how many of the sampled points lie at or below a row's ``_point``.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    Each step is a projection of its own, which Spark compiles; a loop over an array would be interpreted.
+    As JSON, points of any type become constants, which are the same for every scan and every retry.
+    """
+    cuts = sample.selectExpr("transform(sort_array(collect_list(_point)), cut -> to_json(cut))").first()[0]
+    kind, steps = ArrayType(sample.schema["_point"].dataType), [("_range", F.lit(0))]
+    for power in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), kind)
+        passed = F.when(F.get(middles, F.col("_range")) <= F.col("_point"), 1).otherwise(0)
+        steps.append(("_range", F.shiftleft("_range", 1).bitwiseOR(passed)))
+    return steps

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
 
+from modelyard.functions import quoted
 from modelyard.operators.distributions import STATISTICS, Distribution
 from modelyard.operators.reshaping import all_present, named
 
@@ -19,12 +20,12 @@ def per_column(df: DataFrame, facts: Facts, columns: Sequence[str] | None = None
 
     ``column_no`` is the column's place among those asked for, from 1.
     """
-    columns = [name for name in df.columns if name not in by] if columns is None else columns
+    columns = _chosen(df, columns, by)
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(place).alias("column_no"),
-            *named(facts(F.col("`" + name.replace("`", "``") + "`"), df.schema[name].dataType)),
+            *named(facts(F.col(quoted(name)), df.schema[name].dataType)),
         )
         for place, name in enumerate(columns, start=1)
     ]
@@ -54,16 +55,26 @@ def null_report(df: DataFrame, columns: Sequence[str] | None = None, by: Sequenc
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Each column's exact number of different non-null values, and whether it holds a null."""
-
-    def facts(column: Column, _: DataType) -> dict[str, Column]:
-        return {"n_distinct": F.count_distinct(column), "has_null": F.count(column) < F.count("*")}
-
-    return per_column(df, facts, columns, by)
+    columns = _chosen(df, columns, by)
+    # Columns of one type share a slot. Several count_distinct calls would shuffle one slot per column instead.
+    types = {name: "bigint" if kind in ("tinyint", "smallint", "int") else kind for name, kind in df.dtypes}
+    slots = sorted({types[name] for name in columns})
+    cells = [
+        ", ".join([str(place), *(f"CAST({quoted(name) if slot == types[name] else 'NULL'} AS {slot})" for slot in slots)])
+        for place, name in enumerate(columns, start=1)
+    ]
+    values = ", ".join(f"slot{place}" for place in range(len(slots)))
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, {values})"
+    seen = df.where(all_present(by)).selectExpr(*map(quoted, by), stacked).distinct()
+    filled = F.expr(" OR ".join(f"slot{place} IS NOT NULL" for place in range(len(slots))))
+    counts = seen.groupBy(*by, "column_no").agg(F.count_if(filled).alias("n_distinct"), F.bool_or(~filled).alias("has_null"))
+    name = F.element_at(F.lit(list(columns)), F.col("column_no")).alias("column_name")
+    return counts.select(*by, name, "column_no", "n_distinct", "has_null")
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """:func:`table_info` with exact statistics, which are null for columns without numbers."""
-    columns = [name for name in df.columns if name not in by] if columns is None else columns
+    columns = _chosen(df, columns, by)
     info = table_info(df, columns, by)
     numeric = numeric_columns(df.select(*columns))
     if not numeric:
@@ -80,3 +91,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
+def _chosen(df: DataFrame, columns: Sequence[str] | None, by: Sequence[str]) -> Sequence[str]:
+    return [name for name in df.columns if name not in by] if columns is None else columns

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions import ColumnLike, as_column
+from modelyard.functions import ColumnLike, as_column, quoted
 
 Columns = Sequence[str] | Mapping[str, ColumnLike]
 
@@ -42,4 +42,4 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, the test reaches the scan."""
-    return reduce(lambda known, name: known & F.col(name).isNotNull(), columns, F.lit(True))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")

@@ -6,13 +6,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import clip, lottery
+from modelyard.functions.numbers import lottery
 from modelyard.functions.times import to_period
 from modelyard.operators.frequencies import value_counts
-from modelyard.operators.reshaping import all_present, long_form
+from modelyard.operators.reshaping import all_present, long_form, named
 from modelyard.session import shuffle_partitions
 
 NORMAL_95 = 1.96
@@ -50,33 +52,40 @@ def bootstrap_intervals(
     """
     series = [*by, "column_name"]
     counts = value_counts(df, {name: F.col(name).cast("double") for name in columns}, by)
-    exact = counts.groupBy(*series).agg(
-        F.sum("n").alias("n"),
-        (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-    )
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sums = [(*key, *_resampled_sums(cells, resamples)) for key, cells in batch.groupby(series, sort=False)]
-            yield pd.DataFrame(sums, columns=[*series, "totals", "sizes"])
-
-    seeded = counts.withColumn("seed", lottery(F.struct(*series, "value"), seed, "bootstrap"))
-    spread = seeded.repartitionByRange(shuffle_partitions(df.sparkSession), *series, "value")
-    schema = f"{counts.select(*series).schema.toDDL()}, totals array<double>, sizes array<long>"
-    parts = spread.sortWithinPartitions(*series, "value").mapInPandas(resample, schema)
-    sums = parts.select(*series, F.posexplode(F.arrays_zip("totals", "sizes")).alias("resample", "part"))
-    means = sums.groupBy(*series, "resample").agg(F.try_divide(F.sum("part.totals"), F.sum("part.sizes")).alias("mean"))
-    ends = means.groupBy(*series).agg(F.percentile("mean", [0.025, 0.975]).alias("ends"))
-    low, high = (clip(F.col("ends")[end], F.col("minimum"), F.col("maximum")) for end in (0, 1))
-    return exact.join(ends, series, "left").select(*series, "n", "mean", low.alias("ci_low"), high.alias("ci_high"))
-
-
-def _resampled_sums(cells: pd.DataFrame, resamples: int) -> tuple[np.ndarray, np.ndarray]:
-    totals, sizes = np.zeros(resamples), np.zeros(resamples, np.int64)
+            yield pd.DataFrame(sums, columns=[*series, "minimum", "maximum", "totals", "sizes"])
+
+    # Ranges keep a small series together, so that it yields few sums, and still split a large one.
+    spread = counts.repartitionByRange(shuffle_partitions(df.sparkSession), *series, "value")
+    seeded = spread.withColumn("seed", lottery(F.struct(*series, "value"), seed, "bootstrap"))
+    fields = "minimum double, maximum double, totals array<double>, sizes array<double>"
+    parts = seeded.sortWithinPartitions(*series, "value").mapInPandas(
+        resample, f"{counts.select(*series).schema.toDDL()}, {fields}"
+    )
+    added = {name: vector_to_array(Summarizer.sum(array_to_vector(F.col(name)))) for name in ("totals", "sizes")}
+    sums = parts.groupBy(*series).agg(*named({"minimum": F.min("minimum"), "maximum": F.max("maximum"), **added}))
+    resampled = F.slice(F.zip_with("totals", "sizes", F.try_divide), 2, resamples)
+    means = sums.withColumn("means", F.sort_array(F.array_compact(resampled)))
+    figures = {"n": F.col("sizes")[0].cast("long"), "mean": F.col("totals")[0] / F.col("sizes")[0]}
+    for name, share in {"ci_low": 0.025, "ci_high": 0.975}.items():
+        figures[name] = F.least(F.greatest(_percentile_of_sorted("means", share), "minimum"), "maximum")
+    return means.select(*series, *named(figures))
+
+
+def _resampled_sums(cells: pd.DataFrame, resamples: int) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """The extremes, and the sum and number of values: first of the data itself, then of each resample."""
+    totals, sizes = np.zeros(1 + resamples), np.zeros(1 + resamples)
     for value, repeats, seed in zip(cells["value"], cells["n"], cells["seed"]):
-        drawn = np.random.default_rng(seed % 2**64).poisson(repeats, resamples)
+        drawn = np.append(repeats, np.random.default_rng(seed % 2**64).poisson(repeats, resamples))
         totals += value * drawn
         sizes += drawn
-    return totals, sizes
+    return cells["value"].min(), cells["value"].max(), totals, sizes
+
+
+def _percentile_of_sorted(array: str, share: float) -> Column:
+    place = (F.size(array) - 1) * share
+    below, above = (F.get(array, side(place).cast("int")) for side in (F.floor, F.ceil))
+    return below + (above - below) * (place - F.floor(place))

@@ -65,7 +65,7 @@ def fit_vocabulary(corpus: DataFrame, num_words: int | None = None) -> DataFrame
     """
     counts, rows = materialize_measured(count_words(corpus))
     order = value_order(counts, [-F.col("n"), "first"], rows=rows)
-    wanted = None if num_words is None else lambda low, high, total: low < num_words
+    wanted = None if num_words is None else f"{{low}} < {num_words}"
     ranked = running_sum(counts, F.lit(1), order, wanted=wanted)
     entries = ranked.select("word", (F.col("sum_before") + 1).alias("token_id"), "n")
     return entries if num_words is None else entries.where(F.col("token_id") < num_words)

@@ -15,10 +15,18 @@ BROADCAST_BYTES = "spark.modelyard.broadcastBytes"
 SINGLE_TASK_ROWS = "spark.modelyard.singleTaskRows"
 CONCURRENT_ACTIONS = "spark.modelyard.concurrentActions"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark then removes the checkpoints that it wrote as soon as no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "modelyard", master: str | None = None, **settings: str) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **settings})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from modelyard.functions import quoted
 from modelyard.operators.ordering import head
 from modelyard.operators.profiles import per_column
 from modelyard.operators.reshaping import union_rows
@@ -48,12 +49,12 @@ def read_csv(
     mode = "PERMISSIVE" if keep_malformed else "FAILFAST"
     raw = reader.options(mode=mode, columnNameOfCorruptRecord=MALFORMED, enforceSchema=False).csv(path)
 
-    texts = {name: _unless_missing(_quoted(name), missing) for name in fields.names}
+    texts = {name: _unless_missing(F.col(quoted(name)), missing) for name in fields.names}
     if not keep_malformed:
         return raw.select(*(texts[field.name].cast(field.dataType).alias(field.name) for field in fields))
     typed = {field.name: texts[field.name].try_cast(field.dataType) for field in fields}
     unreadable = F.array_contains(F.array(*(texts[name].isNotNull() & typed[name].isNull() for name in typed)), True)
-    record = F.array_join(F.array(*map(_quoted, fields.names)), ",", "")
+    record = F.array_join(F.array(*map(quoted, fields.names)), ",", "")
     malformed = F.coalesce(MALFORMED, F.when(unreadable, record)).alias(MALFORMED)
     return raw.select(*(column.alias(name) for name, column in typed.items()), malformed)
 
@@ -100,9 +101,5 @@ def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
     return reader.options(multiLine=True, lineSep=line_end) if line_end else reader
 
 
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _unless_missing(text: Column, missing: Sequence[str]) -> Column:
     return F.when(~text.isin(*missing), text)

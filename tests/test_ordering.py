@@ -41,8 +41,8 @@ def test_running_sum_and_minimum(spark, frame):
 
 def test_a_hot_group_is_cut_into_many_small_buckets(spark, frame, as_if_huge):
     table = spark.createDataFrame(frame)
-    (bucket,) = value_order(table, ["name"], ["team"]).tiers
-    assert table.groupBy("team", bucket).count().agg(F.max("count")).first()[0] < len(frame) / 10
+    bucketed = value_order(table, ["name"], ["team"]).add_tiers(table, ["bucket"])
+    assert bucketed.groupBy("team", "bucket").count().agg(F.max("count")).first()[0] < len(frame) / 10
 
 
 @pytest.mark.parametrize(("key", "n"), [("id", 300), ("id", 0), ("id", 10**6), ("name", 7)])
