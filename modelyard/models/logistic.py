@@ -27,9 +27,9 @@ def fit_logistic(df: DataFrame, task: Task, penalty: float) -> DataFrame:
 
     The weights minimize the mean log loss plus ``penalty / 2`` times their squares. The intercept is free.
     """
-    rows = []
-    if df.select(task.label).distinct().count() > 1:
-        scaled = Scaler.fit(df, task.features).standardize(df)
+    rows, scaler = [], Scaler.fit(df, [*task.features, task.label])
+    if scaler.factors[task.label]:
+        scaled = df.withColumns({name: scaler.scaled(name) for name in task.features})
         learner = LogisticRegression(regParam=penalty, standardization=False, tol=1e-10, maxIter=500)
         model = learner.fit(scaled.select(task.vector().alias("features"), F.col(task.label).alias("label")))
         weights = zip([*task.features, "intercept"], [*model.coefficients.toArray(), model.intercept])

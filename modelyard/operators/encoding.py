@@ -79,7 +79,7 @@ class Dictionary:
 
     def encode(self, df: DataFrame, column: str, output: str, unknown: int = UNKNOWN) -> DataFrame:
         """Add the code of a column's value, or ``unknown`` for a value that training didn't show."""
-        coded = _entries_of(self.entries, column, "code", output).attach(df, [column])
+        coded = _entries_of(self.entries, column, "code", output).attach(df, [column], null_matches=True)
         return coded.withColumn(output, F.coalesce(output, F.lit(unknown)))
 
 

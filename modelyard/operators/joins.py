@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions import quoted
-from modelyard.operators.reshaping import all_present
 from modelyard.session import broadcast_bytes, shuffle_partitions
 from modelyard.storage import materialize, materialize_measured
 
@@ -41,24 +40,24 @@ class Lookup:
 
     def hinted(self) -> DataFrame:
         """The table, marked for broadcast if it is small; for joins whose keys are known to be even."""
-        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+        return self.table.hint("broadcast" if self.is_small else "merge")
 
-    def attach(self, df: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Add the table's other columns to every row of ``df``. Null is a key like any other."""
+    def attach(self, df: DataFrame, on: Sequence[str], null_matches: bool = False) -> DataFrame:
+        """Add the table's other columns to every row of ``df``. A null key finds nothing unless ``null_matches``."""
         if self.is_small:
-            return _left_join(df, self.hinted(), on)
+            return _left_join(df, self.hinted(), on, null_matches)
         salts = F.broadcast(_salts_of_busy_keys(df, on))
-        n_salts = F.coalesce("_n_salts", F.lit(1))
+        rows, entries = (_left_join(side, salts, on, True).fillna({"_n_salts": 1}) for side in (df, self.table))
         # The partition number also separates exact copies of a row, and is the same when a task is retried.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), n_salts)
-        rows = _left_join(df, salts, on).withColumn("_salt", salt).drop("_n_salts")
-        copies = _left_join(self.table, salts, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return _left_join(rows, copies.drop("_n_salts").hint("merge"), [*on, "_salt"]).drop("_salt")
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), "_n_salts"))
+        entries = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+        joined = _left_join(rows.drop("_n_salts"), entries.drop("_n_salts").hint("merge"), [*on, "_salt"], null_matches)
+        return joined.drop("_salt")
 
 
 def add_group_count(df: DataFrame, keys: Sequence[str], column: str, output: str) -> DataFrame:
     """Give each row the number of rows with its keys that have a value in ``column``."""
-    counts = df.where(all_present(keys)).groupBy(*keys).agg(F.count(column).alias(output))
+    counts = df.groupBy(*keys).agg(F.count(column).alias(output))
     return Lookup.of(counts).attach(df, keys)
 
 
@@ -73,9 +72,9 @@ def attach_columns(template: DataFrame, values: DataFrame, key: Sequence[str]) -
     return joined.withColumns({name: F.coalesce(new, name) for name, new in given.items()}).drop(*given.values())
 
 
-def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    theirs = {name: f"_lookup_{name}" for name in on}
-    condition = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in theirs.items()))
+def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str], null_matches: bool) -> DataFrame:
+    theirs, equals = {name: f"_lookup_{name}" for name in on}, "<=>" if null_matches else "="
+    condition = F.expr(" AND ".join(f"{quoted(name)} {equals} {quoted(other)}" for name, other in theirs.items()))
     return left.join(right.withColumnsRenamed(theirs), condition, "left").drop(*theirs.values())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql.types import DataType
 from modelyard.operators.distributions import QUARTILES
 from modelyard.operators.frequencies import rank_groups
 from modelyard.operators.profiles import per_column
-from modelyard.operators.reshaping import Columns, all_present, long_form, named
+from modelyard.operators.reshaping import all_present, long_form, named
+
+_BATCHES_AT_ONCE = 20
 
 
 def approx_distinct_counts(
@@ -39,34 +42,33 @@ def approx_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return values.groupBy(*by, "column_name").agg(*named(figures))
 
 
-def approx_top_values(df: DataFrame, columns: Columns, top: int, counters: int = 20_000) -> DataFrame:
-    """The most frequent values of integer columns, as ``column_name, value, n_estimate, place``.
+def approx_top_values(df: DataFrame, column: str, top: int, counters: int = 20_000) -> DataFrame:
+    """The most frequent values of an integer or time column, as ``column_name, value, n_estimate, place``.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` values per column. Added up, the summaries
-    undercount no value by more than ``rows / counters``.
+    Each task keeps a Misra-Gries summary of at most ``counters`` values. Added up, the summaries undercount no
+    value by more than ``rows / counters``.
     """
-    names = list(columns)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = dict.fromkeys(names, np.empty((3, 0), np.int64))
-        for batch in batches:
-            for name in names:
-                kept[name] = _absorb(kept[name], batch[name].drop_null().to_numpy(), counters)
-        for name, (values, counts, _) in kept.items():
-            yield pa.record_batch({"column_name": pa.repeat(name, len(values)), "value": values, "n": counts})
+        summary, kind = np.empty((3, 0), np.int64), None
+        while arrays := [batch["value"] for batch in islice(batches, _BATCHES_AT_ONCE)]:
+            summary, kind = _absorb(summary, pa.concat_arrays(arrays).cast(pa.int64()), counters), arrays[0].type
+        if kind:
+            yield pa.record_batch({"value": pa.array(summary[0]).cast(kind), "n": summary[1]})
 
-    numbers = df.select(*(column.cast("long").alias(name) for name, column in zip(names, named(columns))))
-    summaries = numbers.mapInArrow(summarize, "column_name string, value long, n long")
-    estimate = F.sum("n").alias("n_estimate")
-    return rank_groups(summaries.groupBy("column_name", "value").agg(estimate), "n_estimate", top)
+    values = df.select(F.col(column).alias("value")).where("value IS NOT NULL")
+    summaries = values.mapInArrow(summarize, f"{values.schema.toDDL()}, n long")
+    merged = summaries.groupBy(F.lit(column).alias("column_name"), "value").agg(F.sum("n").alias("n_estimate"))
+    return rank_groups(merged, "n_estimate", top)
 
 
-def _absorb(summary: np.ndarray, new: np.ndarray, counters: int) -> np.ndarray:
+def _absorb(summary: np.ndarray, new: pa.Array, counters: int) -> np.ndarray:
     """Count new values into a summary, whose rows are the values, their counts since admission, and credits.
 
     If it overflows, the values with the least credit leave, and all others pay the highest credit that left.
     """
-    entries = np.hstack([summary, [new, np.ones_like(new), np.ones_like(new)]])
+    arrived, times = np.unique(new, return_counts=True)
+    entries = np.hstack([summary, [arrived, times, times]])
     entries = entries[:, np.argsort(entries[0])]
     values, starts = np.unique(entries[0], return_index=True)
     counts, credits = np.add.reduceat(entries[1:], starts, axis=1)

@@ -88,12 +88,12 @@ def click_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def click_top_values_approx(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
     """Estimate the busiest addresses and seconds of the train log in bounded memory."""
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
-    numbers = {"ip": "ip", "click_time": F.timestamp_diff("SECOND", origin, "click_time")}
-    busiest = approx_top_values(train_rows(read_clicks(spark, data_dir)), numbers, top)
-    time = to_period(F.timestamp_add("SECOND", "value", origin), "second")
-    text = F.when(F.col("column_name") == "click_time", time).otherwise(F.col("value").cast("string"))
-    return busiest.select("column_name", "place", text.alias("value_text"), "n_estimate")
+    clicks = train_rows(read_clicks(spark, data_dir))
+    texts = {"ip": F.col("value").cast("string"), "click_time": to_period("value", "second")}
+    return union_rows(
+        approx_top_values(clicks, name, top).select("column_name", "place", text.alias("value_text"), "n_estimate")
+        for name, text in texts.items()
+    )
 
 
 def click_dominant_values(spark: SparkSession, data_dir: str, *, min_share: float = 0.05) -> DataFrame:

@@ -15,14 +15,19 @@ def read_pixel_table(spark: SparkSession, path: str, labelled: bool) -> DataFram
 
     A line that isn't a whole image keeps its number, its ``line_text`` and a ``reason``, which is otherwise null.
     """
-    lines = read_numbered_lines(spark, path, header=True).withColumn("fields", F.split("line_text", ","))
-    label = F.nullif(F.col("fields")[0], F.lit("")) if labelled else F.lit(None).cast("string")
-    values = F.slice("fields", 1 + labelled, PIXELS + 1).try_cast("array<int>")
-    parsed = lines.withColumns({"label": label, "digit": label.try_cast("int"), "pixels": values})
+    line = F.col("line_text")
+    label = F.nullif(first_item(line), F.lit("")) if labelled else F.lit(None).cast("string")
+    fields = F.substr(line, F.instr(line, ",") + 1) if labelled else line
+    # Read as a JSON list, the fields are parsed in place, several times faster than by splitting and casting.
+    listed = F.concat(F.lit("["), F.when(~fields.contains("]"), fields), F.lit("]"))
+    pixels = F.from_json(listed, "array<int>", {"allowNumericLeadingZeros": "true"})
+    lines = read_numbered_lines(spark, path, header=True)
+    parsed = lines.withColumns({"digit": label.try_cast("int"), "pixels": pixels})
+    # The last test is null, and so fails, if any pixel is.
     is_grey = (F.array_min("pixels") >= 0) & (F.array_max("pixels") <= MAX_GREY) & ~F.array_contains("pixels", -1)
     reason = (
-        F.when(F.size("pixels") != PIXELS, f"not {PIXELS} pixels")
+        F.when(F.array_size("pixels") != PIXELS, f"not {PIXELS} pixels")
         .when(~F.coalesce(is_grey, F.lit(False)), "a pixel is not a grey value")
-        .when(F.col("label").isNotNull() & F.col("digit").isNull(), "the label is not a number")
+        .when(label.isNotNull() & F.col("digit").isNull(), "the label is not a number")
     )
     return parsed.select(F.col("line_no").alias("row_no"), "digit", "pixels", reason.alias("reason"), "line_text")
