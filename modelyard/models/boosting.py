@@ -11,16 +11,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.models.examples import deal, partitions_for
 from modelyard.models.learners import Task
 from modelyard.models.trees import BoostedTrees
 from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import roc_auc
 from modelyard.operators.sampling import FIT, VALID
 
+WeightedTrees = Sequence[tuple[DecisionTreeRegressionModel, float]]
+
 HISTORY_SCHEMA = "round int, fit_auc double, valid_auc double"
 
 
@@ -29,7 +32,7 @@ class StoppedBoosting:
     """Boosted trees, of which those up to ``best_round`` count, and the AUC after each round that was run."""
 
     task: Task
-    model: GBTClassificationModel
+    trees: WeightedTrees
     best_round: int
     history: Sequence[dict]
 
@@ -39,7 +42,7 @@ class StoppedBoosting:
 
     def probability(self, df: DataFrame, output: str) -> DataFrame:
         """Add the probability of class 1."""
-        rows, terms = _terms(df, self.task, self.model, self.best_round)
+        rows, terms = _terms(df, self.task, self.trees[: self.best_round])
         margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         kept = [name for name in df.columns if name != output]
         return rows.select(*kept, (1 / (1 + F.exp(-2 * margin))).alias(output))
@@ -50,15 +53,16 @@ def boost_until_stale(df: DataFrame, task: Task, learner: BoostedTrees, patience
 
     Without ``patience`` all rounds are run and kept.
     """
-    rounds = learner.rounds if patience is None else min(learner.rounds, 2 * patience)
+    rounds = learner.rounds if patience is None else min(learner.rounds, 3 * patience)
     while True:
         (model,) = replace(learner, rounds=rounds).fit(df.where(F.col("split") == FIT), task).models
-        history = _auc_by_round(df, task, model, rounds)
+        trees = list(zip(model.trees, model.treeWeights))
+        history = _auc_by_round(df, task, trees)
         if patience is None:
-            return StoppedBoosting(task, model, rounds, history)
+            return StoppedBoosting(task, trees, rounds, history)
         best, last = best_and_last_round([entry["valid_auc"] or 0.0 for entry in history], patience)
         if last - best >= patience or rounds == learner.rounds:
-            return StoppedBoosting(task, model, best, history[:last])
+            return StoppedBoosting(task, trees, best, history[:last])
         rounds = min(learner.rounds, 2 * rounds)
 
 
@@ -73,8 +77,9 @@ def best_and_last_round(scores: Sequence[float], patience: int) -> tuple[int, in
     return best, len(scores)
 
 
-def _auc_by_round(df: DataFrame, task: Task, model: GBTClassificationModel, rounds: int) -> list[dict]:
-    rows, terms = _terms(df, task, model, rounds)
+def _auc_by_round(df: DataFrame, task: Task, trees: WeightedTrees) -> list[dict]:
+    rounds = len(trees)
+    rows, terms = _terms(deal(df, task.key, partitions_for(16 * rounds * df.count())), task, trees)
     margins = Matrix.of_array(terms, rounds).then(lambda block: np.cumsum(block, axis=1)).to_column("double")
     staged = rows.select("split", task.label, F.posexplode_outer(margins).alias("place", "margin"))
     aucs = {(row.split, row.place): row.auc for row in roc_auc(staged, task.label, "margin", ["split", "place"]).collect()}
@@ -84,10 +89,10 @@ def _auc_by_round(df: DataFrame, task: Task, model: GBTClassificationModel, roun
     ]
 
 
-def _terms(df: DataFrame, task: Task, model: GBTClassificationModel, rounds: int) -> tuple[DataFrame, Column]:
-    """The rows, and over them the array of what each of the first trees adds to the margin."""
+def _terms(df: DataFrame, task: Task, trees: WeightedTrees) -> tuple[DataFrame, Column]:
+    """The rows, and over them the array of what each tree adds to the margin."""
     rows, terms = df.withColumn("_features", task.vector()), []
-    for place, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights)):
+    for place, (tree, weight) in enumerate(trees):
         rows = tree.setFeaturesCol("_features").setPredictionCol(f"_tree{place}").transform(rows)
         terms.append(F.col(f"_tree{place}") * weight)
     return rows, F.array(*terms)

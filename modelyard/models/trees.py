@@ -13,8 +13,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,28 @@ from modelyard.storage import Folder, materialize, small_table
 _SCRATCH_COLUMNS = ("_prediction", "_probability", "_raw")
 
 
+def _without_tree_wrappers(estimator_type: type, model_type: type) -> type:
+    """The same estimator, but its models wrap their trees for Python only on request.
+
+    PySpark's search for a model's parameters evaluates the cached property ``trees``. For hundreds of trees that
+    takes as long as the fit; a plain property is skipped.
+    """
+
+    class Model(model_type):
+        trees = property(lambda self: super(Model, self).trees)
+
+    class LeanEstimator(estimator_type):
+        def _create_model(self, java_model: object) -> Model:
+            return Model(java_model)
+
+    return LeanEstimator
+
+
+_ForestClassifier = _without_tree_wrappers(RandomForestClassifier, RandomForestClassificationModel)
+_ForestRegressor = _without_tree_wrappers(RandomForestRegressor, RandomForestRegressionModel)
+_BoostedClassifier = _without_tree_wrappers(GBTClassifier, GBTClassificationModel)
+
+
 class TreeLearner(ABC):
     """Lays the rows out once, and fits all the models that are asked for side by side."""
 
@@ -86,7 +113,7 @@ class Forest(TreeLearner):
     seed: int = 0
 
     def estimator(self) -> Estimator:
-        return (RandomForestClassifier if self.classifies else RandomForestRegressor)(
+        return (_ForestClassifier if self.classifies else _ForestRegressor)(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=math.ceil(self.min_split / 2),
@@ -115,7 +142,7 @@ class BoostedTrees(TreeLearner):
     seed: int = 0
 
     def estimator(self) -> Estimator:
-        return GBTClassifier(
+        return _BoostedClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,

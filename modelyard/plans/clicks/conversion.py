@@ -45,9 +45,10 @@ NEGATIVES_PER_POSITIVE = 3
 CODE_BINS = 255
 BASELINE = BoostedTrees(rounds=250, depth=3, rate=0.05, min_split=6, bins=CODE_BINS)
 BOOSTED = BoostedTrees(rounds=250, depth=5, rate=0.05, bins=CODE_BINS)
-# Ten levels are the most that keep a tree within 1,400 leaves.
+# Ten levels are the most that keep a tree within 1,400 leaves. Spark ML has no penalty on leaves, so a
+# smallest split keeps deep trees from memorizing single clicks.
 WEIGHTED = BoostedTrees(
-    rounds=200, depth=10, rate=0.3, row_share=0.9, feature_share=0.7, positive_weight=9, bins=CODE_BINS
+    rounds=200, depth=10, rate=0.3, min_split=40, row_share=0.9, feature_share=0.7, positive_weight=9, bins=CODE_BINS
 )
 UNVALIDATED_ROUNDS = 30
 MAX_HELD_OUT = 10_000
@@ -59,14 +60,14 @@ def click_conversion_boosted(
     """Fit boosted trees on a balanced draw of the log, and give each test click a download probability."""
     clicks, out = read_clicks(spark, data_dir), Folder.for_job(spark, "click_conversion_boosted", out_dir)
     model, codes = _fit_boosted(clicks, trees, out)
-    return _submit(model.probability(apply_features(unlabelled_rows(clicks), codes), "is_attributed"), out)
+    return _submit(model.probability(_test_features(spark, data_dir, codes), "is_attributed"), out)
 
 
 def click_boosted_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Score the test clicks with the ``model`` folder that ``click_conversion_boosted`` saved."""
     saved = Folder(spark, model_dir)
     model, codes = TreeCommittee.load(saved.child("trees"), BUILT_TASK), saved.read("frequent_codes")
-    rows = apply_features(unlabelled_rows(read_clicks(spark, data_dir)), FrequentCodes.from_table(codes))
+    rows = _test_features(spark, data_dir, FrequentCodes.from_table(codes))
     return _submit(model.probability(rows, "is_attributed"), Folder.for_job(spark, "click_boosted_scoring", out_dir))
 
 
@@ -111,7 +112,7 @@ def click_conversion_weighted(
     rows = materialize(rows.withColumn("split", split))
     model = boost_until_stale(rows, BUILT_TASK, trees, patience if holdout else None)
     out.write("auc_by_round", small_table(spark, model.history, HISTORY_SCHEMA))
-    scores = _submit(model.probability(apply_features(unlabelled_rows(clicks), codes), "is_attributed"), out)
+    scores = _submit(model.probability(_test_features(spark, data_dir, codes), "is_attributed"), out)
     return scores.withColumns({"best_round": F.lit(model.best_round), "valid_auc": F.lit(model.valid_auc).cast("double")})
 
 
@@ -227,6 +228,10 @@ def click_saved_model_scoring(spark: SparkSession, data_dir: str, *, out_dir: st
     return before.join(click_scoring(spark, data_dir, out.path("model"), out_dir=out.root), "click_id")
 
 
+def _test_features(spark: SparkSession, data_dir: str, codes: FrequentCodes) -> DataFrame:
+    return apply_features(unlabelled_rows(read_clicks(spark, data_dir, spread=True)), codes)
+
+
 def _submit(scored: DataFrame, out: Folder) -> DataFrame:
     scores = out.write("predictions", scored.select("click_id", F.col("is_attributed").cast("float")))
     write_predictions(scores, out.path("submission"), scores.columns)

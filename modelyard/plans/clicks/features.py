@@ -25,8 +25,8 @@ RAW_FEATURES = ("ip", *CODES)
 BUILT_FEATURES = (*RAW_FEATURES, "hod", "channels_on_ip")
 
 
-def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ad_clicks")
+def read_clicks(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "ad_clicks", spread)
 
 
 def raw_examples(clicks: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ KERNEL_FEATURES = (*(f"{name}_scaled" for name in _AMOUNTS), *_FLAGS, *_INDICATO
 AGE_FOREST = Forest(trees=750, depth=16, min_split=16, max_leaves=100, classifies=False)
 
 
-def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "passengers")
+def read_passengers(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "passengers", spread)
 
 
 def labelled_rows(passengers: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_age_imputation(spark: SparkSession, data_dir: str, *, age_forest: Forest = AGE_FOREST) -> DataFrame:
     """Fill missing ages with a forest that learns from the train passengers whose age is known."""
-    rows = learned_ages(read_passengers(spark, data_dir), age_forest)
+    rows = learned_ages(read_passengers(spark, data_dir, spread=True), age_forest)
     return rows.select("passenger_id", F.col("age").isNull().alias("was_missing"), "model_age", "age_filled")
 
 
@@ -158,7 +158,7 @@ def passenger_model_matrices(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, age_forest: Forest = AGE_FOREST
 ) -> DataFrame:
     """Export every passenger's 16 tree features and 20 kernel features, with learned ages."""
-    matrices = model_features(read_passengers(spark, data_dir), age_forest).select(
+    matrices = model_features(read_passengers(spark, data_dir, spread=True), age_forest).select(
         "passenger_id",
         "is_test",
         "survived",
