@@ -72,7 +72,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind, "metavar": kind.__name__}
     if typing.get_origin(annotation) is Sequence:
         parsing["nargs"] = "+"
-    command.add_argument("--" + name.replace("_", "-"), dest=name, default=default, help=f"default: {default}", **parsing)
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, dest=name, default=default, help=f"default: {default}", **parsing)
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:

@@ -15,11 +15,11 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.models.examples import deal, partitions_for
 from modelyard.models.learners import Task
 from modelyard.models.trees import BoostedTrees
 from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import roc_auc
+from modelyard.operators.partitioning import deal, partitions_for
 from modelyard.operators.sampling import FIT, VALID
 
 WeightedTrees = Sequence[tuple[DecisionTreeRegressionModel, float]]
@@ -82,7 +82,8 @@ def _auc_by_round(df: DataFrame, task: Task, trees: WeightedTrees) -> list[dict]
     rows, terms = _terms(deal(df, task.key, partitions_for(16 * rounds * df.count())), task, trees)
     margins = Matrix.of_array(terms, rounds).then(lambda block: np.cumsum(block, axis=1)).to_column("double")
     staged = rows.select("split", task.label, F.posexplode_outer(margins).alias("place", "margin"))
-    aucs = {(row.split, row.place): row.auc for row in roc_auc(staged, task.label, "margin", ["split", "place"]).collect()}
+    per_round = roc_auc(staged, task.label, "margin", ["split", "place"])
+    aucs = {(row.split, row.place): row.auc for row in per_round.collect()}
     return [
         {"round": place + 1, "fit_auc": aucs.get((FIT, place)), "valid_auc": aucs.get((VALID, place))}
         for place in range(rounds)

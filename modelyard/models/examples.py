@@ -14,33 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import lottery
 from modelyard.operators.matrices import Matrix
-
-_SMALLEST_PARTITION_CELLS = 1 << 19
-_LARGEST_PARTITION_CELLS = 1 << 25
+from modelyard.operators.partitioning import deal, partitions_for
 
 # The most partial sums that one task, or the application, adds up.
 FAN_IN = 32
 _SUMS_SCHEMA = "part long, sums binary"
 
 
-def partitions_for(cells: int) -> int:
-    """How many partitions a training matrix gets.
-
-    Both their number and their size grow with the data, the size up to a bound; powers of two fill the cores
-    evenly. Nothing but the data has a say, so a model comes out the same on any cluster.
-    """
-    balanced = 2 ** round(math.log2(max(cells / _SMALLEST_PARTITION_CELLS, 4)) / 2)
-    return max(balanced, math.ceil(cells / _LARGEST_PARTITION_CELLS))
-
-
-def deal(df: DataFrame, key: str, partitions: int, seed: int = 0) -> DataFrame:
-    """Shuffle rows into even partitions, in an order that depends only on their unique keys."""
-    ticket = lottery(key, seed, "deal")
-    return df.repartition(partitions, ticket).sortWithinPartitions(ticket, key)
-
-
 @dataclass(frozen=True)
 class Examples:
     """Matrices over the same rows, such as features and labels, cached in blocks on the executors.

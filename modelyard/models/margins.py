@@ -94,8 +94,11 @@ def fit_margins(
     spectrum, axes = np.linalg.eigh(gram)
     stiffness = (cost * loss.curvature * sizes[:, None] / examples.rows).ravel()
     damping = 1 / (1 + np.outer(np.maximum(spectrum, 0), stiffness))
-    weights = _minimize(objective, lambda slope: axes @ (damping * (axes.T @ slope)), damping.shape, tolerance, max_passes)
-    return weights.reshape(shape)
+
+    def precondition(slope: np.ndarray) -> np.ndarray:
+        return axes @ (damping * (axes.T @ slope))
+
+    return _minimize(objective, precondition, damping.shape, tolerance, max_passes).reshape(shape)
 
 
 def _minimize(
@@ -108,10 +111,12 @@ def _minimize(
     """L-BFGS for one convex problem per column, at one pass per step. A step that fails is retried shorter."""
     weights, reach = np.zeros(shape), np.ones(shape[1])
     value, slope = objective(weights)
+    # A model with rows of one class has the optimum 0, which no relative tolerance would ever reach.
+    floor = tolerance * value
     memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     for done in range(max_passes):
         direction = _descent(slope, memory, precondition)
-        unfinished = -_dot(slope, direction) > 2 * tolerance * value
+        unfinished = -_dot(slope, direction) > 2 * tolerance * np.maximum(value, floor)
         if not unfinished.any():
             log.debug("%d margin models converged after %d passes", shape[1], done + 1)
             return weights

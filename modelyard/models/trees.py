@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import class_probability
-from modelyard.models.examples import deal, partitions_for
 from modelyard.models.learners import Grid, Task
+from modelyard.operators.partitioning import deal, partitions_for
 from modelyard.operators.reshaping import split_on_null, union_rows
 from modelyard.session import concurrently
 from modelyard.storage import Folder, materialize, small_table

@@ -7,11 +7,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from modelyard.functions import ColumnLike, as_column
+from modelyard.functions import ColumnLike, as_column, quoted
 from modelyard.functions.numbers import floor_bin
 from modelyard.operators.ordering import add_rank
 from modelyard.operators.reshaping import Columns, all_present, long_form, named
+from modelyard.storage import materialize
 
 # The most columns that a cross table may have; also Spark's own default limit for a pivot.
 MAX_LEVELS = 10_000
@@ -58,7 +60,7 @@ def dominant_values(df: DataFrame, columns: Columns, min_share: float = 0.05) ->
 
 def shares_by_outcome(df: DataFrame, columns: Columns, positive: Column) -> DataFrame:
     """Each value's count and share among all rows (``n``, ``share``) and among the positive ones."""
-    counts = value_counts(df, columns, subsets={"n_positive": positive})
+    counts = materialize(value_counts(df, columns, subsets={"n_positive": positive}))
     return add_shares(counts, {"share": "n", "share_positive": "n_positive"})
 
 
@@ -127,20 +129,17 @@ def crosstab(
     ``other`` names a column for all unlisted levels. Levels that differ only in case, which column names
     can't tell apart, are numbered.
     """
-    level = F.col(column)
-    cells = dict(zip(_column_names(levels, rows), (level == value for value in levels)))
-    if other:
-        cells[other] = ~level.isin(*levels)
-    if not cells:
-        return counts.select(*rows).distinct()
-    sums = {name: F.sum(F.when(in_cell, F.col("n")).otherwise(0)) for name, in_cell in cells.items()}
-    return counts.groupBy(*rows).agg(*named(sums))
+    names = dict(enumerate(_column_names(levels, rows), start=1)) | ({0: other} if other else {})
+    place = F.array_position(_array_like(counts, column, levels), F.col(column))
+    wide = counts.withColumn("_place", place).groupBy(*rows).pivot("_place", list(range(len(levels) + 1))).sum("n")
+    cells = [f"coalesce(`{number}`, 0) AS {quoted(name)}" for number, name in names.items()]
+    return wide.selectExpr(*map(quoted, rows), *cells)
 
 
 def complete_cells(counts: DataFrame, row: str, column: str, levels: Sequence[Any]) -> DataFrame:
     """The long form of a cross table: the counts ``n`` of every row and level, with 0 in empty cells."""
     cells = F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias("_cells")
-    every_level = F.explode(F.lit(list(levels)).cast(f"array<{dict(counts.dtypes)[column]}>")).alias(column)
+    every_level = F.explode(_array_like(counts, column, levels)).alias(column)
     grid = counts.where(F.col(column).isin(*levels)).groupBy(row).agg(cells).select(row, "_cells", every_level)
     return grid.select(row, column, F.coalesce(F.try_element_at("_cells", F.col(column)), F.lit(0)).alias("n"))
 
@@ -158,6 +157,10 @@ def histogram(df: DataFrame, columns: Columns, low: float, high: float, bins: in
     return counts.select("column_name", (low + F.col("bin_no") * (high - low) / bins).alias("bin_start"), "n")
 
 
+def _array_like(df: DataFrame, column: str, values: Sequence[Any]) -> Column:
+    return F.lit(list(values)).cast(ArrayType(df.schema[column].dataType))
+
+
 def _column_names(levels: Sequence[Any], reserved: Sequence[str]) -> list[str]:
     taken = {name.lower() for name in reserved}
     names = []

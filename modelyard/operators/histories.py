@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordering import id_order, running_min
+from modelyard.storage import materialize
 
 
 def best_step(history: DataFrame, run: str, step: str, loss: str) -> DataFrame:
@@ -24,9 +25,9 @@ def early_stop_points(history: DataFrame, run: str, step: str, loss: str, patien
     step belongs to the streak of the record that stands at that time, and only a streak's first few steps can
     matter, so even a very long run is never held by one task.
     """
-    record = F.struct(F.col(loss).alias("loss"), F.col(step).alias("step"))
-    marked = running_min(history.select(run, step, loss), record, id_order(step), [run], "_record")
-    streaks = marked.select(run, step, F.col("_record.step").alias("best_step"), F.col("_record.loss").alias("best_loss"))
+    record = F.struct(F.col(loss).alias("best_loss"), F.col(step).alias("best_step"))
+    marked = running_min(materialize(history.select(run, step, loss)), record, id_order(step), [run], "_record")
+    streaks = marked.select(run, step, "_record.*")
     place = F.row_number().over(Window.partitionBy(run, "best_step").orderBy(step))
     starts = streaks.withColumn("_place", place).where(F.col("_place") <= max(patiences) + 1)
 

@@ -74,7 +74,8 @@ def regression_errors(df: DataFrame, truth: str, prediction: str, by: Sequence[s
 def class_counts(df: DataFrame, label: str, score: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
     """The ``positives`` and ``negatives`` of each group at each distinct ``score``."""
     groups = df.where(is_binary_score(label, score)).groupBy(*by, as_column(score).alias("score"))
-    return groups.agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    positive = F.col(label) == 1
+    return groups.agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
 
 
 def auc_of_counts(negatives_below: ColumnLike) -> list[Column]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
@@ -160,7 +160,8 @@ def _scan(
     tiers = [f"_tier{level}" for level in range(len(order.tiers))]
     keys = {f"_key{place}": key for place, key in enumerate(order.keys)}
     rows = order.add_tiers(df.where(all_present(by)), tiers).withColumns({**keys, "_value": value})
-    return _scan_tiers(rows, by, tiers, list(keys), fold, wanted).drop(*tiers, *keys, "_value")
+    scanned = _scan_tiers(rows, by, tiers, list(keys), fold, wanted)
+    return scanned.selectExpr(*map(quoted, df.columns), "_before", "_total")
 
 
 def _scan_tiers(

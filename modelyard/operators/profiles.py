@@ -56,20 +56,25 @@ def null_report(df: DataFrame, columns: Sequence[str] | None = None, by: Sequenc
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Each column's exact number of different non-null values, and whether it holds a null."""
     columns = _chosen(df, columns, by)
-    # Columns of one type share a slot. Several count_distinct calls would shuffle one slot per column instead.
+    stacked, slots = _stack_by_type(df, columns)
+    seen = df.where(all_present(by)).select(*by, stacked.alias("column_no", *slots)).distinct()
+    filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
+    name = F.element_at(F.lit(list(columns)), F.col("column_no")).alias("column_name")
+    groups = seen.groupBy(*by, name, "column_no")
+    return groups.agg(F.count_if(filled).alias("n_distinct"), F.bool_or(~filled).alias("has_null"))
+
+
+def _stack_by_type(df: DataFrame, columns: Sequence[str]) -> tuple[Column, list[str]]:
+    """A generator of one row per cell, as its column's number and one slot per type, and the slots' names.
+
+    Several ``count_distinct`` calls in one aggregation would shuffle one slot per column instead.
+    """
     types = {name: "bigint" if kind in ("tinyint", "smallint", "int") else kind for name, kind in df.dtypes}
     slots = sorted({types[name] for name in columns})
-    cells = [
-        ", ".join([str(place), *(f"CAST({quoted(name) if slot == types[name] else 'NULL'} AS {slot})" for slot in slots)])
-        for place, name in enumerate(columns, start=1)
-    ]
-    values = ", ".join(f"slot{place}" for place in range(len(slots)))
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, {values})"
-    seen = df.where(all_present(by)).selectExpr(*map(quoted, by), stacked).distinct()
-    filled = F.expr(" OR ".join(f"slot{place} IS NOT NULL" for place in range(len(slots))))
-    counts = seen.groupBy(*by, "column_no").agg(F.count_if(filled).alias("n_distinct"), F.bool_or(~filled).alias("has_null"))
-    name = F.element_at(F.lit(list(columns)), F.col("column_no")).alias("column_name")
-    return counts.select(*by, name, "column_no", "n_distinct", "has_null")
+    cells = []
+    for place, name in enumerate(columns, start=1):
+        cells += [str(place), *(f"CAST({quoted(name) if slot == types[name] else 'NULL'} AS {slot})" for slot in slots)]
+    return F.expr(f"stack({len(columns)}, {', '.join(cells)})"), [f"slot{place}" for place in range(len(slots))]
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import lottery
 from modelyard.functions.times import to_period
 from modelyard.operators.frequencies import value_counts
+from modelyard.operators.partitioning import partitions_for
 from modelyard.operators.reshaping import all_present, long_form, named
-from modelyard.session import shuffle_partitions
+from modelyard.storage import materialize_measured
 
 NORMAL_95 = 1.96
 
@@ -51,7 +52,8 @@ def bootstrap_intervals(
     wherever it lies; tasks pass on one pair of sums per series and resample.
     """
     series = [*by, "column_name"]
-    counts = value_counts(df, {name: F.col(name).cast("double") for name in columns}, by)
+    numbers = {name: F.col(name).cast("double") for name in columns}
+    counts, rows = materialize_measured(value_counts(df, numbers, by))
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,7 +61,7 @@ def bootstrap_intervals(
             yield pd.DataFrame(sums, columns=[*series, "minimum", "maximum", "totals", "sizes"])
 
     # Ranges keep a small series together, so that it yields few sums, and still split a large one.
-    spread = counts.repartitionByRange(shuffle_partitions(df.sparkSession), *series, "value")
+    spread = counts.repartitionByRange(partitions_for(4 * rows * resamples), *series, "value")
     seeded = spread.withColumn("seed", lottery(F.struct(*series, "value"), seed, "bootstrap"))
     fields = "minimum double, maximum double, totals array<double>, sizes array<double>"
     parts = seeded.sortWithinPartitions(*series, "value").mapInPandas(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from modelyard.functions.categories import UNKNOWN, indicator
 from modelyard.models.boosting import HISTORY_SCHEMA, boost_until_stale
 from modelyard.models.epochs import Schedule, Training, train_network
-from modelyard.models.examples import deal, partitions_for
 from modelyard.models.learners import Task
 from modelyard.models.logistic import fit_logistic
 from modelyard.models.selection import add_fold_metric, fit_folds
@@ -22,6 +21,7 @@ from modelyard.models.trees import BoostedTrees, TreeCommittee, feature_importan
 from modelyard.operators.encoding import FrequentCodes
 from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import accuracy, binary_report
+from modelyard.operators.partitioning import deal, partitions_for
 from modelyard.operators.sampling import FIT, TEST, VALID, assign_folds, random_split_of
 from modelyard.operators.scaling import BATCH_NORM_EPSILON, BATCH_NORM_GAIN
 from modelyard.plans.clicks.features import (
@@ -63,7 +63,9 @@ def click_conversion_boosted(
     return _submit(model.probability(_test_features(spark, data_dir, codes), "is_attributed"), out)
 
 
-def click_boosted_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def click_boosted_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Score the test clicks with the ``model`` folder that ``click_conversion_boosted`` saved."""
     saved = Folder(spark, model_dir)
     model, codes = TreeCommittee.load(saved.child("trees"), BUILT_TASK), saved.read("frequent_codes")
@@ -72,10 +74,15 @@ def click_boosted_scoring(spark: SparkSession, data_dir: str, model_dir: str, *,
 
 
 def click_feature_importance(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, trees: BoostedTrees = BOOSTED
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, trees: BoostedTrees = BOOSTED
 ) -> DataFrame:
-    """Explain the boosted click model by how often its trees split on each feature."""
-    out = Folder.for_job(spark, "click_feature_importance", out_dir)
+    """Explain the boosted click model by how often its trees split on each feature.
+
+    The model is fitted anew, unless ``model_dir`` names one that ``click_conversion_boosted`` saved.
+    """
+    if model_dir:
+        return feature_importance(Folder(spark, model_dir).child("trees"), BUILT_FEATURES)
+    out = Folder.for_job(spark, "click_feature_importance")
     _fit_boosted(read_clicks(spark, data_dir), trees, out)
     return out.read("feature_importance")
 
@@ -113,7 +120,8 @@ def click_conversion_weighted(
     model = boost_until_stale(rows, BUILT_TASK, trees, patience if holdout else None)
     out.write("auc_by_round", small_table(spark, model.history, HISTORY_SCHEMA))
     scores = _submit(model.probability(_test_features(spark, data_dir, codes), "is_attributed"), out)
-    return scores.withColumns({"best_round": F.lit(model.best_round), "valid_auc": F.lit(model.valid_auc).cast("double")})
+    valid_auc = F.lit(model.valid_auc).cast("double")
+    return scores.withColumns({"best_round": F.lit(model.best_round), "valid_auc": valid_auc})
 
 
 def click_baseline_cross_validation(
@@ -150,7 +158,7 @@ def click_conversion_network(
     ``score_only``, the network in ``model_dir`` scores the test clicks and no train click is read.
     """
     out = Folder.for_job(spark, "click_conversion_network", out_dir)
-    saved = Folder(spark, model_dir) if model_dir else out.child("model")
+    saved = out.child("model", instead=model_dir)
     examples, features = raw_examples(read_clicks(spark, data_dir)), RAW_TASK.matrix()
     if score_only:
         rows = unlabelled_rows(examples).withColumn("split", F.lit(TEST))

@@ -77,8 +77,9 @@ def click_balanced_features(
     Features are built after the draw, so an address's count is smaller here than on the whole log.
     """
     out = Folder.for_job(spark, "click_balanced_features", out_dir)
-    rows, _ = fit_features(shuffle_rows(balanced_clicks(read_clicks(spark, data_dir), out, ratio, seed), "click_id", seed))
-    return out.write("training_table", rows.select("click_id", "row_no", *BUILT_FEATURES, "label"))
+    rows, _ = fit_features(balanced_clicks(read_clicks(spark, data_dir), out, ratio, seed))
+    shuffled = shuffle_rows(materialize(rows), "click_id", seed)
+    return out.write("training_table", shuffled.select("click_id", "row_no", *BUILT_FEATURES, "label"))
 
 
 def click_frequent_codes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -40,8 +40,7 @@ def ingest_clicks(spark: SparkSession, train_path: str, test_path: str, *, out_d
     )
     status = F.when(F.col("reason").isNull(), LOADED).otherwise(REJECTED)
     table = rows.withColumn("reason", reason).withColumns({"status": status, "click_date": F.to_date("click_time")})
-    writer = table.write.partitionBy("status", "click_date", "delivery")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out.path("clicks"))
+    out.write_partitions("clicks", table, ["status", "click_date", "delivery"])
 
     loaded = F.col("status") == LOADED
     days = out.read("clicks", table.schema).groupBy("is_test", "click_date")

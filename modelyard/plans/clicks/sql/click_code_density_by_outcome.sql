@@ -12,7 +12,8 @@ layouts AS (
     SELECT *, least(50, CASE WHEN w = 0 THEN floor(sqrt(n)) ELSE ceil((high - low) / w) END)::INT AS k FROM shapes
 ),
 hits AS (
-    SELECT column_name, is_attributed, least(k - 1, floor(k * (x - low) / (high - low)))::INT AS bin_no, count(*) AS hits
+    SELECT column_name, is_attributed, least(k - 1, floor(k * (x - low) / (high - low)))::INT AS bin_no,
+        count(*) AS hits
     FROM points JOIN layouts USING (column_name, is_attributed) WHERE x IS NOT NULL GROUP BY ALL
 ),
 bins AS (SELECT *, unnest(range(k))::INT AS bin_no, (high - low) / k AS width FROM layouts)

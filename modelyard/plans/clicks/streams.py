@@ -47,8 +47,8 @@ def stream_ip_counts(
 ) -> DataFrame:
     """Keep a table of the clicks per file and address up to date, writing only the addresses that changed."""
     out = Folder.for_job(spark, "stream_ip_counts", out_dir)
-    key = ["is_test", "ip"]
-    table = KeyedTable(BatchTable(out, "ip_counts", "is_test boolean, ip long, n_clicks long, channels_on_ip long"), key)
+    key, schema = ["is_test", "ip"], "is_test boolean, ip long, n_clicks long, channels_on_ip long"
+    table = KeyedTable(BatchTable(out, "ip_counts", schema), key)
     addresses = stream_files(spark, inbox, SCHEMAS["ad_clicks"], files_per_batch).groupBy(*key)
     counts = addresses.agg(F.count("*").alias("n_clicks"), F.count("channel").alias("channels_on_ip"))
     for_each_batch(counts, table.upsert, out, output_mode="update")
@@ -56,7 +56,12 @@ def stream_ip_counts(
 
 
 def stream_scores(
-    spark: SparkSession, inbox: str, model_dir: str, *, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    inbox: str,
+    model_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each arriving test click's download probability, from a saved scorer, to a table."""
     clicks = unlabelled_rows(stream_files(spark, inbox, SCHEMAS["ad_clicks"], files_per_batch))

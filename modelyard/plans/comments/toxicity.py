@@ -21,10 +21,19 @@ SCHEDULE = Schedule(hidden=(128,), epochs=100, patience=2, checkpoint_every=20)
 
 
 def comment_toxicity_scoring(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, schedule: Schedule = SCHEDULE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    schedule: Schedule = SCHEDULE,
 ) -> DataFrame:
-    """Give every comment six independent probabilities of abuse. Each label is learned where it is known."""
+    """Give every comment six independent probabilities of abuse. Each label is learned where it is known.
+
+    A run that was stopped resumes from its last checkpoint if its ``model`` folder is given as ``model_dir``.
+    """
     out = Folder.for_job(spark, "comment_toxicity_scoring", out_dir)
+    saved = out.child("model", instead=model_dir)
     comments, ids = read_comments(spark, data_dir), read_comments(spark, data_dir, spread=False)
     encoder, split = concurrently(
         spark,
@@ -35,13 +44,13 @@ def comment_toxicity_scoring(
     )
     encoded = encoder.vocabulary.encode(comments).withColumn("split", F.when(F.col("is_test"), TEST).otherwise(split))
     rows, pooled = encoder.pool(materialize(encoded.drop("comment_text")))
-    training = train_network(rows, "comment_id", pooled, Matrix.of_columns(LABELS), schedule, out.child("model"))
+    training = train_network(rows, "comment_id", pooled, Matrix.of_columns(LABELS), schedule, saved)
 
     rows = rows.withColumns({"truths": F.array(*LABELS), "scores": training.network.probabilities(pooled).to_column()})
     scored = out.write("predictions", rows.select("comment_id", "is_test", "split", *_by_label("scores"), "truths"))
     last_steps = [
-        lambda: encoder.save(out.child("model")),
-        lambda: out.write("epochs", read_history(out.child("model"))),
+        lambda: encoder.save(saved),
+        lambda: out.write("epochs", read_history(saved)),
         lambda: out.write("held_out_metrics", _label_report(scored.where(F.col("split") == VALID))),
         lambda: _submit(unlabelled_rows(ids), unlabelled_rows(scored), out),
     ]
@@ -73,5 +82,6 @@ def _label_report(scored: DataFrame) -> DataFrame:
 
 
 def _submit(test_comments: DataFrame, scored: DataFrame, out: Folder) -> None:
-    submission = attach_columns(test_comments.select("comment_id"), scored.select("comment_id", *LABELS), ["comment_id"])
+    template = test_comments.select("comment_id")
+    submission = attach_columns(template, scored.select("comment_id", *LABELS), ["comment_id"])
     write_predictions(submission, out.path("submission"), submission.columns)

@@ -53,22 +53,28 @@ def digit_kernel_classifier(
 
 
 def digit_network_training(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, schedule: Schedule = TWO_PASSES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    schedule: Schedule = TWO_PASSES,
 ) -> DataFrame:
     """Train a ten-class head on two fixed convolution stages, and label the images with its best pass.
 
-    A random tenth of the labelled images judges the passes. A run that was stopped resumes after its last saved
-    pass if it is given the same ``out_dir``.
+    A random tenth of the labelled images tests each pass, which is also saved as a checkpoint.
+    A run that was stopped resumes from its last checkpoint if its ``model`` folder is given as ``model_dir``.
     """
     out = Folder.for_job(spark, "digit_network_training", out_dir)
-    images, saved = read_images(spark, data_dir), out.child("model")
+    images, saved = read_images(spark, data_dir), out.child("model", instead=model_dir)
     labelled_ids = materialize(images.where(is_whole("pixels") & is_labelled()).select("image_id"))
     split = F.when(F.col("is_test"), TEST).otherwise(random_split_of(labelled_ids, 0.9, "image_id", schedule.seed))
     usable = is_whole("pixels") & (F.col("is_test") | is_labelled())
 
     features = FilterBank.random(FILTERS, seed=schedule.seed).features(pixel_matrix("pixels", signed=True))
     targets = Matrix.of_array(one_hot_array("digit", DIGITS), DIGITS)
-    training = train_network(images.where(usable).withColumn("split", split), "image_id", features, targets, schedule, saved)
+    examples = images.where(usable).withColumn("split", split)
+    training = train_network(examples, "image_id", features, targets, schedule, saved)
     best = training if training.best_epoch == len(training.history) else Training.load(saved, training.best_epoch)
 
     probabilities = best.network.probabilities(features).to_column("double").alias("probabilities")
@@ -96,12 +102,8 @@ def digit_saved_network_scoring(spark: SparkSession, data_dir: str, *, out_dir:
 
 def digit_saved_network_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved network's accuracy and cross-entropy on the labelled images."""
-    return multiclass_metrics(_saved_network_on_labelled(spark, data_dir), "digit", "probabilities")
-
-
-def _saved_network_on_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     images = read_images(spark, data_dir, spread=True).where(is_whole("pixels") & is_labelled())
-    return images.select("digit", _saved_probabilities(spark, data_dir))
+    return multiclass_metrics(images.select("digit", _saved_probabilities(spark, data_dir)), "digit", "probabilities")
 
 
 def _saved_probabilities(spark: SparkSession, data_dir: str) -> Column:

@@ -61,7 +61,9 @@ def loan_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_intervals(read_loans(spark, data_dir), _TREND_MEASURES, _TREND_GROUPS)
 
 
-def loan_monthly_trend_bootstrap(spark: SparkSession, data_dir: str, *, resamples: int = 1000, seed: int = 0) -> DataFrame:
+def loan_monthly_trend_bootstrap(
+    spark: SparkSession, data_dir: str, *, resamples: int = 1000, seed: int = 0
+) -> DataFrame:
     """Follow mean amount and term by month and repayment interval, with intervals from resampling."""
     return bootstrap_intervals(read_loans(spark, data_dir), _TREND_MEASURES, _TREND_GROUPS, resamples, seed)
 

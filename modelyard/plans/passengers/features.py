@@ -93,8 +93,8 @@ def learned_ages(passengers: DataFrame, forest: Forest) -> DataFrame:
 
 def model_features(passengers: DataFrame, age_forest: Forest) -> DataFrame:
     """A stored table of every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``."""
-    rows = materialize(learned_ages(passengers, age_forest))
-    rows = center(rows, {"age_bias": "age_filled"}, ["is_test"]).withColumn("age_level", floor_bin("age_filled", AGE_BAND))
+    rows = learned_ages(passengers, age_forest).withColumn("age_level", floor_bin("age_filled", AGE_BAND))
+    rows = center(materialize(rows), {"age_bias": "age_filled"}, ["is_test"])
     scaler = Scaler.fit(train_rows(rows), _AMOUNTS)
     return materialize(_add_indicators(rows).withColumns({f"{name}_scaled": scaler.scaled(name) for name in _AMOUNTS}))
 
@@ -137,7 +137,8 @@ def passenger_age_imputation(spark: SparkSession, data_dir: str, *, age_forest:
 
 def passenger_median_age_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages with the whole years of the file's median: the cheap alternative to the forest."""
-    rows = impute_median(read_passengers(spark, data_dir), ["age"], ["is_test"], whole=True, centred={"age_bias": "age"})
+    passengers = read_passengers(spark, data_dir)
+    rows = impute_median(passengers, ["age"], ["is_test"], whole=True, centred={"age_bias": "age"})
     level = floor_bin("age", AGE_BAND)
     return rows.select("passenger_id", F.col("age").alias("age_filled"), level.alias("age_level"), "age_bias")
 

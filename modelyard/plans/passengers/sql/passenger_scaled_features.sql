@@ -11,7 +11,10 @@ numbers AS (
         unnest([age, fare, sibsp, parch, sibsp + parch, floor(age / 10), floor(fare / 5)]) AS x
     FROM filled
 ),
-scales AS (SELECT place, avg(x) AS mean, nullif(stddev_pop(x), 0) AS deviation FROM numbers WHERE NOT is_test GROUP BY ALL),
+scales AS (
+    SELECT place, avg(x) AS mean, nullif(stddev_pop(x), 0) AS deviation
+    FROM numbers WHERE NOT is_test GROUP BY ALL
+),
 scaled AS (
     SELECT passenger_id, list(coalesce((x - mean) / deviation, 0) ORDER BY place) AS amounts
     FROM numbers LEFT JOIN scales USING (place)

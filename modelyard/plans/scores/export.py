@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import attach_columns
+from modelyard.operators.reshaping import named
 from modelyard.sources.submissions import write_predictions
 
 KEY = ("model_id", "example_id")
@@ -19,8 +20,8 @@ def export_submissions(template: DataFrame, scores: DataFrame, path: str, single
     """
     targets = [name for name in template.columns if name not in KEY]
     scored = scores.where(F.col("target_name").isin(*targets) & F.col("score").isNotNull())
-    newest = [F.max_by("score", F.when(F.col("target_name") == name, F.col("epoch_no"))).alias(name) for name in targets]
-    filled = attach_columns(template, scored.groupBy(*KEY).agg(*newest), KEY)
+    newest = {name: F.max_by("score", F.when(F.col("target_name") == name, F.col("epoch_no"))) for name in targets}
+    filled = attach_columns(template, scored.groupBy(*KEY).agg(*named(newest)), KEY)
     # Rebalancing gathers a small model's rows into one file, and still splits a large model over many tasks.
     balanced = filled if single_file else filled.hint("rebalance", "model_id")
     write_predictions(balanced, path, ["example_id", *targets], per="model_id", single_file=single_file)

@@ -8,7 +8,8 @@ WITH ranked AS (
 areas AS (
     SELECT model_id, epoch_no, target_name,
         count(*) FILTER (truth = 1) AS n_positive, count(*) FILTER (truth = 0) AS n_negative,
-        (sum(mid_rank) FILTER (truth = 1) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+        (sum(mid_rank) FILTER (truth = 1) - n_positive * (n_positive + 1) / 2)
+            / nullif(n_positive * n_negative, 0) AS auc
     FROM ranked
     GROUP BY model_id, epoch_no, target_name
 )

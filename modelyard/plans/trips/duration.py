@@ -37,7 +37,8 @@ def trip_duration_prediction(
         ],
     )
     seconds = F.when(F.col("usable"), F.col("estimate").try_cast("int")).alias("predicted_duration")
-    predictions = out.write("predictions", model.predict(trips, "estimate").select("trip_id", "is_test", "usable", seconds))
+    estimated = model.predict(trips, "estimate")
+    predictions = out.write("predictions", estimated.select("trip_id", "is_test", "usable", seconds))
     header = {"id": "trip_id", "trip_duration": "predicted_duration"}
     write_predictions(unlabelled_rows(predictions), out.path("submission"), header)
     return predictions

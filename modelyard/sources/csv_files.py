@@ -84,7 +84,7 @@ def read_train_and_test(
 
 
 def infer_kinds(texts: DataFrame, missing: Sequence[str] = ("",)) -> DataFrame:
-    """Judge text columns by all their values: the ``kind`` is ``integer``, ``float`` or ``other``."""
+    """Type text columns by all their values: the ``kind`` is ``integer``, ``float`` or ``other``."""
 
     def facts(column: Column, _: DataType) -> dict[str, Column]:
         text = _unless_missing(column, missing)

@@ -25,7 +25,9 @@ def read_numbered_lines(spark: SparkSession, path: str, header: bool = False) ->
     # Storing the lines fixes how the files were cut, which two separate scans need not agree on.
     lines = materialize(lines)
     skipped = (F.lit(header) & (F.col("offset") == 0)).cast("int")
-    sizes = lines.groupBy(*piece).agg((F.min("arrival") + skipped).alias("first"), (F.count("*") - skipped).alias("size"))
+    first, size = F.min("arrival") + skipped, F.count("*") - skipped
+    sizes = lines.groupBy(*piece).agg(first.alias("first"), size.alias("size"))
+    # This window has one row per piece, as the list of the scan's own tasks has.
     earlier = F.sum("size").over(Window.orderBy(*piece)) - F.col("size")
     placed = Lookup.of(sizes.select(*piece, "first", earlier.alias("earlier"))).attach(lines, piece)
     line_no = F.col("earlier") + F.col("arrival") - F.col("first") + 1

@@ -1,7 +1,7 @@
 """Where jobs keep intermediate results and write their outputs.
 
-Everything goes to storage that outlives an executor. Nothing here deletes or overwrites: a job that is pointed
-at a folder which already holds its results fails instead.
+Everything goes to storage that outlives an executor. No folder is ever cleared: a job that is pointed at its
+own earlier results fails, unless it is made to be repeated, and then it replaces just the partitions it writes.
 """
 
 from __future__ import annotations
@@ -73,8 +73,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def child(self, name: str) -> Folder:
-        return Folder(self.spark, self.path(name))
+    def child(self, name: str, instead: str | None = None) -> Folder:
+        """A folder inside this one, unless the caller has chosen another."""
+        return Folder(self.spark, instead or self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -85,6 +86,10 @@ class Folder:
         df.write.parquet(self.path(name))
         return self.read(name, df.schema)
 
+    def write_partitions(self, name: str, df: DataFrame, by: Sequence[str]) -> None:
+        """Write some partitions of a table so that repeating the write adds no rows. Others are left alone."""
+        df.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 

@@ -16,7 +16,9 @@ _ESTIMATE_SCHEMA = """
     n_positive long, n_negative long, auc double, bins array<struct<score: long, positives: long, negatives: long>>"""
 
 
-def track_auc(stream: DataFrame, label: str, score: str, by: Sequence[str], folder: Folder, bins: int = 200) -> DataFrame:
+def track_auc(
+    stream: DataFrame, label: str, score: str, by: Sequence[str], folder: Folder, bins: int = 200
+) -> DataFrame:
     """Keep a table of each group's ``n_positive``, ``n_negative`` and ``auc`` up to date, and return it.
 
     Scores within one of the equal ``bins`` of [0, 1] count as tied. Each batch is added to the counts as they
@@ -30,7 +32,9 @@ def track_auc(stream: DataFrame, label: str, score: str, by: Sequence[str], fold
         earlier = estimates.read(before=batch_id).select(*by, F.inline("bins"), F.lit(False).alias("is_new"))
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier).repartition(*by)
         counts = both.groupBy(*by, "score").agg(
-            F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), F.max("is_new").alias("is_new")
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.max("is_new").alias("is_new"),
         )
         below = F.sum("negatives").over(Window.partitionBy(*by).orderBy("score")) - F.col("negatives")
         groups = counts.withColumn("below", below).groupBy(*by)

@@ -54,8 +54,7 @@ class BatchTable:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.withColumn(BATCH_ID, F.lit(batch_id)).write.partitionBy(BATCH_ID)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path(self.name))
+        self.folder.write_partitions(self.name, rows.withColumn(BATCH_ID, F.lit(batch_id)), [BATCH_ID])
 
     def batch_ids(self) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in self.folder.find(f"{self.name}/{BATCH_ID}=*")]
@@ -64,7 +63,9 @@ class BatchTable:
         """The rows of all batches, or of the given ones without listing the files of the others."""
         spark, root, schema = self.folder.spark, self.folder.path(self.name), f"{self.schema}, {BATCH_ID} long"
         paths = [f"{root}/{BATCH_ID}={batch}" for batch in self.batch_ids() if batches is None or batch in batches]
-        return spark.read.schema(schema).option("basePath", root).parquet(*paths) if paths else small_table(spark, [], schema)
+        if not paths:
+            return small_table(spark, [], schema)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
 @dataclass(frozen=True)

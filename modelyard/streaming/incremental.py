@@ -31,10 +31,7 @@ def publish_chunks(chunks: DataFrame, folder: Folder, name: str) -> None:
     """
     if folder.holds(f"{name}_published"):
         return
-    if not folder.find(f"{name}/_SUCCESS"):
-        files = chunks.withColumn("chunk", F.col("chunk_no")).repartition("chunk")
-        writer = files.write.partitionBy("chunk").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder.path(name))
+    folder.write_partitions(name, chunks.withColumn("chunk", F.col("chunk_no")).repartition("chunk"), ["chunk"])
     numbers = sorted(int(path.rpartition("=")[2]) for path in folder.find(f"{name}/chunk=*"))
     first = int(time.time() * 1000) - len(numbers)
     for place, number in enumerate(numbers):

@@ -17,7 +17,7 @@ from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import read_table
 from modelyard.sources.word_vectors import read_word_vectors
 
-AWKWARD_TEXTS = ['say "hi", go', "a\r\nb\rc\nd", " padded\t", "back\\", '\\"', '"', '""', "\n", "#x", "é😀", "end\r", " "]
+AWKWARD_TEXTS = ['say "hi", go', "a\r\nb\rc\nd", " pad\t", "back\\", '\\"', '"', '""', "\n", "#x", "é😀", "end\r", " "]
 CLICK_HEADER = "ip,app,device,os,channel,click_time"
 
 
@@ -82,7 +82,8 @@ def test_kinds_are_judged_by_every_record(spark, deliver):
 
 
 def test_a_prefix_spans_files(spark, deliver):
-    assert [row.a for row in read_prefix(spark, deliver("log", "a\n9\n2\n", "a\n1\n"), "a long", 2, "a").collect()] == [1, 2]
+    path = deliver("log", "a\n9\n2\n", "a\n1\n")
+    assert [row.a for row in read_prefix(spark, path, "a long", 2, "a").collect()] == [1, 2]
 
 
 def test_clicks_are_loaded_or_rejected_once(spark, deliver, out):

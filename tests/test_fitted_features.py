@@ -37,4 +37,5 @@ def test_the_median_is_interpolated(spark):
 def test_scaling_uses_the_population_deviation_of_training(spark, out):
     scaler = Scaler.from_table(out.write("scaler", Scaler.fit(column(spark, "int", 1, 3), ["x"]).to_table(spark)))
     assert values(scaler.standardize(column(spark, "int", 5, None))) == [3.0, 0.0]
-    assert values(Scaler.fit(column(spark, "double", 0.1, 0.1), ["x"]).standardize(column(spark, "int", 9))) == [0.0]
+    constant = Scaler.fit(column(spark, "double", *[0.9] * 56), ["x"])
+    assert values(constant.standardize(column(spark, "int", 9))) == [0.0]

@@ -93,7 +93,8 @@ def test_a_tie_is_no_majority(apply):
 
 
 def test_sequences_keep_their_end(apply):
-    assert apply(arrays.pad_sequences("x", 3), "array<int>", [[], [7], [1, 2, 3, 4]]) == [[0, 0, 0], [0, 0, 7], [2, 3, 4]]
+    padded = apply(arrays.pad_sequences("x", 3), "array<int>", [[], [7], [1, 2, 3, 4]])
+    assert padded == [[0, 0, 0], [0, 0, 7], [2, 3, 4]]
 
 
 def test_ties_go_to_the_smaller_class(apply):

@@ -16,8 +16,10 @@ def skewed(spark):
 
 def test_every_row_finds_its_entry(spark, skewed, any_size):
     entries = spark.createDataFrame([(-1, "hot"), (None, "missing"), (4, "cold")], "key long, word string")
-    counts = Lookup.of(entries).attach(skewed, ["key"]).groupBy("word").count()
+    counts = Lookup.of(entries).attach(skewed, ["key"], null_matches=True).groupBy("word").count()
     assert dict(counts.collect()) == {"hot": 20_000, "missing": 20_000, "cold": 1, None: 19_999}
+    counts = Lookup.of(entries).attach(skewed, ["key"]).groupBy("word").count()
+    assert dict(counts.collect()) == {"hot": 20_000, "cold": 1, None: 39_999}
 
 
 def test_busy_keys_are_spread_over_tasks(spark, skewed, as_if_huge):

@@ -141,7 +141,8 @@ def test_stopped_boosting_equals_a_fit_of_that_length(points):
 def test_logistic_fit_reaches_the_optimum(points, frame):
     task = Task("id", ["x", "y", "constant"], "tilt")
     inputs = frame[["x", "y"]].to_numpy()
-    x, y, intercept = logistic_optimum((inputs - inputs.mean(axis=0)) / inputs.std(axis=0), frame["tilt"].to_numpy(), 0.01)
+    standardized = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0)
+    x, y, intercept = logistic_optimum(standardized, frame["tilt"].to_numpy(), 0.01)
     expected = {"x": x, "y": y, "constant": 0, "intercept": intercept}
     assert dict(fit_logistic(points, task, 0.01).collect()) == pytest.approx(expected, rel=1e-4)
     assert fit_logistic(points.where("tilt = 1"), task, 0.01).count() == 0

@@ -20,7 +20,8 @@ def test_auc_equals_the_share_of_rightly_ranked_pairs(spark, any_size):
 
 
 def test_one_class_has_no_auc_and_certainty_a_finite_loss(spark):
-    report = binary_report(spark.createDataFrame([(1, 0.0), (1, 0.5), (1, 1.0), (None, 0.9)], "y int, p double"), "y", "p")
+    table = spark.createDataFrame([(1, 0.0), (1, 0.5), (1, 1.0), (None, 0.9)], "y int, p double")
+    report = binary_report(table, "y", "p")
     assert tuple(report.first()) == (3, pytest.approx(1 / 3), pytest.approx(-math.log(0.5e-7) / 3), None)
 
 
@@ -33,8 +34,8 @@ def test_multiclass_metrics(spark):
 def test_early_stopping_equals_a_walk_through_each_run(spark):
     generator = np.random.default_rng(0)
     runs = {
-        run: [(step * 5000, float(generator.integers(0, 6) - step // 2)) for step in range(1, generator.integers(2, 40))]
-        for run in range(40)
+        run: [(step * 5000, float(generator.integers(0, 6) - step // 2)) for step in range(1, end)]
+        for run, end in enumerate(generator.integers(2, 40, size=40))
     }
 
     def walk(history, patience):
@@ -45,6 +46,8 @@ def test_early_stopping_equals_a_walk_through_each_run(spark):
                 return step, *best
         return None, *best
 
-    table = spark.createDataFrame([(run, *entry) for run in runs for entry in runs[run]], "run int, step int, loss double")
-    found = {tuple(row[:2]): tuple(row[2:]) for row in early_stop_points(table, "run", "step", "loss", [1, 3, 6]).collect()}
+    rows = [(run, *entry) for run in runs for entry in runs[run]]
+    table = spark.createDataFrame(rows, "run int, step int, loss double")
+    stops = early_stop_points(table, "run", "step", "loss", [1, 3, 6])
+    found = {tuple(row[:2]): tuple(row[2:]) for row in stops.collect()}
     assert found == {(run, patience): walk(runs[run], patience) for run in runs for patience in (1, 3, 6)}

@@ -44,10 +44,12 @@ def test_boosted_clicks_and_their_saved_model(spark, small_dir, out):
     result = conversion.click_conversion_boosted(spark, small_dir, out_dir=out.root, trees=trees)
     assert ranks_good_apps_first(result, small_dir) > 0.7
     assert list(submission(out)) == ["click_id", "is_attributed"]
-    assert sorted(conversion.click_boosted_scoring(spark, small_dir, out.path("model")).collect()) == sorted(result.collect())
+    again = conversion.click_boosted_scoring(spark, small_dir, out.path("model"))
+    assert sorted(again.collect()) == sorted(result.collect())
 
     importance = conversion.click_feature_importance(spark, small_dir, trees=trees).orderBy("place").collect()
     assert importance == out.read("feature_importance").orderBy("place").collect()
+    assert importance == conversion.click_feature_importance(spark, small_dir, model_dir=out.path("model")).collect()
     assert len(importance) == 7 and sum(row.share for row in importance) == pytest.approx(1)
 
 
@@ -85,13 +87,15 @@ def test_click_network_trains_and_scores_again(spark, small_dir, out):
     rows = beside_input(result, small_dir, "ad_clicks")
     valid = rows.query("split == 'valid'")
     assert len(valid) == (~rows["is_test"]).sum() // 10
-    assert 0.6 < out.read("held_out_metrics").first().auc == pytest.approx(auc(valid["is_attributed"], valid["probability"]))
+    reported = out.read("held_out_metrics").first()
+    assert 0.6 < reported.auc == pytest.approx(auc(valid["is_attributed"], valid["probability"]))
     again = conversion.click_conversion_network(spark, small_dir, model_dir=out.path("model"), score_only=True)
     assert sorted(again.collect()) == sorted(result.where("is_test").collect())
 
 
 def test_learned_ages_beat_the_median(spark, small_dir):
-    rows = beside_input(features.passenger_age_imputation(spark, small_dir, age_forest=AGE_FOREST), small_dir, "passengers")
+    result = features.passenger_age_imputation(spark, small_dir, age_forest=AGE_FOREST)
+    rows = beside_input(result, small_dir, "passengers")
     assert list(rows["age_filled"]) == list(rows["age"].fillna(rows["model_age"]))
     test, median = rows.query("is_test and not was_missing"), rows.query("not is_test")["age"].median()
     assert (test["model_age"] - test["age"]).abs().mean() < 0.8 * (median - test["age"]).abs().mean()
@@ -165,7 +169,13 @@ def test_duplicate_training_stops_five_epochs_after_its_best(spark, small_dir, o
     ((epochs,),) = result.select("epochs_run").distinct().collect()
     history = out.read("epochs").orderBy("epoch").toPandas()
     assert epochs == len(history) == min(100, history["valid_loss"].argmin() + 6)
-    assert {row.epoch for row in out.read("model/checkpoints").select("epoch").collect()} == {*range(5, epochs, 5), epochs}
+    saved = out.read("model/checkpoints").select("epoch").collect()
+    assert {row.epoch for row in saved} == {*range(5, epochs, 5), epochs}
+
+    stopped_early = replace(duplicates.UNTIL_STALE, epochs=5)
+    duplicates.pair_duplicate_early_stopping(spark, small_dir, model_dir=out.path("stopped"), schedule=stopped_early)
+    resumed = duplicates.pair_duplicate_early_stopping(spark, small_dir, model_dir=out.path("stopped"))
+    assert sorted(resumed.collect()) == sorted(result.collect())
 
 
 def test_duplicates_from_own_vectors(spark, small_dir):

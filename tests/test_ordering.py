@@ -26,7 +26,7 @@ def frame():
 def test_row_numbers(spark, frame, any_size, key, by):
     result = add_row_number(spark.createDataFrame(frame), key, by, start=1, total="size").toPandas().sort_values(key)
     groups = result.groupby(by or (lambda _: 0))
-    assert len(result) == len(frame)
+    assert len(result) == len(frame) and list(result) == [*frame, "row_no", "size"]
     assert list(result["row_no"]) == list(groups.cumcount() + 1)
     assert list(result["size"]) == list(groups[key].transform("size"))
 

@@ -33,12 +33,15 @@ def test_rows_get_their_features_in_the_jvm_without_a_shuffle(spark, tiny_dir, j
     assert "ShuffleQueryStage" not in plan and "Python" not in plan and plan.count("FileScan") == 1
 
 
-@pytest.mark.parametrize("job", ["click_dominant_values", "click_shares_by_outcome"])
-def test_counts_and_their_totals_share_one_pruned_scan(spark, tiny_dir, job):
-    (scan,) = re.findall("FileScan.*", final_plan(find_jobs()[job](spark, tiny_dir)))
+def test_counts_and_their_totals_share_one_pruned_scan(spark, tiny_dir):
+    (scan,) = re.findall("FileScan.*", final_plan(find_jobs()["click_dominant_values"](spark, tiny_dir)))
     assert "EqualTo(is_test,true)" in scan and "click_time" not in scan
 
 
+def test_shares_by_outcome_come_from_stored_counts_without_another_scan(spark, tiny_dir):
+    assert "FileScan" not in final_plan(find_jobs()["click_shares_by_outcome"](spark, tiny_dir))
+
+
 def test_a_prefix_pushes_its_last_id_into_the_scan(spark, small_dir):
     assert "LessThanOrEqual(click_id," in final_plan(find_jobs()["click_file_prefix"](spark, small_dir, rows=10))
 

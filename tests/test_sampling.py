@@ -45,7 +45,8 @@ def test_seeds_differ_and_too_many_fail(spark):
 
 def test_quotas_round_halves_to_even(spark):
     table = spark.range(650).withColumn("team", F.when(F.col("id") < 50, 0).when(F.col("id") < 300, 1).otherwise(2))
-    assert dict(sampling.sample_fraction(table, 0.01, "id", by=["team"]).groupBy("team").count().collect()) == {1: 2, 2: 4}
+    drawn = sampling.sample_fraction(table, 0.01, "id", by=["team"])
+    assert dict(drawn.groupBy("team").count().collect()) == {1: 2, 2: 4}
     assert sampling.sample_fraction(table, 0.01, "id").count() == 6
 
 

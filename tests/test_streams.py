@@ -78,12 +78,14 @@ def test_streamed_scores_equal_batch_scores(spark, tiny_dir, inbox, tmp_path, ou
     stream_scores(spark, inbox, out.path("model"), out_dir=out.root, files_per_batch=1)
     write_table(tmp_path / "inbox", "ad_clicks", [(99, True, *ROWS["ad_clicks"][0][2:])], "late")
     streamed = stream_scores(spark, inbox, out.path("model"), out_dir=out.root)
-    assert sorted(streamed.collect()) == sorted(score_clicks(scorer, spark.read.parquet(inbox).where("is_test")).collect())
+    at_once = score_clicks(scorer, spark.read.parquet(inbox).where("is_test"))
+    assert sorted(streamed.collect()) == sorted(at_once.collect())
 
 
 def test_running_auc_is_that_of_the_binned_scores(spark, small_dir, out, crash_then_resume):
     read_scores(spark, small_dir).repartition(3).write.parquet(out.path("inbox"))
-    rows = crash_then_resume(lambda: stream_auc(spark, out.path("inbox"), out_dir=out.root, files_per_batch=1)).collect()
+    estimates = crash_then_resume(lambda: stream_auc(spark, out.path("inbox"), out_dir=out.root, files_per_batch=1))
+    rows = estimates.collect()
     groups = read_frame(small_dir, "validation_scores").query("is_binary").dropna().groupby(list(TARGET))
     assert len(rows) == groups.ngroups
     for row in rows:
@@ -114,5 +116,6 @@ def test_incremental_fit_learns_and_survives_a_stop(spark, small_dir, out, monke
     inputs, positive = holdout[list(RAW_FEATURES)].fillna(-1).assign(one=1).to_numpy(), holdout["is_attributed"] == 1
     assert list(resumed["chunk_no"]) == list(range(1, 10))
     assert resumed["rows_seen"].iloc[-1] == len(train) - len(holdout)
-    assert list(resumed["accuracy"]) == pytest.approx([((inputs @ w > 0) == positive).mean() for w in resumed["weights"]])
+    accuracies = [((inputs @ weights > 0) == positive).mean() for weights in resumed["weights"]]
+    assert list(resumed["accuracy"]) == pytest.approx(accuracies)
     assert auc(positive, inputs @ resumed["weights"].iloc[-1]) > 0.6
