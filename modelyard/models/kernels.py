@@ -34,10 +34,10 @@ def fourier_map(width: int, gamma: float, dim: int, seed: int = 0) -> Step:
     per_block = min(width, count)
     blocks = np.linalg.qr(generator.standard_normal((math.ceil(count / per_block), width, per_block)))[0]
     frequencies = np.hstack(blocks)[:, :count] * np.sqrt(2 * gamma * generator.chisquare(width, count))
-    frequencies = frequencies.astype(np.float32)
 
     def apply(block: np.ndarray) -> np.ndarray:
-        phases = block.astype(np.float32) @ frequencies
+        # Sines are far faster in single precision, but a product in it would vary with a row's place in the block.
+        phases = (block @ frequencies).astype(np.float32)
         return np.hstack([np.cos(phases), np.sin(phases)]) / np.float32(math.sqrt(count))
 
     return apply
