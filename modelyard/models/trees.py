@@ -75,8 +75,11 @@ class TreeLearner(ABC):
             F.col(task.label).cast("double").alias("_label", metadata=metadata),
             F.array(*counts).alias("_counts"),
         )
+        size = df.count()
+        if not size:
+            raise ValueError("there are no rows to learn from")
         # Spark ML draws its random numbers per partition, so only a fixed layout makes reruns agree.
-        rows = materialize(deal(rows, task.key, partitions_for(df.count() * self.cells_per_row(task))))
+        rows = materialize(deal(rows, task.key, partitions_for(size * self.cells_per_row(task))))
 
         def fit_one(learner: TreeLearner, subset: int) -> Transformer:
             weight = F.col("_counts")[subset] * F.when(F.col("_label") == 1, learner.positive_weight).otherwise(1.0)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import pad_sequences
 from modelyard.functions.strings import text_length
-from modelyard.operators.embeddings import embedding_table
+from modelyard.operators.embeddings import embed_sequences, embedding_table
+from modelyard.operators.joins import Lookup
 from modelyard.operators.sampling import split_random
 from modelyard.operators.vocabulary import Texts, Vocabulary
-from modelyard.plans.texts import TextEncoder, vocabulary_and_vectors
+from modelyard.plans.texts import TextEncoder
 from modelyard.sources.tables import read_table, train_rows
 from modelyard.sources.word_vectors import PRETRAINED_DIM
 from modelyard.storage import Folder
@@ -36,11 +37,20 @@ def comment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_embedding_table(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write one pretrained vector per word id of the comment vocabulary, for networks to start from."""
-    vocabulary, vectors = vocabulary_and_vectors(read_comments(spark, data_dir), COMMENTS, data_dir)
-    table = embedding_table(vocabulary.table, vectors, PRETRAINED_DIM)
+    encoder = TextEncoder.pretrained(read_comments(spark, data_dir), COMMENTS, data_dir)
+    table = embedding_table(encoder.vocabulary.table, encoder.vectors, encoder.dim)
     return Folder.for_job(spark, "comment_embedding_table", out_dir).write("embeddings", table)
 
 
+def comment_embedded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each of a comment's 200 positions that isn't padding its pretrained vector, for sequence models."""
+    comments = read_comments(spark, data_dir)
+    encoder = TextEncoder.pretrained(comments, COMMENTS, data_dir)
+    encoded, ids = encoder.vocabulary.encode(comments), pad_sequences("ids", COMMENTS.length)
+    embedded = embed_sequences(encoded, "comment_id", ids, Lookup.of(encoder.vectors), encoder.dim)
+    return embedded.select("comment_id", "position", "token_id", "vector")
+
+
 def comment_pooled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every comment by the means, and then the maxima, of its pretrained word vectors."""
     comments = read_comments(spark, data_dir)

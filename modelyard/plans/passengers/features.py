@@ -13,6 +13,7 @@ from modelyard.functions.categories import encode_fixed, indicator, one_hot_colu
 from modelyard.functions.numbers import floor_bin, row_sum
 from modelyard.functions.strings import name_parts
 from modelyard.models.learners import Task, assemble_features
+from modelyard.models.selection import ABSOLUTE_ERROR, cross_validate
 from modelyard.models.trees import Forest, impute_by_model
 from modelyard.operators.encoding import Dictionary
 from modelyard.operators.sampling import assign_folds
@@ -52,6 +53,7 @@ _INDICATORS = tuple(f"{name}_{level}" for name, levels in _CATEGORIES.items() fo
 _AMOUNTS = tuple(name for name in TREE_FEATURES if name not in (*_FLAGS, *_CATEGORIES))
 KERNEL_FEATURES = (*(f"{name}_scaled" for name in _AMOUNTS), *_FLAGS, *_INDICATORS)
 
+AGE_TASK = Task("passenger_id", BASE_FEATURES, "age")
 AGE_FOREST = Forest(trees=750, depth=16, min_split=16, max_leaves=100, classifies=False)
 
 
@@ -85,9 +87,7 @@ def base_features(passengers: DataFrame) -> DataFrame:
 
 def learned_ages(passengers: DataFrame, forest: Forest) -> DataFrame:
     """The base features (-1 where missing) with the forest's ``model_age``, and ``age_filled``."""
-    features = [or_unknown(name).alias(name) for name in BASE_FEATURES]
-    rows = materialize(base_features(passengers).select("passenger_id", "is_test", "survived", "age", *features))
-    rows = impute_by_model(rows, ~F.col("is_test"), Task("passenger_id", BASE_FEATURES, "age"), forest, "model_age")
+    rows = impute_by_model(_age_inputs(passengers), ~F.col("is_test"), AGE_TASK, forest, "model_age")
     return rows.withColumn("age_filled", F.coalesce("age", "model_age"))
 
 
@@ -99,6 +99,11 @@ def model_features(passengers: DataFrame, age_forest: Forest) -> DataFrame:
     return materialize(_add_indicators(rows).withColumns({f"{name}_scaled": scaler.scaled(name) for name in _AMOUNTS}))
 
 
+def _age_inputs(passengers: DataFrame) -> DataFrame:
+    features = [or_unknown(name).alias(name) for name in BASE_FEATURES]
+    return materialize(base_features(passengers).select("passenger_id", "is_test", "survived", "age", *features))
+
+
 def _add_simple_features(passengers: DataFrame) -> DataFrame:
     return passengers.withColumns(
         {
@@ -135,6 +140,15 @@ def passenger_age_imputation(spark: SparkSession, data_dir: str, *, age_forest:
     return rows.select("passenger_id", F.col("age").isNull().alias("was_missing"), "model_age", "age_filled")
 
 
+def passenger_age_cross_validation(
+    spark: SparkSession, data_dir: str, *, age_forest: Forest = AGE_FOREST, folds: int = FOLDS
+) -> DataFrame:
+    """Measure the age forest's mean absolute error ``mae``, in years, on each fold of the known ages."""
+    known = train_rows(_age_inputs(read_passengers(spark, data_dir, spread=True))).where(F.col("age").isNotNull())
+    rows = materialize(assign_folds(known, folds, "passenger_id"))
+    return cross_validate(rows, AGE_TASK, age_forest, folds, ABSOLUTE_ERROR).withColumnRenamed("score", "mae")
+
+
 def passenger_median_age_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ages with the whole years of the file's median: the cheap alternative to the forest."""
     passengers = read_passengers(spark, data_dir)

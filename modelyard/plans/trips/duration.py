@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.models.kernels import KernelRegression
 from modelyard.models.learners import Task
-from modelyard.models.selection import add_fold_metric, fit_folds
+from modelyard.models.selection import SQUARED_LOG_ERROR, add_fold_metric, fit_folds, grid_search
 from modelyard.operators.metrics import squared_log_error
 from modelyard.operators.profiles import describe
 from modelyard.operators.reshaping import all_present
@@ -48,8 +48,7 @@ def trip_cross_validation(
     spark: SparkSession, data_dir: str, *, regression: KernelRegression = REGRESSION, folds: int = 3
 ) -> DataFrame:
     """Estimate the duration model's mean squared log error on trips that it hasn't seen."""
-    known = train_rows(_model_input(spark, data_dir)).where(F.col("usable") & (F.col("trip_duration") >= 0))
-    rows = materialize(assign_folds(known, folds, "trip_id"))
+    rows = _folded_trips(spark, data_dir, folds)
     estimates = fit_folds(rows, TASK, regression, folds).predict(rows, "estimate", F.col("fold"))
     predicted = F.greatest("estimate", F.lit(0.0)).alias("predicted")
     scored = materialize(estimates.select("trip_id", "fold", "trip_duration", predicted))
@@ -57,6 +56,17 @@ def trip_cross_validation(
     return judged.select("trip_id", "fold", "predicted", "fold_msle")
 
 
+def trip_grid_search(spark: SparkSession, data_dir: str, *, max_cost: int = 19, folds: int = 5) -> DataFrame:
+    """Find the whole penalty ``c``, from 1 up, with which the duration model has the lowest squared log error."""
+    rows, grid = _folded_trips(spark, data_dir, folds), {"cost": range(1, max_cost + 1)}
+    return grid_search(rows, TASK, REGRESSION, grid, folds, SQUARED_LOG_ERROR).withColumnRenamed("cost", "c")
+
+
+def _folded_trips(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
+    known = train_rows(_model_input(spark, data_dir)).where(F.col("usable") & (F.col("trip_duration") >= 0))
+    return materialize(assign_folds(known, folds, "trip_id"))
+
+
 def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, stored so that the times are parsed once, and whether a trip has all of them."""
     trips = add_features(read_trips(spark, data_dir))

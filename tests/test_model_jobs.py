@@ -14,7 +14,7 @@ from modelyard.plans.comments.toxicity import comment_scoring, comment_toxicity_
 from modelyard.plans.digits.classifiers import digit_kernel_classifier, digit_network_training
 from modelyard.plans.pairs import duplicates
 from modelyard.plans.passengers import features, survival
-from modelyard.plans.trips.duration import trip_cross_validation, trip_duration_prediction
+from modelyard.plans.trips.duration import trip_cross_validation, trip_duration_prediction, trip_grid_search
 from tests.compare import auc, read_frame
 
 AGE_FOREST = replace(features.AGE_FOREST, trees=20)
@@ -101,6 +101,13 @@ def test_learned_ages_beat_the_median(spark, small_dir):
     assert (test["model_age"] - test["age"]).abs().mean() < 0.8 * (median - test["age"]).abs().mean()
 
 
+def test_the_age_forest_cross_validates_below_the_median(spark, small_dir):
+    folds = features.passenger_age_cross_validation(spark, small_dir, age_forest=AGE_FOREST).toPandas()
+    ages = read_frame(small_dir, "passengers").query("not is_test")["age"].dropna()
+    assert (len(folds), folds["n"].sum()) == (5, len(ages))
+    assert folds["mae"].max() < 0.8 * (ages - ages.median()).abs().mean()
+
+
 def test_matrices_are_complete_even_for_odd_rows(spark, odd_dir):
     rows = features.passenger_model_matrices(spark, odd_dir, age_forest=AGE_FOREST).toPandas()
     trees, kernel = np.stack(rows["tree_features"]), np.stack(rows["kernel_features"])
@@ -152,6 +159,13 @@ def test_trip_cross_validation(spark, medium_dir):
         assert fold["fold_msle"].max() < ((truth - np.log1p(rows["trip_duration"].median())) ** 2).mean()
 
 
+def test_the_trip_grid_agrees_with_plain_cross_validation(spark, small_dir):
+    grid = trip_grid_search(spark, small_dir, folds=3).toPandas()
+    alone = trip_cross_validation(spark, small_dir).toPandas().groupby("fold")["fold_msle"].max()
+    assert list(grid.query("c == 1").eval("total_error / n")) == pytest.approx(list(alone), rel=0.01)
+    assert len(grid) == 19 * 3 and set(grid.query("is_best")["mean_msle"]) == {grid["mean_msle"].min()}
+
+
 def test_duplicate_questions_and_their_saved_model(spark, small_dir, out):
     result = duplicates.pair_duplicate_scoring(spark, small_dir, out_dir=out.root)
     rows = beside_input(result, small_dir, "question_pairs").sort_values("pair_id")

@@ -10,7 +10,7 @@ from modelyard.plans.clicks.conversion import fit_click_scorer, score_clicks
 from modelyard.plans.clicks.features import RAW_FEATURES, read_clicks
 from modelyard.plans.clicks.streams import click_incremental_fit, stream_examples, stream_ip_counts, stream_scores
 from modelyard.plans.scores.evaluation import TARGET, read_scores, stream_auc
-from modelyard.streaming.batches import BatchTable, KeyedTable
+from modelyard.streaming.batches import BatchTable, KeyedTable, append_stream, stream_files
 from tests.compare import auc, read_frame
 from tests.odd_tables import ROWS, write_table
 
@@ -63,6 +63,12 @@ def test_address_counts_follow_later_deliveries(spark, inbox, tmp_path, out, cra
     assert run() == {**expected, (False, 7): (4, 3)}
 
 
+def test_csv_files_stream_too(spark, out):
+    spark.range(0, 9, 1, 2).write.csv(out.path("inbox"), header=True)
+    stream = stream_files(spark, out.path("inbox"), "id long", files_per_batch=1, file_format="csv")
+    assert sorted(row.id for row in append_stream(stream, out, "copy").collect()) == list(range(9))
+
+
 def test_snapshots_keep_untouched_keys(spark, out):
     table = KeyedTable(BatchTable(out, "table", "key int, value int"), ["key"], snapshot_every=2)
     assert table.read().count() == 0
