@@ -43,7 +43,7 @@ class Examples:
         ``work`` is the number of further cells per row that a pass computes. Pass ``rows`` if it is known.
         """
         widths, rows = [part.width for part in parts], df.count() if rows is None else rows
-        partitions = partitions_for(rows * (sum(widths) + work))
+        partitions = partitions_for(rows * (sum(widths) + work), held=rows * sum(widths))
         inputs = [column for part in parts for column in part.inputs]
         evaluators = [(part.evaluator("float"), len(part.inputs)) for part in parts]
 

@@ -75,11 +75,11 @@ class TreeLearner(ABC):
             F.col(task.label).cast("double").alias("_label", metadata=metadata),
             F.array(*counts).alias("_counts"),
         )
-        size = df.count()
-        if not size:
+        cells = df.count() * self.cells_per_row(task)
+        if not cells:
             raise ValueError("there are no rows to learn from")
         # Spark ML draws its random numbers per partition, so only a fixed layout makes reruns agree.
-        rows = materialize(deal(rows, task.key, partitions_for(size * self.cells_per_row(task))))
+        rows = materialize(deal(rows, task.key, partitions_for(4 * cells, held=cells)))
 
         def fit_one(learner: TreeLearner, subset: int) -> Transformer:
             weight = F.col("_counts")[subset] * F.when(F.col("_label") == 1, learner.positive_weight).otherwise(1.0)
@@ -95,8 +95,8 @@ class TreeLearner(ABC):
         return TreeCommittee(task, concurrently(df.sparkSession, fits))
 
     def cells_per_row(self, task: Task) -> int:
-        """A measure of the work that one row causes per level."""
-        return 8 * task.matrix().width
+        """About how many numbers Spark ML keeps for each row."""
+        return 8 + task.matrix().width
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class Forest(TreeLearner):
         )
 
     def cells_per_row(self, task: Task) -> int:
-        return super().cells_per_row(task) + 2 * self.trees
+        return super().cells_per_row(task) + self.trees
 
 
 @dataclass(frozen=True)

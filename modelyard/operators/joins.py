@@ -35,8 +35,8 @@ class Lookup:
         return cls(table, size <= broadcast_bytes(df.sparkSession))
 
     def part(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """Some of the rows or columns, which need no measuring of their own."""
-        return replace(self, table=narrow(self.table))
+        """Some of the rows or columns. A part of a large table is measured anew, since it may well be small."""
+        return replace(self, table=narrow(self.table)) if self.is_small else Lookup.of(narrow(self.table))
 
     def hinted(self) -> DataFrame:
         """The table, marked for broadcast if it is small; for joins whose keys are known to be even."""

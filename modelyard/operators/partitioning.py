@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 
 from modelyard.functions.numbers import lottery
 
-_SMALLEST_PARTITION_CELLS = 1 << 19
-_LARGEST_PARTITION_CELLS = 1 << 25
+_LEAST_WORK = 1 << 19
+_MOST_HELD = 1 << 25
 
 
-def partitions_for(cells: int) -> int:
-    """How many partitions to give a computation on that many numbers.
+def partitions_for(work: int, held: int = 0) -> int:
+    """How many partitions to give a pass that computes ``work`` numbers and keeps ``held`` in its tasks' memory.
 
-    Both their number and their size grow with the data, the size up to a bound; powers of two fill the cores
-    evenly. Nothing but the data has a say, so a model comes out the same on any cluster.
+    Both their number and their size grow with the work, and what one task holds is bounded. Powers of two fill
+    the cores evenly. Nothing but the data has a say, so a model comes out the same on any cluster.
     """
-    balanced = 2 ** round(math.log2(max(cells / _SMALLEST_PARTITION_CELLS, 4)) / 2)
-    return max(balanced, math.ceil(cells / _LARGEST_PARTITION_CELLS))
+    balanced = 2 ** round(math.log2(max(work / _LEAST_WORK, 4)) / 2)
+    return max(balanced, math.ceil(held / _MOST_HELD))
 
 
 def deal(df: DataFrame, key: str, partitions: int, seed: int = 0) -> DataFrame:

@@ -212,7 +212,8 @@ def fit_click_scorer(clicks: DataFrame, with_hour: bool = False) -> PipelineMode
         DecisionTreeRegressor(maxDepth=8, maxBins=CODE_BINS, minInstancesPerNode=50, seed=0),
     ]
     rows = clicks.select("click_id", *RAW_FEATURES, "click_time", indicator("is_attributed", 1).alias("label"))
-    return Pipeline(stages=stages).fit(materialize(deal(rows, "click_id", partitions_for(64 * rows.count()))))
+    cells = rows.count() * len(rows.columns)
+    return Pipeline(stages=stages).fit(materialize(deal(rows, "click_id", partitions_for(16 * cells, held=cells))))
 
 
 def score_clicks(scorer: PipelineModel, clicks: DataFrame) -> DataFrame:

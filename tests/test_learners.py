@@ -59,12 +59,28 @@ def logistic_optimum(inputs, labels, penalty):
 
 def test_sums_are_merged_in_a_tree_beyond_the_fan_in(points, frame, monkeypatch):
     monkeypatch.setattr(examples_module, "FAN_IN", 3)
-    monkeypatch.setattr(examples_module, "partitions_for", lambda cells: 11)
+    monkeypatch.setattr(examples_module, "partitions_for", lambda work, held: 11)
     with Examples.pack(points, "id", [Matrix.of_columns(["id"]), Matrix.of_columns(["ring", "fold"])]) as examples:
         rows, sums = examples.total(lambda ids, others: (len(ids), others.sum(axis=0)))
     assert (rows, list(sums)) == (len(frame), [frame["ring"].sum(), frame["fold"].sum()])
 
 
+def test_lost_blocks_are_rebuilt_with_the_same_rows_in_the_same_order(points):
+    def fingerprint(ids):
+        return [ids[:, 0].astype(np.float64) @ np.arange(len(ids))]
+
+    with Examples.pack(points.repartition(5), "id", [Matrix.of_columns(["id"])]) as examples:
+        cached = examples.total(fingerprint)
+        examples.blocks.unpersist(blocking=True)
+        assert examples.total(fingerprint) == cached
+
+
+def test_trees_also_learn_from_a_matrix(points):
+    radius = RING.matrix().then(lambda block: np.square(block).sum(axis=1, keepdims=True), 1)
+    stump = BoostedTrees(rounds=1, depth=1, rate=1.0).fit(points, replace(RING, features=radius))
+    assert share_right(stump.predict(points, "guess")) > 0.97
+
+
 def test_margin_models_reach_a_point_without_slope(points, frame):
     parts = [RING.matrix(), Matrix.of_columns([2 * F.col("tilt") - 1]), Matrix.of_columns([F.lit(1), "fold"])]
     with Examples.pack(points, "id", parts) as examples:

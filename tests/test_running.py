@@ -1,5 +1,6 @@
 """The shared folder, output folders and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -40,6 +41,11 @@ def test_the_command_line_lists_every_job(capsys):
     assert all(name in listing for name in find_jobs())
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parent.parent / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_the_command_line_passes_options(spark, tiny_dir, out):
     main(["trip_fixed_size_sample", tiny_dir, "--size", "7", "--result", out.path("sample")])
     main(["run_early_stop", tiny_dir, "--patiences", "1", "3", "--result", out.path("stops")])
