@@ -19,46 +19,85 @@ from pyspark.sql import functions as F
 from modelyard.models.examples import Examples
 from modelyard.models.learners import Grid, Task
 from modelyard.models.margins import Loss, absolute_loss, fit_margins, hinge_loss
+from modelyard.models.tensors import TENSOR_SCHEMA, tensor_rows, tensors_of
 from modelyard.operators.matrices import Matrix, Step
+from modelyard.storage import Folder, small_table
 
 
-def fourier_map(width: int, gamma: float, dim: int, seed: int = 0) -> Step:
-    """A map of ``width`` numbers to ``dim`` whose dot products approximate ``exp(-gamma * distance^2)``.
+def draw_frequencies(width: int, gamma: float, dim: int, seed: int = 0) -> np.ndarray:
+    """Frequencies that map ``width`` numbers to ``dim`` whose dot products near ``exp(-gamma * distance^2)``.
 
-    Frequencies come in orthogonal blocks (Yu et al., 2016) and give a sine and a cosine each. Both choices
-    lower the error for a given ``dim``.
+    They come in orthogonal blocks (Yu et al., 2016) and give a sine and a cosine each. Both choices lower the
+    error for a given ``dim``.
     """
     if dim % 2:
         raise ValueError("the number of Fourier features must be even")
     generator, count = np.random.default_rng(seed), dim // 2
     per_block = min(width, count)
     blocks = np.linalg.qr(generator.standard_normal((math.ceil(count / per_block), width, per_block)))[0]
-    frequencies = np.hstack(blocks)[:, :count] * np.sqrt(2 * gamma * generator.chisquare(width, count))
+    return np.hstack(blocks)[:, :count] * np.sqrt(2 * gamma * generator.chisquare(width, count))
+
+
+def fourier_map(frequencies: np.ndarray) -> Step:
+    """The step from a block of inputs to its Fourier features."""
 
     def apply(block: np.ndarray) -> np.ndarray:
         # Sines are far faster in single precision, but a product in it would vary with a row's place in the block.
         phases = (block @ frequencies).astype(np.float32)
-        return np.hstack([np.cos(phases), np.sin(phases)]) / np.float32(math.sqrt(count))
+        return np.hstack([np.cos(phases), np.sin(phases)]) / np.float32(math.sqrt(phases.shape[1]))
 
     return apply
 
 
 def rbf_features(inputs: Matrix, gamma: float, dim: int, seed: int = 0) -> Matrix:
-    """Each row's :func:`fourier_map`."""
-    return inputs.then(fourier_map(inputs.width, gamma, dim, seed), dim)
+    """Vectors on which a linear model acts like a Gaussian-kernel model on the inputs."""
+    return inputs.then(fourier_map(draw_frequencies(inputs.width, gamma, dim, seed)), dim)
+
+
+@dataclass(frozen=True)
+class KernelMachines:
+    """Models on the same Fourier features. ``weights`` go by feature (the intercept last), model and output."""
+
+    frequencies: np.ndarray
+    weights: np.ndarray
+    classifies: bool
+
+    def predictions(self, inputs: Matrix) -> Column:
+        """The array of every model's class or amount."""
+        slopes, intercepts, classifies = self.weights[:-1], self.weights[-1], bool(self.classifies)
+
+        def decide(features: np.ndarray) -> np.ndarray:
+            outputs = np.tensordot(features, slopes, axes=1) + intercepts
+            if not classifies:
+                return outputs[:, :, 0]
+            return outputs[:, :, 0] > 0 if outputs.shape[2] == 1 else outputs.argmax(axis=2)
+
+        decisions = inputs.then(fourier_map(self.frequencies), len(slopes)).then(decide, len(intercepts))
+        return decisions.to_column("int" if classifies else "double")
 
 
 @dataclass(frozen=True)
 class KernelCommittee:
-    """Fitted kernel machines, as the column of all their predictions for a row."""
+    """Fitted kernel machines, in families that share their features."""
 
-    predictions: Column
+    task: Task
+    families: Sequence[KernelMachines]
 
     def predict(self, df: DataFrame, output: str, member: Column | None = None) -> DataFrame:
-        return df.withColumn(output, F.get(self.predictions, 0 if member is None else member))
+        return self.predict_all(df, output).withColumn(output, F.get(output, 0 if member is None else member))
 
     def predict_all(self, df: DataFrame, output: str) -> DataFrame:
-        return df.withColumn(output, self.predictions)
+        inputs = self.task.matrix()
+        return df.withColumn(output, F.concat(*(family.predictions(inputs) for family in self.families)))
+
+    def save(self, folder: Folder) -> None:
+        rows = [{"place": place, "tensors": tensor_rows(vars(family))} for place, family in enumerate(self.families)]
+        folder.write("machines", small_table(folder.spark, rows, f"place int, tensors array<struct<{TENSOR_SCHEMA}>>"))
+
+    @classmethod
+    def load(cls, folder: Folder, task: Task) -> KernelCommittee:
+        saved = folder.read("machines").toArrow().sort_by("place")["tensors"].to_pylist()
+        return cls(task, [KernelMachines(**tensors_of(tensors)) for tensors in saved])
 
 
 @dataclass(frozen=True)
@@ -73,30 +112,30 @@ class KernelLearner(ABC):
     def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> KernelCommittee:
         """All subsets, and all neighbouring grid entries that differ only in ``cost``, share their passes."""
         learners = [replace(self, **settings) for settings in grid or [{}]]
-        families = groupby(learners, key=lambda learner: replace(learner, cost=1.0))
-        columns = [
-            family._fit_costs(df, task, list(subsets) or [F.lit(1)], [learner.cost for learner in members])
-            for family, members in families
+        counts = Matrix.of_columns(subsets or [F.lit(1)])
+        families = [
+            family._fit_costs(df, task, counts, [learner.cost for learner in members])
+            for family, members in groupby(learners, key=lambda learner: replace(learner, cost=1.0))
         ]
-        return KernelCommittee(F.concat(*columns))
+        return KernelCommittee(task, families)
 
     @abstractmethod
-    def _fit_costs(self, df: DataFrame, task: Task, subsets: Sequence[Column], costs: Sequence[float]) -> Column:
-        """The array of predictions by cost and subset."""
+    def _fit_costs(self, df: DataFrame, task: Task, counts: Matrix, costs: Sequence[float]) -> KernelMachines:
+        """One model per cost and, within it, per column of row counts."""
 
-    def _outputs(
-        self, df: DataFrame, task: Task, targets: Matrix, subsets: Sequence[Column], costs: Sequence[float], loss: Loss
-    ) -> Matrix:
-        """Fit, and describe each row's decision values by cost, subset and target."""
+    def _solve(
+        self, df: DataFrame, task: Task, targets: Matrix, counts: Matrix, costs: Sequence[float], loss: Loss
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The frequencies and the weights."""
         inputs = task.matrix()
-        mapping = fourier_map(inputs.width, self.gamma or 1 / inputs.width, self.dim, self.seed)
-        features = inputs.then(mapping, self.dim)
+        frequencies = draw_frequencies(inputs.width, self.gamma or 1 / inputs.width, self.dim, self.seed)
+        stored, expand = inputs, fourier_map(frequencies)
         # Few inputs are cheaper to map again in every pass than their features are to keep and to read.
-        stored, expand = (inputs, mapping) if 4 * inputs.width < self.dim else (features, np.asarray)
-        parts = [stored, targets, Matrix.of_columns(subsets)]
-        with Examples.pack(df, task.key, parts, work=self.dim) as examples:
-            weights = fit_margins(examples, expand, loss, costs).reshape(self.dim + 1, -1)
-        return features.then(lambda block: block @ weights[:-1] + weights[-1], weights.shape[1])
+        if 4 * inputs.width >= self.dim:
+            stored, expand = inputs.then(expand, self.dim), np.asarray
+        with Examples.pack(df, task.key, [stored, targets, counts], work=self.dim) as examples:
+            weights = fit_margins(examples, expand, loss, costs)
+        return frequencies, weights.reshape(self.dim + 1, -1, targets.width)
 
 
 @dataclass(frozen=True)
@@ -105,26 +144,22 @@ class KernelClassifier(KernelLearner):
 
     classes: int = 2
 
-    def _fit_costs(self, df: DataFrame, task: Task, subsets: Sequence[Column], costs: Sequence[float]) -> Column:
+    def _fit_costs(self, df: DataFrame, task: Task, counts: Matrix, costs: Sequence[float]) -> KernelMachines:
         rivals = np.arange(self.classes) if self.classes > 2 else np.array([1])
         signs = Matrix.of_columns([task.label]).then(lambda label: np.where(label == rivals, 1, -1), len(rivals))
-
-        def decide(block: np.ndarray) -> np.ndarray:
-            return block > 0 if len(rivals) == 1 else block.reshape(len(block), -1, len(rivals)).argmax(axis=2)
-
-        outputs = self._outputs(df, task, signs, subsets, costs, hinge_loss())
-        return outputs.then(decide, len(costs) * len(subsets)).to_column("int")
+        return KernelMachines(*self._solve(df, task, signs, counts, costs, hinge_loss()), classifies=True)
 
 
 @dataclass(frozen=True)
 class KernelRegression(KernelLearner):
     """Support vector regression: it minimizes absolute errors, so that outliers pull no harder than others."""
 
-    def _fit_costs(self, df: DataFrame, task: Task, subsets: Sequence[Column], costs: Sequence[float]) -> Column:
+    def _fit_costs(self, df: DataFrame, task: Task, counts: Matrix, costs: Sequence[float]) -> KernelMachines:
         centre, spread = _rough_centre_and_spread(df, task.label)
         targets = Matrix.of_columns([F.col(task.label) - centre])
-        outputs = self._outputs(df, task, targets, subsets, costs, absolute_loss(spread / 20, spread))
-        return outputs.then(lambda block: block + centre).to_column("double")
+        frequencies, weights = self._solve(df, task, targets, counts, costs, absolute_loss(spread / 20, spread))
+        weights[-1] += centre
+        return KernelMachines(frequencies, weights, classifies=False)
 
 
 def _rough_centre_and_spread(df: DataFrame, label: str) -> tuple[float, float]:

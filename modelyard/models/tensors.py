@@ -6,16 +6,17 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TENSOR_SCHEMA = "tensor_name string, dims array<int>, weights array<double>"
 
 
-def tensor_rows(tensors: Mapping[str, np.ndarray]) -> list[dict]:
+def tensor_rows(tensors: Mapping[str, ArrayLike]) -> list[dict]:
     """One row per tensor, with its values flattened so that the last index runs fastest."""
     return [
-        {"tensor_name": name, "dims": list(tensor.shape), "weights": tensor.astype(np.float64).ravel()}
+        {"tensor_name": name, "dims": list(np.shape(tensor)), "weights": np.ravel(tensor).astype(np.float64)}
         for name, tensor in tensors.items()
     ]
 

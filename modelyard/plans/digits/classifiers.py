@@ -44,6 +44,7 @@ def digit_kernel_classifier(
     labels = out.write("predictions", rows.select("image_id", "is_test", "fold", "predicted", "digit"))
     per_fold = train_rows(labels).groupBy("fold").agg(accuracy("digit", "predicted").alias("accuracy"))
     last_steps = [
+        lambda: committee.save(out.child("model")),
         lambda: out.write("broken_images", images.where(~is_whole("pixels"))),
         lambda: out.write("fold_accuracy", per_fold),
         lambda: _submit(images, labels, out),

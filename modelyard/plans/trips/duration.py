@@ -40,7 +40,11 @@ def trip_duration_prediction(
     estimated = model.predict(trips, "estimate")
     predictions = out.write("predictions", estimated.select("trip_id", "is_test", "usable", seconds))
     header = {"id": "trip_id", "trip_duration": "predicted_duration"}
-    write_predictions(unlabelled_rows(predictions), out.path("submission"), header)
+    last_steps = [
+        lambda: model.save(out.child("model")),
+        lambda: write_predictions(unlabelled_rows(predictions), out.path("submission"), header),
+    ]
+    concurrently(spark, last_steps)
     return predictions
 
 

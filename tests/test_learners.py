@@ -11,7 +11,7 @@ from modelyard.models import examples as examples_module
 from modelyard.models.boosting import best_and_last_round, boost_until_stale
 from modelyard.models.epochs import Schedule, Training, read_history, train_network
 from modelyard.models.examples import Examples
-from modelyard.models.kernels import KernelClassifier, KernelRegression
+from modelyard.models.kernels import KernelClassifier, KernelCommittee, KernelRegression
 from modelyard.models.learners import Task
 from modelyard.models.logistic import OnlineLogistic, fit_logistic
 from modelyard.models.margins import fit_margins, hinge_loss
@@ -108,6 +108,15 @@ def test_kernel_regression_shrugs_off_outliers(points):
     assert model.predict(points, "guess").agg(F.avg(F.abs(F.col("guess") - F.sin(2 * F.col("x"))))).first()[0] < 0.05
 
 
+@pytest.mark.parametrize("learner", [KernelClassifier(dim=32, classes=3), KernelRegression(dim=32)])
+def test_saved_kernel_machines_predict_alike(points, out, learner):
+    task = replace(RING, label="fold")
+    model = learner.fit(points, task, grid=[{"cost": 1}, {"cost": 2}, {"gamma": 2.0}])
+    model.save(out)
+    both = KernelCommittee.load(out, task).predict_all(model.predict_all(points, "before"), "after")
+    assert both.where("before = after AND size(after) = 3").count() == points.count()
+
+
 @pytest.mark.parametrize(
     ("learner", "grid", "best"),
     [
