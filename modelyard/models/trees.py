@@ -78,8 +78,11 @@ class TreeLearner(ABC):
         cells = df.count() * self.cells_per_row(task)
         if not cells:
             raise ValueError("there are no rows to learn from")
+        # Every partition sends a histogram per node, so fits that fill the cores together each get fewer.
+        learners = [replace(self, **settings) for settings in grid or [{}]]
+        partitions = partitions_for(4 * cells // (len(learners) * len(counts)), held=cells)
         # Spark ML draws its random numbers per partition, so only a fixed layout makes reruns agree.
-        rows = materialize(deal(rows, task.key, partitions_for(4 * cells, held=cells)))
+        rows = materialize(deal(rows, task.key, partitions))
 
         def fit_one(learner: TreeLearner, subset: int) -> Transformer:
             weight = F.col("_counts")[subset] * F.when(F.col("_label") == 1, learner.positive_weight).otherwise(1.0)
@@ -90,7 +93,6 @@ class TreeLearner(ABC):
                 model.setProbabilityCol("_probability").setRawPredictionCol("_raw")
             return model.setPredictionCol("_prediction")
 
-        learners = [replace(self, **settings) for settings in grid or [{}]]
         fits = [partial(fit_one, learner, subset) for learner in learners for subset in range(len(counts))]
         return TreeCommittee(task, concurrently(df.sparkSession, fits))
 
