@@ -15,7 +15,8 @@ from modelyard.storage import Folder
 def loan_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shape of the loan table: each column's kind, fill and number of different values."""
     loans = read_table(spark, data_dir, "loans")
-    return table_info(loans).join(distinct_counts(loans), ["column_name", "column_no"])
+    columns = table_info(loans).join(distinct_counts(loans), ["column_name", "column_no"], "left")
+    return columns.fillna({"n_distinct": 0, "has_null": False})
 
 
 def loan_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
