@@ -16,6 +16,7 @@ SELECT column_name, list_position((SELECT in_order FROM names), column_name) AS
         WHEN column_name = 'loan_date' THEN 'date'
         ELSE 'text'
     END AS kind,
-    count(cells.column_name) AS n_rows, count(x) AS n_filled, count(DISTINCT x) AS n_distinct, bool_or(x IS NULL) AS has_null
+    count(cells.column_name) AS n_rows, count(x) AS n_filled, count(DISTINCT x) AS n_distinct,
+    count(x) < count(cells.column_name) AS has_null
 FROM (SELECT unnest(in_order) AS column_name FROM names) LEFT JOIN cells USING (column_name)
 GROUP BY column_name
