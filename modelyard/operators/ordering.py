@@ -62,12 +62,17 @@ def value_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str] = (
     The cuts are taken over group and keys together, so a group gets buckets in proportion to its size.
     Pass ``rows`` if the size of ``df`` is known.
     """
-    keys = [as_column(key) for key in keys]
     rows = df.count() if rows is None else rows
     if rows <= single_task_rows(df.sparkSession):
-        return Order(keys)
+        return Order([as_column(key) for key in keys])
+    return sampled_order(df, keys, by, rows)
+
+
+def sampled_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str], rows: int) -> Order:
+    """The order of any keys in a table of about ``rows`` rows, cut at a sample of them however few they are."""
+    keys = [as_column(key) for key in keys]
     point = F.struct(*(part.alias(f"part{place}") for place, part in enumerate([*map(F.col, by), *keys])))
-    sample = df.sample(min(1.0, _bucket_count(df) / rows), seed=0).select(point.alias("_point"))
+    sample = df.sample(min(1.0, _bucket_count(df) / max(rows, 1)), seed=0).select(point.alias("_point"))
     return Order(keys, [F.col("_range")], [("_point", point), *_bisection(sample)])
 
 
