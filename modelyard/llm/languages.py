@@ -1,7 +1,8 @@
 """Language identification by compression.
 
 A text compresses best after other text of its own language. Each language's model is just a sample of its texts,
-which Zstandard takes as a raw-content dictionary.
+which Zstandard takes as a raw-content dictionary. Case, digits and ASCII punctuation say nothing about the language,
+so both sides are first folded to lower-case words.
 """
 
 from __future__ import annotations
@@ -46,8 +47,8 @@ class LanguageModel:
         Rows without a label, or without a letter, teach nothing. The order and repetition of rows play no part in
         the sample. A table with no such rows gives a model without languages.
         """
-        labelled = docs.select(F.col(quoted(label)).cast("string").alias("lang"), text_or_empty(text).alias("text"))
-        labelled = labelled.where(F.col("lang").isNotNull())
+        labelled = docs.select(F.col(quoted(label)).cast("string"), F.make_valid_utf8(text_or_empty(text)))
+        labelled = labelled.toDF("lang", "text").where(F.col("lang").isNotNull())
         most = _MAX_MODEL_BYTES // dictionary_bytes
         languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most + 1)
         if len(languages) > most:
@@ -60,7 +61,8 @@ class LanguageModel:
         excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)).cast("binary")
         for _, language, content in sorted(sample.select("ticket", "lang", excerpt).collect()):
             excerpts[language].append(content)
-        return cls({language: b" ".join(some)[:dictionary_bytes] for language, some in excerpts.items() if some})
+        folded = _fold(pa.array([b" ".join(some) for some in excerpts.values()], pa.large_binary())).to_pylist()
+        return cls({language: words[:dictionary_bytes] for language, words in zip(excerpts, folded) if words.strip()})
 
     def predict(self, docs: DataFrame, text: str = "text", min_margin: float = 0.01) -> DataFrame:
         """Add ``lang_pred``, the language that makes the whole text smallest, its ``score``, and ``rejected``.
@@ -76,7 +78,7 @@ class LanguageModel:
 
         def classify(texts: pa.LargeBinaryArray) -> dict[str, np.ndarray]:
             known = len(shared.value)
-            sizes = _compressed_sizes(texts, shared.value + [b""] * max(0, 2 - known))
+            sizes = _compressed_sizes(_fold(texts), shared.value + [b""] * max(0, 2 - known))
             best = sizes[: max(known, 1)].argmin(axis=0)
             rivals = np.where(np.arange(len(sizes))[:, None] == best, np.inf, sizes).min(axis=0)
             margin = 1 - sizes[best, np.arange(len(texts))] / np.maximum(rivals, 1)
@@ -88,7 +90,8 @@ class LanguageModel:
                 "rejected": ~judged | (margin < min_margin),
             }
 
-        return add_computed(docs, classify, "lang_pred string, score double, rejected boolean", text_or_empty(text))
+        valid = F.make_valid_utf8(text_or_empty(text))
+        return add_computed(docs, classify, "lang_pred string, score double, rejected boolean", valid)
 
     def save(self, folder: Folder) -> None:
         rows = [
@@ -102,6 +105,17 @@ class LanguageModel:
         return cls({row.lang: bytes(row.dictionary) for row in sorted(folder.read("dictionaries").collect())})
 
 
+def _fold(texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    """Lower case, with one space for every run of ASCII characters that aren't letters."""
+    data, bounds = arrays.contents(pc.utf8_lower(texts.view(pa.large_string())))
+    letter = (data - np.uint8(ord("a")) < 26) | (data >= 0x80)
+    after_letter = np.append(False, letter)
+    after_letter[bounds] = False
+    dropped = np.flatnonzero(~(letter | after_letter[:-1]))
+    folded = np.delete(np.maximum(data * letter, ord(" ")), dropped)
+    return arrays.byte_strings(folded, bounds - np.searchsorted(dropped, bounds))
+
+
 def _compressed_sizes(texts: pa.LargeBinaryArray, dictionaries: list[bytes]) -> np.ndarray:
     """The size of every text under every dictionary, one row per dictionary."""
     data, bounds = arrays.contents(texts)

@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, bag, by_id, documents, prose, with_clas
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(80, seed), "open") for seed in range(30)] + [(closed(80, seed), "closed") for seed in range(20)]
+    rows = [(prose(50, seed), "open") for seed in range(40)] * 2 + [(closed(50, seed), "closed") for seed in range(40)]
     rows += [(None, "null"), ("123", "digits"), (prose(80, 0), None)]
     return LanguageModel.fit(spark.createDataFrame(rows, "text string, lang string"))
 
