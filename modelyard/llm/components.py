@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import Lookup
 from modelyard.storage import Folder
 
+_BATCHES_AT_ONCE = 64
+
 
 def connected_components(edges: DataFrame) -> Lookup:
     """For two columns of linked ids: every ``node`` with a link to another, and the smallest id of its ``component``.
 
-    In each step every node merges into the first of its neighbours, itself included, and the graph shrinks. First
-    means smallest id in the opening step, which folds a star at once. Later it follows a new random order each time,
-    which bounds the steps by the logarithm of the nodes, even for a long chain.
+    In each step, tasks first replace the links that they hold by stars. Then every node merges into the first of its
+    neighbours, itself included, and the graph shrinks. First means by turns the smallest id, which folds a star at
+    once, and a new random order, which bounds the steps by the logarithm of the nodes even for a long chain.
     """
     # A checkpoint would inherit Spark's size estimate, whose digits triple in every step until planning stalls.
     steps, merges = Folder.for_job(edges.sparkSession, "components"), []
-    edges = steps.write("edges-0", _without_repeats(edges.toDF("a", "b")))
+    edges = steps.write("edges-0", _simplified(edges.toDF("a", "b")))
     while not merges or not edges.isEmpty():
         merges.append(merge := Lookup.of(_first_neighbours(edges, len(merges))))
-        edges = steps.write(f"edges-{len(merges)}", _without_repeats(relabel(relabel(edges, "a", merge), "b", merge)))
+        edges = steps.write(f"edges-{len(merges)}", _simplified(relabel(relabel(edges, "a", merge), "b", merge)))
     return _smallest_ids(merges)
 
 
@@ -33,15 +40,31 @@ def relabel(df: DataFrame, column: str, components: Lookup) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = [
-        F.struct((F.xxhash64(end, F.lit(step)) if step else F.col(end)).alias("ticket"), F.col(end).alias("id"))
+        F.struct((F.xxhash64(end, F.lit(step)) if step % 2 else F.col(end)).alias("ticket"), F.col(end).alias("id"))
         for end in ("a", "b")
     ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
     return offers.groupBy("node").agg(F.min("first")["id"].alias("component"))
 
 
-def _without_repeats(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Fewer links that make the same components."""
+    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return distinct.mapInArrow(_local_stars, "a long, b long")
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node to the smallest that it reaches within a bounded number of batches."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        nodes, ends = np.unique([end.to_numpy() for end in pa.Table.from_batches(some).columns], return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != (higher := roots[roots])).any():
+                roots = higher
+            ends = roots[ends]
+        leaves = nodes != nodes[roots]
+        yield pa.record_batch({"a": nodes[roots[leaves]], "b": nodes[leaves]})
 
 
 def _smallest_ids(merges: list[Lookup]) -> Lookup:

@@ -70,9 +70,14 @@ def test_no_rows(no_docs):
     assert JaccardJoin().components(no_docs).collect() == []
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_long_chains_across_partitions(spark):
     edges = spark.range(300).selectExpr("id", "IF(id = 199, id, id + 1)")
-    assert dict(connected_components(edges).table.collect()) == {n: 0 if n < 200 else 200 for n in range(301)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = dict(connected_components(edges).table.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {n: 0 if n < 200 else 200 for n in range(301)}
 
 
 def token_sets(rows):
