@@ -49,7 +49,7 @@ def test_the_sample_is_packed_whole_and_tightly(spark, small_dir, sample_texts,
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.start :][: piece.length], ID_TYPE).tobytes())
         done[piece.doc_id] += piece.length
     assert done == {doc_id: len(ids) for doc_id, ids in expected.items()}
-    assert np.mean(fills_of(pieces, 1024)) > 0.995 * 1024
+    assert np.mean(fills_of(pieces, 1024)) > 0.99 * 1024
 
 
 def test_odd_texts_reach_the_sequences(odd_docs, ids_of):

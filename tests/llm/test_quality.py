@@ -53,7 +53,7 @@ def test_each_rule_rejects_its_kind_of_junk():
         "repeated_phrases": "buy it now or never " * 9,
         "repeated_lines": "".join(f"menu\nhome\n{prose(9, seed)}\n" for seed in range(9)),
         "many_symbols": prose(30, 0).replace(" ", " | "),
-        "odd_word_length": " ".join(prose(30, 0)[:60]),
+        "odd_word_length": " ".join("abcdefghijklmnopqrstuvwxyz"),
         "mostly_capitals": prose(30, 0).upper(),
         "mostly_digits": " ".join(map(str, range(1000, 1030))),
     }
