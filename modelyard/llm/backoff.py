@@ -88,7 +88,7 @@ class _Layout:
         return cls(order, buckets, min(64, max(48, blocks.text_bytes.bit_length() + 24)))
 
     def explode(self, blocks: Blocks) -> DataFrame:
-        def tabulate(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        def tabulate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words = Words(texts, lower_case=True)
             runs = arrays.run_bounds(keys := np.sort(self._keys(words)))
             return np.insert(keys[runs[:-1]], 0, 0), np.insert(np.diff(runs), 0, len(words))

@@ -70,10 +70,14 @@ def unnest(df: DataFrame, name: str) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def add_computed(df: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, *inputs: Column) -> DataFrame:
+def add_computed(
+    df: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, *inputs: Column, repeatable: bool = False
+) -> DataFrame:
     """Add the columns that ``compute`` derives row by row from Arrow arrays of ``inputs``, without a shuffle.
 
     The first input is text or binary. It arrives as bytes, one block at a time. Other columns stay in the JVM.
+    If the function is declared ``repeatable``, Spark lets several readers share a later shuffle, but also runs the
+    function again for every filter on its results.
     """
     struct, limit = StructType.fromDDL(schema), block_bytes(df.sparkSession)
     layout = to_arrow_schema(struct)
@@ -86,8 +90,8 @@ def add_computed(df: DataFrame, compute: Callable[..., Mapping[str, Any]], schem
         ]
         return pa.chunked_array([block.to_struct_array() for block in blocks], pa.struct(layout)).combine_chunks()
 
-    # Spark would copy a deterministic function into every filter on its results, and run it twice.
-    computed = F.arrow_udf(by_block, struct).asNondeterministic()(*inputs)
+    function = F.arrow_udf(by_block, struct)
+    computed = (function if repeatable else function.asNondeterministic())(*inputs)
     [name] = unused_names(df, "computed")
     return unnest(df.withColumn(name, computed), name)
 

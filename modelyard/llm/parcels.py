@@ -48,14 +48,15 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray,
     return columns.view("<i8")[:, :, 0], bounds
 
 
-def pack_texts(texts: pa.Array) -> pa.Array:
-    compress = zstandard.ZstdCompressor(level=1).compress
+def pack_texts(texts: pa.Array, level: int = 1) -> pa.Array:
+    """One parcel for each byte string."""
+    compress = zstandard.ZstdCompressor(level).compress
     return pa.array([compress(text.as_buffer()) for text in texts], pa.binary())
 
 
-def unpack_texts(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The bytes of all parcels, one after the other."""
-    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist())), np.uint8)
+def unpack_texts(parcels: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([decompress(parcel) for parcel in parcels.to_pylist()], pa.large_binary())
 
 
 def to_steps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

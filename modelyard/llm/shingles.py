@@ -30,7 +30,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int, key: str, text: str)
     linked and gets no tokens.
     """
 
-    def tabulate(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tabulate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The block's shingles, how many of its texts hold each, and a number for that set of texts."""
         shingles, text_of = _postings(texts, width)
         marks = np.zeros(len(texts), np.uint64)

@@ -97,7 +97,8 @@ class _SuperKmers:
     @classmethod
     def unpack(cls, batch: pa.RecordBatch) -> _SuperKmers:
         (steps, starts, lengths, sizes), bounds = parcels.unpack(batch["places"], 4)
-        strings = arrays.byte_strings(parcels.unpack_texts(batch["strings"]), arrays.bounds_of(sizes))
+        data, _ = arrays.contents(parcels.unpack_texts(batch["strings"]))
+        strings = arrays.byte_strings(data, arrays.bounds_of(sizes))
         return cls(parcels.from_steps(steps, bounds).view(np.int64), starts, lengths, strings)
 
     @classmethod
