@@ -9,6 +9,7 @@ only the states that its texts reach.
 from __future__ import annotations
 
 import base64
+import os
 import struct
 from collections.abc import Mapping
 from itertools import pairwise
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import quoted
 from modelyard.llm import arrays
-from modelyard.llm.corpus import WorkerLocal, add_computed
+from modelyard.llm.corpus import WorkerLocal, add_computed, text_or_empty
 from modelyard.llm.tokens import ID_TYPE, SPLIT_PATTERN, ChunkedEncoder, Encoder, add_token_ids, read_vocabulary
 
 _DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _NO_MERGE = 1 << 32
+_IDS_PER_STEP = 2048
 
 
 def encode(docs: DataFrame, ranks_file: str | None = None, text: str = "text") -> DataFrame:
@@ -39,7 +41,9 @@ def encode(docs: DataFrame, ranks_file: str | None = None, text: str = "text") -
     return add_token_ids(docs, encoder, text)
 
 
-def decode(docs: DataFrame, ranks_file: str | None = None, ids: str = "token_ids", step: int = 2048) -> DataFrame:
+def decode(
+    docs: DataFrame, ranks_file: str | None = None, ids: str = "token_ids", step: int = _IDS_PER_STEP
+) -> DataFrame:
     """Add ``decoded``, the text of the packed ids, which are streamed through a ``Utf8Stream`` ``step`` at a time.
 
     Null ids give an empty text. An unknown id, and bytes that form no character, give the replacement character.
@@ -49,19 +53,24 @@ def decode(docs: DataFrame, ranks_file: str | None = None, ids: str = "token_ids
     vocabulary = WorkerLocal(spark, _tokens_by_id, read_vocabulary(spark, ranks_file, _DEFAULT_RANKS))
 
     def decode_block(packed: pa.LargeBinaryArray) -> dict[str, list[str]]:
-        tokens, (data, bounds) = vocabulary.get(), arrays.contents(packed)
-        if (bounds % ID_TYPE.itemsize).any():
-            raise ValueError(f"{ids} must hold whole 32-bit ids")
-        data, offsets = arrays.contents(tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1)))
-        stream, texts = Utf8Stream(), []
-        for first, end in pairwise((bounds // ID_TYPE.itemsize).tolist()):
-            cuts = [*offsets[first:end:step], offsets[end]]
-            texts.append("".join(stream.feed(data[a:b].tobytes()) for a, b in pairwise(cuts)) + stream.finish())
-        return {"decoded": texts}
+        return {"decoded": _stream_texts(vocabulary.get(), packed, step)}
 
     return add_computed(docs, decode_block, "decoded string", F.col(quoted(ids)))
 
 
+def round_trip(docs: DataFrame, ranks_file: str | None = None, text: str = "text") -> DataFrame:
+    """What :func:`encode` and then :func:`decode` add, from one Python worker per task instead of two."""
+    spark = docs.sparkSession
+    content = read_vocabulary(spark, ranks_file, _DEFAULT_RANKS)
+    encoder, vocabulary = WorkerLocal(spark, transducer_encoder, content), WorkerLocal(spark, _tokens_by_id, content)
+
+    def both_ways(texts: pa.LargeBinaryArray) -> dict[str, pa.Array | list[str]]:
+        packed = encoder.get()(texts)
+        return {"token_ids": packed, "decoded": _stream_texts(vocabulary.get(), packed, _IDS_PER_STEP)}
+
+    return add_computed(docs, both_ways, "token_ids binary, decoded string", F.make_valid_utf8(text_or_empty(text)))
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The tokens of a rank file, which has a base64 token and its rank on each line. The rank is also the id."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
@@ -78,6 +87,7 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000) -> None:
         self._ranks, self._max_arcs = ranks, max_arcs
         self._token_prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+        self._token_bytes = {rank: len(token) for token, rank in ranks.items()}
         self._arcs: dict[int, tuple[bytes, int]] = {}
         self._clear()
 
@@ -102,20 +112,19 @@ class Transducer:
             state = self._state_of(pending)
         read = pending + bytes([byte])
         starts = [start for start in range(len(read)) if read[start:] in self._token_prefixes]
-        agreed = []
-        for tokens in zip(*(self._final_tokens[self._state_of(read[:start]) >> 8] for start in starts)):
-            if tokens.count(tokens[0]) < len(tokens):
-                break
-            agreed.append(tokens[0])
-        arc = self._arcs[state + byte] = self._packed(agreed), self._state_of(read[sum(map(len, agreed)) :])
+        agreed = os.path.commonprefix([self._final_output[self._state_of(read[:start]) >> 8] for start in starts])
+        ids = struct.unpack_from(f"<{len(agreed) // ID_TYPE.itemsize}I", agreed)
+        emitted = sum([self._token_bytes[token] for token in ids])
+        output = self._final_output[self._state_of(read[:emitted]) >> 8]
+        arc = self._arcs[state + byte] = output, self._state_of(read[emitted:])
         return arc
 
     def _state_of(self, pending: bytes) -> int:
         if pending not in self._states:
+            ids = [self._ranks[token] for token in self._merge(pending)]
             self._states[pending] = len(self._pending) << 8
             self._pending.append(pending)
-            self._final_tokens.append(tokens := self._merge(pending))
-            self._final_output.append(self._packed(tokens))
+            self._final_output.append(struct.pack(f"<{len(ids)}I", *ids))
         return self._states[pending]
 
     def _merge(self, data: bytes) -> list[bytes]:
@@ -129,12 +138,9 @@ class Transducer:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return parts
 
-    def _packed(self, tokens: list[bytes]) -> bytes:
-        return struct.pack(f"<{len(tokens)}I", *(self._ranks[token] for token in tokens))
-
     def _clear(self) -> None:
         self._arcs.clear()
-        self._states, self._pending, self._final_tokens, self._final_output = {b"": 0}, [b""], [[]], [b""]
+        self._states, self._pending, self._final_output = {b"": 0}, [b""], [b""]
 
 
 def transducer_encoder(content: bytes) -> Encoder:
@@ -179,6 +185,18 @@ class Utf8Stream:
         return rest.decode(errors="replace")
 
 
+def _stream_texts(tokens: pa.LargeBinaryArray, packed: pa.LargeBinaryArray, step: int) -> list[str]:
+    data, bounds = arrays.contents(packed)
+    if (bounds % ID_TYPE.itemsize).any():
+        raise ValueError("packed ids must be whole 32-bit integers")
+    data, offsets = arrays.contents(tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1)))
+    stream, texts = Utf8Stream(), []
+    for first, end in pairwise((bounds // ID_TYPE.itemsize).tolist()):
+        cuts = [*offsets[first:end:step], offsets[end]]
+        texts.append("".join(stream.feed(data[a:b].tobytes()) for a, b in pairwise(cuts)) + stream.finish())
+    return texts
+
+
 def _tokens_by_id(content: bytes) -> pa.LargeBinaryArray:
     """The bytes of every id, with one more entry that stands for all greater ids."""
     tokens = {rank: token for token, rank in parse_ranks(content).items()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
@@ -82,16 +82,17 @@ def add_computed(
     struct, limit = StructType.fromDDL(schema), block_bytes(df.sparkSession)
     layout = to_arrow_schema(struct)
 
-    def by_block(*columns: pa.Array) -> pa.Array:
-        texts = arrays.as_bytes(columns[0])
-        blocks = [
-            pa.record_batch(dict(compute(texts[rows], *(other[rows] for other in columns[1:]))), layout)
-            for rows in arrays.portions(arrays.contents(texts)[1], limit)
-        ]
-        return pa.chunked_array([block.to_struct_array() for block in blocks], pa.struct(layout)).combine_chunks()
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            first, *others = batch.flatten()
+            texts = arrays.as_bytes(first)
+            for rows in arrays.portions(arrays.contents(texts)[1], limit):
+                columns = compute(texts[rows], *(other[rows] for other in others))
+                yield pa.record_batch(dict(columns), layout).to_struct_array()
 
     function = F.arrow_udf(by_block, struct)
-    computed = (function if repeatable else function.asNondeterministic())(*inputs)
+    together = F.struct(*(column.alias(f"input{place}") for place, column in enumerate(inputs)))
+    computed = (function if repeatable else function.asNondeterministic())(together)
     [name] = unused_names(df, "computed")
     return unnest(df.withColumn(name, computed), name)
 

@@ -52,8 +52,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again; return its token count and digests of both."""
-    encoded = bpe.encode(read_documents(spark, data_dir, spread=True), ranks_file)
-    return bpe.decode(encoded, ranks_file).select(
+    return bpe.round_trip(read_documents(spark, data_dir, spread=True), ranks_file).select(
         "doc_id",
         F.expr(f"octet_length(token_ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
