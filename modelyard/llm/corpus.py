@@ -102,10 +102,10 @@ def sample_texts(texts: DataFrame, rows: int, by: Sequence[str] = ()) -> DataFra
 
     The ticket is a hash of the text, so neither the order of the rows nor a flood of copies changes the sample.
     """
-    groups = [*by, "_whole"]
-    tickets = texts.select(*by, "text", F.lit(0).alias("_whole"), F.pmod(F.xxhash64("text"), 1 << 52).alias("ticket"))
-    sizes = Lookup.of(tickets.groupBy(*groups).agg(F.approx_count_distinct("ticket").alias("_texts")))
-    drawn = sizes.attach(tickets, groups).where(F.col("ticket") / (1 << 52) * F.col("_texts") < rows)
+    tickets = texts.select(*by, "text", F.pmod(F.xxhash64("text"), 1 << 52).alias("ticket"))
+    sizes = tickets.groupBy(*by).agg(F.approx_count_distinct("ticket").alias("_texts"))
+    sized = Lookup.of(sizes).attach(tickets, by) if by else tickets.withColumn("_texts", F.lit(sizes.first()[0]))
+    drawn = sized.where(F.col("ticket") / (1 << 52) * F.col("_texts") < rows)
     return drawn.select(*by, "text", "ticket").distinct()
 
 
