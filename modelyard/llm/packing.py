@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from modelyard.functions import quoted
 from modelyard.llm.corpus import unnest, unused_names
 from modelyard.llm.tokens import ID_TYPE
-from modelyard.operators.ordering import add_row_number, value_order
+from modelyard.operators.ordering import add_row_number, sampled_order
 from modelyard.storage import materialize, small_table
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -59,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "sta
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    order = value_order(stored, ["ticket"], ["length"], rows=sum(histogram.values()))
+    order = sampled_order(stored, ["ticket"], ["length"], rows=sum(histogram.values()))
     ranked = add_row_number(stored, order, ["length"], output="rank")
     places = small_table(pieces.sparkSession, list(_places(histogram, capacity)), _PLACES)
     joined = ranked.join(F.broadcast(places), "length").where("rank >= first_rank AND rank < end_rank")
