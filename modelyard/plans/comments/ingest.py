@@ -15,4 +15,4 @@ def ingest_comments(
 ) -> DataFrame:
     """Load comment CSV files, whose texts span lines, unaltered as the table that the other jobs read."""
     rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["forum_comments"], LABELS, line_end)
-    return Folder.for_job(spark, "ingest_comments", out_dir).write("forum_comments.parquet", rows)
+    return Folder.for_job(spark, "ingest_comments", out_dir).replace("forum_comments.parquet", rows)

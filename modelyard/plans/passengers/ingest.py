@@ -14,4 +14,4 @@ def ingest_passengers(
 ) -> DataFrame:
     """Load passenger CSV files with Windows line ends and quoted names as the table that the other jobs read."""
     rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["passengers"], ["survived"], line_end)
-    return Folder.for_job(spark, "ingest_passengers", out_dir).write("passengers.parquet", rows)
+    return Folder.for_job(spark, "ingest_passengers", out_dir).replace("passengers.parquet", rows)

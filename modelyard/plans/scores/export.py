@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import attach_columns
 from modelyard.operators.reshaping import named
 from modelyard.sources.submissions import write_predictions
+from modelyard.storage import Folder
 
 KEY = ("model_id", "example_id")
 
 
-def export_submissions(template: DataFrame, scores: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def export_submissions(template: DataFrame, scores: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
     """Fill a template with each model's newest predictions, and write one CSV folder per model.
 
     The template has one row per ``model_id`` and ``example_id``, and one column per target. A cell takes the
     score of the highest epoch that has one, or else stays as it is. Returns the files as read back.
+    They lie in ``submissions``, which a later export replaces as a whole.
     """
     targets = [name for name in template.columns if name not in KEY]
     scored = scores.where(F.col("target_name").isin(*targets) & F.col("score").isNotNull())
@@ -24,5 +28,7 @@ def export_submissions(template: DataFrame, scores: DataFrame, path: str, single
     filled = attach_columns(template, scored.groupBy(*KEY).agg(*named(newest)), KEY)
     # Rebalancing gathers a small model's rows into one file, and still splits a large model over many tasks.
     balanced = filled if single_file else filled.hint("rebalance", "model_id")
-    write_predictions(balanced, path, ["example_id", *targets], per="model_id", single_file=single_file)
-    return template.sparkSession.read.csv(path, filled.schema, header=True).select(*KEY, *targets)
+    out, columns = Folder(template.sparkSession, out_dir), ["example_id", *targets]
+    write = partial(write_predictions, balanced, columns=columns, per="model_id", single_file=single_file)
+    out.publish("submissions", write)
+    return out.spark.read.csv(out.path("submissions"), filled.schema, header=True).select(*KEY, *targets)

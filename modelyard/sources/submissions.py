@@ -13,16 +13,12 @@ def write_predictions(
 ) -> None:
     """Write ``columns``, of which the first is the id; a mapping gives them the names that the header needs.
 
-    With ``per``, each value of that column gets a folder of its own, whose files a later export of the same
-    value replaces. ``single_file`` makes one file per folder, sorted by id. One task has to write it, so it is
-    only for results of a size that a person would upload.
+    With ``per``, each value of that column gets a folder of its own. ``single_file`` makes one file per folder,
+    sorted by id. One task has to write it, so it is only for results of a size that a person would upload.
     """
     folders = [per] if per else []
     table = df.select(*named(columns), *folders)
     if single_file:
         gathered = table.repartition(per) if per else table.repartition(1)
         table = gathered.sortWithinPartitions(*folders, table.columns[0])
-    writer = table.write.options(**DIALECT)
-    if per:
-        writer = writer.partitionBy(per).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    table.write.options(**DIALECT).partitionBy(*folders).csv(path)

@@ -1,7 +1,7 @@
 """Where jobs keep intermediate results and write their outputs.
 
-Everything goes to storage that outlives an executor. No folder is ever cleared: a job that is pointed at its
-own earlier results fails, unless it is made to be repeated, and then it replaces just the partitions it writes.
+Everything goes to storage that outlives an executor. Nothing is ever deleted: a job that is pointed at its own
+earlier results fails, unless it is made to be repeated, and then it sets the earlier ones aside.
 """
 
 from __future__ import annotations
@@ -45,11 +45,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_measured(df: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize ``df`` and take one aggregate, by default the row count, in the same pass."""
+    measure = F.count("*") if measure is None else measure
     # An Observation object would leave the session unserializable in Spark 4.1, which breaks Spark ML's models.
-    observed = df.observe("measure", F.count("*") if measure is None else measure)
+    observed = df.observe("measure", measure)
     stored = materialize(observed)
     metrics = observed._jdf.queryExecution().observedMetrics()
-    return stored, (metrics.apply("measure").get(0) if metrics.contains("measure") else None) or 0
+    # Spark drops the metric if it finds out early that the result is empty. No size is assumed then.
+    value = metrics.apply("measure").get(0) if metrics.contains("measure") else stored.agg(measure).first()[0]
+    return stored, value or 0
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -86,9 +89,22 @@ class Folder:
         df.write.parquet(self.path(name))
         return self.read(name, df.schema)
 
-    def write_partitions(self, name: str, df: DataFrame, by: Sequence[str]) -> None:
-        """Write some partitions of a table so that repeating the write adds no rows. Others are left alone."""
-        df.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder, and only then make that folder ``name``, as a whole.
+
+        A failed write leaves the earlier ``name`` in place. After a good one, it is kept beside the new one as
+        ``_replaced-...``, which readers skip because of the underscore.
+        """
+        parent, version = self.path(name).rpartition("/")[0], uuid.uuid4().hex[:12]
+        write(f"{parent}/_incoming-{version}")
+        if self.exists(name):
+            self._rename(self.path(name), f"{parent}/_replaced-{version}")
+        self._rename(f"{parent}/_incoming-{version}", self.path(name))
+
+    def replace(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Publish a table, divided ``by`` some columns, so that repeating the write adds no rows; and return it."""
+        self.publish(name, df.write.partitionBy(*by).parquet)
+        return self.read(name, df.schema)
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -98,6 +114,15 @@ class Folder:
         writes = [lambda name=name: self.write(name, tables[name]()) for name in tables]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
+    def exists(self, name: str) -> bool:
+        system, path = self._locate(self.path(name))
+        return system.exists(path)
+
+    def address(self) -> str:
+        """The folder's full address, which is the same however its path was spelled."""
+        system, path = self._locate(self.root)
+        return system.makeQualified(path).toString()
+
     def holds(self, name: str) -> bool:
         """Whether a write to the table ``name`` has committed any data file."""
         return bool(self.find(f"{name}/*.parquet"))
@@ -111,11 +136,10 @@ class Folder:
         system, path = self._locate(self.path(name))
         return system.getContentSummary(path).getLength()
 
-    def set_modified(self, pattern: str, millis: int) -> None:
-        """Set the modification time of matching files, which is the order in which a stream reads them."""
-        for found in self.find(pattern):
-            system, path = self._locate(found)
-            system.setTimes(path, millis, -1)
+    def _rename(self, old: str, new: str) -> None:
+        system, path = self._locate(old)
+        if not system.rename(path, self._locate(new)[1]):
+            raise OSError(f"could not rename {old} to {new}")
 
     def _locate(self, location: str) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import clip
 from modelyard.operators.metrics import auc_of_counts, class_counts
-from modelyard.storage import Folder
+from modelyard.storage import Folder, materialize
 from modelyard.streaming.batches import BatchTable, KeyedTable, for_each_batch
 
 _ESTIMATE_SCHEMA = """
@@ -28,19 +28,14 @@ def track_auc(
     estimates = KeyedTable(BatchTable(folder, "estimates", schema), by)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = class_counts(batch, label, F.floor(clip(F.col(score) * bins, 0, bins - 1)), by)
-        earlier = estimates.read(before=batch_id).select(*by, F.inline("bins"), F.lit(False).alias("is_new"))
-        both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier).repartition(*by)
-        counts = both.groupBy(*by, "score").agg(
-            F.sum("positives").alias("positives"),
-            F.sum("negatives").alias("negatives"),
-            F.max("is_new").alias("is_new"),
-        )
+        arrived = materialize(class_counts(batch, label, F.floor(clip(F.col(score) * bins, 0, bins - 1)), by))
+        earlier = estimates.read(before=batch_id).join(arrived.select(*by).distinct(), list(by), "left_semi")
+        both = arrived.unionByName(earlier.select(*by, F.inline("bins"))).repartition(*by)
+        counts = both.groupBy(*by, "score").agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
         below = F.sum("negatives").over(Window.partitionBy(*by).orderBy("score")) - F.col("negatives")
         groups = counts.withColumn("below", below).groupBy(*by)
         kept = F.collect_list(F.struct("score", "positives", "negatives")).alias("bins")
-        updated = groups.agg(*auc_of_counts("below"), kept, F.max("is_new").alias("is_new"))
-        estimates.upsert(updated.where("is_new").drop("is_new"), batch_id)
+        estimates.upsert(groups.agg(*auc_of_counts("below"), kept), batch_id)
 
     for_each_batch(stream, update, folder)
     return estimates.read().drop("bins")

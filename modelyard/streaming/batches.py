@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,11 @@ FILES_PER_BATCH = 1000
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files that arrive in a folder, oldest first. CSV files must have a header."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    return reader.options(maxFilesPerTrigger=files_per_batch, header=True, escape='"').load(path)
+    """The files that arrive in a folder, oldest first, or without a limit all at once. CSV files need a header."""
+    reader = spark.readStream.schema(schema).format(file_format).options(header=True, escape='"')
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(path)
 
 
 def for_each_batch(
@@ -54,15 +54,15 @@ class BatchTable:
     schema: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.folder.write_partitions(self.name, rows.withColumn(BATCH_ID, F.lit(batch_id)), [BATCH_ID])
+        self.folder.publish(f"{self.name}/{BATCH_ID}={batch_id}", rows.write.parquet)
 
     def batch_ids(self) -> list[int]:
         return [int(path.rpartition("=")[2]) for path in self.folder.find(f"{self.name}/{BATCH_ID}=*")]
 
-    def read(self, batches: Container[int] | None = None) -> DataFrame:
-        """The rows of all batches, or of the given ones without listing the files of the others."""
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones without listing the others."""
         spark, root, schema = self.folder.spark, self.folder.path(self.name), f"{self.schema}, {BATCH_ID} long"
-        paths = [f"{root}/{BATCH_ID}={batch}" for batch in self.batch_ids() if batches is None or batch in batches]
+        paths = [f"{root}/{BATCH_ID}={batch}" for batch in (self.batch_ids() if batches is None else batches)]
         if not paths:
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", root).parquet(*paths)
@@ -91,8 +91,8 @@ class KeyedTable:
         return self._latest(self._since_snapshot(before))
 
     def _since_snapshot(self, before: int | None) -> DataFrame:
-        last = max((batch for batch in self.versions.batch_ids() if before is None or batch < before), default=-1)
-        return self.versions.read(range(last - last % self.snapshot_every, last + 1))
+        last = max(self.versions.batch_ids(), default=-1) if before is None else before - 1
+        return self.versions.read(range(max(0, last - last % self.snapshot_every), last + 1))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.key, BATCH_ID)]

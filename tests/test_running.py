@@ -34,6 +34,14 @@ def test_results_are_never_overwritten(spark, out):
     assert out.read("table").count() == 3
 
 
+def test_a_replaced_table_is_set_aside_and_a_failed_write_changes_nothing(spark, out):
+    out.replace("table", spark.range(3))
+    with pytest.raises(Exception, match="stopped by the test"):
+        out.replace("table", spark.range(2).selectExpr("IF(id = 1, raise_error('stopped by the test'), id) AS id"))
+    assert out.read("table").count() == 3 and out.replace("table", spark.range(1)).count() == 1
+    assert spark.read.parquet(*out.find("_replaced-*/*.parquet")).count() == 3
+
+
 def test_the_command_line_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
