@@ -1,52 +1,103 @@
-"""Loading raw click files into a typed table that is divided by day."""
+"""Loading raw click files into the typed table that the other click jobs read."""
 
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.operators.reshaping import union_rows
 from modelyard.plans.clicks.features import RAW_FEATURES
-from modelyard.sources.csv_files import MALFORMED, read_csv
-from modelyard.storage import Folder
+from modelyard.session import concurrently
+from modelyard.sources.csv_files import MALFORMED, parse_csv_lines
+from modelyard.sources.tables import SCHEMAS
+from modelyard.sources.text_files import read_numbered_lines
+from modelyard.storage import Folder, materialize, small_table
 
 _CLICK_FIELDS = "ip long, app int, device int, os int, channel int, click_time timestamp_ntz"
 TRAIN_FILE_SCHEMA = f"{_CLICK_FIELDS}, attributed_time timestamp_ntz, is_attributed int"
 TEST_FILE_SCHEMA = f"click_id long, {_CLICK_FIELDS}"
 
-LOADED, REJECTED = "loaded", "rejected"
+LOADED, REJECTED = "ad_clicks.parquet", "rejected_clicks"
+_STORED_SCHEMA = f"{SCHEMAS['ad_clicks']}, row_no long, reason string, line_text string, click_date date"
+
+# Train lines have no ids. Theirs count up from far below any test id, in a range of their own for each delivery.
+_FIRST_TRAIN_ID = -(1 << 53)
+_IDS_PER_DELIVERY = 1 << 38
 
 
 def ingest_clicks(spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None) -> DataFrame:
     """Load click CSV files by day, set aside rows that can't be model input, and count what is stored.
 
-    ``clicks/status=loaded`` is the typed table and ``clicks/status=rejected`` holds the other rows, each with
-    its ``reason``; one pass over the files writes both. Within a day, each source path has a partition of its
-    own. So loading a path again replaces its rows, and late clicks from a new path leave the day's others alone.
+    ``out_dir`` then holds ``ad_clicks`` for the other jobs, and ``rejected_clicks``, each with its ``reason``.
     """
     out = Folder.for_job(spark, "ingest_clicks", out_dir)
-    rows = union_rows(
-        read_csv(spark, path, schema, keep_malformed=True).withColumns(
-            {"is_test": F.lit(is_test), "delivery": F.lit(hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16])}
-        )
-        for path, schema, is_test in [(train_path, TRAIN_FILE_SCHEMA, False), (test_path, TEST_FILE_SCHEMA, True)]
-    )
-    reason = F.coalesce(
-        F.when(F.col(MALFORMED).isNotNull(), "malformed record"),
-        *(F.when(F.col(name).isNull(), f"missing {name}") for name in (*RAW_FEATURES, "click_time")),
-        F.when(F.col("is_test") | F.col("is_attributed").isin(0, 1), None).otherwise("label is not 0 or 1"),
-    )
-    status = F.when(F.col("reason").isNull(), LOADED).otherwise(REJECTED)
-    table = rows.withColumn("reason", reason).withColumns({"status": status, "click_date": F.to_date("click_time")})
-    out.write_partitions("clicks", table, ["status", "click_date", "delivery"])
-
-    loaded = F.col("status") == LOADED
-    days = out.read("clicks", table.schema).groupBy("is_test", "click_date")
-    return days.agg(
+    load_deliveries(out, train_path, test_path)
+    loaded = F.col("reason").isNull()
+    return stored_lines(out).groupBy("is_test", "click_date").agg(
         F.count_if(loaded).alias("n_loaded"),
         F.count_if(~loaded).alias("n_rejected"),
         F.count_if(loaded & (F.col("is_attributed") == 1)).alias("n_attributed"),
         F.count_distinct(F.when(loaded, F.col("ip"))).alias("n_ips"),
     )
+
+
+def load_deliveries(out: Folder, train_path: str, test_path: str) -> None:
+    """Store the files of each path as a numbered ``delivery``, which is a folder of its own in both tables.
+
+    Loading a path again, however it is spelled, replaces that delivery whole and gives its lines the same ids.
+    Late clicks from a new path leave all others alone.
+    """
+    loads = [
+        partial(_load, out, path, is_test, _delivery_number(out, path))
+        for path, is_test in [(train_path, False), (test_path, True)]
+    ]
+    concurrently(out.spark, loads)
+
+
+def stored_lines(out: Folder) -> DataFrame:
+    """Every line that was delivered, with its ``row_no``; the ``reason`` of a loaded click is null."""
+    return union_rows(out.read(table, _STORED_SCHEMA) for table in (LOADED, REJECTED))
+
+
+def _delivery_number(out: Folder, path: str) -> int:
+    """The number of paths that were first loaded before this one."""
+    address = Folder(out.spark, path).address()
+    record = f"deliveries/source={hashlib.sha256(address.encode()).hexdigest()[:16]}"
+    if out.exists(record):
+        return out.read(record).first().delivery
+    number = len(out.find("deliveries/source=*"))
+    if _FIRST_TRAIN_ID + number * _IDS_PER_DELIVERY >= 0:
+        raise ValueError(f"{out.root} has no ids left for another delivery")
+    out.replace(record, small_table(out.spark, [{"delivery": number, "path": address}], "delivery int, path string"))
+    return number
+
+
+def _load(out: Folder, path: str, is_test: bool, delivery: int) -> None:
+    schema = TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA
+    lines = read_numbered_lines(out.spark, path, header=",".join(StructType.fromDDL(schema).names))
+    rows = parse_csv_lines(lines.withColumnRenamed("line_no", "row_no"), schema).withColumn("is_test", F.lit(is_test))
+    if is_test:
+        absent = {"attributed_time": "timestamp_ntz", "is_attributed": "int"}
+        rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    else:
+        rows = rows.withColumn("click_id", _train_id(delivery))
+    reason = F.coalesce(
+        F.when(F.col(MALFORMED), "malformed record"),
+        *(F.when(F.col(name).isNull(), f"missing {name}") for name in ("click_id", *RAW_FEATURES, "click_time")),
+        F.when(F.col("is_test") | F.col("is_attributed").isin(0, 1), None).otherwise("label is not 0 or 1"),
+    )
+    added = {"click_date": F.to_date("click_time"), "line_text": F.expr("IF(reason IS NULL, NULL, line_text)")}
+    rows = materialize(rows.withColumn("reason", reason).withColumns(added).drop(MALFORMED))
+    tables = {LOADED: rows.where("reason IS NULL").drop("reason", "line_text"), REJECTED: rows.dropna(subset="reason")}
+    for table, part in tables.items():
+        out.publish(f"{table}/delivery={delivery}", part.write.partitionBy("click_date").parquet)
+
+
+def _train_id(delivery: int) -> Column:
+    too_many = F.raise_error(f"a delivery must have fewer than {_IDS_PER_DELIVERY} lines; load it in several")
+    place = F.when(F.col("row_no") < _IDS_PER_DELIVERY, F.col("row_no")).otherwise(too_many)
+    return place + (_FIRST_TRAIN_ID + delivery * _IDS_PER_DELIVERY)

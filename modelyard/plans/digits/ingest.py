@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 from modelyard.operators.reshaping import union_rows
 from modelyard.session import concurrently
 from modelyard.sources.pixel_files import read_pixel_table
-from modelyard.storage import Folder
+from modelyard.storage import Folder, materialize
 
 
 def ingest_digits(spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None) -> DataFrame:
     """Load image CSV files with one field per pixel as numbered rows with one pixel list each.
 
-    ``images/status=loaded`` is the typed table, which is returned. ``images/status=rejected`` holds the lines
-    that aren't whole images, each with its text and a ``reason``.
+    The whole images become ``digit_images``, which the other jobs read; an ``image_id`` follows from the file set
+    and ``row_no``. ``rejected_lines`` holds the other lines, each with a ``reason``. Loading again replaces both.
     """
 
     def read(path: str, is_test: bool) -> DataFrame:
-        return read_pixel_table(spark, path, labelled=not is_test).withColumn("is_test", F.lit(is_test))
+        parsed = read_pixel_table(spark, path, labelled=not is_test).withColumn("is_test", F.lit(is_test))
+        return materialize(parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
 
     out = Folder.for_job(spark, "ingest_digits", out_dir)
     lines = union_rows(concurrently(spark, [partial(read, train_path, False), partial(read, test_path, True)]))
-    rejected = F.col("reason").isNotNull()
-    table = lines.withColumns(
-        {"status": F.when(rejected, "rejected").otherwise("loaded"), "line_text": F.when(rejected, F.col("line_text"))}
-    )
-    table.write.partitionBy("status").parquet(out.path("images"))
-    return out.read("images", table.schema).where("status = 'loaded'").select("is_test", "row_no", "digit", "pixels")
+    image_id = (2 * F.col("row_no") + F.col("is_test").cast("long")).alias("image_id")
+    images = lines.where("reason IS NULL").select(image_id, "is_test", "row_no", "digit", "pixels")
+    rejected = lines.where("reason IS NOT NULL").select("is_test", "row_no", "reason", "line_text")
+    writes = [partial(out.replace, "digit_images.parquet", images), partial(out.replace, "rejected_lines", rejected)]
+    return concurrently(spark, writes)[0].drop("image_id")

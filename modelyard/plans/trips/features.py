@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.categories import encode_fixed
@@ -10,6 +10,7 @@ from modelyard.functions.numbers import manhattan_distance, scale_by
 from modelyard.functions.times import date_text, parse_timestamp, time_parts
 from modelyard.operators.encoding import Dictionary
 from modelyard.operators.profiles import profile
+from modelyard.operators.reshaping import all_present
 from modelyard.operators.sampling import sample_n
 from modelyard.sources.tables import read_table, train_rows
 from modelyard.storage import Folder
@@ -58,6 +59,11 @@ def add_features(trips: DataFrame) -> DataFrame:
     return timed.withColumns({**scaled, "flag": flag, "distance": distance})
 
 
+def is_usable() -> Column:
+    """``usable``: whether a trip has all its features."""
+    return all_present(FEATURES).alias("usable")
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every trip into 11 features of time, place, distance and load."""
     return add_features(read_trips(spark, data_dir)).select("trip_id", *FEATURES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from modelyard.operators.ordering import head
 from modelyard.operators.profiles import per_column
 from modelyard.operators.reshaping import union_rows
 
-MALFORMED = "malformed_record"
+MALFORMED = "malformed"
 MISSING_MARKERS = ("", "NA")
 
 INTEGER_PATTERN = r"[+-]?+\d++"
@@ -29,7 +29,7 @@ def read_csv(
     *,
     line_end: str | None = None,
     missing: Sequence[str] = MISSING_MARKERS,
-    keep_malformed: bool = False,
+    verbatim: Sequence[str] = (),
 ) -> DataFrame:
     """Read typed records. Without a ``schema``, the types are those that :func:`infer_kinds` finds.
 
@@ -37,26 +37,35 @@ def read_csv(
     file is read by one task, so deliver many files. Without it, files are split freely at any line end.
 
     A header that contradicts the schema is an error. So is a record of the wrong width or with a field that
-    isn't of its type, unless ``keep_malformed`` is set: then its text is in the column ``malformed_record``.
+    isn't of its type. Text columns in ``verbatim``, such as ids, are never missing, whatever they hold.
     """
     if schema is None:
         found = infer_kinds(read_csv_text(spark, path, line_end), missing).orderBy("column_no").collect()
         types = {"integer": "long", "float": "double", "other": "string"}
         schema = StructType([StructField(row.column_name, DataType.fromDDL(types[row.kind])) for row in found])
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = [*fields.names, MALFORMED] if keep_malformed else fields.names
-    reader = _reader(spark, line_end).schema(StructType([StructField(name, StringType()) for name in names]))
-    mode = "PERMISSIVE" if keep_malformed else "FAILFAST"
-    raw = reader.options(mode=mode, columnNameOfCorruptRecord=MALFORMED, enforceSchema=False).csv(path)
-
-    texts = {name: _unless_missing(F.col(quoted(name)), missing) for name in fields.names}
-    if not keep_malformed:
-        return raw.select(*(texts[field.name].cast(field.dataType).alias(field.name) for field in fields))
+    raw = _reader(spark, line_end).schema(_as_text(fields.names)).csv(path, mode="FAILFAST", enforceSchema=False)
+
+    def typed(field: StructField) -> Column:
+        text = F.col(quoted(field.name))
+        value = F.coalesce(text, F.lit("")) if field.name in verbatim else _unless_missing(text, missing)
+        return value.cast(field.dataType).alias(field.name)
+
+    return raw.select(*map(typed, fields))
+
+
+def parse_csv_lines(lines: DataFrame, schema: str, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Add the typed fields of each ``line_text``, and whether it is ``malformed``.
+
+    That is a record of the wrong width, or with a field that isn't of its type. Its readable fields are kept.
+    """
+    fields = StructType.fromDDL(schema)
+    options = {"escape": DIALECT["escape"], "columnNameOfCorruptRecord": MALFORMED}
+    split = lines.withColumn("_record", F.from_csv("line_text", _as_text([*fields.names, MALFORMED]).toDDL(), options))
+    texts = {name: _unless_missing(F.col("_record")[name], missing) for name in fields.names}
     typed = {field.name: texts[field.name].try_cast(field.dataType) for field in fields}
     unreadable = F.array_contains(F.array(*(texts[name].isNotNull() & typed[name].isNull() for name in typed)), True)
-    record = F.array_join(F.array(*map(quoted, fields.names)), ",", "")
-    malformed = F.coalesce(MALFORMED, F.when(unreadable, record)).alias(MALFORMED)
-    return raw.select(*(column.alias(name) for name, column in typed.items()), malformed)
+    return split.withColumns({**typed, MALFORMED: F.col("_record")[MALFORMED].isNotNull() | unreadable}).drop("_record")
 
 
 def read_prefix(spark: SparkSession, path: str, schema: StructType | str, n: int, order_by: str) -> DataFrame:
@@ -70,15 +79,25 @@ def read_csv_text(spark: SparkSession, path: str, line_end: str | None = None) -
 
 
 def read_train_and_test(
-    spark: SparkSession, train_path: str, test_path: str, schema: str, labels: Sequence[str], line_end: str | None
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    schema: str,
+    labels: Sequence[str],
+    line_end: str | None,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stack labelled and unlabelled files as one table of ``schema``, whose ``is_test`` tells them apart."""
-    table = StructType.fromDDL(schema)
+    """Stack labelled and unlabelled files as one table of ``schema``, whose ``is_test`` tells them apart.
+
+    The first column is the id, which is never missing. ``headings`` gives the columns that the files name otherwise.
+    """
+    table, headings = StructType.fromDDL(schema), headings or {}
 
     def read(path: str, is_test: bool) -> DataFrame:
-        absent = ["is_test", *(labels if is_test else ())]
-        stored = StructType([field for field in table if field.name not in absent])
-        return read_csv(spark, path, stored, line_end=line_end).withColumn("is_test", F.lit(is_test))
+        present = [field for field in table if field.name not in ["is_test", *(labels if is_test else ())]]
+        stored = StructType([StructField(headings.get(field.name, field.name), field.dataType) for field in present])
+        rows = read_csv(spark, path, stored, line_end=line_end, verbatim=stored.names[:1])
+        return rows.toDF(*(field.name for field in present)).withColumn("is_test", F.lit(is_test))
 
     return union_rows([read(train_path, False), read(test_path, True)]).select(*table.names)
 
@@ -101,5 +120,9 @@ def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
     return reader.options(multiLine=True, lineSep=line_end) if line_end else reader
 
 
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _unless_missing(text: Column, missing: Sequence[str]) -> Column:
     return F.when(~text.isin(*missing), text)

@@ -5,6 +5,8 @@ Tables with an ``is_test`` column stack a task's training file and its unlabelle
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     is dealt out by its first column. A large table is never shuffled for this.
     """
     folder, file = Folder(spark, data_dir), f"{name}.parquet"
-    table = folder.read(file, SCHEMAS[name])
+    # A table that is divided into folders would otherwise bring their columns along.
+    table = folder.read(file, SCHEMAS[name]).select(re.findall(r"(\w+) \w", SCHEMAS[name]))
     cores = spark.sparkContext.defaultParallelism
     if spread and folder.size_in_bytes(file) < cores * _BYTES_PER_CORE:
         return table.repartition(cores, table.columns[0])

@@ -9,11 +9,12 @@ from modelyard.operators.joins import Lookup
 from modelyard.storage import materialize
 
 
-def read_numbered_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, header: bool | str = False) -> DataFrame:
     """``line_no`` (from 1) and ``line_text`` of text files, in the order of their names.
 
-    With ``header``, the first line of each file is skipped. The lines aren't sorted: each piece of a file is
-    read in order by one task, so a line's number is its place in its piece plus the sizes of earlier pieces.
+    With ``header``, the first line of each file is skipped; if it is given as text, any other first line is an
+    error. The lines aren't sorted: each piece of a file is read in order by one task, so a line's number is its
+    place in its piece plus the sizes of earlier pieces.
     """
     piece = ["file", "offset"]
     lines = spark.read.text(path).select(
@@ -24,8 +25,12 @@ def read_numbered_lines(spark: SparkSession, path: str, header: bool = False) ->
     )
     # Storing the lines fixes how the files were cut, which two separate scans need not agree on.
     lines = materialize(lines)
-    skipped = (F.lit(header) & (F.col("offset") == 0)).cast("int")
+    skipped = (F.lit(bool(header)) & (F.col("offset") == 0)).cast("int")
     first, size = F.min("arrival") + skipped, F.count("*") - skipped
+    if isinstance(header, str):
+        unexpected = F.min(F.when(F.col("line_text") != header, F.col("arrival"))) == F.min("arrival")
+        failure = F.raise_error(F.concat("file", F.lit(f" doesn't begin with the header {header}")))
+        size = F.when((F.col("offset") == 0) & unexpected, failure).otherwise(size)
     sizes = lines.groupBy(*piece).agg(first.alias("first"), size.alias("size"))
     # This window has one row per piece, as the list of the scan's own tasks has.
     earlier = F.sum("size").over(Window.orderBy(*piece)) - F.col("size")

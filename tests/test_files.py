@@ -5,13 +5,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.plans.clicks.features import click_features, read_clicks
 from modelyard.plans.clicks.ingest import ingest_clicks
 from modelyard.plans.comments.features import LABELS
 from modelyard.plans.comments.ingest import ingest_comments
 from modelyard.plans.digits.ingest import ingest_digits
 from modelyard.plans.loans.ingest import inspect_export
+from modelyard.plans.pairs.features import pair_vocabulary
+from modelyard.plans.pairs.ingest import ingest_pairs
 from modelyard.plans.passengers.ingest import ingest_passengers
 from modelyard.plans.scores.export import export_submissions
+from modelyard.plans.trips.features import trip_features
+from modelyard.plans.trips.ingest import ingest_trips
 from modelyard.sources.csv_files import read_csv, read_prefix
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import read_table
@@ -95,13 +100,57 @@ def test_clicks_are_loaded_or_rejected_once(spark, deliver, out):
     expected = {(False, day, 2, 3, 2, 1), (False, None, 0, 1, 0, 0), (True, day, 1, 0, 0, 1)}
     for _ in range(2):
         assert set(map(tuple, ingest_clicks(spark, train, test, out_dir=out.root).collect())) == expected
-    reasons = dict(out.read("clicks/status=rejected").groupBy("reason").count().collect())
+    reasons = dict(out.read("rejected_clicks").groupBy("reason").count().collect())
     assert reasons == {"label is not 0 or 1": 1, "malformed record": 2, "missing device": 1}
 
     late = deliver("late", f"{header}{good},,0\n")
     assert (False, day, 3, 3, 2, 1) in map(tuple, ingest_clicks(spark, late, test, out_dir=out.root).collect())
 
 
+def test_a_corrected_or_respelled_delivery_replaces_itself(spark, deliver, tmp_path, out):
+    header, good = f"{CLICK_HEADER},attributed_time,is_attributed\n", "7,1,1,1,1,2024-03-10 02:30:00"
+    train = deliver("train", f"{header}{good},,1\n{good},,\n")
+    test = deliver("test", f"click_id,{CLICK_HEADER}\n1,{good}\n")
+
+    def load(path):
+        counts = ingest_clicks(spark, path, test, out_dir=out.root).where("NOT is_test").first()
+        return counts.n_loaded, counts.n_rejected, {row.click_id for row in read_clicks(spark, out.root).collect()}
+
+    *counts, first_ids = load(train)
+    assert counts == [1, 1]
+    (tmp_path / "train" / "000.csv").write_text(f"{header}{good},,1\n{good},,0\n")
+    *counts, ids = load(train)
+    assert counts == [2, 0] and first_ids < ids and len(ids) == 3
+    assert load(f"file://{train}/../train/") == (2, 0, ids)
+    *counts, ids = load(deliver("late", f"{header}{good},,0\n"))
+    assert counts == [3, 0] and len(ids) == 4
+    assert sorted(row.channels_on_ip for row in click_features(spark, out.root).collect()) == [1, 3, 3, 3]
+    with pytest.raises(Exception, match="doesn't begin with the header"):
+        load(deliver("swapped", f"app,ip{header[6:]}{good},,0\n"))
+
+
+def test_trips_load_once_and_feed_their_jobs(spark, deliver, out):
+    place = "passenger_count,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,store_and_fwd_flag"
+    header = f"id,vendor_id,pickup_datetime,dropoff_datetime,{place},trip_duration"
+    train = deliver("train", f"{header}\nNA,1, 2024-03-10 02:30:00 ,NA,9,-0.30000000000000004,2,3,4,N,60\n")
+    test = deliver("test", f"id,vendor_id,pickup_datetime,{place}\nb,2,2024-02-30 00:00:00,,1,2,3,4,y\n")
+    for _ in range(2):
+        assert sorted(map(tuple, ingest_trips(spark, train, test, out_dir=out.root).collect())) == [
+            ("NA", False, 1, " 2024-03-10 02:30:00 ", None, 9, -0.30000000000000004, 2, 3, 4, "N", 60, True),
+            ("b", True, 2, "2024-02-30 00:00:00", None, None, 1, 2, 3, 4, "y", None, False),
+        ]
+    assert dict(trip_features(spark, out.root).select("trip_id", "passengers").collect()) == {"NA": 1, "b": None}
+
+
+def test_pairs_load_once_and_feed_their_jobs(spark, deliver, out):
+    train = deliver("train", 'pair_id,question1,question2,is_duplicate\n1,"Zu ""ba"",\nzu?", ,\n')
+    test = deliver("test", "pair_id,question1,question2\n2,NA,zu\\\n")
+    expected = [(1, False, 'Zu "ba",\nzu?', " ", None), (2, True, None, "zu\\", None)]
+    for _ in range(2):
+        assert sorted(map(tuple, ingest_pairs(spark, train, test, out_dir=out.root).collect())) == expected
+    assert dict(pair_vocabulary(spark, out.root).select("word", "n").collect()) == {"zu": 3, "ba": 1, "null": 1}
+
+
 def test_images_are_numbered_across_files_and_splits(spark, deliver, out):
     def line(grey, size=784):
         return ",".join([str(grey)] * size) + "\n"
@@ -116,7 +165,7 @@ def test_images_are_numbered_across_files_and_splits(spark, deliver, out):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(False, grey + 1, grey % 10, [grey] * 784) for grey in range(40)]
     assert [tuple(row) for row in rows] == [*expected, (False, 42, None, [41] * 784), (True, 2, None, [1] * 784)]
-    assert sorted(row.row_no for row in out.read("images/status=rejected").collect()) == [1, 3, 41, 43, 44]
+    assert sorted(row.row_no for row in out.read("rejected_lines").collect()) == [1, 3, 41, 43, 44]
 
 
 def test_a_repeated_word_keeps_its_last_vector(spark, deliver):
@@ -139,5 +188,7 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     for single_file in (False, True):
         result = export_submissions(template, scores, str(tmp_path / "csv"), single_file)
         assert sorted(map(tuple, result.collect())) == [(1, 1, 0.0), (1, 2, 0.125), (1, 9, 0.5), (2, 1, 0.5)]
-    files = tmp_path.glob("csv/model_id=1/*.csv")
+    files = tmp_path.glob("csv/submissions/model_id=1/*.csv")
     assert [file.read_text() for file in files] == ["example_id,toxic\n1,0.0\n2,0.125\n9,0.5\n"]
+    shrunken = export_submissions(template.where("example_id = 9"), scores, str(tmp_path / "csv"))
+    assert shrunken.collect() == [(1, 9, 0.5)] and not (tmp_path / "csv/submissions/model_id=2").exists()
