@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import row_sum
-from modelyard.models.examples import Examples
+from modelyard.functions import quoted
 from modelyard.models.learners import Task
-from modelyard.models.networks import sigmoid
 from modelyard.operators.scaling import Scaler
 from modelyard.storage import small_table
 
-_MAX_NEWTON_STEPS = 30
-# A Newton step that promises less than this much log likelihood is taken unchecked, and is the last.
-_NEGLIGIBLE_GAIN = 1.0
+_MAX_PASSES = 200
+# A chunk is learned once a further Newton step promises less than this much log likelihood.
+_NEGLIGIBLE_GAIN = 1e-6
 
 
 def fit_logistic(df: DataFrame, task: Task, penalty: float) -> DataFrame:
@@ -37,11 +36,6 @@ def fit_logistic(df: DataFrame, task: Task, penalty: float) -> DataFrame:
     return small_table(df.sparkSession, rows, "term string, weight double")
 
 
-def linear_margin(features: Sequence[str], weights: Sequence[float]) -> Column:
-    """The weighted sum of the features plus the intercept, which is the last weight."""
-    return row_sum(*(F.col(name) * float(weight) for name, weight in zip(features, weights))) + float(weights[-1])
-
-
 @dataclass(frozen=True)
 class OnlineLogistic:
     """Weights on the unscaled features (the intercept last), and how firmly earlier rows hold them there.
@@ -58,41 +52,82 @@ class OnlineLogistic:
     def blank(cls, features: int) -> OnlineLogistic:
         return cls(np.zeros(features + 1), np.zeros((features + 1, features + 1)))
 
-    def update(self, chunk: Examples) -> OnlineLogistic:
-        """Learn from examples of features and a 0/1 label, by Newton steps of one pass each."""
-        prior = self.precision if self.rows_seen else _weak_prior(chunk)
-        weights, step, lowest = self.weights, np.zeros_like(self.weights), np.inf
-        for _ in range(_MAX_NEWTON_STEPS):
-            trial = weights + step
-            loss, slope, curvature = _log_loss_terms(chunk, trial)
-            pull = prior @ (trial - self.weights)
-            objective = loss + pull @ (trial - self.weights) / 2
-            if objective > lowest:
-                step = step / 2
-                continue
-            weights, lowest, precision = trial, objective, prior + curvature
-            units = np.sqrt(np.diag(precision))
-            step = -np.linalg.solve(precision / np.outer(units, units), (slope + pull) / units) / units
-            if step @ precision @ step / 2 < _NEGLIGIBLE_GAIN:
-                weights = weights + step
-                break
-        return OnlineLogistic(weights, precision, self.rows_seen + chunk.rows)
-
-
-def _log_loss_terms(chunk: Examples, weights: np.ndarray) -> list[np.ndarray]:
-    """The chunk's summed log loss, with its first and second derivatives."""
-
-    def terms(inputs: np.ndarray, labels: np.ndarray) -> tuple:
-        rows = np.column_stack([inputs, np.ones(len(inputs))])
-        margin, label = rows @ weights, labels[:, 0]
-        chance = sigmoid(margin)
-        loss = (np.logaddexp(0, margin) - label * margin).sum()
-        return loss, rows.T @ (chance - label), (rows.T * chance * (1 - chance)) @ rows
-
-    return chunk.total(terms)
-
-
-def _weak_prior(chunk: Examples) -> np.ndarray:
+    def learn(self, rows: DataFrame, task: Task, chunks: range) -> list[OnlineLogistic]:
+        """The model after each of some chunks, which ``rows`` tell apart by ``chunk_no``. Fails if one is missing.
+
+        Each chunk moves the weights to the optimum of its own loss plus the pull of the chunks before it. One pass
+        measures all chunks, each at its own trial weights, and a Newton step for each in turn gives the next trials.
+        So the number of passes doesn't grow with the number of chunks, and no chunk is affected by a later one.
+        """
+        standing = measured = _measure(rows, task, chunks, [self.weights] * len(chunks))
+        start = self if self.rows_seen else OnlineLogistic(self.weights, _weak_prior(measured[0]))
+        for _ in range(_MAX_PASSES):
+            models, trials, accepted, settled = [start], [], [], True
+            for old, new in zip(standing, measured):
+                overshot = models[-1]._objective(new) > models[-1]._objective(old) + _NEGLIGIBLE_GAIN
+                accepted.append(point := old if overshot else new)
+                models.append(model := models[-1]._newton_step(point))
+                step = model.weights - point.weights
+                settled &= step @ model.precision @ step / 2 < _NEGLIGIBLE_GAIN
+                reach = _length(new.weights - old.weights, model.precision) / 2 if overshot else np.inf
+                trials.append(point.weights + step * min(1.0, reach / (_length(step, model.precision) or 1.0)))
+            if settled:
+                return models[1:]
+            standing, measured = accepted, _measure(rows, task, chunks, trials)
+        raise ArithmeticError(f"the logistic model had not converged after {_MAX_PASSES} passes")
+
+    def _objective(self, point: _Measurement) -> float:
+        return point.loss + _length(point.weights - self.weights, self.precision) ** 2 / 2
+
+    def _newton_step(self, point: _Measurement) -> OnlineLogistic:
+        precision = self.precision + point.curvature
+        slope, units = point.slope + self.precision @ (point.weights - self.weights), np.sqrt(np.diag(precision))
+        step = np.linalg.solve(precision / np.outer(units, units), slope / units) / units
+        return OnlineLogistic(point.weights - step, precision, self.rows_seen + point.rows)
+
+
+class _Measurement(NamedTuple):
+    """A chunk's summed log loss at some weights, with its first and second derivatives."""
+
+    weights: np.ndarray
+    rows: int
+    loss: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
+def _measure(rows: DataFrame, task: Task, chunks: range, weights: Sequence[np.ndarray]) -> list[_Measurement]:
+    """One aggregation in the JVM. Only a row of sums per chunk leaves a task."""
+    inputs = [*(f"double({quoted(name)})" for name in task.features), "1D"]
+    trials = [{"chunk_no": chunk, "_weights": trial} for chunk, trial in zip(chunks, weights)]
+    trials = small_table(rows.sparkSession, trials, "chunk_no int, _weights array<double>")
+    margin = " + ".join(f"{value} * _weights[{place}]" for place, value in enumerate(inputs))
+    scored = rows.join(F.broadcast(trials), "chunk_no").withColumn("_margin", F.expr(margin))
+    scored = scored.withColumn("_chance", F.expr("1 / (1 + exp(-_margin))"))
+
+    label, upper = quoted(task.label), np.triu_indices(len(inputs))
+    terms = [
+        "1D",
+        f"greatest(_margin, 0) + log1p(exp(-abs(_margin))) - {label} * _margin",
+        *(f"(_chance - {label}) * {value}" for value in inputs),
+        *(f"_chance * (1 - _chance) * {inputs[row]} * {inputs[column]}" for row, column in zip(*upper)),
+    ]
+    totals = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+    sums, measured = dict(scored.groupBy("chunk_no").agg(totals).collect()), []
+    for chunk, trial in zip(chunks, weights):
+        if chunk not in sums:
+            raise ValueError(f"chunk {chunk} is missing")
+        (count, loss, *derivatives), curvature = sums[chunk], np.zeros((len(inputs), len(inputs)))
+        curvature[upper] = curvature.T[upper] = derivatives[len(inputs) :]
+        measured.append(_Measurement(trial, int(count), loss, np.array(derivatives[: len(inputs)]), curvature))
+    return measured
+
+
+def _length(step: np.ndarray, precision: np.ndarray) -> float:
+    return float(np.sqrt(max(step @ precision @ step, 0.0)))
+
+
+def _weak_prior(at_zero: _Measurement) -> np.ndarray:
     """A pull toward zero that is worth less than one row, so that even a chunk of one class has an optimum."""
-    (squares,) = chunk.total(lambda inputs, _: [np.square(inputs, dtype=np.float64).sum(axis=0)])
-    return 0.01 * np.diag(np.append(np.where(squares > 0, squares / chunk.rows, 1), 1))
+    mean_squares = 4 * np.diag(at_zero.curvature) / at_zero.rows
+    return 0.01 * np.diag(np.where(mean_squares > 0, mean_squares, 1))

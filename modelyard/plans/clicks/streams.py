@@ -22,7 +22,7 @@ from modelyard.streaming.batches import (
     for_each_batch,
     stream_files,
 )
-from modelyard.streaming.incremental import fit_incremental, publish_chunks
+from modelyard.streaming.incremental import CHUNKS_AT_ONCE, fit_incremental
 
 
 def stream_examples(
@@ -70,7 +70,12 @@ def stream_scores(
 
 
 def click_incremental_fit(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, chunk_rows: int = 102_400
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    chunk_rows: int = 102_400,
+    chunks_at_once: int = CHUNKS_AT_ONCE,
 ) -> DataFrame:
     """Learn a logistic download model from the train log as a stream of chunks, seeing each chunk once.
 
@@ -80,8 +85,9 @@ def click_incremental_fit(
     examples = raw_examples(train_rows(read_clicks(spark, data_dir))).drop("is_test")
     size = max(1, min(chunk_rows, math.ceil(examples.count() / 10)))
     numbered = assign_batches(examples, size, "click_id")
-    chunks = numbered.select(*examples.columns, F.col("batch_no").cast("int").alias("chunk_no"))
-    publish_chunks(chunks, out, "chunks")
-    holdout = out.read("chunks/chunk=0", chunks.schema)
-    stream = stream_files(spark, out.path("chunks/chunk=[1-9]*"), chunks.schema, files_per_batch=1)
-    return fit_incremental(stream, holdout, RAW_TASK, out)
+    chunks = numbered.select(*RAW_FEATURES, "label", F.col("batch_no").cast("int").alias("chunk_no"))
+    if not out.exists("chunks"):
+        out.replace("chunks", chunks)
+    holdout = out.read("chunks", chunks.schema).where("chunk_no = 0")
+    stream = stream_files(spark, out.path("chunks"), chunks.schema, files_per_batch=None).where("chunk_no > 0")
+    return fit_incremental(stream, holdout, RAW_TASK, out, chunks_at_once)

@@ -3,84 +3,81 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.models.examples import Examples
 from modelyard.models.learners import Task
-from modelyard.models.logistic import OnlineLogistic, linear_margin
+from modelyard.models.logistic import OnlineLogistic
 from modelyard.operators.matrices import Matrix
-from modelyard.operators.metrics import accuracy
 from modelyard.storage import Folder, small_table
 from modelyard.streaming.batches import for_each_batch
 
 log = logging.getLogger(__name__)
 
+CHUNKS_AT_ONCE = 4096
+
 _HISTORY = "history"
 _HISTORY_SCHEMA = "chunk_no int, rows_seen long, weights array<double>, accuracy double, precision array<double>"
 
 
-def publish_chunks(chunks: DataFrame, folder: Folder, name: str) -> None:
-    """Write one file per ``chunk_no``, dated so that a stream takes them in that order.
-
-    Chunks that an earlier run has published are left as they are.
-    """
-    if folder.holds(f"{name}_published"):
-        return
-    folder.write_partitions(name, chunks.withColumn("chunk", F.col("chunk_no")).repartition("chunk"), ["chunk"])
-    numbers = sorted(int(path.rpartition("=")[2]) for path in folder.find(f"{name}/chunk=*"))
-    first = int(time.time() * 1000) - len(numbers)
-    for place, number in enumerate(numbers):
-        folder.set_modified(f"{name}/chunk={number}/*.parquet", first + place)
-    folder.append(f"{name}_published", small_table(folder.spark, [{"chunks": len(numbers)}], "chunks long"))
-
-
-def fit_incremental(stream: DataFrame, holdout: DataFrame, task: Task, folder: Folder) -> DataFrame:
+def fit_incremental(
+    stream: DataFrame, holdout: DataFrame, task: Task, folder: Folder, chunks_at_once: int = CHUNKS_AT_ONCE
+) -> DataFrame:
     """Update a logistic model with each chunk of a stream, and score the holdout after every update.
 
-    The stream's rows carry a ``chunk_no``, counted from 1. Returns the history of ``chunk_no``, ``rows_seen``,
-    ``weights`` and ``accuracy``. That history is also the saved model, so a chunk is either learned and
-    recorded or neither, and a replayed chunk is recognised and skipped.
+    The stream's rows carry a ``chunk_no``, counted from 1, which alone gives the order. A batch must bring whole
+    chunks and skip none. Up to ``chunks_at_once`` of them share their passes and one pass over the holdout.
+
+    Returns the history of ``chunk_no``, ``rows_seen``, ``weights`` and ``accuracy``. That history is also the saved
+    model, so a chunk is either learned and recorded or neither, and a replayed chunk is recognised and skipped.
     """
-    parts = [task.matrix(), Matrix.of_columns([task.label])]
     last = _read_history(folder).orderBy(F.desc("chunk_no")).first()
-    learned, model = 0, OnlineLogistic.blank(parts[0].width)
+    learned, model = 0, OnlineLogistic.blank(len(task.features))
     if last:
         precision = np.reshape(last.precision, (len(last.weights), -1))
         learned, model = last.chunk_no, OnlineLogistic(np.array(last.weights), precision, last.rows_seen)
 
-    def learn(batch: DataFrame, _: int) -> None:
+    def learn(rows: DataFrame, chunks: range) -> None:
         nonlocal learned, model
-        fresh = batch.where(F.col("chunk_no") > learned).groupBy("chunk_no").count()
-        for chunk_no, rows in sorted(fresh.collect()):
-            if chunk_no != learned + 1:
-                raise RuntimeError(f"chunk {chunk_no} arrived before chunk {learned + 1}")
-            with Examples.pack(batch.where(F.col("chunk_no") == chunk_no), task.key, parts, rows=rows) as chunk:
-                model = model.update(chunk)
-            entry = {
-                "chunk_no": chunk_no,
-                "rows_seen": model.rows_seen,
-                "weights": model.weights,
-                "accuracy": progressive_validation([model.weights], holdout, task)[0],
-                "precision": model.precision.ravel(),
-            }
-            folder.append(_HISTORY, small_table(folder.spark, [entry], _HISTORY_SCHEMA))
-            learned = chunk_no
-            log.info("chunk %d: held-out accuracy %s", chunk_no, entry["accuracy"])
-
-    for_each_batch(stream, learn, folder)
+        models = model.learn(rows.where(F.col("chunk_no").between(chunks[0], chunks[-1])), task, chunks)
+        accuracies = progressive_validation([each.weights for each in models], holdout, task)
+        entries = [
+            {**vars(each), "chunk_no": chunk, "accuracy": accuracy, "precision": each.precision.ravel()}
+            for chunk, each, accuracy in zip(chunks, models, accuracies)
+        ]
+        folder.append(_HISTORY, small_table(folder.spark, entries, _HISTORY_SCHEMA))
+        learned, model = chunks[-1], models[-1]
+        log.info("chunk %d: held-out accuracy %s", learned, accuracies[-1])
+
+    def learn_batch(batch: DataFrame, _: int) -> None:
+        rows = batch.persist()
+        try:
+            end = 1 + (rows.agg(F.max("chunk_no")).first()[0] or 0)
+            for first in range(learned + 1, end, chunks_at_once):
+                learn(rows, range(first, min(first + chunks_at_once, end)))
+        finally:
+            rows.unpersist()
+
+    for_each_batch(stream, learn_batch, folder)
     return _read_history(folder).drop("precision")
 
 
 def progressive_validation(weight_history: Sequence[Sequence[float]], holdout: DataFrame, task: Task) -> list[float]:
-    """The holdout's accuracy under each set of weights, from one pass over it."""
-    positive = F.col(task.label) == 1
-    scores = [accuracy(positive, linear_margin(task.features, weights) > 0) for weights in weight_history]
-    return list(holdout.agg(*scores).first())
+    """The holdout's accuracy under each set of weights (the intercept last), from one pass over it."""
+    weights = np.transpose(weight_history)
+
+    def is_right(block: np.ndarray) -> np.ndarray:
+        return (block[:, :-1] @ weights[:-1] + weights[-1] > 0) == (block[:, -1:] == 1)
+
+    right = Matrix.of_columns([*task.features, task.label]).then(is_right, len(weight_history))
+    verdicts = holdout.select(array_to_vector(right.to_column("double")).alias("right"))
+    n_right, rows = verdicts.agg(Summarizer.sum(F.col("right")), F.count("*")).first()
+    return (n_right.toArray() / rows).tolist()
 
 
 def _read_history(folder: Folder) -> DataFrame:

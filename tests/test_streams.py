@@ -104,16 +104,17 @@ def test_running_auc_is_that_of_the_binned_scores(spark, small_dir, out, crash_t
 
 
 def test_incremental_fit_learns_and_survives_a_stop(spark, small_dir, out, monkeypatch):
-    update = OnlineLogistic.update
+    learn = OnlineLogistic.learn
 
-    def update_until_tired(model, chunk):
-        if model.rows_seen > 3 * chunk.rows:
+    def learn_until_tired(model, rows, task, chunks):
+        if chunks[0] > 4:
             raise RuntimeError("stopped by the test")
-        return update(model, chunk)
+        return learn(model, rows, task, chunks)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(OnlineLogistic, "update", update_until_tired)
-        click_incremental_fit(spark, small_dir, out_dir=out.root)
+        patch.setattr(OnlineLogistic, "learn", learn_until_tired)
+        click_incremental_fit(spark, small_dir, out_dir=out.root, chunks_at_once=4)
+    assert out.read("history").count() == 4
     resumed = click_incremental_fit(spark, small_dir, out_dir=out.root).orderBy("chunk_no").toPandas()
     pd.testing.assert_frame_equal(resumed, click_incremental_fit(spark, small_dir).orderBy("chunk_no").toPandas())
 
