@@ -11,12 +11,14 @@ from pyspark.sql.types import ArrayType
 
 from modelyard.functions import ColumnLike, as_column, quoted
 from modelyard.functions.numbers import floor_bin
+from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import add_rank
 from modelyard.operators.reshaping import Columns, all_present, long_form, named
 from modelyard.storage import materialize
 
 # The most columns that a cross table may have; also Spark's own default limit for a pivot.
 MAX_LEVELS = 10_000
+_LEADERS_PER_TASK = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def value_counts(
@@ -78,18 +80,20 @@ def group_mean(df: DataFrame, columns: Columns, measure: str) -> DataFrame:
 def rank_groups(groups: DataFrame, metric: str, top: int | Mapping[str, int] | None = None) -> DataFrame:
     """Add ``place``, from 1 within ``column_name``, by falling metric and then by ``value``.
 
-    ``top`` keeps only the first places, for all columns alike or by column name. Each task then sends on only
-    its own leaders.
+    ``top`` keeps only the first places, for all columns alike or by column name. If they are few, each task sends
+    on only its own leaders. Spark does that only up to a limit, beyond which the values are ranked in ranges.
     """
     keys = [-F.col(metric), F.col("value")]
     groups = groups.where(F.col(metric).isNotNull())
-    if top is None:
-        return add_rank(groups, keys, ["column_name"], start=1, output="place")
-    ranked = groups.withColumn("place", F.row_number().over(Window.partitionBy("column_name").orderBy(*keys)))
-    if isinstance(top, int):
-        return ranked.where(F.col("place") <= top)
-    limits = F.map_from_arrays(F.lit(list(top)), F.lit(list(top.values())))
-    return ranked.where((F.col("place") <= max(top.values())) & (F.col("place") <= limits[F.col("column_name")]))
+    most = max(top.values()) if isinstance(top, Mapping) else top
+    if most is None or most > int(groups.sparkSession.conf.get(_LEADERS_PER_TASK)):
+        ranked = add_rank(groups, keys, ["column_name"], start=1, output="place")
+    else:
+        ranked = groups.withColumn("place", F.row_number().over(Window.partitionBy("column_name").orderBy(*keys)))
+    if isinstance(top, Mapping):
+        limits = F.map_from_arrays(F.lit(list(top)), F.lit(list(top.values())))
+        ranked = ranked.where(F.col("place") <= limits[F.col("column_name")])
+    return ranked if most is None else ranked.where(F.col("place") <= most)
 
 
 def top_values(df: DataFrame, columns: Columns, top: int | Mapping[str, int] | None) -> DataFrame:
@@ -136,12 +140,15 @@ def crosstab(
     return wide.selectExpr(*map(quoted, rows), *cells)
 
 
-def complete_cells(counts: DataFrame, row: str, column: str, levels: Sequence[Any]) -> DataFrame:
-    """The long form of a cross table: the counts ``n`` of every row and level, with 0 in empty cells."""
-    cells = F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias("_cells")
-    every_level = F.explode(_array_like(counts, column, levels)).alias(column)
-    grid = counts.where(F.col(column).isin(*levels)).groupBy(row).agg(cells).select(row, "_cells", every_level)
-    return grid.select(row, column, F.coalesce(F.try_element_at("_cells", F.col(column)), F.lit(0)).alias("n"))
+def complete_cells(counts: DataFrame, row: str, column: str) -> DataFrame:
+    """The long form of a cross table: the counts ``n`` of every row and column that occur, with 0 in empty cells.
+
+    The columns are numbered and each row lists their numbers, so there may be any number of both.
+    """
+    columns = Lookup.of(add_rank(counts.select(column).distinct(), [column], output="_place"))
+    places = F.explode(F.sequence(F.lit(0), F.lit(columns.table.count() - 1))).alias("_place")
+    grid = counts.select(row).distinct().select(row, places).join(columns.hinted(), "_place")
+    return grid.join(counts, [row, column], "left").select(row, column, F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def histogram(df: DataFrame, columns: Columns, low: float, high: float, bins: int) -> DataFrame:

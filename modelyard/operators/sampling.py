@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.categories import differs_from
 from modelyard.functions.numbers import lottery
+from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import Order, add_row_number, random_order
 from modelyard.session import single_task_rows
+from modelyard.storage import materialize
 
 FIT, VALID, TEST = "fit", "valid", "test"
 
@@ -80,8 +82,16 @@ def sample_fraction(df: DataFrame, fraction: float, key: str, seed: int = 0, by:
 
 
 def sample_chunks(df: DataFrame, fraction: float, chunk_rows: int, key: str, seed: int = 0) -> DataFrame:
-    """Cut the table into chunks in key order, numbered by ``chunk_no``, and draw that fraction of each."""
-    numbered = add_row_number(df, key, output="_row", total="_rows")
+    """Cut the table into chunks in key order, numbered by ``chunk_no``, and draw that fraction of each.
+
+    Only the keys are numbered and drawn. The winners then fetch their rows.
+    """
+    return df.join(Lookup.of(draw_from_chunks(df, fraction, chunk_rows, key, seed)).hinted(), key)
+
+
+def draw_from_chunks(df: DataFrame, fraction: float, chunk_rows: int, key: str, seed: int = 0) -> DataFrame:
+    """The key and ``chunk_no`` of the rows that :func:`sample_chunks` draws."""
+    numbered = add_row_number(df.select(key), key, output="_row", total="_rows")
     chunks = numbered.withColumn("chunk_no", _quotient(F.col("_row"), chunk_rows))
     size = F.least(F.col("_rows") - F.col("chunk_no") * chunk_rows, F.lit(chunk_rows))
     place = F.row_number().over(Window.partitionBy("chunk_no").orderBy(lottery(key, seed, "sample"), key))
@@ -143,6 +153,14 @@ def assign_folds(df: DataFrame, folds: int, order_by: str, by: Sequence[str] = (
     return numbered.withColumn("fold", fold.cast("int")).drop("_row", "_rows")
 
 
+def folds_of(df: DataFrame, folds: int, order_by: str, label: str) -> Column:
+    """The folds of :func:`assign_folds` within a few classes as comparisons, so that wide rows needn't be shuffled."""
+    folded = assign_folds(materialize(df.select(order_by, label)), folds, order_by, [label])
+    starts = folded.where("fold > 0").groupBy(label, "fold").agg(F.min(order_by)).collect()
+    passed = ((F.col(label) == value) & (F.col(order_by) >= first) for value, _, first in starts)
+    return sum((condition.cast("int") for condition in passed), F.lit(0))
+
+
 def batch_number(row_no: Column, size: int, rows: Column | None = None) -> Column:
     """The batch of a row numbered from 0. Given ``rows``, null beyond the last batch that they fill."""
     batch = _quotient(row_no, size)

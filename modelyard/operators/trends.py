@@ -19,6 +19,7 @@ from modelyard.operators.reshaping import all_present, long_form, named
 from modelyard.storage import materialize_measured
 
 NORMAL_95 = 1.96
+_VALUES_AT_ONCE = 128
 
 
 def period_counts(df: DataFrame, columns: Sequence[str], units: Sequence[str]) -> DataFrame:
@@ -64,7 +65,7 @@ def bootstrap_intervals(
     spread = counts.repartitionByRange(partitions_for(4 * rows * resamples), *series, "value")
     seeded = spread.withColumn("seed", lottery(F.struct(*series, "value"), seed, "bootstrap"))
     fields = "minimum double, maximum double, totals array<double>, sizes array<double>"
-    parts = seeded.sortWithinPartitions(*series, "value").mapInPandas(
+    parts = seeded.sortWithinPartitions(*series, "n", "value").mapInPandas(
         resample, f"{counts.select(*series).schema.toDDL()}, {fields}"
     )
     added = {name: vector_to_array(Summarizer.sum(array_to_vector(F.col(name)))) for name in ("totals", "sizes")}
@@ -79,12 +80,32 @@ def bootstrap_intervals(
 
 def _resampled_sums(cells: pd.DataFrame, resamples: int) -> tuple[float, float, np.ndarray, np.ndarray]:
     """The extremes, and the sum and number of values: first of the data itself, then of each resample."""
-    totals, sizes = np.zeros(1 + resamples), np.zeros(1 + resamples)
-    for value, repeats, seed in zip(cells["value"], cells["n"], cells["seed"]):
-        drawn = np.append(repeats, np.random.default_rng(seed % 2**64).poisson(repeats, resamples))
-        totals += value * drawn
-        sizes += drawn
-    return cells["value"].min(), cells["value"].max(), totals, sizes
+    values, repeats, seeds = (cells[name].to_numpy() for name in ("value", "n", "seed"))
+    sums = np.zeros((2, 1 + resamples))
+    for start in range(0, len(cells), _VALUES_AT_ONCE):
+        block = slice(start, start + _VALUES_AT_ONCE)
+        drawn = _poisson_quantiles(repeats[block], _hashed_uniforms(seeds[block], resamples))
+        sums += np.stack([values[block], np.ones(len(drawn))]) @ np.column_stack([repeats[block], drawn])
+    return values.min(), values.max(), *sums
+
+
+def _hashed_uniforms(seeds: np.ndarray, count: int) -> np.ndarray:
+    """A row of numbers in [0, 1) for each seed: the first outputs of SplitMix64."""
+    state = seeds.astype(np.uint64)[:, None] + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        state = (state ^ state >> np.uint64(shift)) * np.uint64(factor)
+    return (state >> np.uint64(11)) / 2**53
+
+
+def _poisson_quantiles(means: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
+    """Poisson counts, one row per mean. Rows of equal mean share a table that reaches ten deviations to each side."""
+    counts = np.empty_like(uniforms)
+    for mean in np.unique(means):
+        reach, rows = 10 + int(10 * mean**0.5), means == mean
+        outcomes = np.arange(max(0, mean - reach), mean + reach)
+        chances = np.exp(np.append(0, np.log(mean / outcomes[1:])).cumsum()).cumsum()
+        counts[rows] = outcomes[0] + np.searchsorted(chances / chances[-1], uniforms[rows])
+    return counts
 
 
 def _percentile_of_sorted(array: str, share: float) -> Column:

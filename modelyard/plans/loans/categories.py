@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from modelyard.plans.loans.columns import read_loans
 from modelyard.sources.tables import read_table
 from modelyard.storage import Folder, materialize
 
+log = logging.getLogger(__name__)
+
 REPAYMENT_INTERVALS = ("monthly", "irregular", "at_maturity", "weekly")
 # Countries are ranked on ordinary loans, since one huge loan would carry a small country to the top.
 ORDINARY_AMOUNT = 20_000
@@ -58,12 +62,18 @@ def loan_repayment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_country_sector_crosstab(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Count the loans of every country in every sector. Writes the wide table and returns its cells."""
+    """Count the loans of every country in every sector. Returns the cells, and writes the wide table.
+
+    With more sectors than a table can have columns, the wide table is left out, and a warning says so.
+    """
     counts = materialize(pair_counts(read_loans(spark, data_dir), "country", "sector"))
-    sectors = levels_of(counts, "sector")
-    out = Folder.for_job(spark, "loan_country_sector_crosstab", out_dir)
-    out.write("country_by_sector", crosstab(counts, ["country"], "sector", sectors))
-    return complete_cells(counts, "country", "sector", sectors)
+    try:
+        wide = crosstab(counts, ["country"], "sector", levels_of(counts, "sector"))
+    except ValueError as too_many:
+        log.warning("country_by_sector is not written: %s", too_many)
+    else:
+        Folder.for_job(spark, "loan_country_sector_crosstab", out_dir).write("country_by_sector", wide)
+    return complete_cells(counts, "country", "sector")
 
 
 def loan_gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:

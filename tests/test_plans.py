@@ -5,7 +5,10 @@ import re
 import pytest
 
 from modelyard.cli import find_jobs
+from modelyard.operators.frequencies import top_values
+from modelyard.operators.sampling import draw_from_chunks
 from modelyard.operators.vocabulary import count_words, stack_corpus
+from modelyard.plans.clicks.features import read_clicks
 from modelyard.plans.pairs.features import QUESTIONS, read_pairs
 
 
@@ -20,6 +23,7 @@ def final_plan(df):
     [
         "click_features",
         "click_calendar_features",
+        "click_chunk_sample",
         "passenger_features",
         "loan_derived_columns",
         "trip_features",
@@ -46,6 +50,17 @@ def test_a_prefix_pushes_its_last_id_into_the_scan(spark, small_dir):
     assert "LessThanOrEqual(click_id," in final_plan(find_jobs()["click_file_prefix"](spark, small_dir, rows=10))
 
 
+def test_only_ids_are_numbered_for_a_chunk_sample(spark, tiny_dir):
+    plan = final_plan(draw_from_chunks(read_clicks(spark, tiny_dir), 0.01, 1000, "click_id"))
+    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<click_id:bigint>"}
+
+
+def test_a_long_top_list_is_ranked_in_ranges(spark, as_if_huge):
+    leaders = top_values(spark.range(3000), ["id"], 1500)
+    assert sorted(map(tuple, leaders.select("value", "place").collect())) == [(n, n + 1) for n in range(1500)]
+    assert re.search(r"hashpartitioning\(column_name#\d+, _tier0", final_plan(leaders))
+
+
 def test_words_are_counted_without_being_sorted(spark, tiny_dir):
     plan = final_plan(count_words(stack_corpus(read_pairs(spark, tiny_dir), QUESTIONS)))
     assert "partial_count" in plan and "Sort" not in plan
