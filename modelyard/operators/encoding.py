@@ -37,15 +37,17 @@ class FrequentCodes:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], min_count: int = 2) -> FrequentCodes:
-        return cls.from_table(frequent_values(df, columns, min_count))
+        return cls(Lookup.of(frequent_values(df, columns, min_count)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FrequentCodes:
-        return cls(Lookup.of(table))
+        """Restore the codes from a stored :attr:`table`."""
+        return cls(Lookup.of(table.selectExpr("column_name", "code AS value", "n")))
 
     @property
     def table(self) -> DataFrame:
-        return self.entries.table
+        """``column_name``, ``code`` and its count ``n``."""
+        return self.entries.table.selectExpr("column_name", "value AS code", "n")
 
     def collapse_rare(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace rare, unseen and missing codes by -1."""
@@ -66,16 +68,17 @@ class Dictionary:
         cls, df: DataFrame, columns: Sequence[str], null_is_value: Sequence[str] = (), first_code: int = 0
     ) -> Dictionary:
         values = distinct_values(df, columns, null_is_value)
-        return cls.from_table(add_rank(values, ["value"], ["column_name"], start=first_code, output="code"))
+        return cls(Lookup.of(add_rank(values, ["value"], ["column_name"], start=first_code, output="code")))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Dictionary:
-        return cls(Lookup.of(table))
+        """Restore the dictionaries from a stored :attr:`table`."""
+        return cls(Lookup.of(table.selectExpr("dictionary AS column_name", "value_text AS value", "n", "code")))
 
     @property
     def table(self) -> DataFrame:
-        """``column_name``, ``value``, its count ``n`` and its ``code``."""
-        return self.entries.table
+        """The column's name as ``dictionary``, ``code``, ``value_text`` and its count ``n``."""
+        return self.entries.table.selectExpr("column_name AS dictionary", "code", "value AS value_text", "n")
 
     def encode(self, df: DataFrame, column: str, output: str, unknown: int = UNKNOWN) -> DataFrame:
         """Add the code of a column's value, or ``unknown`` for a value that training didn't show."""

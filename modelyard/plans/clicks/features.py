@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.categories import indicator, or_unknown
 from modelyard.functions.times import calendar_parts
-from modelyard.operators.encoding import FrequentCodes, frequent_values
+from modelyard.operators.encoding import FrequentCodes
 from modelyard.operators.joins import add_group_count
 from modelyard.operators.reshaping import named, union_rows
 from modelyard.operators.sampling import assign_batches, downsample_negatives, sample_chunks, shuffle_rows
@@ -84,7 +84,7 @@ def click_balanced_features(
 
 def click_frequent_codes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the lookup of the app, device, system and channel codes that training shows more than once."""
-    codes = frequent_values(train_rows(read_clicks(spark, data_dir)), CODES).withColumnRenamed("value", "code")
+    codes = FrequentCodes.fit(train_rows(read_clicks(spark, data_dir)), CODES).table
     return Folder.for_job(spark, "click_frequent_codes", out_dir).write("frequent_codes", codes)
 
 

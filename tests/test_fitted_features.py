@@ -4,6 +4,8 @@ import pytest
 
 from modelyard.operators.encoding import Dictionary, FrequentCodes
 from modelyard.operators.scaling import Scaler, center, impute_median
+from modelyard.plans.clicks.features import click_features, click_frequent_codes, read_clicks
+from modelyard.plans.passengers.features import passenger_dictionaries, passenger_features, read_passengers
 
 
 def column(spark, kind, *values):
@@ -26,6 +28,17 @@ def test_dictionary_codes_follow_code_points(spark, null_is_value, codes):
     assert values(dictionary.encode(column(spark, "string", "a", "B", None, "new"), "x", "code"), "code") == codes
 
 
+def test_the_tables_that_jobs_write_load_back(spark, tiny_dir, out):
+    click_frequent_codes(spark, tiny_dir, out_dir=out.root)
+    folded = FrequentCodes.from_table(out.read("frequent_codes")).collapse_rare(read_clicks(spark, tiny_dir), ["os"])
+    assert folded.select("click_id", "os").exceptAll(click_features(spark, tiny_dir).select("click_id", "os")).isEmpty()
+
+    passenger_dictionaries(spark, tiny_dir, out_dir=out.root)
+    coded = Dictionary.from_table(out.read("dictionaries")).encode(read_passengers(spark, tiny_dir), "cabin", "code")
+    expected = passenger_features(spark, tiny_dir).select("passenger_id", "cabin_code")
+    assert coded.select("passenger_id", "code").exceptAll(expected).isEmpty()
+
+
 def test_the_median_is_interpolated(spark):
     table = column(spark, "double", -1.0, -2.0, -3.0, -9.0, None)
     filled = impute_median(table, ["x"], centred={"bias": "x"})
