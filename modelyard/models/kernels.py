@@ -90,12 +90,20 @@ class KernelCommittee:
         inputs = self.task.matrix()
         return df.withColumn(output, F.concat(*(family.predictions(inputs) for family in self.families)))
 
+    def only(self, number: int) -> KernelCommittee:
+        models = [(family, place) for family in self.families for place in range(family.weights.shape[1])]
+        family, place = models[number]
+        return replace(self, families=[replace(family, weights=family.weights[:, place : place + 1])])
+
     def save(self, folder: Folder) -> None:
         rows = [{"place": place, "tensors": tensor_rows(vars(family))} for place, family in enumerate(self.families)]
         folder.write("machines", small_table(folder.spark, rows, f"place int, tensors array<struct<{TENSOR_SCHEMA}>>"))
 
     @classmethod
     def load(cls, folder: Folder, task: Task) -> KernelCommittee:
+        """Restore saved machines. Fails if the folder holds none."""
+        if not folder.holds("machines"):
+            raise FileNotFoundError(f"no saved model in {folder.root}")
         saved = folder.read("machines").toArrow().sort_by("place")["tensors"].to_pylist()
         return cls(task, [KernelMachines(**tensors_of(tensors)) for tensors in saved])
 

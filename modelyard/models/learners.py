@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.matrices import Matrix
+from modelyard.storage import Folder
 
 Grid = Sequence[Mapping[str, Any]]
 
@@ -48,6 +49,12 @@ class Committee(Protocol):
     def predict_all(self, df: DataFrame, output: str) -> DataFrame:
         """Add an array with every model's prediction."""
 
+    def only(self, number: int) -> Committee:
+        """One of the models, as a committee of its own."""
+
+    def save(self, folder: Folder) -> None:
+        """Write the models to a new folder, from which the class's ``load`` restores them."""
+
 
 class Learner(Protocol):
     """The settings of a kind of model."""

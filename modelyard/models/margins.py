@@ -52,12 +52,13 @@ def absolute_loss(rounding: float, spread: float) -> Loss:
 
 
 def fit_margins(
-    examples: Examples, expand: Step, loss: Loss, costs: Sequence[float], tolerance: float = 1e-4, max_passes: int = 100
+    examples: Examples, expand: Step, loss: Loss, costs: Sequence[float], tolerance: float = 1e-4, max_passes: int = 500
 ) -> np.ndarray:
     """The weights by feature (the intercept last), cost, subset and target.
 
     The examples hold inputs, which ``expand`` turns into features, one column per target, and one column of row
     weights per subset. A model is done when a further step promises less than ``tolerance`` of its objective.
+    Fails if any isn't done after ``max_passes``.
     """
     _, n_targets, n_subsets = examples.widths
 
@@ -67,9 +68,8 @@ def fit_margins(
             yield np.hstack([expand(inputs), np.ones((len(inputs), 1), np.float32)]), targets, counts
 
     def moments(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # The Gram matrix only steers the search, so a block of each partition's shuffled rows stands for the rest.
-        features = next(blocks(inputs, targets, counts))[0]
-        return features.T @ features * (len(inputs) / len(features)), counts.sum(axis=0, dtype=np.float64)
+        products = ((features.T @ features).astype(np.float64) for features, _, _ in blocks(inputs, targets, counts))
+        return sum(products), counts.sum(axis=0, dtype=np.float64)
 
     gram, sizes = examples.total(moments)
     shape = (len(gram), len(costs), n_subsets, n_targets)
@@ -126,8 +126,7 @@ def _minimize(
         better = new_value <= value
         weights, reach = weights + move * better, np.where(better, 1.0, reach / 2)
         value, slope = np.where(better, new_value, value), np.where(better, new_slope, slope)
-    log.warning("margin models had not converged after %d passes", max_passes)
-    return weights
+    raise ArithmeticError(f"the margin models had not converged after {max_passes} passes")
 
 
 def _descent(slope: np.ndarray, memory: Sequence[tuple[np.ndarray, np.ndarray]], precondition: Step) -> np.ndarray:

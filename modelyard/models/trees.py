@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,13 +20,14 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import class_probability
 from modelyard.models.learners import Grid, Task
 from modelyard.operators.partitioning import deal, partitions_for
 from modelyard.operators.reshaping import split_on_null, union_rows
+from modelyard.operators.sampling import sample_n
 from modelyard.session import concurrently
 from modelyard.storage import Folder, materialize, small_table
 
@@ -105,24 +106,28 @@ class TreeLearner(ABC):
 class Forest(TreeLearner):
     """A random forest for two classes or, without ``classifies``, for an amount.
 
-    Every leaf holds at least ``1 / max_leaves`` of the rows. That bounds the forest, which every executor
-    needs whole, however large the table grows.
+    Trees grow to their full depth on all rows. The forest, which every executor needs whole, therefore grows with
+    the table; ``max_rows`` lets it learn from an exact random sample of at most so many labelled rows instead.
     """
 
     trees: int
     depth: int
     min_split: int = 2
-    max_leaves: int = 256
+    max_rows: int | None = None
     classifies: bool = True
     bins: int = 32
     seed: int = 0
 
+    def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> TreeCommittee:
+        if self.max_rows is not None:
+            df = sample_n(df, partial(min, self.max_rows), task.key, self.seed)
+        return super().fit(df, task, subsets, grid)
+
     def estimator(self) -> Estimator:
         return (_ForestClassifier if self.classifies else _ForestRegressor)(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=math.ceil(self.min_split / 2),
-            minWeightFractionPerNode=1 / self.max_leaves,
             maxBins=self.bins,
             cacheNodeIds=True,
             seed=self.seed,
@@ -179,6 +184,9 @@ class TreeCommittee:
             df = self._apply(model, df, name, self._prediction())
         return df.withColumn(output, F.array(*names)).drop(*names)
 
+    def only(self, number: int) -> TreeCommittee:
+        return replace(self, models=[self.models[number]])
+
     def save(self, folder: Folder) -> None:
         PipelineModel(list(self.models)).save(folder.root)
 
@@ -196,12 +204,25 @@ class TreeCommittee:
     def _by_member(self, df: DataFrame, output: str, result: Column, member: Column | None) -> DataFrame:
         if member is None:
             return self._apply(self.models[0], df, output, result)
+        steps = [partial(self._apply, model, output=output, result=result) for model in self.models]
+        return score_by_member(df, member, steps)
+
+
+def score_by_member(df: DataFrame, member: Column, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply step ``k`` to the rows whose ``member`` is ``k``, in a job of its own, so that no task loads all models."""
 
-        # Each model scores only its own rows, in a job of its own, so that no task has to load all models.
-        def score(number: int) -> DataFrame:
-            return materialize(self._apply(self.models[number], df.where(member == number), output, result))
+    def score(number: int) -> DataFrame:
+        return materialize(steps[number](df.where(member == number)))
 
-        return union_rows(concurrently(df.sparkSession, [partial(score, number) for number in range(len(self.models))]))
+    return union_rows(concurrently(df.sparkSession, [partial(score, number) for number in range(len(steps))]))
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after so many rounds. Only Spark's JVM API offers this constructor."""
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
+    return model._copyValues(type(model)(shorter))
 
 
 def load_model(folder: Folder) -> PipelineModel:
@@ -211,10 +232,15 @@ def load_model(folder: Folder) -> PipelineModel:
     return PipelineModel.load(folder.root)
 
 
-def impute_by_model(df: DataFrame, learn_from: Column, task: Task, forest: Forest, output: str) -> DataFrame:
-    """Add a forest's estimate of the label to all rows. It learns from the chosen rows that have a label."""
-    known, _ = split_on_null(df.where(learn_from), task.label)
-    return forest.fit(known, task).predict(df, output)
+def fit_imputer(df: DataFrame, task: Task, forest: Forest) -> TreeCommittee:
+    """A forest that estimates the label, learned from the rows that have one."""
+    known, _ = split_on_null(df, task.label)
+    return forest.fit(known, task)
+
+
+def impute_by_model(df: DataFrame, imputer: TreeCommittee, estimate: str, filled: str) -> DataFrame:
+    """Add the forest's ``estimate`` of the label, and ``filled``, which takes it only where the label is missing."""
+    return imputer.predict(df, estimate).withColumn(filled, F.coalesce(imputer.task.label, estimate))
 
 
 def feature_importance(folder: Folder, features: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ the passenger's own file.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ from modelyard.functions.categories import encode_fixed, indicator, one_hot_colu
 from modelyard.functions.numbers import floor_bin, row_sum
 from modelyard.functions.strings import name_parts
 from modelyard.models.learners import Task, assemble_features
-from modelyard.models.selection import ABSOLUTE_ERROR, cross_validate
-from modelyard.models.trees import Forest, impute_by_model
+from modelyard.models.selection import fit_folds
+from modelyard.models.trees import Forest, TreeCommittee, fit_imputer, impute_by_model
+from modelyard.operators.distributions import Distribution
 from modelyard.operators.encoding import Dictionary
 from modelyard.operators.sampling import assign_folds
 from modelyard.operators.scaling import Scaler, center, impute_median
 from modelyard.session import concurrently
 from modelyard.sources.tables import read_table, train_rows
-from modelyard.storage import Folder, materialize
+from modelyard.storage import Folder, materialize, materialize_measured
 
 # Fixed codes. A passenger without a port counts as having embarked at Q.
 SEX_CODES = {"male": 1, "female": 0}
@@ -54,7 +57,7 @@ _AMOUNTS = tuple(name for name in TREE_FEATURES if name not in (*_FLAGS, *_CATEG
 KERNEL_FEATURES = (*(f"{name}_scaled" for name in _AMOUNTS), *_FLAGS, *_INDICATORS)
 
 AGE_TASK = Task("passenger_id", BASE_FEATURES, "age")
-AGE_FOREST = Forest(trees=750, depth=16, min_split=16, max_leaves=100, classifies=False)
+AGE_FOREST = Forest(trees=750, depth=16, min_split=16, classifies=False)
 
 
 def read_passengers(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -71,12 +74,12 @@ def fit_dictionaries(passengers: DataFrame) -> Dictionary:
     return Dictionary.fit(values, ["cabin", "title"], null_is_value=["cabin"])
 
 
-def base_features(passengers: DataFrame) -> DataFrame:
-    """Add the 13 features that don't need an age."""
+def base_features(passengers: DataFrame, fitted: Dictionary | None = None) -> DataFrame:
+    """Add the 13 features that don't need an age. The dictionaries are learned, unless they are given."""
     dictionary, rows = concurrently(
         passengers.sparkSession,
         [
-            lambda: fit_dictionaries(passengers),
+            lambda: fitted or fit_dictionaries(passengers),
             lambda: impute_median(passengers, ["fare"], ["is_test"], centred={"fare_bias": "fare"}),
         ],
     )
@@ -85,23 +88,63 @@ def base_features(passengers: DataFrame) -> DataFrame:
     return dictionary.encode(dictionary.encode(rows, "cabin", "cabin_code"), "title", "title_code")
 
 
-def learned_ages(passengers: DataFrame, forest: Forest) -> DataFrame:
-    """The base features (-1 where missing) with the forest's ``model_age``, and ``age_filled``."""
-    rows = impute_by_model(_age_inputs(passengers), ~F.col("is_test"), AGE_TASK, forest, "model_age")
-    return rows.withColumn("age_filled", F.coalesce("age", "model_age"))
+@dataclass(frozen=True)
+class Preparation:
+    """All that is learned from the train passengers in order to turn any passengers into model input."""
+
+    dictionary: Dictionary
+    age_forest: TreeCommittee
+    scaler: Scaler
+
+    @classmethod
+    def fit_and_apply(cls, passengers: DataFrame, age_forest: Forest) -> tuple[Preparation, DataFrame]:
+        dictionary = fit_dictionaries(passengers)
+        inputs = _age_inputs(passengers, dictionary)
+        imputer = fit_imputer(train_rows(inputs), AGE_TASK, age_forest)
+        rows = _add_tree_features(inputs, imputer)
+        scaler = Scaler.fit(train_rows(rows), _AMOUNTS)
+        return cls(dictionary, imputer, scaler), _add_kernel_features(rows, scaler)
+
+    def apply(self, passengers: DataFrame) -> DataFrame:
+        """A stored table of every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``."""
+        rows = _add_tree_features(_age_inputs(passengers, self.dictionary), self.age_forest)
+        return _add_kernel_features(rows, self.scaler)
+
+    def save(self, folder: Folder) -> None:
+        folder.write("dictionaries", self.dictionary.table)
+        folder.write("scaler", self.scaler.to_table(folder.spark))
+        self.age_forest.save(folder.child("age_forest"))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Preparation:
+        """Fails if any part is missing."""
+        if missing := [name for name in ("dictionaries", "scaler") if not folder.holds(name)]:
+            raise FileNotFoundError(f"no saved {missing[0]} in {folder.root}")
+        return cls(
+            Dictionary.from_table(folder.read("dictionaries")),
+            TreeCommittee.load(folder.child("age_forest"), AGE_TASK),
+            Scaler.from_table(folder.read("scaler")),
+        )
 
 
 def model_features(passengers: DataFrame, age_forest: Forest) -> DataFrame:
-    """A stored table of every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``."""
-    rows = learned_ages(passengers, age_forest).withColumn("age_level", floor_bin("age_filled", AGE_BAND))
-    rows = center(materialize(rows), {"age_bias": "age_filled"}, ["is_test"])
-    scaler = Scaler.fit(train_rows(rows), _AMOUNTS)
-    return materialize(_add_indicators(rows).withColumns({f"{name}_scaled": scaler.scaled(name) for name in _AMOUNTS}))
+    """A stored table of every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``, by a new preparation."""
+    return Preparation.fit_and_apply(passengers, age_forest)[1]
+
+
+def _age_inputs(passengers: DataFrame, dictionary: Dictionary | None = None) -> DataFrame:
+    rows, features = base_features(passengers, dictionary), [or_unknown(name).alias(name) for name in BASE_FEATURES]
+    return materialize(rows.select("passenger_id", "is_test", "survived", "age", *features))
 
 
-def _age_inputs(passengers: DataFrame) -> DataFrame:
-    features = [or_unknown(name).alias(name) for name in BASE_FEATURES]
-    return materialize(base_features(passengers).select("passenger_id", "is_test", "survived", "age", *features))
+def _add_tree_features(inputs: DataFrame, imputer: TreeCommittee) -> DataFrame:
+    rows = materialize(impute_by_model(inputs, imputer, "model_age", "age_filled"))
+    rows = rows.withColumn("age_level", floor_bin("age_filled", AGE_BAND))
+    return center(rows, {"age_bias": "age_filled"}, ["is_test"])
+
+
+def _add_kernel_features(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    return materialize(_add_indicators(rows).withColumns({f"{name}_scaled": scaler.scaled(name) for name in _AMOUNTS}))
 
 
 def _add_simple_features(passengers: DataFrame) -> DataFrame:
@@ -124,8 +167,7 @@ def _add_indicators(rows: DataFrame) -> DataFrame:
 
 def passenger_dictionaries(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write stable codes, in value order, for the cabins and name titles of the train passengers."""
-    entries = fit_dictionaries(read_passengers(spark, data_dir)).table
-    table = entries.select(F.col("column_name").alias("dictionary"), "code", F.col("value").alias("value_text"), "n")
+    table = fit_dictionaries(read_passengers(spark, data_dir)).table
     return Folder.for_job(spark, "passenger_dictionaries", out_dir).write("dictionaries", table)
 
 
@@ -136,17 +178,38 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_age_imputation(spark: SparkSession, data_dir: str, *, age_forest: Forest = AGE_FOREST) -> DataFrame:
     """Fill missing ages with a forest that learns from the train passengers whose age is known."""
-    rows = learned_ages(read_passengers(spark, data_dir, spread=True), age_forest)
+    inputs = _age_inputs(read_passengers(spark, data_dir, spread=True))
+    rows = impute_by_model(inputs, fit_imputer(train_rows(inputs), AGE_TASK, age_forest), "model_age", "age_filled")
     return rows.select("passenger_id", F.col("age").isNull().alias("was_missing"), "model_age", "age_filled")
 
 
 def passenger_age_cross_validation(
-    spark: SparkSession, data_dir: str, *, age_forest: Forest = AGE_FOREST, folds: int = FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    age_forest: Forest = AGE_FOREST,
+    folds: int = FOLDS,
 ) -> DataFrame:
-    """Measure the age forest's mean absolute error ``mae``, in years, on each fold of the known ages."""
+    """Tell whether the age forest is worth its cost, by its error on each fold beside that of the median.
+
+    Every train passenger with an age gets the ``model_age`` and ``median_age`` of the other folds, and the mean
+    absolute errors of both in their fold, which are also written as ``fold_errors``. A lone passenger gets nulls.
+    """
     known = train_rows(_age_inputs(read_passengers(spark, data_dir, spread=True))).where(F.col("age").isNotNull())
-    rows = materialize(assign_folds(known, folds, "passenger_id"))
-    return cross_validate(rows, AGE_TASK, age_forest, folds, ABSOLUTE_ERROR).withColumnRenamed("score", "mae")
+    rows, count = materialize_measured(assign_folds(known, folds, "passenger_id"))
+    others = rows.select("age", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))).alias("fold"))
+    medians = Distribution.of(others, ["age"], ["fold"]).summary({"median_age": 0.5}).select("fold", "median_age")
+    if count > 1:
+        rows = fit_folds(rows, AGE_TASK, age_forest, folds).predict(rows, "model_age", F.col("fold"))
+    else:
+        rows = rows.withColumn("model_age", F.lit(None).cast("double"))
+    columns = ["passenger_id", "fold", "age", "model_age", "median_age"]
+    rows = rows.join(F.broadcast(medians), "fold", "left").select(columns)
+    errors = [F.avg(F.abs(F.col(f"{way}_age") - F.col("age"))).alias(f"{way}_mae") for way in ("model", "median")]
+    out = Folder.for_job(spark, "passenger_age_cross_validation", out_dir)
+    per_fold = out.write("fold_errors", rows.groupBy("fold").agg(*errors))
+    return rows.join(F.broadcast(per_fold), "fold").select(*columns, "model_mae", "median_mae")
 
 
 def passenger_median_age_fill(spark: SparkSession, data_dir: str) -> DataFrame:

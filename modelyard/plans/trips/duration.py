@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.kernels import KernelRegression
+from modelyard.models.kernels import KernelCommittee, KernelRegression
 from modelyard.models.learners import Task
 from modelyard.models.selection import SQUARED_LOG_ERROR, add_fold_metric, fit_folds, grid_search
 from modelyard.operators.metrics import squared_log_error
 from modelyard.operators.profiles import describe
-from modelyard.operators.reshaping import all_present
 from modelyard.operators.sampling import assign_folds
-from modelyard.plans.trips.features import FEATURES, add_features, read_trips
+from modelyard.plans.trips.features import FEATURES, add_features, is_usable, read_trips
 from modelyard.session import concurrently
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
@@ -21,6 +20,8 @@ from modelyard.storage import Folder, materialize
 TASK = Task("trip_id", FEATURES, "trip_duration")
 REGRESSION = KernelRegression(cost=1, gamma=0.01, dim=1024)
 
+_HEADER = {"id": "trip_id", "trip_duration": "predicted_duration"}
+
 
 def trip_duration_prediction(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, regression: KernelRegression = REGRESSION
@@ -28,26 +29,43 @@ def trip_duration_prediction(
     """Predict each trip's duration in whole seconds with a kernel regression; null if a feature is missing."""
     out = Folder.for_job(spark, "trip_duration_prediction", out_dir)
     trips = _model_input(spark, data_dir)
-    known = train_rows(trips).where(F.col("usable") & F.col("trip_duration").isNotNull())
     model, _ = concurrently(
         spark,
         [
-            lambda: regression.fit(known, TASK),
+            lambda: _fit(trips, regression),
             lambda: out.write("feature_summaries", describe(trips, FEATURES, ["is_test"])),
         ],
     )
-    seconds = F.when(F.col("usable"), F.col("estimate").try_cast("int")).alias("predicted_duration")
-    estimated = model.predict(trips, "estimate")
-    predictions = out.write("predictions", estimated.select("trip_id", "is_test", "usable", seconds))
-    header = {"id": "trip_id", "trip_duration": "predicted_duration"}
+    predicted = _predict(model, trips, "predicted_duration")
+    predictions = out.write("predictions", predicted.select("trip_id", "is_test", "usable", "predicted_duration"))
     last_steps = [
         lambda: model.save(out.child("model")),
-        lambda: write_predictions(unlabelled_rows(predictions), out.path("submission"), header),
+        lambda: write_predictions(unlabelled_rows(predictions), out.path("submission"), _HEADER),
     ]
     concurrently(spark, last_steps)
     return predictions
 
 
+def trip_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Predict the test trips with a saved ``model`` folder, reading no train trip. Fails if the model is missing."""
+    model, out = KernelCommittee.load(Folder(spark, model_dir), TASK), Folder.for_job(spark, "trip_scoring", out_dir)
+    trips = add_features(unlabelled_rows(read_trips(spark, data_dir))).select("trip_id", *FEATURES, is_usable())
+    predictions = out.write("predictions", _predict(model, trips, "predicted_duration").drop(*FEATURES))
+    write_predictions(predictions, out.path("submission"), _HEADER)
+    return predictions
+
+
+def trip_saved_model_scoring(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, regression: KernelRegression = REGRESSION
+) -> DataFrame:
+    """Fit and save the duration model, run ``trip_scoring`` on it, and add the durations from before saving."""
+    trips, out = _model_input(spark, data_dir), Folder.for_job(spark, "trip_saved_model_scoring", out_dir)
+    model = _fit(trips, regression)
+    model.save(out.child("model"))
+    before = _predict(model, unlabelled_rows(trips), "before_save").select("trip_id", "usable", "before_save")
+    return before.join(trip_scoring(spark, data_dir, out.path("model"), out_dir=out.root).drop("usable"), "trip_id")
+
+
 def trip_cross_validation(
     spark: SparkSession, data_dir: str, *, regression: KernelRegression = REGRESSION, folds: int = 3
 ) -> DataFrame:
@@ -66,6 +84,15 @@ def trip_grid_search(spark: SparkSession, data_dir: str, *, max_cost: int = 19,
     return grid_search(rows, TASK, REGRESSION, grid, folds, SQUARED_LOG_ERROR).withColumnRenamed("cost", "c")
 
 
+def _fit(trips: DataFrame, regression: KernelRegression) -> KernelCommittee:
+    return regression.fit(train_rows(trips).where(F.col("usable") & F.col("trip_duration").isNotNull()), TASK)
+
+
+def _predict(model: KernelCommittee, trips: DataFrame, output: str) -> DataFrame:
+    """Add the duration in whole seconds, for the usable trips."""
+    return model.predict(trips, output).withColumn(output, F.when(F.col("usable"), F.col(output).try_cast("int")))
+
+
 def _folded_trips(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
     known = train_rows(_model_input(spark, data_dir)).where(F.col("usable") & (F.col("trip_duration") >= 0))
     return materialize(assign_folds(known, folds, "trip_id"))
@@ -74,5 +101,4 @@ def _folded_trips(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
 def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, stored so that the times are parsed once, and whether a trip has all of them."""
     trips = add_features(read_trips(spark, data_dir))
-    usable = all_present(FEATURES).alias("usable")
-    return materialize(trips.select("trip_id", "is_test", "trip_duration", *FEATURES, usable))
+    return materialize(trips.select("trip_id", "is_test", "trip_duration", *FEATURES, is_usable()))
