@@ -2,37 +2,34 @@
 
 Spark ML can only stop at the first round that fails to lower a loss, and can't continue a model. But with a
 fixed seed and layout, a longer fit begins with the trees of a shorter one. So a short fit is judged round by
-round, and repeated with more rounds only if patience hasn't run out by its end.
+round, and the full one is grown only if patience hasn't run out by its end.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.models.learners import Task
-from modelyard.models.trees import BoostedTrees
+from modelyard.models.trees import BoostedTrees, TreeCommittee, first_rounds
 from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import roc_auc
-from modelyard.operators.partitioning import deal, partitions_for
 from modelyard.operators.sampling import FIT, VALID
 
-WeightedTrees = Sequence[tuple[DecisionTreeRegressionModel, float]]
-
 HISTORY_SCHEMA = "round int, fit_auc double, valid_auc double"
 
 
 @dataclass(frozen=True)
 class StoppedBoosting:
-    """Boosted trees, of which those up to ``best_round`` count, and the AUC after each round that was run."""
+    """The model of the best round, and the AUC after each round that was run."""
 
-    task: Task
-    trees: WeightedTrees
+    model: TreeCommittee
     best_round: int
     history: Sequence[dict]
 
@@ -40,30 +37,24 @@ class StoppedBoosting:
     def valid_auc(self) -> float | None:
         return self.history[self.best_round - 1]["valid_auc"]
 
-    def probability(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the probability of class 1."""
-        rows, terms = _terms(df, self.task, self.trees[: self.best_round])
-        margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        kept = [name for name in df.columns if name != output]
-        return rows.select(*kept, (1 / (1 + F.exp(-2 * margin))).alias(output))
-
 
 def boost_until_stale(df: DataFrame, task: Task, learner: BoostedTrees, patience: int | None) -> StoppedBoosting:
     """Fit on the rows whose ``split`` is ``'fit'``, and keep the round with the best AUC on the others.
 
     Without ``patience`` all rounds are run and kept.
     """
-    rounds = learner.rounds if patience is None else min(learner.rounds, 3 * patience)
-    while True:
-        (model,) = replace(learner, rounds=rounds).fit(df.where(F.col("split") == FIT), task).models
-        trees = list(zip(model.trees, model.treeWeights))
-        history = _auc_by_round(df, task, trees)
-        if patience is None:
-            return StoppedBoosting(task, trees, rounds, history)
-        best, last = best_and_last_round([entry["valid_auc"] or 0.0 for entry in history], patience)
-        if last - best >= patience or rounds == learner.rounds:
-            return StoppedBoosting(task, trees, best, history[:last])
-        rounds = min(learner.rounds, 2 * rounds)
+    fit, valid = (df.where(F.col("split") == split) for split in (FIT, VALID))
+    short = learner.rounds if patience is None else min(learner.rounds, 2 * patience)
+    valid_aucs: list[float | None] = []
+    for rounds in sorted({short, learner.rounds}):
+        boosted = replace(learner, rounds=rounds).fit(fit, task)
+        valid_aucs += _auc_by_round(valid, boosted, range(len(valid_aucs), rounds))
+        best, last = best_and_last_round([auc or 0.0 for auc in valid_aucs], patience) if patience else (rounds, rounds)
+        if last - best == patience:
+            break
+    aucs = zip(_auc_by_round(fit, boosted, range(last)), valid_aucs)
+    history = [dict(zip(("round", "fit_auc", "valid_auc"), (number, *both))) for number, both in enumerate(aucs, 1)]
+    return StoppedBoosting(TreeCommittee(task, [first_rounds(boosted.models[0], best)]), best, history)
 
 
 def best_and_last_round(scores: Sequence[float], patience: int) -> tuple[int, int]:
@@ -77,23 +68,19 @@ def best_and_last_round(scores: Sequence[float], patience: int) -> tuple[int, in
     return best, len(scores)
 
 
-def _auc_by_round(df: DataFrame, task: Task, trees: WeightedTrees) -> list[dict]:
-    rounds = len(trees)
-    rows, terms = _terms(deal(df, task.key, partitions_for(16 * rounds * df.count())), task, trees)
-    margins = Matrix.of_array(terms, rounds).then(lambda block: np.cumsum(block, axis=1)).to_column("double")
-    staged = rows.select("split", task.label, F.posexplode_outer(margins).alias("place", "margin"))
-    per_round = roc_auc(staged, task.label, "margin", ["split", "place"])
-    aucs = {(row.split, row.place): row.auc for row in per_round.collect()}
-    return [
-        {"round": place + 1, "fit_auc": aucs.get((FIT, place)), "valid_auc": aucs.get((VALID, place))}
-        for place in range(rounds)
-    ]
-
-
-def _terms(df: DataFrame, task: Task, trees: WeightedTrees) -> tuple[DataFrame, Column]:
-    """The rows, and over them the array of what each tree adds to the margin."""
-    rows, terms = df.withColumn("_features", task.vector()), []
-    for place, (tree, weight) in enumerate(trees):
-        rows = tree.setFeaturesCol("_features").setPredictionCol(f"_tree{place}").transform(rows)
-        terms.append(F.col(f"_tree{place}") * weight)
-    return rows, F.array(*terms)
+def _auc_by_round(df: DataFrame, boosted: TreeCommittee, rounds: range) -> list[float | None]:
+    """The exact AUC after each of some rounds, counted from 0. The rows go through the trees once, where they lie."""
+    (model,), task = boosted.models, boosted.task
+    # Spark numbers a tree's leaves in the order in which it prints them.
+    printed = (re.findall(r"Predict: (\S+)", tree) for tree in model.toDebugString.split("  Tree ")[1:])
+    terms = [weight * np.array(leaves, float) for leaves, weight in zip(printed, model.treeWeights, strict=True)]
+    first_leaves, all_terms = np.cumsum([0, *map(len, terms[:-1])]), np.concatenate(terms)
+
+    def margins(leaves: np.ndarray) -> np.ndarray:
+        return all_terms[first_leaves + leaves.astype(int)].cumsum(axis=1)[:, rounds]
+
+    routed = model.transform(df.select(task.label, task.vector().alias("_features")), {model.leafCol: "leaves"})
+    staged = Matrix.of_array(vector_to_array(F.col("leaves")), len(terms)).then(margins, len(rounds))
+    scores = routed.select(task.label, F.posexplode_outer(staged.to_column("double")).alias("place", "margin"))
+    aucs = dict(roc_auc(scores, task.label, "margin", ["place"]).select("place", "auc").collect())
+    return [aucs.get(place) for place in range(len(rounds))]

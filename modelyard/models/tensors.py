@@ -25,13 +25,13 @@ def tensors_of(rows: Iterable[Mapping]) -> dict[str, np.ndarray]:
     return {row["tensor_name"]: np.reshape(row["weights"], row["dims"]) for row in rows}
 
 
-def read_tensors(table: DataFrame, shapes: Mapping[str, Sequence[int]]) -> dict[str, np.ndarray]:
-    """The named tensors. Fails unless each is there exactly once, complete, and of the expected shape."""
+def read_tensors(table: DataFrame, shapes: Mapping[str, Sequence[int] | None]) -> dict[str, np.ndarray]:
+    """The named tensors. Fails unless each is there exactly once, complete, and of the expected shape, if any."""
     rows = table.where(F.col("tensor_name").isin(*shapes)).take(len(shapes) + 1)
     if sorted(row.tensor_name for row in rows) != sorted(shapes):
         raise ValueError(f"expected one row for each of the tensors {sorted(shapes)}")
     for row in rows:
-        shape = list(shapes[row.tensor_name])
+        shape = list(shapes[row.tensor_name] or row.dims)
         if row.dims != shape or len(row.weights) != math.prod(shape) or None in row.weights:
             raise ValueError(f"{row.tensor_name} must have shape {shape}: got {row.dims}, {len(row.weights)} values")
     return tensors_of(rows)

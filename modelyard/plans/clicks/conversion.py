@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.categories import UNKNOWN, indicator
-from modelyard.models.boosting import HISTORY_SCHEMA, boost_until_stale
+from modelyard.models.boosting import HISTORY_SCHEMA, StoppedBoosting, boost_until_stale
 from modelyard.models.epochs import Schedule, Training, train_network
 from modelyard.models.learners import Task
 from modelyard.models.logistic import fit_logistic
 from modelyard.models.selection import add_fold_metric, fit_folds
 from modelyard.models.trees import BoostedTrees, TreeCommittee, feature_importance, load_model
 from modelyard.operators.encoding import FrequentCodes
-from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import accuracy, binary_report
 from modelyard.operators.partitioning import deal, partitions_for
+from modelyard.operators.reshaping import union_rows
 from modelyard.operators.sampling import FIT, TEST, VALID, assign_folds, random_split_of
 from modelyard.operators.scaling import BATCH_NORM_EPSILON, BATCH_NORM_GAIN
 from modelyard.plans.clicks.features import (
@@ -33,6 +32,7 @@ from modelyard.plans.clicks.features import (
     raw_examples,
     read_clicks,
 )
+from modelyard.plans.clicks.ingest import load_deliveries, stored_lines
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
 from modelyard.storage import Folder, materialize, small_table
@@ -45,13 +45,16 @@ NEGATIVES_PER_POSITIVE = 3
 CODE_BINS = 255
 BASELINE = BoostedTrees(rounds=250, depth=3, rate=0.05, min_split=6, bins=CODE_BINS)
 BOOSTED = BoostedTrees(rounds=250, depth=5, rate=0.05, bins=CODE_BINS)
-# Ten levels are the most that keep a tree within 1,400 leaves. Spark ML has no penalty on leaves, so a
-# smallest split keeps deep trees from memorizing single clicks.
+# Ten levels are the most that keep a tree within 1,400 leaves.
 WEIGHTED = BoostedTrees(
-    rounds=200, depth=10, rate=0.3, min_split=40, row_share=0.9, feature_share=0.7, positive_weight=9, bins=CODE_BINS
+    rounds=200, depth=10, rate=0.3, row_share=0.9, feature_share=0.7, positive_weight=9, bins=CODE_BINS
 )
+PATIENCE = 25
 UNVALIDATED_ROUNDS = 30
 MAX_HELD_OUT = 10_000
+NETWORK = Schedule((128, 128), epochs=1, iterations=20, input_gain=BATCH_NORM_GAIN, input_epsilon=BATCH_NORM_EPSILON)
+
+_HEADER = {"click_id": "click_id", "is_attributed": "probability"}
 
 
 def click_conversion_boosted(
@@ -66,7 +69,7 @@ def click_conversion_boosted(
 def click_boosted_scoring(
     spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Score the test clicks with the ``model`` folder that ``click_conversion_boosted`` saved."""
+    """Score the test clicks with the ``model`` folder of any boosted job, weighted or not, and no train click."""
     saved = Folder(spark, model_dir)
     model, codes = TreeCommittee.load(saved.child("trees"), BUILT_TASK), saved.read("frequent_codes")
     rows = _test_features(spark, data_dir, FrequentCodes.from_table(codes))
@@ -89,39 +92,80 @@ def click_feature_importance(
 
 def _fit_boosted(clicks: DataFrame, trees: BoostedTrees, out: Folder) -> tuple[TreeCommittee, FrequentCodes]:
     rows, codes = fit_features(balanced_clicks(clicks, out, NEGATIVES_PER_POSITIVE, trees.seed))
-    model, saved = trees.fit(rows, BUILT_TASK), out.child("model")
-    model.save(saved.child("trees"))
-    saved.write("frequent_codes", codes.table)
-    out.write("feature_importance", feature_importance(saved.child("trees"), BUILT_FEATURES))
+    model = trees.fit(rows, BUILT_TASK)
+    _save_boosted(model, codes, out)
+    out.write("feature_importance", feature_importance(out.child("model/trees"), BUILT_FEATURES))
     return model, codes
 
 
+def _save_boosted(model: TreeCommittee, codes: FrequentCodes, out: Folder) -> None:
+    model.save(out.child("model/trees"))
+    out.write("model/frequent_codes", codes.table)
+
+
 def click_conversion_weighted(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
     trees: BoostedTrees = WEIGHTED,
-    patience: int = 25,
+    patience: int = PATIENCE,
     holdout: bool = True,
 ) -> DataFrame:
     """Score the test clicks with deep trees that weigh downloads up, and stop early on a held-out tenth.
 
-    Without ``holdout``, all drawn clicks are fitted for 30 rounds, and there is no held-out AUC.
+    The best round's model is saved. Without ``holdout``, all drawn clicks are fitted for 30 rounds, and there is no
+    held-out AUC.
+    """
+    out = Folder.for_job(spark, "click_conversion_weighted", out_dir)
+    stopped, codes, _ = _fit_weighted(read_clicks(spark, data_dir), trees, patience if holdout else None, out)
+    scores = _submit(stopped.model.probability(_test_features(spark, data_dir, codes), "is_attributed"), out)
+    valid_auc = F.lit(stopped.valid_auc).cast("double")
+    return scores.withColumns({"best_round": F.lit(stopped.best_round), "valid_auc": valid_auc})
+
+
+def click_files_to_submission(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    *,
+    out_dir: str | None = None,
+    trees: BoostedTrees = WEIGHTED,
+    patience: int = PATIENCE,
+) -> DataFrame:
+    """Load click CSV files, fit and save the weighted model on them, and write a submission from the saved copy.
+
+    Returns what became of every line: its ``split`` is ``rejected``, ``unused`` (not drawn), ``fit``, ``valid`` or
+    ``test``, and the last three have a ``probability``. A rejected test line stays in the submission, without one.
     """
-    clicks, out = read_clicks(spark, data_dir), Folder.for_job(spark, "click_conversion_weighted", out_dir)
+    out = Folder.for_job(spark, "click_files_to_submission", out_dir)
+    load_deliveries(out, train_path, test_path)
+    stopped, _, drawn = _fit_weighted(read_clicks(spark, out.root), trees, patience, out)
+    tested = click_boosted_scoring(spark, out.root, out.path("model"), out_dir=out.path("scoring"))
+    scored = union_rows([stopped.model.probability(drawn, "is_attributed"), tested.withColumn("split", F.lit(TEST))])
+    scores = scored.select("click_id", "split", F.col("is_attributed").cast("float").alias("probability"))
+    split = F.coalesce("split", F.when(F.col("reason").isNull(), "unused").otherwise("rejected")).alias("split")
+    lines = stored_lines(out).join(scores, "click_id", "left")
+    fates = out.write("predictions", lines.select("is_test", "row_no", "click_id", split, "probability"))
+    write_predictions(unlabelled_rows(fates), out.path("submission"), _HEADER)
+    return fates
+
+
+def _fit_weighted(
+    clicks: DataFrame, trees: BoostedTrees, patience: int | None, out: Folder
+) -> tuple[StoppedBoosting, FrequentCodes, DataFrame]:
+    """Draw, fit and save. Also returns the drawn clicks, with their features and ``split``."""
     balanced = balanced_clicks(clicks, out, NEGATIVES_PER_POSITIVE, trees.seed)
     rows, codes = fit_features(balanced)
-    if holdout:
-        split = random_split_of(balanced, 0.9, "click_id", trees.seed)
-    else:
+    if patience is None:
         split, trees = F.lit(FIT), replace(trees, rounds=min(trees.rounds, UNVALIDATED_ROUNDS))
+    else:
+        split = random_split_of(balanced, 0.9, "click_id", trees.seed)
     rows = materialize(rows.withColumn("split", split))
-    model = boost_until_stale(rows, BUILT_TASK, trees, patience if holdout else None)
-    out.write("auc_by_round", small_table(spark, model.history, HISTORY_SCHEMA))
-    scores = _submit(model.probability(_test_features(spark, data_dir, codes), "is_attributed"), out)
-    valid_auc = F.lit(model.valid_auc).cast("double")
-    return scores.withColumns({"best_round": F.lit(model.best_round), "valid_auc": valid_auc})
+    stopped = boost_until_stale(rows, BUILT_TASK, trees, patience)
+    _save_boosted(stopped.model, codes, out)
+    out.write("auc_by_round", small_table(out.spark, stopped.history, HISTORY_SCHEMA))
+    return stopped, codes, rows
 
 
 def click_baseline_cross_validation(
@@ -146,16 +190,17 @@ def click_conversion_network(
     *,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    rate: float = 0.001,
-    batch_size: int = 128,
-    iterations: int = 19_001,
+    rate: float | None = None,
+    batch_size: int = NETWORK.batch_size,
+    iterations: int = NETWORK.iterations,
     score_only: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Train a network with two hidden layers on the five codes, save it, and score from the saved copy.
 
-    ``iterations`` batches are rounded up to whole sweeps, so every fit click is learned from. With
-    ``score_only``, the network in ``model_dir`` scores the test clicks and no train click is read.
+    Each of the ``iterations`` learns from all fit clicks, ``batch_size`` at a time: by gradient descent if a ``rate``
+    is given, or else by L-BFGS. With ``score_only``, the network in ``model_dir`` scores the test clicks and no
+    train click is read.
     """
     out = Folder.for_job(spark, "click_conversion_network", out_dir)
     saved = out.child("model", instead=model_dir)
@@ -167,37 +212,18 @@ def click_conversion_network(
         n_fit = n_train - min(MAX_HELD_OUT, n_train // 10)
         split = random_split_of(train_rows(examples), lambda _: n_fit, "click_id", seed)
         rows = examples.withColumn("split", F.when(F.col("is_test"), TEST).otherwise(split))
-        schedule = _network_schedule(math.ceil(iterations * batch_size / max(n_fit, 1)), rate, batch_size, seed)
-        classes = Matrix.of_columns([1 - F.col("label"), "label"])
-        train_network(rows, "click_id", features, classes, schedule, saved)
+        schedule = replace(NETWORK, iterations=iterations, rate=rate, batch_size=batch_size, seed=seed)
+        train_network(rows, "click_id", features, ["label"], schedule, saved)
 
-    probability = Training.load(saved).network.probabilities(features).to_column()[1]
+    probability = Training.load(saved).network.probabilities(features).to_column()[0]
     scored = out.write("predictions", rows.select("click_id", "is_test", "split", probability.alias("probability")))
     if not score_only:
         held_out = rows.where(F.col("split") == VALID).select("label", probability.alias("probability"))
         out.write("held_out_metrics", binary_report(materialize(held_out), "label", "probability"))
-    header = {"click_id": "click_id", "is_attributed": "probability"}
-    write_predictions(unlabelled_rows(scored), out.path("submission"), header)
+    write_predictions(unlabelled_rows(scored), out.path("submission"), _HEADER)
     return scored
 
 
-def _network_schedule(sweeps: int, rate: float, batch_size: int, seed: int) -> Schedule:
-    """Spread the sweeps over at most five epochs, since a small log needs many and each epoch is a Spark job."""
-    epochs = max(1, min(sweeps, 5))
-    return Schedule(
-        hidden=(128, 128),
-        epochs=epochs,
-        sweeps=max(1, math.ceil(sweeps / epochs)),
-        rate=rate,
-        batch_size=batch_size,
-        exclusive=True,
-        checkpoint_every=epochs,
-        input_gain=BATCH_NORM_GAIN,
-        input_epsilon=BATCH_NORM_EPSILON,
-        seed=seed,
-    )
-
-
 def fit_click_scorer(clicks: DataFrame, with_hour: bool = False) -> PipelineModel:
     """A tree that brings its own preparation, and so needs nothing but one raw click to score it."""
     inputs = {f"{name}_input": f"coalesce({name}, {UNKNOWN})" for name in RAW_FEATURES}

@@ -1,4 +1,4 @@
-"""A model of six kinds of abuse: a dense network on each comment's pooled word vectors."""
+"""A model of six kinds of abuse: one perceptron for each, on a comment's pooled word vectors."""
 
 from __future__ import annotations
 
@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.models.epochs import Schedule, Training, read_history, train_network
+from modelyard.models.text_networks import RecurrentStack
 from modelyard.operators.joins import attach_columns
-from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import binary_report
 from modelyard.operators.sampling import TEST, VALID, random_split_of
 from modelyard.plans.comments.features import COMMENTS, FIT_FRACTION, LABELS, read_comments
-from modelyard.plans.texts import TextEncoder
+from modelyard.plans.texts import TextEncoder, load_text_network
 from modelyard.session import concurrently
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
 from modelyard.storage import Folder, materialize
 
-SCHEDULE = Schedule(hidden=(128,), epochs=100, patience=2, checkpoint_every=20)
+SCHEDULE = Schedule(hidden=(), epochs=100, iterations=3, patience=2, checkpoint_every=20, track_auc=True)
 
 
 def comment_toxicity_scoring(
@@ -43,13 +43,12 @@ def comment_toxicity_scoring(
         ],
     )
     encoded = encoder.vocabulary.encode(comments).withColumn("split", F.when(F.col("is_test"), TEST).otherwise(split))
-    rows, pooled = encoder.pool(materialize(encoded.drop("comment_text")))
-    training = train_network(rows, "comment_id", pooled, Matrix.of_columns(LABELS), schedule, saved)
+    rows, pooled = encoder.save(saved).pool(materialize(encoded.drop("comment_text")))
+    training = train_network(rows, "comment_id", pooled, LABELS, schedule, saved)
 
     rows = rows.withColumns({"truths": F.array(*LABELS), "scores": training.network.probabilities(pooled).to_column()})
     scored = out.write("predictions", rows.select("comment_id", "is_test", "split", *_by_label("scores"), "truths"))
     last_steps = [
-        lambda: encoder.save(saved),
         lambda: out.write("epochs", read_history(saved)),
         lambda: out.write("held_out_metrics", _label_report(scored.where(F.col("split") == VALID))),
         lambda: _submit(unlabelled_rows(ids), unlabelled_rows(scored), out),
@@ -70,6 +69,23 @@ def comment_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_d
     return scored
 
 
+def comment_network_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Give every test comment six probabilities of abuse by a recurrent network that was trained elsewhere.
+
+    ``model_dir`` holds the ``tensors`` of a ``RecurrentStack``, which reads the pretrained vectors of a comment's
+    200 word ids.
+    """
+    network = load_text_network(Folder(spark, model_dir), RecurrentStack, COMMENTS, outputs=len(LABELS))
+    comments, out = read_comments(spark, data_dir), Folder.for_job(spark, "comment_network_scoring", out_dir)
+    rows = TextEncoder.pretrained(comments, COMMENTS, data_dir).score(unlabelled_rows(comments), network)
+    rows = rows.withColumn("scores", F.col("scores").cast("array<float>"))
+    scored = out.write("predictions", rows.select("comment_id", *_by_label("scores")))
+    _submit(unlabelled_rows(comments), scored, out)
+    return scored
+
+
 def _by_label(array: str) -> list[Column]:
     return [F.col(array)[place].alias(label) for place, label in enumerate(LABELS)]
 

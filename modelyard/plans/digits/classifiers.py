@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import argmax, one_hot_array, rank_classes
+from modelyard.functions.arrays import argmax, rank_classes
 from modelyard.models.epochs import HISTORY_SCHEMA, Schedule, Training, train_network
-from modelyard.models.kernels import KernelClassifier
+from modelyard.models.kernels import KernelClassifier, KernelCommittee
 from modelyard.models.learners import Task
 from modelyard.models.networks import softmax
 from modelyard.models.selection import fit_folds, out_of_fold
 from modelyard.operators.images import FilterBank, is_whole, pixel_matrix
 from modelyard.operators.joins import attach_columns
-from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import accuracy, multiclass_metrics
 from modelyard.operators.ordering import add_row_number
 from modelyard.operators.reshaping import union_rows
-from modelyard.operators.sampling import TEST, assign_folds, random_split_of
+from modelyard.operators.sampling import TEST, folds_of, random_split_of
 from modelyard.plans.digits.features import DIGITS, filters_of, is_labelled, read_images, read_network
+from modelyard.plans.digits.ingest import ingest_digits
 from modelyard.session import concurrently
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
@@ -26,7 +26,7 @@ from modelyard.storage import Folder, materialize, small_table
 
 KERNEL = KernelClassifier(cost=1, dim=1024, classes=DIGITS)
 FILTERS = (20, 50)
-TWO_PASSES = Schedule(hidden=(), epochs=2, rate=0.01, batch_size=32, exclusive=True)
+TWO_PASSES = Schedule(hidden=(), epochs=2, iterations=10, classes=DIGITS)
 
 _HEADER = {"ImageId": "image_no", "Label": "predicted"}
 
@@ -37,14 +37,15 @@ def digit_kernel_classifier(
     """Cross-validate a ten-class kernel classifier on the pixels, and label the test images with a full fit."""
     out = Folder.for_job(spark, "digit_kernel_classifier", out_dir)
     images = read_images(spark, data_dir)
-    whole = images.where(is_whole("pixels"))
-    labelled = materialize(assign_folds(whole.where(is_labelled()), folds, "image_id", ["digit"]))
-    committee = fit_folds(labelled, Task("image_id", pixel_matrix("pixels"), "digit"), kernel, folds, also_all=True)
-    rows = committee.predict(union_rows([labelled, unlabelled_rows(whole)]), "predicted", out_of_fold(folds))
+    fold = folds_of(images.where(is_whole("pixels") & is_labelled()), folds, "image_id", "digit")
+    rows = read_images(spark, data_dir, spread=True).where(is_whole("pixels") & (F.col("is_test") | is_labelled()))
+    rows = rows.withColumn("fold", F.when(~F.col("is_test"), fold))
+    committee = fit_folds(rows, _pixel_task(), kernel, folds, also_all=True)
+    rows = committee.predict(rows, "predicted", out_of_fold(folds))
     labels = out.write("predictions", rows.select("image_id", "is_test", "fold", "predicted", "digit"))
     per_fold = train_rows(labels).groupBy("fold").agg(accuracy("digit", "predicted").alias("accuracy"))
     last_steps = [
-        lambda: committee.save(out.child("model")),
+        lambda: committee.only(folds).save(out.child("model")),
         lambda: out.write("broken_images", images.where(~is_whole("pixels"))),
         lambda: out.write("fold_accuracy", per_fold),
         lambda: _submit(images, labels, out),
@@ -53,6 +54,48 @@ def digit_kernel_classifier(
     return labels.drop("digit")
 
 
+def digit_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Label the whole test images with the ``model`` folder of a kernel classifier, reading no train image."""
+    images = unlabelled_rows(read_images(spark, data_dir, spread=True))
+    labelled = _label_with_saved(images.where(is_whole("pixels")), Folder(spark, model_dir))
+    out = Folder.for_job(spark, "digit_scoring", out_dir)
+    labels = out.write("predictions", labelled.select("image_id", "is_test", "predicted"))
+    _submit(images, labels, out)
+    return labels.drop("is_test")
+
+
+def digit_files_to_submission(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    *,
+    out_dir: str | None = None,
+    kernel: KernelClassifier = KERNEL,
+) -> DataFrame:
+    """Load pixel CSV files, fit and save the kernel classifier on them, and label all images from the saved copy.
+
+    Returns a row for every line. One that isn't ``accepted`` has no id, digit or prediction; if it is a test line,
+    it stays in the submission with an empty label.
+    """
+    out = Folder.for_job(spark, "digit_files_to_submission", out_dir)
+    ingest_digits(spark, train_path, test_path, out_dir=out.root)
+    images = out.read("digit_images.parquet")
+    kernel.fit(images.where(is_labelled()), _pixel_task()).save(out.child("model"))
+    lines = union_rows([_label_with_saved(images, out.child("model")), out.read("rejected_lines")])
+    accepted = F.col("reason").isNull().alias("accepted")
+    labels = out.write("predictions", lines.select("is_test", "row_no", accepted, "image_id", "digit", "predicted"))
+    write_predictions(unlabelled_rows(labels), out.path("submission"), _HEADER | {"ImageId": "row_no"})
+    return labels
+
+
+def _pixel_task() -> Task:
+    return Task("image_id", pixel_matrix("pixels"), "digit")
+
+
+def _label_with_saved(images: DataFrame, saved: Folder) -> DataFrame:
+    return KernelCommittee.load(saved, _pixel_task()).predict(images, "predicted")
+
+
 def digit_network_training(
     spark: SparkSession,
     data_dir: str,
@@ -73,12 +116,11 @@ def digit_network_training(
     usable = is_whole("pixels") & (F.col("is_test") | is_labelled())
 
     features = FilterBank.random(FILTERS, seed=schedule.seed).features(pixel_matrix("pixels", signed=True))
-    targets = Matrix.of_array(one_hot_array("digit", DIGITS), DIGITS)
     examples = images.where(usable).withColumn("split", split)
-    training = train_network(examples, "image_id", features, targets, schedule, saved)
+    training = train_network(examples, "image_id", features, ["digit"], schedule, saved)
     best = training if training.best_epoch == len(training.history) else Training.load(saved, training.best_epoch)
 
-    probabilities = best.network.probabilities(features).to_column("double").alias("probabilities")
+    probabilities = best.network.class_probabilities(features).to_column("double").alias("probabilities")
     rows = read_images(spark, data_dir, spread=True).where(usable)
     scored = rows.select("image_id", "is_test", split.alias("split"), probabilities)
     labels = out.write("predictions", scored.withColumn("predicted", argmax("probabilities")))

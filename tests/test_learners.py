@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from modelyard.models import examples as examples_module
@@ -15,7 +16,8 @@ from modelyard.models.kernels import KernelClassifier, KernelCommittee, KernelRe
 from modelyard.models.learners import Task
 from modelyard.models.logistic import OnlineLogistic, fit_logistic
 from modelyard.models.margins import fit_margins, hinge_loss
-from modelyard.models.selection import fit_bagged, fit_folds, grid_search, out_of_fold, poisson_draw
+from modelyard.models.networks import Network
+from modelyard.models.selection import cross_validate, fit_bagged, fit_folds, grid_search, out_of_fold, poisson_draw
 from modelyard.models.trees import BoostedTrees, Forest, TreeCommittee, feature_importance
 from modelyard.operators.matrices import Matrix
 from modelyard.storage import materialize
@@ -85,6 +87,8 @@ def test_margin_models_reach_a_point_without_slope(points, frame):
     parts = [RING.matrix(), Matrix.of_columns([2 * F.col("tilt") - 1]), Matrix.of_columns([F.lit(1), "fold"])]
     with Examples.pack(points, "id", parts) as examples:
         weights = fit_margins(examples, np.asarray, hinge_loss(), [0.01, 1], tolerance=1e-7)
+        with pytest.raises(ArithmeticError, match="not converged"):
+            fit_margins(examples, np.asarray, hinge_loss(), [1], max_passes=1)
     rows, signs = frame[["x", "y"]].assign(one=1).to_numpy(), 2 * frame["tilt"].to_numpy() - 1
     for place, cost in enumerate([0.01, 1]):
         for subset, counts in enumerate([1, frame["fold"].to_numpy()]):
@@ -103,6 +107,16 @@ def test_folds_never_see_their_own_labels(points, learner):
     assert share_right(predicted.where("fold = 1"), "truth") > 0.9
 
 
+def test_cross_validation_scores_every_fold(points):
+    folds = cross_validate(points, RING, KernelClassifier(cost=4, dim=128), 3).collect()
+    assert [row.n for row in folds] == [500] * 3 and min(row.score for row in folds) > 0.9
+
+
+def test_a_forest_can_be_bounded_by_its_labelled_rows(points):
+    (forest,) = Forest(trees=2, depth=20, max_rows=40).fit(points, replace(RING, label="tilt")).models
+    assert 2 < forest.totalNumNodes < 2 * 2 * 40
+
+
 def test_kernel_regression_shrugs_off_outliers(points):
     model = KernelRegression(gamma=1, dim=128).fit(points, Task("id", ["x"], "wave"))
     assert model.predict(points, "guess").agg(F.avg(F.abs(F.col("guess") - F.sin(2 * F.col("x"))))).first()[0] < 0.05
@@ -158,7 +172,8 @@ def test_stopped_boosting_equals_a_fit_of_that_length(points):
     stopped = boost_until_stale(points, task, learner, patience=2)
     assert len(stopped.history) == min(12, stopped.best_round + 2)
     short = replace(learner, rounds=stopped.best_round).fit(points.where("split = 'fit'"), task)
-    scored = short.probability(stopped.probability(points, "kept"), "refitted").where("split = 'valid'").toPandas()
+    valid = points.where("split = 'valid'")
+    scored = short.probability(stopped.model.probability(valid, "kept"), "refitted").toPandas()
     np.testing.assert_allclose(scored["kept"], scored["refitted"])
     assert stopped.valid_auc == pytest.approx(auc(scored["tilt"], scored["kept"]))
 
@@ -174,20 +189,36 @@ def test_logistic_fit_reaches_the_optimum(points, frame):
 
 
 def test_chunks_approach_the_optimum_on_any_scale(points, frame):
-    parts, model = [Matrix.of_columns([F.col("x") * 1e7, "y"]), Matrix.of_columns(["tilt"])], OnlineLogistic.blank(2)
-    for fold in range(3):
-        with Examples.pack(points.where(F.col("fold") == fold), "id", parts) as chunk:
-            model = model.update(chunk)
+    rows = points.withColumns({"x": F.col("x") * 1e7, "chunk_no": (F.col("fold") + 1).cast("int")})
+    task, blank = replace(RING, label="tilt"), OnlineLogistic.blank(2)
+    first, _, last = blank.learn(rows, task, range(1, 4))
     optimum = logistic_optimum(frame[["x", "y"]].to_numpy(), frame["tilt"].to_numpy(), 0)
-    np.testing.assert_allclose(model.weights * [1e7, 1, 1], optimum, rtol=0.05)
+    np.testing.assert_allclose(last.weights * [1e7, 1, 1], optimum, rtol=0.05)
+    np.testing.assert_allclose(first.weights, blank.learn(rows, task, range(1, 2))[0].weights, rtol=1e-6)
+    with pytest.raises(ValueError, match="chunk 4 is missing"):
+        last.learn(rows, task, range(4, 5))
+
+
+def test_a_chunk_may_contradict_all_before_it(points):
+    rows = points.selectExpr("x", "y", "IF(id < 9, 1, 2) AS chunk_no", "int((x > 0) = (id < 9)) AS ring")
+    first, second = OnlineLogistic.blank(2).learn(rows, RING, range(1, 3))
+    assert first.weights[0] > 1 and second.weights[0] < -1
+
+
+def test_network_weights_mean_what_they_do_in_spark(points, frame):
+    rows = points.select("id", RING.vector().alias("features"), F.col("fold").alias("label"))
+    model = MultilayerPerceptronClassifier(layers=[2, 5, 4, 3], maxIter=2).fit(rows)
+    network = Network([2, 5, 4, 3], np.zeros(2), np.ones(2), model.weights.toArray()[None])
+    expected = [row.probability.toArray() for row in model.transform(rows).orderBy("id").collect()]
+    np.testing.assert_allclose(network.predict(frame[["x", "y"]].to_numpy()), expected)
 
 
 def test_a_resumed_network_equals_an_unbroken_one(points, frame, out):
-    schedule = Schedule(hidden=[16], epochs=4, rate=0.03, checkpoint_every=2)
-    targets = Matrix.of_columns(["ring", F.when(F.col("fold") == 0, F.col("tilt"))])
+    schedule = Schedule(hidden=[16], epochs=4, iterations=4, checkpoint_every=2, track_auc=True)
 
     def train(name, table=points, **changes):
-        return train_network(table, "id", RING.matrix(), targets, replace(schedule, **changes), out.child(name))
+        rows, plan = table.withColumn("tilt", F.expr("IF(fold = 0, tilt, NULL)")), replace(schedule, **changes)
+        return train_network(rows, "id", RING.matrix(), ["ring", "tilt"], plan, out.child(name))
 
     train("broken", epochs=2)
     resumed, unbroken = train("broken"), train("unbroken", points.repartition(5))
@@ -195,22 +226,33 @@ def test_a_resumed_network_equals_an_unbroken_one(points, frame, out):
     assert [row.asDict() for row in read_history(out.child("broken")).orderBy("epoch").collect()] == unbroken.history
 
     valid = frame.query("split == 'valid'")
-    ring, tilt = resumed.network.predict(valid[["x", "y"]].to_numpy()).T
+    ring, tilt = resumed.network.predict(valid[["x", "y"]].to_numpy())[:, 1::2].T
     known = (valid["fold"] == 0).to_numpy()
     truth, score = np.concatenate([valid["ring"], valid["tilt"][known]]), np.concatenate([ring, tilt[known]])
     assert resumed.history[-1] == {
         "epoch": 4,
         "valid_loss": pytest.approx(-np.log(np.where(truth, score, 1 - score)).mean(), rel=1e-4),
         "valid_accuracy": pytest.approx(((score > 0.5) == truth).mean()),
-        "valid_auc": pytest.approx((auc(valid["ring"], ring) + auc(valid["tilt"][known], tilt[known])) / 2, abs=1e-3),
+        "valid_auc": pytest.approx((auc(valid["ring"], ring) + auc(valid["tilt"][known], tilt[known])) / 2, abs=1e-12),
     }
     assert auc(valid["ring"], ring) > 0.95
     with pytest.raises(FileNotFoundError):
         Training.load(out.child("unbroken"), epoch=3)
+    with pytest.raises(ValueError, match="other settings"):
+        train("unbroken", rate=0.5)
+
+
+@pytest.mark.parametrize("rate", [None, 0.5])
+def test_more_iterations_learn_more(points, out, rate):
+    def loss(iterations):
+        schedule, folder = Schedule([], 1, iterations, rate=rate), out.child(str(iterations))
+        return train_network(points, "id", RING.matrix(), ["tilt"], schedule, folder).history[0]["valid_loss"]
+
+    assert loss(5) < loss(1) < np.log(2)
 
 
 def test_training_stops_when_the_loss_stalls(points, out):
-    schedule = Schedule(hidden=[], epochs=100, rate=0.0, patience=2, checkpoint_every=20)
-    training = train_network(points, "id", RING.matrix(), Matrix.of_columns(["ring"]), schedule, out)
+    schedule = Schedule(hidden=[], epochs=100, iterations=1, rate=1e-300, patience=2, checkpoint_every=20)
+    training = train_network(points, "id", RING.matrix(), ["ring"], schedule, out)
     assert (len(training.history), training.best_epoch) == (3, 1)
     assert Training.load(out).history == training.history

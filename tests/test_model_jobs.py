@@ -6,15 +6,30 @@ Spark ML runs one job per level of each boosted tree, so the tree jobs are given
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from modelyard.models.trees import fit_imputer
 from modelyard.plans.clicks import conversion
+from modelyard.plans.clicks.features import RAW_FEATURES
 from modelyard.plans.comments.features import LABELS
 from modelyard.plans.comments.toxicity import comment_scoring, comment_toxicity_scoring
-from modelyard.plans.digits.classifiers import digit_kernel_classifier, digit_network_training
+from modelyard.plans.digits.classifiers import (
+    digit_files_to_submission,
+    digit_kernel_classifier,
+    digit_network_training,
+    digit_scoring,
+)
 from modelyard.plans.pairs import duplicates
 from modelyard.plans.passengers import features, survival
-from modelyard.plans.trips.duration import trip_cross_validation, trip_duration_prediction, trip_grid_search
+from modelyard.plans.trips.duration import (
+    trip_cross_validation,
+    trip_duration_prediction,
+    trip_grid_search,
+    trip_saved_model_scoring,
+    trip_scoring,
+)
+from modelyard.sources.tables import read_table
 from tests.compare import auc, read_frame
 
 AGE_FOREST = replace(features.AGE_FOREST, trees=20)
@@ -30,6 +45,12 @@ def submission(out):
     return out.spark.read.csv(out.path("submission"), header=True).toPandas()
 
 
+def only_test_rows(out, data_dir, table):
+    """A folder that holds nothing but the test rows of a table."""
+    out.write(f"unlabelled/{table}.parquet", read_table(out.spark, data_dir, table).where("is_test"))
+    return out.path("unlabelled")
+
+
 def ranks_good_apps_first(result, data_dir):
     """The AUC with which test clicks of apps that convert above the overall rate get the higher scores."""
     clicks = read_frame(data_dir, "ad_clicks")
@@ -64,6 +85,27 @@ def test_weighted_clicks(spark, small_dir, out, holdout):
         assert (best_round, valid_auc) == (history["valid_auc"].argmax() + 1, history["valid_auc"].max())
     else:
         assert (best_round, valid_auc) == (4, None)
+    again = conversion.click_boosted_scoring(spark, only_test_rows(out, small_dir, "ad_clicks"), out.path("model"))
+    assert sorted(again.collect()) == sorted(result.select("click_id", "is_attributed").collect())
+
+
+def test_click_files_reach_a_submission(spark, small_dir, tmp_path, out):
+    clicks = read_frame(small_dir, "ad_clicks").convert_dtypes()
+    train, test = clicks.query("not is_test"), clicks.query("is_test")
+    paths = str(tmp_path / "train.csv"), str(tmp_path / "test.csv")
+    train[[*RAW_FEATURES, "click_time", "attributed_time", "is_attributed"]].to_csv(paths[0], index=False)
+    test[["click_id", *RAW_FEATURES, "click_time"]].to_csv(paths[1], index=False)
+    trees = replace(conversion.WEIGHTED, rounds=3)
+    result = conversion.click_files_to_submission(spark, *paths, out_dir=out.root, trees=trees)
+    rows, lines = result.orderBy("is_test", "row_no").toPandas(), pd.concat([train, test], ignore_index=True)
+
+    broken = lines[list(RAW_FEATURES)].isna().any(axis=1) | ~lines["is_test"] & lines["is_attributed"].isna()
+    assert list(rows["split"] == "rejected") == list(broken) and rows["click_id"].is_unique
+    assert list(rows["probability"].isna()) == list(rows["split"].isin(["rejected", "unused"]))
+    assert rows["split"].isin(["fit", "valid"]).sum() == 4 * lines["is_attributed"][~broken].sum()
+    valid = rows["split"] == "valid"
+    assert auc(lines["is_attributed"][valid], rows["probability"][valid]) > 0.65
+    assert sorted(submission(out)["click_id"].astype(int)) == sorted(test["click_id"])
 
 
 def test_baseline_cross_validation(spark, small_dir):
@@ -83,7 +125,7 @@ def test_a_saved_scorer_needs_only_its_folder(spark, small_dir, out):
 
 
 def test_click_network_trains_and_scores_again(spark, small_dir, out):
-    result = conversion.click_conversion_network(spark, small_dir, out_dir=out.root, iterations=2000)
+    result = conversion.click_conversion_network(spark, small_dir, out_dir=out.root, iterations=8)
     rows = beside_input(result, small_dir, "ad_clicks")
     valid = rows.query("split == 'valid'")
     assert len(valid) == (~rows["is_test"]).sum() // 10
@@ -101,11 +143,36 @@ def test_learned_ages_beat_the_median(spark, small_dir):
     assert (test["model_age"] - test["age"]).abs().mean() < 0.8 * (median - test["age"]).abs().mean()
 
 
-def test_the_age_forest_cross_validates_below_the_median(spark, small_dir):
-    folds = features.passenger_age_cross_validation(spark, small_dir, age_forest=AGE_FOREST).toPandas()
-    ages = read_frame(small_dir, "passengers").query("not is_test")["age"].dropna()
-    assert (len(folds), folds["n"].sum()) == (5, len(ages))
-    assert folds["mae"].max() < 0.8 * (ages - ages.median()).abs().mean()
+def test_forests_reach_their_depths(spark, medium_dir):
+    ages = replace(features.AGE_FOREST, trees=3)
+    rows = features.labelled_rows(features.model_features(features.read_passengers(spark, medium_dir), ages))
+    voter = replace(survival.FOREST, trees=3).fit(rows, survival.TREE_TASK)
+    forests = [*fit_imputer(rows, features.AGE_TASK, ages).models, *voter.models]
+    assert [[tree.depth for tree in forest.trees] for forest in forests] == [[16] * 3, [22] * 3]
+
+
+def test_the_age_forest_cross_validates_below_the_median(spark, small_dir, out):
+    result = features.passenger_age_cross_validation(spark, small_dir, out_dir=out.root, age_forest=AGE_FOREST)
+    rows, reported = result.orderBy("passenger_id").toPandas(), out.read("fold_errors").orderBy("fold").collect()
+    assert len(rows) == read_frame(small_dir, "passengers").query("not is_test")["age"].count()
+    assert list(rows["fold"]) == [fold for fold, part in enumerate(np.array_split(rows.index, 5)) for _ in part]
+    for number, fold in rows.groupby("fold"):
+        errors = [(fold[name] - fold["age"]).abs().mean() for name in ("model_age", "median_age")]
+        assert set(fold["median_age"]) == {rows["age"].drop(fold.index).median()} and errors[0] < 0.8 * errors[1]
+        assert [*fold[["model_mae", "median_mae"]].iloc[0]] == [*reported[number][1:]] == pytest.approx(errors)
+
+
+def test_a_saved_passenger_model_needs_only_its_folder(spark, small_dir, out):
+    short = {"forest": replace(survival.FOREST, trees=10), "boosted": replace(survival.BOOSTED, rounds=4)}
+    result = survival.passenger_saved_model_scoring(spark, small_dir, out_dir=out.root, age_forest=AGE_FOREST, **short)
+    rows, codes = beside_input(result, small_dir, "passengers"), ["passenger_id", "title_code", "cabin_code"]
+    assert list(rows["before_save"]) == list(rows["predicted"]) and len(rows) == len(submission(out))
+    assert (rows["predicted"] == (rows["sex"] == "female")).mean() > 0.75
+    assert result.select(codes).exceptAll(features.passenger_features(spark, small_dir).select(codes)).isEmpty()
+    again = survival.passenger_scoring(spark, only_test_rows(out, small_dir, "passengers"), out.path("model"))
+    assert sorted(again.collect()) == sorted(result.drop("before_save").collect())
+    with pytest.raises(FileNotFoundError):
+        survival.passenger_scoring(spark, small_dir, out.root)
 
 
 def test_matrices_are_complete_even_for_odd_rows(spark, odd_dir):
@@ -150,6 +217,17 @@ def test_trip_durations_beat_the_median(spark, medium_dir, out):
     assert (list(submission(out)), len(submission(out))) == (["id", "trip_duration"], rows["is_test"].sum())
 
 
+def test_a_saved_trip_model_needs_only_its_folder(spark, small_dir, out):
+    result = trip_saved_model_scoring(spark, small_dir, out_dir=out.root)
+    assert result.where("before_save <=> predicted_duration AND usable = isnotnull(before_save)").count() == len(
+        submission(out)
+    )
+    again = trip_scoring(spark, only_test_rows(out, small_dir, "taxi_trips"), out.path("model"))
+    assert sorted(again.collect()) == sorted(result.drop("before_save").collect())
+    with pytest.raises(FileNotFoundError):
+        trip_scoring(spark, small_dir, out.root)
+
+
 def test_trip_cross_validation(spark, medium_dir):
     rows = beside_input(trip_cross_validation(spark, medium_dir), medium_dir, "taxi_trips").sort_values("trip_id")
     assert list(rows["fold"]) == [fold for fold, part in enumerate(np.array_split(rows.index, 3)) for _ in part]
@@ -223,6 +301,22 @@ def test_digit_kernel_classifier(spark, medium_dir, out):
     assert labels.to_dict() == {places[row.image_id]: row.predicted for row in rows.query("is_test").itertuples()}
 
 
+def test_digit_files_reach_a_submission(spark, small_dir, tmp_path, out):
+    images = read_frame(small_dir, "digit_images").sort_values(["is_test", "image_id"], ignore_index=True)
+    images.at[len(images) - 2, "pixels"] = np.zeros(5, int)
+    labels = images["digit"].astype("Int64").astype("string").fillna("").add(",").where(~images["is_test"], "")
+    lines = labels + images["pixels"].map(lambda pixels: ",".join(map(str, pixels)))
+    for name, chosen in (("train", ~images["is_test"]), ("test", images["is_test"])):
+        (tmp_path / name).write_text("\n".join(["header", *lines[chosen]]))
+    result = digit_files_to_submission(spark, str(tmp_path / "train"), str(tmp_path / "test"), out_dir=out.root)
+    rows = result.orderBy("is_test", "row_no").toPandas()
+    assert list(rows["accepted"]) == list(rows["predicted"].notna()) == list(images["pixels"].map(len) == 784)
+    assert rows["image_id"].dropna().is_unique and rows.dropna().eval("digit == predicted").mean() > 0.5
+    assert sorted(submission(out)["ImageId"].astype(int)) == list(range(1, images["is_test"].sum() + 1))
+    again = digit_scoring(spark, out.root, out.path("model"))
+    assert sorted(again.collect()) == sorted(result.where("is_test AND accepted").select(again.columns).collect())
+
+
 def test_digit_network_scores_with_its_best_pass(spark, medium_dir, out):
     rows = beside_input(digit_network_training(spark, medium_dir, out_dir=out.root), medium_dir, "digit_images")
     valid, passes = rows.query("split == 'valid'"), out.read("passes").orderBy("pass_no").toPandas()
