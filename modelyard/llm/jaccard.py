@@ -14,12 +14,14 @@ The min-hashes only decide how much is left for the second phase, never the resu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from modelyard.functions import quoted
 from modelyard.llm import arrays
@@ -32,6 +34,7 @@ from modelyard.session import shuffle_partitions
 from modelyard.storage import materialize, materialize_measured
 
 _SET = ("n_shingles", "tokens", "weights")
+_LINKABLE = "size(tokens) > 0"
 _DEALS = 2
 # A cell's room is measured in sets, and a long set counts once more for each so many tokens.
 _TOKENS_PER_SET = 1024
@@ -56,10 +59,8 @@ class JaccardJoin:
 
         An empty table gives an empty result. Other input columns are left behind.
         """
-        sets = ordered_sets(docs, self.shingle_words, self.percent, key, text)
-        sets, load = materialize_measured(sets, F.sum(F.when(F.size("tokens") > 0, _load())))
-        cells = max(shuffle_partitions(docs.sparkSession), math.ceil(load / self.cell_sets))
-        dealt = _deal(sets.where(F.size("tokens") > 0), cells, self.cell_sets)
+        sets, cells = self._sets(docs, key, text)
+        dealt = _deal(sets.where(_LINKABLE), cells, self.cell_sets)
         parties = materialize(_join_within_cells(dealt, self.percent))
         near = connected_components(parties.select("doc_id", "party"))
 
@@ -74,6 +75,35 @@ class JaccardJoin:
         losers = self.components(docs, key, text).where("doc_id != component_id").select(F.col("doc_id").alias(loser))
         return docs.join(Lookup.of(losers).hinted(), F.col(quoted(key)) == F.col(loser), "left_anti")
 
+    def count_links(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """One row per input row: ``doc_id``, and ``n_links``, the number of other rows that it is linked with.
+
+        Copies are joined once, and no pair is ever listed. But unlike for components, no visit can be skipped, so a
+        group of different near copies costs a walk for each of its sets and each of its cells.
+        """
+        sets, cells = self._sets(docs, key, text)
+        sets = sets.withColumn("kind", F.md5(F.to_json(F.struct(*_SET))))
+        merged = [F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")]
+        kinds = materialize(sets.where(_LINKABLE).groupBy("kind", *_SET).agg(*merged))
+        residents = materialize(_join_within_cells(_deal(kinds, cells, self.cell_sets).where("deal = 0"), self.percent))
+        postings = residents.select("party", "load", "cell", F.inline("prefixes"))
+        holders = postings.groupBy("token", "cell").agg(F.max("early").alias("early_there"))
+        calls = postings.drop("cell").join(holders, "token").where("early OR early_there")
+        visits = calls.groupBy("party", "cell").agg(F.max("load").alias("load"))
+        meetings = _meetings(residents, visits, ["kind", "rows"], self.cell_sets)
+        matches = meetings.applyInArrow(_counting(self.percent), "kind string, found long").groupBy("kind")
+        counted = Lookup.of(matches.agg(F.sum("found").alias("found"))).attach(sets, ["kind"])
+        shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+        found_itself = (100 + self.percent) * shared >= 2 * self.percent * F.col("n_shingles")
+        n_links = F.coalesce(F.col("found") - found_itself.cast("long"), F.lit(0))
+        return counted.select("doc_id", n_links.alias("n_links"))
+
+    def _sets(self, docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
+        """The stored sets, and the number of cells that the linkable ones need."""
+        sets = ordered_sets(docs, self.shingle_words, self.percent, key, text)
+        sets, load = materialize_measured(sets, F.sum(F.when(F.expr(_LINKABLE), _load())))
+        return sets, max(shuffle_partitions(docs.sparkSession), math.ceil(load / self.cell_sets))
+
 
 def _deal(sets: DataFrame, cells: int, cell_sets: int) -> DataFrame:
     """Each set once per ``deal``, with its ``cell``. A min-hash that too many sets have is split by their ids."""
@@ -82,7 +112,7 @@ def _deal(sets: DataFrame, cells: int, cell_sets: int) -> DataFrame:
     parts = dealt.groupBy("deal", "home").agg(F.ceil(F.sum(_load()) / (cell_sets / 4)).alias("parts"))
     dealt = Lookup.of(parts.where("parts > 1")).attach(dealt, ["deal", "home"])
     part = F.pmod(F.xxhash64("doc_id", "deal"), F.col("parts"))
-    return dealt.select("deal", F.pmod(F.xxhash64("home", "deal", part), cells).alias("cell"), "doc_id", *_SET)
+    return dealt.select("deal", F.pmod(F.xxhash64("home", "deal", part), cells).alias("cell"), *sets.columns)
 
 
 def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
@@ -104,7 +134,7 @@ def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
 
 
 def _join_across_cells(residents: DataFrame, percent: int, cell_sets: int) -> DataFrame:
-    """Pairs of components that visits have linked. A cell with many visitors is copied, and they are split."""
+    """Pairs of components that visits have linked."""
 
     def receive(hosts: pa.Table, guests: pa.Table) -> pa.Table:
         before = np.append(hosts["component_id"].to_numpy(), guests["component_id"].to_numpy())
@@ -114,16 +144,30 @@ def _join_across_cells(residents: DataFrame, percent: int, cell_sets: int) -> Da
         links = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"a": links[0], "b": links[1]})
 
-    visits = materialize(_visits(residents.where("load > 0")))
+    meetings = _meetings(residents, _visits(residents.where("load > 0")), ["component_id"], cell_sets)
+    return meetings.applyInArrow(receive, "a long, b long")
+
+
+def _counting(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def receive(hosts: pa.Table, guests: pa.Table) -> pa.Table:
+        found, rows = np.zeros(len(guests), np.int64), hosts["rows"].to_numpy()
+        for members, probes in PrefixTree(TokenSets.of(hosts)).matches(TokenSets.of(guests), percent):
+            found[probes] += rows[members].sum()
+        return pa.table({"kind": guests["kind"], "found": found})
+
+    return receive
+
+
+def _meetings(residents: DataFrame, visits: DataFrame, columns: list[str], cell_sets: int) -> PandasCogroupedOps:
+    """The sets of each visited cell beside those of its visitors. A cell with many is copied, and they are split."""
+    visits, columns = materialize(visits), [*columns, *_SET]
     copies = F.ceil(F.sum("load") / (_VISITING_CELLS * cell_sets))
     copies = Lookup.of(visits.groupBy("cell").agg(copies.alias("copies")))
-    hosts = residents.join(copies.hinted(), "cell").select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "component_id", *_SET
-    )
-    guests = copies.attach(visits, ["cell"]).join(residents.select("party", "component_id", *_SET), "party")
-    guests = guests.select("cell", F.pmod(F.xxhash64("party"), F.col("copies")), "component_id", *_SET)
-    meetings = hosts.groupBy("cell", "copy").cogroup(guests.toDF(*hosts.columns).groupBy("cell", "copy"))
-    return meetings.applyInArrow(receive, "a long, b long")
+    each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    hosts = residents.join(copies.hinted(), "cell").select("cell", each_copy, *columns)
+    guests = copies.attach(visits, ["cell"]).join(residents.select("party", *columns), "party")
+    guests = guests.select("cell", F.pmod(F.xxhash64("party"), F.col("copies")), *columns).toDF(*hosts.columns)
+    return hosts.groupBy("cell", "copy").cogroup(guests.groupBy("cell", "copy"))
 
 
 def _visits(parties: DataFrame) -> DataFrame:

@@ -47,12 +47,18 @@ def test_the_sample_matches_all_pairs(spark, small_dir, sample_texts):
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(cell_sets=4), JaccardJoin(2, 90, cell_sets=16)], ids=["75", "90"])
-def test_no_link_is_lost_between_small_cells(spark, tiny_blocks, join):
+def test_no_link_is_lost_between_small_cells(spark, join):
     texts = borderline_texts()
     found = by_id(join.components(documents(spark, texts.items())), "n_shingles", "component_id")
     assert found == plain_components(texts, join.shingle_words, join.percent)
 
 
+def test_links_are_counted_exactly(spark):
+    texts = borderline_texts() | {-99: None, -98: "", -97: "one", -96: "ONE"}
+    found = by_id(JaccardJoin(cell_sets=16).count_links(documents(spark, texts.items())), "n_links")
+    assert found == {doc_id: len(others) for doc_id, others in similar_texts(texts).items()}
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     at_threshold = ["p q r s t u v", "p q r s t u v w", "p q r s t u v x y"]
     texts = dict(enumerate([*ODD_TEXTS, edited(ODD_TEXTS[-1], 2000, 0), *at_threshold]))
