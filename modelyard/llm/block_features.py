@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from modelyard.llm import arrays
-from modelyard.llm.markup import Block, Path, Zone
+from modelyard.llm.markup import Block, Zone
 from modelyard.llm.words import Words
 
 # The columns of a block's vector. The first three ranges say how the page is marked up, the others what it looks like.
@@ -47,8 +47,8 @@ class Pages:
     def vectors(self) -> np.ndarray:
         """One row per block: its hashed tag path, its size and place, and the shares of its hashed words."""
         words, known = Words(self.texts, lower_case=True), {}
-        kinds = [known.setdefault((path.names, path.tags, path.block_tag), (len(known), path))[0] for path in self._paths]
-        vectors = np.array([_path_vector(path) for _, path in known.values()], np.float32).reshape(-1, WIDTH)[kinds]
+        kinds = [known.setdefault((path.names, path.tags, path.block_tag), len(known)) for path in self._paths]
+        vectors = np.array([_path_vector(*kind) for kind in known], np.float32).reshape(-1, WIDTH)[kinds]
         vectors[:, ARTICLE_MARKS] = 2 * np.stack([self._article, self._content, self._outside], axis=1)
         vectors[:, CLUTTER_MARK] = 2 * self._clutter[:, None]
         vectors[:, _SHAPE] = self._shapes(words)
@@ -85,10 +85,10 @@ class Pages:
         ])
 
 
-def _path_vector(path: Path) -> np.ndarray:
+def _path_vector(names: frozenset[str], tags: frozenset[str], block_tag: str) -> np.ndarray:
     """Each range of columns has length 1, so that no depth of nesting outweighs the rest."""
     vector = np.zeros(WIDTH, np.float32)
-    for columns, names in ((NAMES, path.names), (_TAGS, path.tags), (_BLOCK_TAG, [path.block_tag])):
-        slots = list({zlib.crc32(name.encode()) % (columns.stop - columns.start) for name in names})
+    for columns, terms in ((NAMES, names), (_TAGS, tags), (_BLOCK_TAG, [block_tag])):
+        slots = list({zlib.crc32(term.encode()) % (columns.stop - columns.start) for term in terms})
         vector[columns][slots] = max(1, len(slots)) ** -0.5
     return vector

@@ -51,7 +51,12 @@ _AFTER = (
     "<footer><ul>{links}</ul><p>&copy; {line}</p></footer>",
     '<div class="footer">&copy; {line}</div>',
 )
-_ARTICLES = ("<article>{}</article>", "<main><div>{}</div></main>", '<div class="post">{}</div>', '<td id="content">{}</td>')
+_ARTICLES = (
+    "<article>{}</article>",
+    "<main><div>{}</div></main>",
+    '<div class="post">{}</div>',
+    '<td id="content">{}</td>',
+)
 _PAGES = ("{}", "<html><body>{}</body></html>", "<html><body><div>{}</div></body></html>", "<body><table><tr><td>{}")
 
 

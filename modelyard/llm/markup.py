@@ -17,8 +17,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("iframe noembed noframes noscript script style svg template textarea title".split())
 _CONTAINERS = frozenset("article aside center dialog footer form header main menu nav section".split())
 # Elements whose end tag may be left out before another of these.
-_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
-             "tr": {"td", "th", "tr"}, "option": {"option"}}
+_SIBLINGS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+    "option": {"option"},
+}
 
 # Tags, and words in classes, ids and roles, by which authors mark the article and what surrounds it.
 _ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
@@ -29,6 +36,7 @@ _CLUTTER_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
     "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_CLUTTER_NAMES = _CLUTTER_TAGS | _CLUTTER_WORDS
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -165,7 +173,7 @@ def _zone(parent: Path, tag: str, names: frozenset[str]) -> Zone:
     page_header = (tag == "header" or "header" in names) and parent.zone != Zone.ARTICLE and not names & _ARTICLE_WORDS
     if tag in _CLUTTER_TAGS or page_header or names & _CLUTTER_WORDS:
         return Zone.CLUTTER
-    if tag == "article" and (parent.zone != Zone.CLUTTER or parent.names & (_CLUTTER_TAGS | _CLUTTER_WORDS) == {"form"}):
+    if tag == "article" and (parent.zone != Zone.CLUTTER or parent.names & _CLUTTER_NAMES == {"form"}):
         return Zone.ARTICLE
     return Zone.CONTENT if parent.zone == Zone.UNMARKED and names & _ARTICLE_WORDS else parent.zone
 

@@ -112,7 +112,7 @@ class ShardTree:
         return unnest(numbered.select(cargo.alias(row)), row)
 
     def write(self, df: DataFrame, path: str) -> None:
-        """Write one Parquet file per shard into a new folder, as ``shard=N``, with the rows in the order of ``slot``."""
+        """Write one Parquet file per shard into a new folder, as ``shard=N``, with its rows in ``slot`` order."""
         [row] = unused_names(df, "row")
         leaves = self._leaves(df)
         ordered = leaves.repartition(self.shards, "shard").sortWithinPartitions(
@@ -139,7 +139,7 @@ def _widths(dimensions: int) -> list[Column]:
 
 
 def _weighted_medians(nodes: DataFrame, full_widths: Sequence[float], rows: int) -> DataFrame:
-    """For each node: the ``axis`` to split, the ``median`` point on it, and whether that point goes to the upper half."""
+    """For each node: the ``axis`` to split, the ``median`` point on it, and whether that point goes up."""
     shares = F.array(*(width / (full or 1.0) for width, full in zip(_widths(len(full_widths)), full_widths)))
     axes = nodes.groupBy("shard").agg((F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("axis"))
     points = nodes.join(F.broadcast(axes), "shard").selectExpr("shard", "span", "axis", "weight", f"{_POINT} AS point")

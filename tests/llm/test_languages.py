@@ -29,7 +29,8 @@ def test_held_out_documents_are_recognised(spark, small_dir):
 def test_held_out_labels_are_never_read(spark, tiny_dir, out):
     hidden = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "wrong").otherwise(F.col("lang"))
     out.write("documents.parquet", read_documents(spark, tiny_dir).withColumn("lang", hidden).repartition(3))
-    assert sorted(document_languages(spark, out.root).collect()) == sorted(document_languages(spark, tiny_dir).collect())
+    misled, informed = (sorted(document_languages(spark, folder).collect()) for folder in (out.root, tiny_dir))
+    assert misled == informed
 
 
 def test_odd_texts(model, odd_docs):

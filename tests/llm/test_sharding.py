@@ -35,7 +35,8 @@ def test_odd_texts_with_null_metadata(spark, odd_docs, out):
 
 
 def test_the_widest_dimension_is_split_at_its_weighted_median(spark):
-    grid = spark.range(64).selectExpr("id AS doc_id", "id % 8 AS x", "chr(97 + id div 8) AS y", "IF(x < 2, 3, 1) AS size")
+    grid = spark.range(64).selectExpr("id AS doc_id", "id % 8 AS x", "chr(97 + id div 8) AS y")
+    grid = grid.selectExpr("*", "IF(x < 2, 3, 1) AS size")
     placed = ShardTree.fit(grid, "size", ["x", "y"], target_bytes=24).assign(grid)
     assert by_id(placed, "shard") == {n: 2 * (n % 8 >= 2) + (n // 8 >= 4) for n in range(64)}
 
