@@ -5,8 +5,9 @@ a million near copies costs about a million walks and not their square:
 
 1. A set's cell follows from a min-hash, so most similar sets meet, and each cell is joined with itself. Sets that are
    linked there form a party. A second, independent deal links the parties of a group that fills many cells.
-2. Two similar sets must share a token among the rarest few of each, their prefixes. Every party visits each cell that
-   holds a set of a larger component with such a token. That finds all links which could still change a component.
+2. Two similar sets must share a token among the rarest few of each, their prefixes. Every party visits each cell in
+   which a set of a larger component has such a token, and enough weight after it for their sizes. That finds all
+   links which could still change a component.
 
 The min-hashes only decide how much is left for the second phase, never the result.
 """
@@ -86,10 +87,7 @@ class JaccardJoin:
         merged = [F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")]
         kinds = materialize(sets.where(_LINKABLE).groupBy("kind", *_SET).agg(*merged))
         residents = materialize(_join_within_cells(_deal(kinds, cells, self.cell_sets).where("deal = 0"), self.percent))
-        postings = residents.select("party", "load", "cell", F.inline("prefixes"))
-        holders = postings.groupBy("token", "cell").agg(F.max("early").alias("early_there"))
-        calls = postings.drop("cell").join(holders, "token").where("early OR early_there")
-        visits = calls.groupBy("party", "cell").agg(F.max("load").alias("load"))
+        visits = _visits(residents.withColumn("rank", F.lit(0)), F.lit(True))
         meetings = _meetings(residents, visits, ["kind", "rows"], self.cell_sets)
         matches = meetings.applyInArrow(_counting(self.percent), "kind string, found long").groupBy("kind")
         counted = Lookup.of(matches.agg(F.sum("found").alias("found"))).attach(sets, ["kind"])
@@ -106,13 +104,14 @@ class JaccardJoin:
 
 
 def _deal(sets: DataFrame, cells: int, cell_sets: int) -> DataFrame:
-    """Each set once per ``deal``, with its ``cell``. A min-hash that too many sets have is split by their ids."""
+    """Each set once per ``deal``, with its ``cell``. A min-hash that overfills a cell gets cells of its own."""
     min_hashes = F.arrow_udf(_min_hashes, "array<long>")("tokens", "weights")
     dealt = sets.select("*", F.posexplode_outer(min_hashes).alias("deal", "home"))
-    parts = dealt.groupBy("deal", "home").agg(F.ceil(F.sum(_load()) / (cell_sets / 4)).alias("parts"))
+    parts = dealt.groupBy("deal", "home").agg(F.ceil(F.sum(_load()) / cell_sets).alias("parts"))
     dealt = Lookup.of(parts.where("parts > 1")).attach(dealt, ["deal", "home"])
-    part = F.pmod(F.xxhash64("doc_id", "deal"), F.col("parts"))
-    return dealt.select("deal", F.pmod(F.xxhash64("home", "deal", part), cells).alias("cell"), *sets.columns)
+    own = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "deal"), F.col("parts")))
+    cell = F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("home", "deal"), cells)).otherwise(own)
+    return dealt.select("deal", cell.alias("cell"), *sets.columns)
 
 
 def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
@@ -128,7 +127,7 @@ def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
         added = {"party": parties, "load": loads, "prefixes": _prefixes(sets, leader_of, percent)}
         return pa.table(dict(zip(cell.column_names, cell.columns)) | added)
 
-    added = "party long, load double, prefixes array<struct<token: long, early: boolean>>"
+    added = "party long, load double, prefixes array<struct<token: long, early: boolean, size: long, reach: long>>"
     columns = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes)
     return dealt.groupBy("deal", "cell").applyInArrow(join_cell, f"{columns}, {added}")
 
@@ -144,8 +143,12 @@ def _join_across_cells(residents: DataFrame, percent: int, cell_sets: int) -> Da
         links = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"a": links[0], "b": links[1]})
 
-    meetings = _meetings(residents, _visits(residents.where("load > 0")), ["component_id"], cell_sets)
-    return meetings.applyInArrow(receive, "a long, b long")
+    # Components are ranked by size, and only the lower one visits.
+    parties = residents.where("load > 0")
+    sizes = Lookup.of(parties.groupBy("component_id").agg(F.sum(F.ceil("load")).alias("sets")))
+    ranked = sizes.attach(parties, ["component_id"]).withColumn("rank", F.struct("sets", "component_id"))
+    visits = _visits(ranked, F.col("rank") < F.col("top")).where("home != cell")
+    return _meetings(residents, visits, ["component_id"], cell_sets).applyInArrow(receive, "a long, b long")
 
 
 def _counting(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -160,7 +163,7 @@ def _counting(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 def _meetings(residents: DataFrame, visits: DataFrame, columns: list[str], cell_sets: int) -> PandasCogroupedOps:
     """The sets of each visited cell beside those of its visitors. A cell with many is copied, and they are split."""
-    visits, columns = materialize(visits), [*columns, *_SET]
+    visits, columns = materialize(visits.groupBy("party", "cell").agg(F.max("load").alias("load"))), [*columns, *_SET]
     copies = F.ceil(F.sum("load") / (_VISITING_CELLS * cell_sets))
     copies = Lookup.of(visits.groupBy("cell").agg(copies.alias("copies")))
     each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
@@ -170,25 +173,19 @@ def _meetings(residents: DataFrame, visits: DataFrame, columns: list[str], cell_
     return hosts.groupBy("cell", "copy").cogroup(guests.groupBy("cell", "copy"))
 
 
-def _visits(parties: DataFrame) -> DataFrame:
-    """Which ``party``, with its ``load``, must visit which ``cell``.
+def _visits(parties: DataFrame, wanted: Column) -> DataFrame:
+    """The cells in which a ``party`` may have a link, if their ``top`` rank is ``wanted`` for the party's ``rank``.
 
-    Components are ranked by size, and the lower one visits. The shared token must be early in at least one of the two.
-    Each party is first held against the highest rank of a token, so that a large component is never paired with
-    its own cells.
+    A party is first held against all holders of a token together, so that a large component is never paired with its
+    own cells.
     """
-    sizes = Lookup.of(parties.groupBy("component_id").agg(F.sum(F.ceil("load")).alias("size")))
-    ranked = sizes.attach(parties, ["component_id"]).withColumn("rank", F.struct("size", "component_id"))
-    postings = ranked.select("party", "load", "cell", "rank", F.inline("prefixes"))
-    highest = F.max("rank").alias("top"), F.max(F.when(F.col("early"), F.col("rank"))).alias("top_early")
-    outranked = F.col("rank") < F.when(F.col("early"), F.col("top")).otherwise(F.col("top_early"))
-
-    tokens = postings.groupBy("token").agg(*highest, F.min("rank").alias("bottom"))
-    contested = Lookup.of(tokens.where("bottom < top AND top_early IS NOT NULL").drop("bottom"))
-    postings = contested.attach(postings, ["token"]).where("top IS NOT NULL")
-    callers = postings.where(outranked).select("token", "party", "load", "rank", "early", F.col("cell").alias("home"))
-    calls = callers.join(postings.groupBy("token", "cell").agg(*highest), "token")
-    return calls.where(outranked & (F.col("home") != F.col("cell"))).select("party", "load", "cell").distinct()
+    postings = parties.select("party", "load", "cell", "rank", F.inline("prefixes"))
+    extremes = F.max("rank").alias("top"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
+    hopeful, key = wanted & F.expr("reach >= smallest AND farthest >= size"), ["token", "early"]
+    sought = postings.withColumn("early", F.explode(F.expr("array_distinct(array(true, NOT early))")))
+    callers = Lookup.of(postings.groupBy(*key).agg(*extremes)).attach(sought, key).where(hopeful)
+    callers = callers.select(*postings.columns).withColumnRenamed("cell", "home")
+    return callers.join(postings.groupBy(*key, "cell").agg(*extremes), key).where(hopeful)
 
 
 def _load() -> Column:
@@ -208,19 +205,18 @@ def _min_hashes(tokens: pa.Array, weights: pa.Array) -> pa.Array:
 def _prefixes(sets: TokenSets, leader_of: np.ndarray, percent: int) -> pa.Array:
     """For each party's leader, the tokens that can be the first which a member shares with a similar set.
 
-    From such a token on, a set still weighs ``percent`` of its size. The smaller of two sets needs more than that;
-    tokens that leave it enough are ``early``.
+    The weight from a token on bounds the overlap, and so the size of a partner: its ``reach``. The token is ``early``
+    if that is at least the set's own ``size``, as it must be in the smaller of two sets.
     """
     set_of, before = arrays.segment_numbers(sets.bounds), arrays.bounds_of(sets.weights)
     rest, sizes = before[sets.bounds[1:]][set_of] - before[:-1], sets.sizes[set_of]
-    entries = pa.table({
-        "leader": leader_of[set_of], "token": sets.tokens, "early": (100 + percent) * rest >= 2 * percent * sizes
-    })
-    entries = entries.filter(100 * rest >= percent * sizes).group_by(["leader", "token"], use_threads=False)
-    union = entries.aggregate([("early", "any")]).sort_by("leader")
+    reach = (100 + percent) * rest // percent - sizes
+    keys = {"leader": leader_of[set_of], "token": sets.tokens, "early": reach >= sizes}
+    entries = pa.table(keys | {"size": sizes, "reach": reach}).filter(100 * rest >= percent * sizes)
+    union = entries.group_by(list(keys), use_threads=False).aggregate([("size", "min"), ("reach", "max")]).sort_by("leader")
     bounds = np.searchsorted(union["leader"].to_numpy(), np.arange(len(leader_of) + 1)).astype(np.int32)
-    fields = [union[name].combine_chunks() for name in ("token", "early_any")]
-    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["token", "early"]))
+    fields = [union[name].combine_chunks() for name in ("token", "early", "size_min", "reach_max")]
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["token", "early", "size", "reach"]))
 
 
 def _merge_labels(labels: np.ndarray, linked: np.ndarray) -> None:
