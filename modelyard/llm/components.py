@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import Lookup
-from modelyard.storage import Folder
+from modelyard.storage import Folder, materialize
 
-_BATCHES_AT_ONCE = 64
 
-
-def connected_components(edges: DataFrame) -> Lookup:
+def connected_components(edges: DataFrame, links_per_task: int = 500_000) -> Lookup:
     """For two columns of linked ids: every ``node`` with a link to another, and the smallest id of its ``component``.
 
     In each step, tasks first replace the links that they hold by stars. Then every node merges into the first of its
@@ -25,11 +23,12 @@ def connected_components(edges: DataFrame) -> Lookup:
     """
     # A checkpoint would inherit Spark's size estimate, whose digits triple in every step until planning stalls.
     steps, merges = Folder.for_job(edges.sparkSession, "components"), []
-    edges = steps.write("edges-0", _simplified(edges.toDF("a", "b")))
-    while not merges or not edges.isEmpty():
-        merges.append(merge := Lookup.of(_first_neighbours(edges, len(merges))))
-        edges = steps.write(f"edges-{len(merges)}", _simplified(relabel(relabel(edges, "a", merge), "b", merge)))
-    return _smallest_ids(merges)
+    edges = steps.write("edges-0", edges.toDF("a", "b").where("a != b"))
+    while tasks := math.ceil(edges.count() / links_per_task):
+        stars = materialize(edges.repartition(tasks).mapInArrow(_local_stars, "a long, b long"))
+        merges.append(merge := Lookup.of(_first_neighbours(stars, len(merges)).coalesce(tasks)))
+        edges = steps.write(f"edges-{len(merges)}", relabel(relabel(stars, "a", merge), "b", merge).where("a != b"))
+    return _smallest_ids(merges) if merges else Lookup(edges.toDF("node", "component").limit(0), is_small=True)
 
 
 def relabel(df: DataFrame, column: str, components: Lookup) -> DataFrame:
@@ -47,16 +46,10 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["id"].alias("component"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Fewer links that make the same components."""
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return distinct.mapInArrow(_local_stars, "a long, b long")
-
-
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node to the smallest that it reaches within a bounded number of batches."""
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        nodes, ends = np.unique([end.to_numpy() for end in pa.Table.from_batches(some).columns], return_inverse=True)
+    """Link every node to the smallest that it reaches by the links of one task."""
+    if held := list(batches):
+        nodes, ends = np.unique([end.to_numpy() for end in pa.Table.from_batches(held).columns], return_inverse=True)
         roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

@@ -78,11 +78,7 @@ def test_no_rows(no_docs):
 
 def test_long_chains_across_partitions(spark):
     edges = spark.range(300).selectExpr("id", "IF(id = 199, id, id + 1)")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = dict(connected_components(edges).table.collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = dict(connected_components(edges, links_per_task=80).table.collect())
     assert found == {n: 0 if n < 200 else 200 for n in range(301)}
 
 
