@@ -129,7 +129,8 @@ class ShardTree:
 
 
 def _at_root(points: DataFrame, shards: int) -> DataFrame:
-    return points.withColumns({"shard": F.lit(0), "span": F.lit(shards)})
+    # Spark would run a join on a literal 0 as a nested loop, and not by hash.
+    return points.withColumns({"shard": F.pmod("ticket", 1).cast("int"), "span": F.lit(shards)})
 
 
 def _widths(dimensions: int) -> list[Column]:
