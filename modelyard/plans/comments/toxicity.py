@@ -17,7 +17,8 @@ from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
 from modelyard.storage import Folder, materialize
 
-SCHEDULE = Schedule(hidden=(), epochs=100, iterations=3, patience=2, checkpoint_every=20, track_auc=True)
+# The 600 inputs move together. Shrinking them lets the biases, which rare labels need most, learn as fast.
+SCHEDULE = Schedule((), epochs=100, iterations=10, patience=2, checkpoint_every=20, track_auc=True, input_gain=0.04)
 
 
 def comment_toxicity_scoring(
