@@ -10,6 +10,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,18 +22,24 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The jobs by name: the public functions of ``modelyard.plans`` that take a session, other than readers."""
-    jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-            if function.__module__ == found.name and takes_session and not name.startswith(("_", "read_")):
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+    """The jobs of all modules of ``modelyard.plans``, by name."""
+    modules = (found.name for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."))
+    return dict(sorted(job for module in modules for job in jobs_in(importlib.import_module(module)).items()))
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session, other than readers."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:1] == ["spark"]
+        and not name.startswith(("_", "read_"))
+    }
+
+
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     given = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -75,8 +75,8 @@ def progressive_validation(weight_history: Sequence[Sequence[float]], holdout: D
         return (block[:, :-1] @ weights[:-1] + weights[-1] > 0) == (block[:, -1:] == 1)
 
     right = Matrix.of_columns([*task.features, task.label]).then(is_right, len(weight_history))
-    verdicts = holdout.select(array_to_vector(right.to_column("double")).alias("right"))
-    n_right, rows = verdicts.agg(Summarizer.sum(F.col("right")), F.count("*")).first()
+    marks = holdout.select(array_to_vector(right.to_column("double")).alias("right"))
+    n_right, rows = marks.agg(Summarizer.sum(F.col("right")), F.count("*")).first()
     return (n_right.toArray() / rows).tolist()
 
 
