@@ -44,7 +44,7 @@ def mark_exact_duplicates(
     A null text is empty. Exactly one row of a group is ``kept``, even if that row is repeated. An empty table stays
     empty, and input columns with the result's names are replaced.
     """
-    hashed, salts, salt, local, verdict = unused_names(docs, "hash", "salts", "salt", "local", "verdict")
+    hashed, salts, salt, local, outcome = unused_names(docs, "hash", "salts", "salt", "local", "outcome")
     original, doc_id = text_or_empty(text), F.col(quoted(key))
     content = normalize(original)
     claim = F.struct(
@@ -70,14 +70,14 @@ def mark_exact_duplicates(
     here = F.col(local)
     if any_crowded:
         parts = rows.where(F.col(salts).isNotNull()).select(hashed, salt, content, claim)
-        settled = _settle_crowded(parts.toDF("hash", "salt", "content", "claim")).select(F.struct("*").alias(verdict))
-        overall = F.col(verdict)
+        settled = _settle_crowded(parts.toDF("hash", "salt", "content", "claim")).select(F.struct("*").alias(outcome))
+        overall = F.col(outcome)
         marked = marked.join(F.broadcast(settled), overall["leader"] == here["winner"], "left")
         winner, size = F.coalesce(overall["winner"], here["winner"]), F.coalesce(overall["size"], here["size"])
     else:
         winner, size = here["winner"], here["size"]
     results = {"keep_id": winner["id"], "group_size": size, "kept": here["leads"] & (here["winner"] == winner)}
-    return marked.withColumns(results).drop(hashed, salts, salt, local, verdict)
+    return marked.withColumns(results).drop(hashed, salts, salt, local, outcome)
 
 
 def _crowded_hashes(rows: DataFrame, hashed: str, salts: str) -> tuple[DataFrame, int]:

@@ -1,7 +1,7 @@
 """Quality rules, run as a cascade that stops at the first rule which a document breaks.
 
-The order of the rules can't change a verdict, only the work that it takes. So every rule is first tried and timed
-on a sample, and the rules are then ordered by how many further documents they reject per second.
+The order of the rules can't change what is kept, only the work that it takes. So every rule is first tried and
+timed on a sample, and the rules are then ordered by how many further documents they reject per second.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ class Cascade:
     def apply(self, docs: DataFrame, text: str = "text", report: Sequence[str] = ()) -> DataFrame:
         """Add ``kept``, ``rejected_by`` (the first broken rule, or null), and the ``Measures`` named in ``report``.
 
-        Every row is judged on its own whole text, so repeated rows get equal verdicts and an empty table stays
+        Every row is judged on its own whole text, so repeated rows share their fate and an empty table stays
         empty. A null text is empty: all its counts are 0. Input columns with the result's names are replaced.
         """
         rules, names = self.rules, pa.array([rule.name for rule in self.rules] + [None], pa.string())

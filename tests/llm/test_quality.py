@@ -22,7 +22,7 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def test_counts_and_verdicts_of_the_sample(spark, small_dir, sample_texts):
+def test_counts_and_decisions_of_the_sample(spark, small_dir, sample_texts):
     judged = document_quality(spark, small_dir).cache()
     assert by_id(judged, *COUNTS) == {doc_id: plain_counts(text) for doc_id, text in sample_texts.items()}
     assert judged.where("base_failed").count() > 0 == judged.where("base_failed AND kept").count()
