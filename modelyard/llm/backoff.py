@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm import arrays
-from modelyard.llm.corpus import block_count
+from modelyard.llm.corpus import block_count, grouped_in_turn
 from modelyard.llm.ngrams import PARCELS, Blocks, Entries, pack_entries
 from modelyard.llm.words import Words
 from modelyard.storage import Folder, small_table
@@ -108,7 +108,8 @@ class _Layout:
                 "log10_score": arrays.segment_sums(_log_scores(words, found, backoff), words.bounds, np.float64),
             })
 
-        joined = exploded.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(_look_up, PARCELS)
+        buckets = grouped_in_turn(exploded, "bucket").cogroup(grouped_in_turn(counts, "bucket"))
+        joined = buckets.applyInArrow(_look_up, PARCELS)
         sums = blocks.join(joined, sum_by_document, "doc_id long, n_words long, n_unknown long, log10_score double")
         return sums.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
@@ -145,7 +146,7 @@ def _count(exploded: DataFrame, min_count: int) -> DataFrame:
         parcel = pack_entries(entries.keys[kept], [counts[kept]], np.unique([0, len(kept)]))
         return pa.table({"bucket": bucket["bucket"][: len(parcel)], "parcel": parcel})
 
-    return exploded.groupBy("bucket").applyInArrow(count_bucket, "bucket int, parcel binary")
+    return grouped_in_turn(exploded, "bucket").applyInArrow(count_bucket, "bucket int, parcel binary")
 
 
 def _look_up(exploded: pa.Table, counts: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, Generic, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +45,14 @@ def block_count(spark: SparkSession, total_bytes: float) -> int:
     return max(shuffle_partitions(spark), math.ceil(total_bytes / block_bytes(spark)))
 
 
+def grouped_in_turn(df: DataFrame, number: str, *others: str) -> GroupedData:
+    """Group by a block's or bucket's number, dealing consecutive numbers to the partitions in turn.
+
+    A partition holds only a few of these large groups. Hashing would leave some partitions idle and overload others.
+    """
+    return df.repartitionById(shuffle_partitions(df.sparkSession), number).groupBy(number, *others)
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
 

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from modelyard.functions import quoted
 from modelyard.llm import arrays
 from modelyard.llm.components import connected_components, relabel
-from modelyard.llm.corpus import unused_names
+from modelyard.llm.corpus import grouped_in_turn, unused_names
 from modelyard.llm.prefix_tree import PrefixTree, TokenSets
 from modelyard.llm.shingles import ordered_sets
 from modelyard.operators.joins import Lookup
@@ -109,9 +109,9 @@ def _deal(sets: DataFrame, cells: int, cell_sets: int) -> DataFrame:
     dealt = sets.select("*", F.posexplode_outer(min_hashes).alias("deal", "home"))
     parts = dealt.groupBy("deal", "home").agg(F.ceil(F.sum(_load()) / cell_sets).alias("parts"))
     dealt = Lookup.of(parts.where("parts > 1")).attach(dealt, ["deal", "home"])
-    own = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "deal"), F.col("parts")))
-    cell = F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("home", "deal"), cells)).otherwise(own)
-    return dealt.select("deal", cell.alias("cell"), *sets.columns)
+    home, part = F.xxhash64("home", "deal"), F.pmod(F.xxhash64("doc_id", "deal"), F.col("parts"))
+    cell = F.coalesce(cells + F.pmod(home, 1 << 30) + part, F.pmod(home, cells))
+    return dealt.select("deal", cell.cast("int").alias("cell"), *sets.columns)
 
 
 def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
@@ -129,7 +129,7 @@ def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
 
     added = "party long, load double, prefixes array<struct<token: long, early: boolean, size: long, reach: long>>"
     columns = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes)
-    return dealt.groupBy("deal", "cell").applyInArrow(join_cell, f"{columns}, {added}")
+    return grouped_in_turn(dealt, "cell", "deal").applyInArrow(join_cell, f"{columns}, {added}")
 
 
 def _join_across_cells(residents: DataFrame, percent: int, cell_sets: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm import arrays, parcels
-from modelyard.llm.corpus import add_computed, block_count, keyed_texts, text_bytes
+from modelyard.llm.corpus import add_computed, block_count, grouped_in_turn, keyed_texts, text_bytes
 
 PARCELS = "bucket int, block int, parcel binary"
 
@@ -55,7 +55,7 @@ class Blocks:
                 "parcel": pack_entries(keys, values, bounds),
             })
 
-        return self.rows.groupBy("block").applyInArrow(explode_block, PARCELS)
+        return grouped_in_turn(self.rows, "block").applyInArrow(explode_block, PARCELS)
 
     def join(self, answers: DataFrame, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Call ``finish`` with the rows of each block and one answer for each of the keys that it had sent."""
@@ -64,7 +64,8 @@ class Blocks:
             (values,), _ = parcels.unpack(answered.sort_by("bucket")["parcel"], 1)
             return finish(pa.table({"doc_id": block["doc_id"], "text": parcels.unpack_texts(block["text"])}), values)
 
-        return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish_block, schema)
+        joined = grouped_in_turn(self.rows, "block").cogroup(grouped_in_turn(answers, "block"))
+        return joined.applyInArrow(finish_block, schema)
 
 
 def _compress(texts: pa.Array) -> dict[str, pa.Array]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from modelyard.llm import arrays
-from modelyard.llm.corpus import block_count
+from modelyard.llm.corpus import block_count, grouped_in_turn
 from modelyard.llm.ngrams import PARCELS, Blocks, Entries
 from modelyard.llm.words import Words
 
@@ -58,7 +58,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int, key: str, text: str)
 
     blocks = Blocks.of(docs, key, text)
     exploded = blocks.explode(tabulate, block_count(docs.sparkSession, blocks.text_bytes / 2))
-    return blocks.join(exploded.groupBy("bucket").applyInArrow(_name_tokens, PARCELS), rewrite, _SETS)
+    return blocks.join(grouped_in_turn(exploded, "bucket").applyInArrow(_name_tokens, PARCELS), rewrite, _SETS)
 
 
 def _postings(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

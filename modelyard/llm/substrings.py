@@ -24,6 +24,7 @@ from modelyard.llm.corpus import (
     add_computed,
     block_bytes,
     block_count,
+    grouped_in_turn,
     keyed_texts,
     text_bytes,
     text_or_empty,
@@ -69,7 +70,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
         return _count_bucket(batches, window, 4 * router.block_bytes)
 
     sent = texts.mapInArrow(router.send, "bucket int, places binary, strings binary")
-    return sent.groupBy("bucket").applyInArrow(count_bucket, "doc_id long, start int, end int")
+    return grouped_in_turn(sent, "bucket").applyInArrow(count_bucket, "doc_id long, start int, end int")
 
 
 @dataclass(frozen=True)

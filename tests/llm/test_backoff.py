@@ -47,6 +47,14 @@ def test_the_sample_matches_a_plain_model(spark, tiny_dir):
     assert by_id(document_perplexity(spark, tiny_dir), "log10_score") == plain_scores(read_texts(tiny_dir))
 
 
+def test_texts_and_n_grams_are_each_shuffled_once(spark, tiny_dir, capsys):
+    scores = document_perplexity(spark, tiny_dir)
+    scores.collect()
+    scores.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == plan.count("explode_block") == 1 and "hashpartitioning" not in plan
+
+
 def test_a_worked_example(spark):
     scores = score_corpus(documents(spark, [(1, "a b c"), (2, "A b d b c"), (3, "")]))
     found = by_id(scores, "n_words", "n_unknown", "log10_score", "perplexity")
