@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import quoted
 from modelyard.llm import arrays
-from modelyard.llm.corpus import WorkerLocal, add_computed, text_or_empty
+from modelyard.llm.corpus import add_computed, text_or_empty
 from modelyard.llm.tokens import ID_TYPE, SPLIT_PATTERN, ChunkedEncoder, Encoder, add_token_ids, read_vocabulary
+from modelyard.llm.workers import WorkerLocal
 
 _DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _NO_MERGE = 1 << 32

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any, Generic, TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from modelyard.functions import quoted
 from modelyard.llm import arrays
+from modelyard.llm.workers import release_memory
 from modelyard.operators.joins import Lookup
 from modelyard.session import shuffle_partitions
 from modelyard.storage import Folder
 
-T = TypeVar("T")
-
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
 
@@ -97,6 +96,9 @@ def add_computed(
             for rows in arrays.portions(arrays.contents(texts)[1], limit):
                 columns = compute(texts[rows], *(other[rows] for other in others))
                 yield pa.record_batch(dict(columns), layout).to_struct_array()
+                release_memory()
+            # The next batch is read before the loop lets go of this one.
+            del batch, first, others, texts
 
     function = F.arrow_udf(by_block, struct)
     together = F.struct(*(column.alias(f"input{place}") for place, column in enumerate(inputs)))
@@ -117,20 +119,6 @@ def sample_texts(texts: DataFrame, rows: int, by: Sequence[str] = ()) -> DataFra
     return drawn.select(*by, "text", "ticket").distinct()
 
 
-class WorkerLocal(Generic[T]):
-    """An object that each Python worker builds once from a broadcast file, and keeps from task to task."""
-
-    def __init__(self, spark: SparkSession, build: Callable[[bytes], T], content: bytes) -> None:
-        self._build = build
-        self._slot = spark.sparkContext.broadcast({"content": content})
-
-    def get(self) -> T:
-        slot = self._slot.value
-        if "built" not in slot:
-            slot["built"] = self._build(slot["content"])
-        return slot["built"]
-
-
 def _read(spark: SparkSession, data_dir: str, file: str, schema: str, spread: bool) -> DataFrame:
     folder, cores = Folder(spark, data_dir), spark.sparkContext.defaultParallelism
     table = folder.read(file, schema)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import arrays, parcels
 from modelyard.llm.corpus import add_computed, block_count, grouped_in_turn, keyed_texts, text_bytes
+from modelyard.llm.workers import release_memory
 
 PARCELS = "bucket int, block int, parcel binary"
 
@@ -46,6 +47,7 @@ class Blocks:
         """
 
         def explode_block(block: pa.Table) -> pa.Table:
+            release_memory()
             keys, *values = tabulate(parcels.unpack_texts(block["text"]))
             homes = arrays.bucket_of(keys, buckets)
             bounds = arrays.run_bounds(homes)
@@ -61,6 +63,7 @@ class Blocks:
         """Call ``finish`` with the rows of each block and one answer for each of the keys that it had sent."""
 
         def finish_block(block: pa.Table, answered: pa.Table) -> pa.Table:
+            release_memory()
             (values,), _ = parcels.unpack(answered.sort_by("bucket")["parcel"], 1)
             return finish(pa.table({"doc_id": block["doc_id"], "text": parcels.unpack_texts(block["text"])}), values)
 
@@ -81,6 +84,7 @@ class Entries:
     """The entries of the parcels in one bucket, grouped by key."""
 
     def __init__(self, bucket: pa.Table, n_values: int) -> None:
+        release_memory()
         self._bucket = bucket
         (steps, *self.values), self._parcel_bounds = parcels.unpack(bucket["parcel"], 1 + n_values)
         keys = parcels.from_steps(steps, self._parcel_bounds)

@@ -31,6 +31,7 @@ from modelyard.llm.corpus import (
     unused_names,
 )
 from modelyard.llm.words import Words
+from modelyard.llm.workers import release_memory
 from modelyard.storage import materialize_measured
 
 _MINIMISER_WORDS = 3
@@ -164,6 +165,7 @@ class _Router:
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_numpy(), arrays.as_bytes(batch["text"])
             for rows in arrays.portions(arrays.contents(texts)[1], self.block_bytes):
+                release_memory()
                 yield doc_ids[rows], Words(texts[rows])
 
 
@@ -187,6 +189,7 @@ def _count_bucket(batches: Iterator[pa.RecordBatch], window: int, limit: int) ->
 
 def _count_windows(runs: _SuperKmers, window: int) -> tuple[pa.RecordBatch, _SuperKmers]:
     """The spans that repeat an earlier document, and the runs that hold any other window."""
+    release_memory()
     words = Words(runs.strings)
     windows, equal = words.equal_windows(window)
     owners = runs.doc_ids[words.text_of[windows]]

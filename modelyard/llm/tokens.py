@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from modelyard.llm import arrays
-from modelyard.llm.corpus import WorkerLocal, add_computed, text_or_empty
+from modelyard.llm.corpus import add_computed, text_or_empty
 from modelyard.llm.words import is_space
+from modelyard.llm.workers import WorkerLocal
 from modelyard.session import broadcast_bytes
 
 # How the GPT-2 family of vocabularies splits a text before merging: contractions, words, numbers, marks, white space.
