@@ -1,7 +1,8 @@
 """Parcels: all rows that one block of texts sends to one bucket, as a single compressed value.
 
 A corpus has about as many n-grams as a sixth of its bytes. As rows of a shuffle they would take ten times the space
-of the texts; in parcels they take about as much as the texts.
+of the texts; in parcels they take about as much as the texts. The more buckets there are, the fewer rows a parcel
+has, until it is just a row; such parcels are made and read without any work per parcel.
 """
 
 from __future__ import annotations
@@ -11,26 +12,35 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from modelyard.llm import arrays
 
+_ROWS_WORTH_COMPRESSING = 96
+# No Zstandard frame begins with this byte.
+_PLAIN = b"\0"
+
 
 def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
     """One parcel for each segment of some integer columns.
 
     Bytes of equal significance are compressed together, so a column takes little more than its values' entropy.
+    Small parcels only leave out the bytes that are zero in all rows, and say in a header which these are.
     """
+    rows = np.stack([column.astype("<u8") for column in columns], axis=1).view(np.uint8)
+    used = np.array([np.bitwise_or.reduce(column) | 1 for column in rows.view("<u8").T], "<u8").view(np.uint8) > 0
+    if len(rows) < _ROWS_WORTH_COMPRESSING * (len(bounds) - 1):
+        bodies = arrays.byte_strings(rows[:, used].ravel(), bounds * used.sum()).cast(pa.binary())
+        return pc.binary_join_element_wise(_PLAIN + np.packbits(used).tobytes(), bodies, b"")
     compressor = zstandard.ZstdCompressor(level=1)
 
     def pieces(start: int, end: int) -> Iterator[bytes]:
-        stream = compressor.compressobj(8 * len(columns) * (end - start))
-        for column in columns:
-            planes = column[start:end].astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
-            for plane, filled in zip(planes, planes.any(axis=1)):
-                yield stream.compress(plane)
-                if filled:
-                    yield stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        stream = compressor.compressobj(rows[start:end].size)
+        for plane, filled in zip(rows[start:end].T.copy(), used):
+            yield stream.compress(plane)
+            if filled:
+                yield stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         yield stream.flush()
 
     return pa.array([b"".join(pieces(start, end)) for start, end in pairwise(bounds.tolist())], pa.binary())
@@ -38,14 +48,32 @@ def pack(columns: Sequence[np.ndarray], bounds: np.ndarray) -> pa.Array:
 
 def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` columns of all parcels, as rows of signed 64-bit integers, and the bounds of each parcel."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(parcel), np.uint8).reshape(width, 8, -1) for parcel in parcels.to_pylist()]
-    bounds = arrays.bounds_of(np.array([part.shape[2] for part in planes], np.int64))
-    columns = np.empty((width, bounds[-1], 8), np.uint8)
-    for part, start in zip(planes, bounds):
-        for byte in range(8):
-            columns[:, start : start + part.shape[2], byte] = part[:, byte]
-    return columns.view("<i8")[:, :, 0], bounds
+    parts, sizes = list(_opened(arrays.as_bytes(parcels), width)), np.zeros(len(parcels), np.int64)
+    for places, counts, _ in parts:
+        sizes[places] = counts
+    bounds = arrays.bounds_of(sizes)
+    columns = np.empty((width, bounds[-1]), np.int64)
+    for places, _, rows in parts:
+        together = slice(bounds[places[0]], bounds[places[0] + 1])
+        columns[:, arrays.ranges(bounds[places], sizes[places]) if len(places) > 1 else together] = rows.view("<i8").T
+    return columns, bounds
+
+
+def _opened(parcels: pa.LargeBinaryArray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray | int, np.ndarray]]:
+    """The places of some parcels, their numbers of rows, and the bytes of these rows."""
+    headers, decompress = pc.binary_slice(parcels, 0, 1 + width), zstandard.ZstdDecompressor().decompress
+    for header in headers.unique().to_pylist():
+        places = np.flatnonzero(pc.equal(headers, header))
+        if header.startswith(_PLAIN):
+            used = np.flatnonzero(np.unpackbits(np.frombuffer(header[1:], np.uint8)))
+            data, offsets = arrays.contents(pc.binary_replace_slice(parcels.take(places), 0, len(header), b""))
+            rows = np.zeros((len(data) // len(used), 8 * width), np.uint8)
+            rows[:, used] = data.reshape(-1, len(used))
+            yield places, np.diff(offsets) // len(used), rows
+        else:
+            for place in places:
+                rows = np.frombuffer(decompress(parcels[place].as_buffer()), np.uint8).reshape(8 * width, -1).T.copy()
+                yield np.array([place]), len(rows), rows
 
 
 def pack_texts(texts: pa.Array, level: int = 1) -> pa.Array:
