@@ -151,7 +151,12 @@ class _Router:
         settled = owners > earliest[classes]
         buckets[settled] = arrays.bucket_of(arrays.scramble(owners[settled]), self.buckets)
         open_strings = strings.dictionary.take(pa.array(classes, mask=settled)).fill_null(b"")
-        return _SuperKmers(owners, firsts - words.bounds[texts], lengths, open_strings), buckets
+
+        # A settled passage travels as one span, into however many runs it was cut.
+        leads = arrays.run_bounds(np.where(settled, -1, firsts), texts)
+        lengths[leads[:-1]] = np.diff(runs[leads]) + self.window - 1
+        merged = _SuperKmers(owners, firsts - words.bounds[texts], lengths, open_strings).take(leads[:-1])
+        return merged, buckets[leads[:-1]]
 
     def _by_minimiser(self, words: Words, windows: np.ndarray) -> np.ndarray:
         width = min(_MINIMISER_WORDS, self.window)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from modelyard.llm.jobs import repeated_passages
-from modelyard.llm.substrings import remove_repeated_passages
+from modelyard.llm.substrings import remove_repeated_passages, repeated_spans
 from modelyard.llm.words import Words
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -52,6 +52,11 @@ def test_a_passage_that_most_documents_hold(spark, tiny_blocks):
     assert_matches_plain(documents(spark, texts.items()), texts)
 
 
+def test_copies_within_a_block_are_one_span_each(spark):
+    docs = documents(spark, enumerate([prose(200, 0)] * 3)).coalesce(1)
+    assert sorted(repeated_spans(docs).collect()) == [(1, 0, 200), (2, 0, 200)]
+
+
 def test_the_layout_of_what_is_left_stays(spark):
     docs = documents(spark, [(1, "b c d"), (2, " a\n\nb\tc  d\ne \n f"), (3, "x y z x y z")])
     assert by_id(remove_repeated_passages(docs, 3), "kept_text") == {1: "b c d", 2: " a\n\ne \n f", 3: "x y z x y z"}
