@@ -31,7 +31,6 @@ from modelyard.llm.corpus import grouped_in_turn, unused_names
 from modelyard.llm.prefix_tree import PrefixTree, TokenSets
 from modelyard.llm.shingles import ordered_sets
 from modelyard.operators.joins import Lookup
-from modelyard.session import shuffle_partitions
 from modelyard.storage import materialize, materialize_measured
 
 _SET = ("n_shingles", "tokens", "weights")
@@ -100,7 +99,7 @@ class JaccardJoin:
         """The stored sets, and the number of cells that the linkable ones need."""
         sets = ordered_sets(docs, self.shingle_words, self.percent, key, text)
         sets, load = materialize_measured(sets, F.sum(F.when(F.expr(_LINKABLE), _load())))
-        return sets, max(shuffle_partitions(docs.sparkSession), math.ceil(load / self.cell_sets))
+        return sets, max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(load / self.cell_sets))
 
 
 def _deal(sets: DataFrame, cells: int, cell_sets: int) -> DataFrame:
