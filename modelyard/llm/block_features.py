@@ -9,21 +9,24 @@ import numpy as np
 import pyarrow as pa
 
 from modelyard.llm import arrays
-from modelyard.llm.markup import Block, Zone
+from modelyard.llm.markup import PARAGRAPH_CHARS, Block, Zone
 from modelyard.llm.words import Words
 
 # The columns of a block's vector. The first three ranges say how the page is marked up, the others what it looks like.
-ARTICLE_MARKS = slice(0, 3)
-CLUTTER_MARK = slice(3, 4)
-NAMES = slice(4, 36)
-_TAGS = slice(36, 68)
-_BLOCK_TAG = slice(68, 100)
-_SHAPE = slice(100, 110)
-WORDS = slice(110, 142)
-WIDTH = 142
+ARTICLE_MARKS = slice(0, 4)
+CLUTTER_MARK = slice(4, 5)
+NAMES = slice(5, 37)
+_TAGS = slice(37, 69)
+_BLOCK_TAG = slice(69, 133)
+_SHAPE = slice(133, 141)
+_NESTING = slice(141, 152)
+WORDS = slice(152, 184)
+WIDTH = 184
 
 UNKNOWN = -1
-_PARAGRAPH_CHARS = 200
+# How likely a heading is to be the article's title, for each character of it, and how much more so beside the text.
+_TITLE_WEIGHTS = {"h1": 8, "h2": 1}
+_NEAR_TITLE_WEIGHT = 6
 
 
 class Pages:
@@ -35,23 +38,29 @@ class Pages:
         self.texts = pa.array([block.text for block in blocks], pa.large_string())
         self._paths = [block.path for block in blocks]
         self._link_shares = np.array([block.link_share for block in blocks])
+        self._joints = np.array([block.joint for block in blocks], np.int64)
         self._page_of = arrays.segment_numbers(self.bounds)
+        places = [(path.zone, path.depth, path.container_depth, path.container, path.article) for path in self._paths]
+        zones, self._depths, self._container_depths, containers, articles = np.array(places, np.int64).reshape(-1, 5).T
 
-        zones = np.array([path.zone for path in self._paths], np.int64)
         self._clutter = zones == Zone.CLUTTER
-        best = np.zeros(len(pages), np.int64)
-        np.maximum.at(best, self._page_of[~self._clutter], zones[~self._clutter])
-        self._outside = zones < best[self._page_of]
+        self._chars = np.array([block.unlinked_chars for block in blocks]) * ~self._clutter
+        self._container_chars = self._sums_by(containers, self._chars)
+        self._outside = zones < self._page_maxima(zones * ~self._clutter)
         self._article, self._content = zones == Zone.ARTICLE, (zones == Zone.CONTENT) & ~self._outside
+        article_chars = self._sums_by(articles, self._chars * self._article)
+        self._longest_article = self._article & (article_chars == self._page_maxima(article_chars))
 
     def vectors(self) -> np.ndarray:
         """One row per block: its hashed tag path, its size and place, and the shares of its hashed words."""
         words, known = Words(self.texts, lower_case=True), {}
         kinds = [known.setdefault((path.names, path.tags, path.block_tag), len(known)) for path in self._paths]
         vectors = np.array([_path_vector(*kind) for kind in known], np.float32).reshape(-1, WIDTH)[kinds]
-        vectors[:, ARTICLE_MARKS] = 2 * np.stack([self._article, self._content, self._outside], axis=1)
+        marks = [self._longest_article, self._article & ~self._longest_article, self._content, self._outside]
+        vectors[:, ARTICLE_MARKS] = 2 * np.column_stack(marks)
         vectors[:, CLUTTER_MARK] = 2 * self._clutter[:, None]
         vectors[:, _SHAPE] = self._shapes(words)
+        vectors[:, _NESTING] = self._nesting()
         slots = WORDS.stop - WORDS.start
         cells = words.text_of.astype(np.int64) * slots + arrays.bucket_of(words.hashes, slots)
         counts = np.bincount(cells, minlength=len(vectors) * slots).reshape(-1, slots)
@@ -59,31 +68,69 @@ class Pages:
         return vectors
 
     def weak_labels(self) -> np.ndarray:
-        """1 for blocks that the markup calls the article, 0 for what it calls clutter, else mostly ``UNKNOWN``."""
-        in_paragraph = np.array([path.block_tag == "p" for path in self._paths], bool)
-        long = np.diff(arrays.contents(arrays.as_bytes(self.texts))[1]) >= _PARAGRAPH_CHARS
-        unwanted = self._clutter | self._outside | (self._link_shares > 0.5)
-        return np.select([self._article, unwanted, self._content | in_paragraph & long], [1, 0, 1], UNKNOWN)
+        """1 for blocks that the markup calls the article, 0 for what it calls clutter, else mostly ``UNKNOWN``.
+
+        A shorter article may be a teaser or a further part, and a heading outside the article may be its title.
+        """
+        tags = np.array([path.block_tag for path in self._paths], object)
+        outside = self._outside & ~np.isin(tags, list(_TITLE_WEIGHTS))
+        unwanted = self._clutter | outside | (self._link_shares > 0.5)
+        likely = self._content | (tags == "p") & (self._chars >= PARAGRAPH_CHARS)
+        fullest = self._container_chars == self._page_maxima(self._container_chars)
+        return np.select([self._longest_article, unwanted, likely & fullest], [1, 0, 1], UNKNOWN)
 
     def _shapes(self, words: Words) -> np.ndarray:
         place = np.arange(len(self._paths)) - self.bounds[self._page_of]
         page_blocks = np.diff(self.bounds)[self._page_of]
-        page_words = arrays.segment_sums(words.counts, self.bounds)[self._page_of]
-        containers = np.array([path.container for path in self._paths], np.int64)
-        _, containers = np.unique(self._page_of.astype(np.int64) << 32 | containers, return_inverse=True)
         return np.column_stack([
             np.ones(len(place)),
             np.minimum(np.log1p(words.counts) / 4, 1.5),
             self._link_shares,
             np.isin(words.data[words.byte_bounds[1:] - 2], list(b".!?")),
-            np.minimum([path.depth for path in self._paths], 12) / 12,
+            np.minimum(self._depths, 12) / 12,
             place / page_blocks,
             place == 0,
             place == page_blocks - 1,
-            np.diff(containers, prepend=-1) != 0,
-            np.bincount(containers, words.counts)[containers] / np.maximum(page_words, 1),
         ])
 
+    def _nesting(self) -> np.ndarray:
+        """How a block lies to its neighbours, to the container with the most text, and to the likeliest title."""
+        fullest = self._best_blocks(self._container_chars)
+        near_fullest = self._shares_container(fullest, levels_up=1)
+        weights = np.array([_TITLE_WEIGHTS.get(path.block_tag, 0) for path in self._paths]) * self._chars
+        title = self._best_blocks(weights * np.where(near_fullest | self._article, _NEAR_TITLE_WEIGHT, 1))
+        titled = weights[title] > 0
+        return np.column_stack([
+            np.clip(self._container_depths - self._joints, 0, 2),
+            np.clip(self._container_depths - np.roll(self._joints, -1), 0, 2),
+            self._container_chars / np.maximum(self._container_chars[fullest], 1),
+            self._chars / np.maximum(self._container_chars, 1),
+            self._shares_container(fullest),
+            near_fullest,
+            np.sign(self._container_depths - self._container_depths[fullest]),
+            titled & self._shares_container(title),
+            titled & self._shares_container(title, levels_up=1),
+            titled & (np.arange(len(title)) == title),
+            titled & (np.arange(len(title)) < title),
+        ])
+
+    def _shares_container(self, anchors: np.ndarray, levels_up: int = 0) -> np.ndarray:
+        """Whether a block lies within the container of its page's anchor block, or within an element above that."""
+        stretches = np.cumsum(self._joints < self._container_depths[anchors] - levels_up)
+        return stretches == stretches[anchors]
+
+    def _best_blocks(self, scores: np.ndarray) -> np.ndarray:
+        """For every block, the first one of its page with the highest score."""
+        return np.lexsort((-scores, self._page_of))[self.bounds[self._page_of]]
+
+    def _page_maxima(self, values: np.ndarray) -> np.ndarray:
+        return values[self._best_blocks(values)]
+
+    def _sums_by(self, elements: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For every block, the sum over the blocks of its page that lie in the same element."""
+        _, groups = np.unique(self._page_of.astype(np.int64) << 32 | elements, return_inverse=True)
+        return np.bincount(groups, values)[groups]
+
 
 def _path_vector(names: frozenset[str], tags: frozenset[str], block_tag: str) -> np.ndarray:
     """Each range of columns has length 1, so that no depth of nesting outweighs the rest."""

@@ -2,12 +2,12 @@
 
 A bidirectional LSTM reads the leaf blocks of a page in order and labels each in the light of all others. It needs no
 labelled pages: it learns from the pages whose authors have marked the article, and from their words in other layouts.
-The marks are hidden in half of the lessons, so that it learns to find the article of a page that has none.
+The marks are missing or hidden in most lessons, so that it learns to find the article of a page that has none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -56,7 +56,7 @@ class BlockLabeller:
         if not lessons:
             return cls(network)
         settings = (random_layout(drawn[seed % len(drawn)]["words"], seed) for seed in range(2 * sample_pages))
-        lessons += _lessons(Pages([leaf_blocks(page) for page in settings]))
+        lessons += _lessons(*zip(*settings))
         return cls(network.trained(_batches(lessons, rng), np.linspace(0.03, 0.002, steps, dtype=np.float32)))
 
     def extract(self, pages: DataFrame, html: str = "html") -> DataFrame:
@@ -97,9 +97,9 @@ def _blocks_of(source: bytes) -> list[Block]:
     return leaf_blocks(source.decode("utf-8-sig", errors="replace"))
 
 
-def _lessons(pages: Pages) -> list[Lesson]:
-    cuts = pages.bounds[1:-1]
-    return list(zip(np.split(pages.vectors(), cuts), np.split(pages.weak_labels().astype(np.float32), cuts)))
+def _lessons(blocks: Sequence[list[Block]], labels: Sequence[list[bool]]) -> list[Lesson]:
+    pages = Pages(blocks)
+    return list(zip(np.split(pages.vectors(), pages.bounds[1:-1]), (np.array(some, np.float32) for some in labels)))
 
 
 def _draw_lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,8 @@ def _draw_lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for ticket, source in zip(batch["ticket"].to_pylist(), arrays.as_bytes(batch["text"])):
             if blocks := _blocks_of(source.as_py()):
-                rng, [(vectors, labels)] = np.random.default_rng(ticket), _lessons(Pages([blocks]))
+                rng, page = np.random.default_rng(ticket), Pages([blocks])
+                vectors, labels = page.vectors(), page.weak_labels().astype(np.float32)
                 start = rng.integers(max(1, len(blocks) - _LESSON_BLOCKS + 1))
                 words = [word for block in blocks for word in block.text.split()]
                 yield pa.record_batch({

@@ -1,18 +1,25 @@
 """Training pages in varied layouts, set with the words of a real page.
 
 A crawl of a few sites shows the labeller few layouts. Setting each sampled page again in a random one teaches it what
-menus, notices, forms and comments look like in general.
+menus, notices, forms and comments look like in general. Which blocks of such a page are the article is known, so its
+markup is free to say little or nothing about that.
 """
 
 from __future__ import annotations
 
 import html
 import random
+import re
 from collections.abc import Sequence
 
-# In these parts, {label} takes a word or two, {line} a short sentence, {prose} a paragraph and {links} a list of links.
+from modelyard.llm.markup import Block, leaf_blocks
+
+# In these parts, {label} takes a word or two, {title} a few, {line} a short sentence, {prose} a paragraph and {links} a
+# list of links. Other parts go where the @ stands.
+_TITLES = (*["<h1>{title}</h1>"] * 4, "<h2>{title}</h2>", "")
+_PARAGRAPH = "<p>{prose}</p>"
 _ARTICLE_PARTS = (
-    *["<p>{prose}</p>"] * 8,
+    *[_PARAGRAPH] * 16,
     "<p>{line}</p>",
     "<p>{label}</p>",
     "<p>{prose} <a>{label}</a> <em>{line}</em></p>",
@@ -20,70 +27,117 @@ _ARTICLE_PARTS = (
     "<div>{prose}</div>",
     "{prose}<br>{prose}<br>",
     "<h2>{label}</h2><p>{prose}</p>",
+    "<h2>{title}</h2><p>{prose}</p>",
+    "<h3>{title}</h3><p>{prose}</p>",
     "<section><h3>{label}</h3><p>{prose}</p></section>",
     "<ul><li>{line}<li>{line}<li>{label}</ul>",
     "<ol><li>{line}<li>{prose}</ol>",
     "<blockquote><p>{prose}</p></blockquote>",
+    "<blockquote>{line}</blockquote>",
     "<pre>{line}</pre>",
     "<table><tr><th>{label}<td>{line}<tr><th>{label}<td>{label}</table>",
 )
 _BEFORE = (
+    '<div class="cookie-notice"><p>{line} {line} <a>{label}</a></p><button>{label}</button></div>',
+    '<div class="alert">{prose}</div>',
     "<header><h1><a>{label}</a></h1><p>{line}</p></header>",
+    "<header><h1><a>{label}</a></h1><h2>{line}</h2></header>",
+    '<div class="masthead"><h1>{label}</h1></div>',
+    '<div class="banner"><b>{label}</b></div>',
     "<nav><ul>{links}</ul></nav>",
-    '<div class="breadcrumb"><a>{label}</a> &gt; <a>{label}</a> &gt; {label}</div>',
-    '<div class="cookie-notice"><p>{line} {line} <a>{label}</a></p><button>{label}</button></div>',
     '<div id="menu"><a>{label}</a> | <a>{label}</a> | <a>{label}</a></div>',
+    '<div class="breadcrumb"><a>{label}</a> &gt; <a>{label}</a> &gt; {label}</div>',
 )
 _ANYWHERE = (
     '<div class="ad">{line}</div>',
     '<div class="promo"><a>{line}</a></div>',
-    '<p class="sponsored">{line}</p>',
+    '<div class="sponsored"><p>{line}</p></div>',
     "<aside><h3>{label}</h3><ul>{links}</ul></aside>",
+    "<aside><h3>{label}</h3><p>{prose}</p></aside>",
+    '<div class="widget"><h4>{label}</h4><p>{prose}</p></div>',
     '<div class="sidebar"><h2>{label}</h2><p>{prose}</p><ul>{links}</ul></div>',
     "<form><p>{line}</p><label>{label}</label><input><button>{label}</button></form>",
 )
-_COMMENT = '<div class="comment"><div><a>{label}</a></div><p>{prose}</p></div>'
+# Each is a list, and the entry that it repeats.
+_LISTS = (
+    ('<section id="comments"><h3>{label}</h3>@</section>', "<div><div><a>{label}</a></div><p>{prose}</p></div>"),
+    ('<section id="comments"><h2>{label}</h2>@</section>', "<article><b>{label}</b><p>{prose}</p></article>"),
+    ('<div id="replies"><h3>{label}</h3><ol>@</ol></div>', "<li><cite>{label}</cite><p>{prose}</p></li>"),
+    ('<div class="comments">@</div>', "<div><span>{label}</span><p>{line}</p></div>"),
+    ('<div class="comments">@</div>', _PARAGRAPH),
+    ('<div class="related"><h3>{label}</h3>@</div>', "<p><a>{line}</a></p>"),
+    ("<div><h2>{label}</h2>@</div>", "<article><h3><a>{title}</a></h3><p>{line}</p></article>"),
+)
 _AFTER = (
-    f'<section id="comments"><h3>{{label}}</h3>{_COMMENT}{_COMMENT}</section>',
-    '<div class="comments"><p>{prose}</p><p>{prose}</p><p>{prose}</p></div>',
-    '<div class="related"><h3>{label}</h3><p><a>{line}</a></p><p><a>{line}</a></p></div>',
     "<div>{line}</div>",
+    "<address>{line}</address>",
     "<footer><ul>{links}</ul><p>&copy; {line}</p></footer>",
     '<div class="footer">&copy; {line}</div>',
 )
-_ARTICLES = (
-    "<article>{}</article>",
-    "<main><div>{}</div></main>",
-    '<div class="post">{}</div>',
-    '<td id="content">{}</td>',
+_HEADS = (*["@"] * 4, '<header class="entry-header">@</header>')
+_BODIES = (*["@"] * 4, "<div>@</div>", '<div class="entry-content">@</div>')
+_ARTICLES = ("<article>@</article>", '<div class="post">@</div>', '<div id="content">@</div>', "<div>@</div>", "@")
+_COLUMNS = ("@", "@", "<div>@</div>", "<main>@</main>")
+# Each is a page, and what it puts around each of its parts.
+_PAGES = (
+    ("@", "@"),
+    ("<html><body>@</body></html>", "@"),
+    ("<html><body><div>@</div></body></html>", "@"),
+    ("<html><body><table>@</table></body></html>", "<tr><td>@</td></tr>"),
 )
-_PAGES = ("{}", "<html><body>{}</body></html>", "<html><body><div>{}</div></body></html>", "<body><table><tr><td>{}")
 
+_NAMING_ATTRIBUTE = re.compile(r' (?:class|id)="[^"]*"')
+_SEMANTIC_TAG = re.compile(r"(?<=[</])(?:article|aside|footer|header|main|nav|section)\b")
+# A noncharacter that tags the article's texts until the page has been cut into blocks.
+_IN_ARTICLE = "\ufdd0"
 
-def random_layout(words: Sequence[str], seed: int) -> str:
-    """A fully marked-up page whose texts are drawn from ``words``, of which there must be at least one."""
-    chance = random.Random(seed)
 
-    def some(parts: Sequence[str], share: float) -> list[str]:
-        return [part for part in parts if chance.random() < share]
+def random_layout(words: Sequence[str], seed: int) -> tuple[list[Block], list[bool]]:
+    """The blocks of a page whose texts are drawn from one or more ``words``, and which of them are the article."""
+    blocks = leaf_blocks(_Composer(words, seed).page())
+    untagged = [block._replace(text=block.text.replace(_IN_ARTICLE, "")) for block in blocks]
+    return untagged, [_IN_ARTICLE in block.text for block in blocks]
 
-    body = chance.choices(_ARTICLE_PARTS, k=chance.randint(1, 10)) + some(_ANYWHERE, 0.08)
-    chance.shuffle(body)
-    article = chance.choice(_ARTICLES).format("".join(some(["<h1>{line}</h1>"], 0.8) + body))
-    parts = [*some(_BEFORE, 0.4), *some(_ANYWHERE, 0.15), article, *some(_ANYWHERE, 0.15), *some(_AFTER, 0.3)]
-    return chance.choice(_PAGES).format("".join(parts)).format_map(_Fillers(words, chance))
 
+class _Composer:
+    """Puts one page together, and gives new text for every placeholder. All, some or none of its parts are named."""
 
-class _Fillers:
-    """New text for every placeholder."""
+    _WORD_COUNTS = {"label": (1, 3), "title": (2, 12), "line": (4, 14), "prose": (10, 90)}
 
-    _WORD_COUNTS = {"label": (1, 3), "line": (4, 14), "prose": (10, 90)}
-
-    def __init__(self, words: Sequence[str], chance: random.Random) -> None:
-        self._words, self._chance = words, chance
+    def __init__(self, words: Sequence[str], seed: int) -> None:
+        self._words, self._chance = words, random.Random(seed)
+        self._nameless_share = self._chance.choice([0, 0.3, 1])
 
     def __getitem__(self, kind: str) -> str:
         if kind == "links":
             return "".join(f"<li><a>{self['label']}</a>" for _ in range(self._chance.randint(2, 6)))
         text = " ".join(self._chance.choices(self._words, k=self._chance.randint(*self._WORD_COUNTS[kind])))
-        return html.escape(text + "." if kind != "label" and self._chance.random() < 0.8 else text)
+        return html.escape(text + "." if kind in ("line", "prose") and self._chance.random() < 0.8 else text)
+
+    def page(self) -> str:
+        lists = [whole.replace("@", entry * self._chance.randint(1, 4)) for whole, entry in _LISTS]
+        column = self._wrap(_COLUMNS, *self._some(_ANYWHERE, 0.04), self._article(), *self._some(lists, 0.1))
+        before = self._some(_BEFORE, 0.25) + self._some(_ANYWHERE, 0.08)
+        after = self._some(_ANYWHERE, 0.1) + self._some(_AFTER, 0.3)
+        page, cell = self._chance.choice(_PAGES)
+        cells = (cell.replace("@", part) for part in [*before, column, *after])
+        return page.replace("@", "".join(cells)).format_map(self)
+
+    def _article(self) -> str:
+        chance = self._chance
+        parts = [chance.choice(_TITLES), _PARAGRAPH, *chance.choices(_ARTICLE_PARTS, k=chance.randint(0, 9))]
+        title, *body = (part.replace("{", _IN_ARTICLE + "{") for part in parts)
+        body += [part for part in _ANYWHERE if chance.random() < 0.05]
+        chance.shuffle(body)
+        return self._wrap(_ARTICLES, self._wrap(_HEADS, title), self._wrap(_BODIES, *body))
+
+    def _some(self, parts: Sequence[str], share: float) -> list[str]:
+        return [self._maybe_nameless(part) for part in parts if self._chance.random() < share]
+
+    def _wrap(self, wrappers: Sequence[str], *parts: str) -> str:
+        return self._maybe_nameless(self._chance.choice(wrappers)).replace("@", "".join(parts))
+
+    def _maybe_nameless(self, part: str) -> str:
+        if self._chance.random() >= self._nameless_share:
+            return part
+        return _SEMANTIC_TAG.sub("div", _NAMING_ATTRIBUTE.sub("", part))

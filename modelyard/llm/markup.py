@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -28,7 +29,8 @@ _SIBLINGS = {
 }
 
 # Tags, and words in classes, ids and roles, by which authors mark the article and what surrounds it.
-_ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
+_ARTICLE_WORDS = frozenset("article entry post prose story".split())
+_CONTENT_WORDS = frozenset("content main".split())
 _CLUTTER_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 _CLUTTER_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -37,6 +39,11 @@ _CLUTTER_WORDS = frozenset(
     "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CLUTTER_NAMES = _CLUTTER_TAGS | _CLUTTER_WORDS
+# Words for places and boxes that are joined to these without a separator, as in "topnav" and "commentlist".
+_AFFIX = re.compile(r"^(?:global|left|main|page|right|site|sub|top)(?=.)|(?<=.)(?:area|bar|box|list|slot|unit|wrap)$")
+
+PARAGRAPH_CHARS = 200
+_MAX_WRAPPERS = 16
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -51,7 +58,7 @@ _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for
 
 
 class Zone(IntEnum):
-    """What the markup says about a block. ``CONTENT`` is a mere class name, ``ARTICLE`` an element meant for it."""
+    """What the markup says about a block. ``CONTENT`` is the page's main area, which may hold more than the article."""
 
     UNMARKED = 0
     CONTENT = 1
@@ -60,7 +67,11 @@ class Zone(IntEnum):
 
 
 class Path(NamedTuple):
-    """An open element, and what it and those around it say. In ``tags``, semantic containers count as ``div``."""
+    """An open element, and what it and those around it say. In ``tags``, semantic containers count as ``div``.
+
+    Elements are known by their position in the page: the innermost ``container``, the outermost ``article``, and those
+    that are marked as ``clutter``.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -70,19 +81,49 @@ class Path(NamedTuple):
     hidden: bool = False
     depth: int = 0
     container: int = 0
+    container_depth: int = 0
+    article: int = 0
+    clutter: tuple[int, ...] = ()
 
 
 class Block(NamedTuple):
-    """Decoded text with single spaces, the share of it that lies in links, and the outermost path that it touches."""
+    """Decoded text with single spaces, the share of it that lies in links, and the outermost path that it touches.
+
+    ``joint`` is the depth of the innermost element that also holds the block before it.
+    """
 
     text: str
     link_share: float
     path: Path
+    joint: int
+
+    @property
+    def unlinked_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Any string is a page: unclosed, stray and unknown tags are tolerated."""
-    reader, position = _Reader(), 0
+    blocks = _read(page, ())
+    return _read(page, wrappers) if (wrappers := _wrappers(blocks)) else blocks
+
+
+def _wrappers(blocks: list[Block]) -> set[int]:
+    """Elements that are marked as clutter, but hold a title and more text than lies outside all clutter.
+
+    Such are a column named after the sidebar next to it, a page builder's widget, and a menu that is never closed.
+    """
+    titled = {element for block in blocks if block.path.block_tag == "h1" for element in block.path.clutter}
+    if not titled:
+        return titled
+    held, free = Counter(), sum(block.unlinked_chars for block in blocks if block.path.zone != Zone.CLUTTER)
+    for block in blocks:
+        held.update(dict.fromkeys(block.path.clutter, block.unlinked_chars))
+    return {element for element in titled if held[element] > max(free, PARAGRAPH_CHARS)}
+
+
+def _read(page: str, wrappers: Collection[int]) -> list[Block]:
+    reader, position = _Reader(wrappers), 0
     while found := _MARKUP.search(page, position):
         if found.start() > position:
             reader.add_text(page[position : found.start()])
@@ -103,8 +144,9 @@ def leaf_blocks(page: str) -> list[Block]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int]) -> None:
         self.blocks: list[Block] = []
+        self._wrappers, self._joint = wrappers, 0
         self._open, self._open_tags = [Path()], Counter()
         self._pieces: list[tuple[str, int, Path]] = []
 
@@ -119,7 +161,9 @@ class _Reader:
         if text := " ".join("".join([piece for piece, _, _ in pieces]).split()):
             filled = [piece for piece in pieces if piece[0].strip()]
             linked = sum([len(piece) for piece, _, path in filled if "a" in path.tags])
-            self.blocks.append(Block(text, min(1.0, linked / len(text)), min(filled, key=lambda piece: piece[1])[2]))
+            _, _, path = min(filled, key=lambda piece: piece[1])
+            self.blocks.append(Block(text, min(1.0, linked / len(text)), path, self._joint))
+            self._joint = self._open[-1].depth
 
     def open(self, tag: str, attributes: str, position: int) -> None:
         if tag not in _INLINE:
@@ -129,7 +173,7 @@ class _Reader:
             while self._open[-1].block_tag in _SIBLINGS.get(tag, ()):
                 self._pop(self._open[-1].block_tag)
         if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, attributes, position))
+            self._open.append(_enter(self._open[-1], tag, attributes, position, position in self._wrappers))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -142,18 +186,22 @@ class _Reader:
         if count := self._open_tags.get(tag):
             while self._open_tags[tag] == count:
                 self._open_tags[self._open.pop().tag] -= 1
+            self._joint = min(self._joint, self._open[-1].depth)
 
 
-def _enter(parent: Path, tag: str, attributes: str, position: int) -> Path:
+def _enter(parent: Path, tag: str, attributes: str, position: int, is_wrapper: bool) -> Path:
     names, hidden = frozenset(), parent.hidden
     if tag not in ("html", "body") and _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         labels = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
         names = frozenset(word.lower() for word in _NAME_WORD.findall(labels))
+        names |= {_AFFIX.sub("", name) for name in names}
         hidden = hidden or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    zone, plain_tag, inline = _zone(parent, tag, names), tag, tag in _INLINE
+    is_clutter = not is_wrapper and _marks_clutter(parent, tag, names)
+    zone, plain_tag, inline = Zone.CLUTTER if is_clutter else _zone(parent, tag, names), tag, tag in _INLINE
     if tag in _CONTAINERS:
         names, plain_tag = names | {tag}, "div"
+    is_container = plain_tag in ("div", "li", "td")
     return Path(
         tag=tag,
         block_tag=parent.block_tag if inline else plain_tag,
@@ -162,20 +210,29 @@ def _enter(parent: Path, tag: str, attributes: str, position: int) -> Path:
         zone=zone,
         hidden=hidden,
         depth=parent.depth + (not inline),
-        container=position if plain_tag in ("div", "td") else parent.container,
+        container=position if is_container else parent.container,
+        container_depth=parent.depth + 1 if is_container else parent.container_depth,
+        article=position if zone == Zone.ARTICLE != parent.zone else parent.article,
+        clutter=(*parent.clutter, position)[:_MAX_WRAPPERS] if is_clutter else parent.clutter,
     )
 
 
+def _marks_clutter(parent: Path, tag: str, names: frozenset[str]) -> bool:
+    if tag == "main":
+        return False
+    if tag in _CLUTTER_TAGS or names & _CLUTTER_WORDS:
+        return True
+    return (tag == "header" or "header" in names) and parent.zone == Zone.UNMARKED and not names & _ARTICLE_WORDS
+
+
 def _zone(parent: Path, tag: str, names: frozenset[str]) -> Zone:
     """Clutter is inherited, since comments and teasers are articles too. Some sites wrap the whole page in a form."""
-    if tag == "main":
-        return Zone.ARTICLE
-    page_header = (tag == "header" or "header" in names) and parent.zone != Zone.ARTICLE and not names & _ARTICLE_WORDS
-    if tag in _CLUTTER_TAGS or page_header or names & _CLUTTER_WORDS:
-        return Zone.CLUTTER
-    if tag == "article" and (parent.zone != Zone.CLUTTER or parent.names & _CLUTTER_NAMES == {"form"}):
-        return Zone.ARTICLE
-    return Zone.CONTENT if parent.zone == Zone.UNMARKED and names & _ARTICLE_WORDS else parent.zone
+    around = parent.zone
+    if around == Zone.CLUTTER and (tag == "main" or tag == "article" and parent.names & _CLUTTER_NAMES == {"form"}):
+        around = Zone.UNMARKED
+    if tag == "article" or names & _ARTICLE_WORDS:
+        return max(around, Zone.ARTICLE)
+    return max(around, Zone.CONTENT) if tag == "main" or names & _CONTENT_WORDS else around
 
 
 def _unescape(raw: str) -> str:

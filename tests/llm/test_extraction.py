@@ -7,9 +7,10 @@ import pytest
 from modelyard.llm.corpus import read_pages
 from modelyard.llm.extraction import BlockLabeller
 from modelyard.llm.jobs import page_main_text
-from modelyard.llm.markup import leaf_blocks
+from modelyard.llm.markup import Zone, leaf_blocks
 from modelyard.llm.recurrent import BiLstm
 from tests.llm.corpora import bag, by_id, documents, prose, with_clashing_columns
+from tests.llm.sites import MARKED_SITES, UNMARKED_SITES, site_page
 
 ARTICLE = [prose(6, 0), *(prose(60, seed) + "." for seed in (1, 2, 3))]
 BODY = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>".format(*ARTICLE)
@@ -51,6 +52,34 @@ def test_a_page_without_any_marks(spark, labeller):
     assert extract(spark, labeller, [page]) == ["\n".join(ARTICLE)]
 
 
+@pytest.mark.parametrize("site", MARKED_SITES)
+def test_marked_layouts_are_extracted_exactly(spark, labeller, site):
+    pages, articles = zip(*(site_page(site, seed) for seed in range(20)))
+    assert extract(spark, labeller, pages) == list(articles)
+
+
+@pytest.mark.parametrize("site", UNMARKED_SITES)
+def test_unmarked_layouts_keep_their_articles_and_little_else(spark, labeller, site):
+    pages, articles = zip(*(site_page(site, seed) for seed in range(20)))
+    found, wanted = (set("\n".join(texts).split("\n")) for texts in (extract(spark, labeller, pages), articles))
+    assert wanted <= found
+    assert sum(map(len, found - wanted)) < 0.05 * sum(map(len, wanted))
+
+
+def test_only_clutter_around_the_title_and_most_text_is_a_wrapper():
+    def zones(page):
+        return [block.path.zone for block in leaf_blocks(page)]
+
+    assert zones(f"<div class=sidebar-left>{BODY}<aside>more") == [Zone.UNMARKED] * 4 + [Zone.CLUTTER]
+    assert zones(f"<article>{BODY * 2}</article><aside>{BODY}") == [Zone.ARTICLE] * 8 + [Zone.CLUTTER] * 4
+    assert zones(f"<article>short</article><div id=comments><article>{ARTICLE[1]}") == [Zone.ARTICLE, Zone.CLUTTER]
+
+
+def test_a_block_knows_where_it_branches_off():
+    blocks = leaf_blocks("<div><div><p>a<p>b</div><p>c<br>d</div><p>e")
+    assert [block.joint for block in blocks] == [0, 2, 1, 2, 0]
+
+
 def test_odd_pages(spark, labeller):
     lines = [prose(1 + n % 30, n) for n in range(6000)]
     long = f"<nav><ul>{LINKS}</ul></nav><article><p>{'<p>'.join(lines)}</article><footer>end</footer>"
