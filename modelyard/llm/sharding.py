@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from modelyard.functions import quoted
 from modelyard.llm.corpus import unnest, unused_names
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import add_rank, add_row_number, random_order, running_sum, sampled_order
-from modelyard.storage import materialize
+from modelyard.session import concurrently
+from modelyard.storage import Folder, materialize
 
 # A level's splits, at most one for two shards, are broadcast.
 MAX_SHARDS = 1 << 20
@@ -44,7 +46,8 @@ class Space:
             return Lookup.of(add_rank(values, ["value"], output="rank"))
 
         named = [name for name in dimensions if not isinstance(df.schema[name].dataType, NumericType)]
-        return cls(dimensions, keys, {name: ranks(name) for name in named})
+        lookups = concurrently(df.sparkSession, [partial(ranks, name) for name in named])
+        return cls(dimensions, keys, dict(zip(named, lookups)))
 
     def locate(self, df: DataFrame, cargo: Column) -> DataFrame:
         """Rows of ``cargo``, the coordinates ``place``, and a ``ticket`` that tells rows in the same place apart."""
@@ -93,10 +96,15 @@ class ShardTree:
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"the number of shards must be between 1 and {MAX_SHARDS}, not {shards}")
 
-        nodes, levels = _at_root(points, shards), []
-        for _ in range((shards - 1).bit_length()):
-            levels.append(materialize(_weighted_medians(nodes.where("span > 1"), full_widths, rows)))
-            nodes = _descend(nodes, levels[-1])
+        # Axes and splits are written as tables. A checkpoint would inherit Spark's size estimate, whose digits
+        # multiply with every level until planning stalls.
+        steps, nodes, levels = Folder.for_job(df.sparkSession, "shard_tree"), _at_root(points, shards), []
+        for level in range((shards - 1).bit_length()):
+            nodes = nodes.where("span > 1")
+            axes = steps.write(f"axes-{level}", _widest_axes(nodes, full_widths))
+            nodes = materialize(nodes.join(F.broadcast(axes), "shard"))
+            levels.append(steps.write(f"splits-{level}", _weighted_medians(nodes, rows)))
+            nodes = _descend(nodes.drop("axis"), levels[-1])
         return cls(space, shards, levels)
 
     def assign(self, df: DataFrame) -> DataFrame:
@@ -139,12 +147,14 @@ def _widths(dimensions: int) -> list[Column]:
     return [F.coalesce(F.max(value) - F.min(value), F.lit(0.0)) for value in finite]
 
 
-def _weighted_medians(nodes: DataFrame, full_widths: Sequence[float], rows: int) -> DataFrame:
-    """For each node: the ``axis`` to split, the ``median`` point on it, and whether that point goes up."""
+def _widest_axes(nodes: DataFrame, full_widths: Sequence[float]) -> DataFrame:
     shares = F.array(*(width / (full or 1.0) for width, full in zip(_widths(len(full_widths)), full_widths)))
-    axes = nodes.groupBy("shard").agg((F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("axis"))
-    points = nodes.join(F.broadcast(axes), "shard").selectExpr("shard", "span", "axis", "weight", f"{_POINT} AS point")
-    points, node = materialize(points), ["shard", "span"]
+    return nodes.groupBy("shard").agg((F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("axis"))
+
+
+def _weighted_medians(nodes: DataFrame, rows: int) -> DataFrame:
+    """For each node: its ``axis``, the ``median`` point on it, and whether that point goes up."""
+    points, node = nodes.selectExpr("shard", "span", "axis", "weight", f"{_POINT} AS point"), ["shard", "span"]
     holds_median = f"{{low}} <= {_HALF} AND {_HALF} < {{high}}"
     summed = running_sum(points, "weight", sampled_order(points, ["point"], node, rows), node, holds_median)
     medians = summed.where(holds_median.format(low="sum_before", high="sum_before + weight", total="sum_of_group"))

@@ -41,6 +41,13 @@ def test_the_widest_dimension_is_split_at_its_weighted_median(spark):
     assert by_id(placed, "shard") == {n: 2 * (n % 8 >= 2) + (n // 8 >= 4) for n in range(64)}
 
 
+def test_size_estimates_do_not_grow_with_the_depth(spark):
+    rows = spark.range(64).selectExpr("id AS doc_id", "1 AS size")
+    deepest = ShardTree.fit(rows, "size", ["doc_id"], shards=8).levels[-1]
+    assert deepest.count() == 4
+    assert deepest._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
+
+
 def test_a_crowded_value_is_split_and_written_in_slot_order(spark, out, as_if_huge):
     rows = spark.range(900).selectExpr("id AS doc_id", "IF(id % 9 = 0, NULL, 'hot') AS source", "1 AS size")
     tree = ShardTree.fit(rows, "size", ["source"], shards=3)
