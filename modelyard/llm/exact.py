@@ -1,8 +1,8 @@
 """Exact duplicates, found with Spark's own functions only.
 
 Rows are shuffled once, by a 128-bit hash of their content. Within a hash they are grouped by the content itself, so a
-collision can't merge different texts. A group that would crowd a task is spread over several by a salt; who stays in
-it is settled beforehand, from one pre-aggregated row per salt.
+collision can't merge different texts. A group whose rows or bytes would crowd a task is spread over several by a salt;
+who stays in it is settled beforehand, from one pre-aggregated row per salt.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from modelyard.storage import materialize_measured
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 _MIN_ROWS_PER_SALT = 64
+_MIN_BYTES_PER_SALT = 1 << 20
 
 
 def without_white_space(text: Column) -> Column:
@@ -55,7 +56,7 @@ def mark_exact_duplicates(
     )
 
     rows = docs.withColumn(hashed, fingerprint(content))
-    crowded, any_crowded = _crowded_hashes(rows, hashed, salts)
+    crowded, any_crowded = _crowded_hashes(rows, hashed, F.octet_length(original), salts)
     rows = rows.join(F.broadcast(crowded), hashed, "left")
     rows = rows.withColumn(salt, F.pmod(F.xxhash64(doc_id), F.col(salts)))
 
@@ -80,11 +81,14 @@ def mark_exact_duplicates(
     return marked.withColumns(results).drop(hashed, salts, salt, local, outcome)
 
 
-def _crowded_hashes(rows: DataFrame, hashed: str, salts: str) -> tuple[DataFrame, int]:
-    """The hashes that fill over half a partition, with a number of salts. In all there are under four per partition."""
-    rows_per_salt = max(_MIN_ROWS_PER_SALT, rows.count() / (2 * shuffle_partitions(rows.sparkSession)))
-    sizes = rows.groupBy(hashed).agg(F.ceil(F.count("*") / rows_per_salt).alias(salts))
-    return materialize_measured(sizes.where(F.col(salts) > 1))
+def _crowded_hashes(rows: DataFrame, hashed: str, size: Column, salts: str) -> tuple[DataFrame, int]:
+    """The hashes that fill over half a partition, with numbers of salts that add up to under eight per partition."""
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(size)).first()
+    by_rows = F.count("*") / max(_MIN_ROWS_PER_SALT, n_rows / halves)
+    by_bytes = F.sum(size) / max(_MIN_BYTES_PER_SALT, (n_bytes or 0) / halves)
+    loads = rows.groupBy(hashed).agg(F.ceil(F.greatest(by_rows, by_bytes)).alias(salts))
+    return materialize_measured(loads.where(F.col(salts) > 1))
 
 
 def _settle_crowded(rows: DataFrame) -> DataFrame:

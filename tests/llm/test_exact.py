@@ -9,6 +9,7 @@ from modelyard.llm.jobs import EXACT_DUPLICATES_SQL, exact_duplicates
 from tests.llm.corpora import ODD_TEXTS, bag, by_id, documents, with_clashing_columns, words_of
 
 RESULTS = ["keep_id", "group_size", "kept"]
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def plain_groups(texts):
@@ -42,6 +43,18 @@ def test_crowded_groups_and_collisions(spark, fingerprint):
     assert by_id(marked, *RESULTS) == plain_groups(texts)
 
 
+def test_a_few_long_copies_are_spread_over_tasks(spark):
+    texts = {n: "long " * 60_000 if n < 40 else f"short{n}" for n in range(3000)}
+    spark.conf.set(COALESCING, "false")
+    try:
+        marked = mark_exact_duplicates(documents(spark, texts.items())).withColumn("task", F.spark_partition_id())
+        found = by_id(marked, *RESULTS, "task")
+    finally:
+        spark.conf.unset(COALESCING)
+    assert {doc_id: row[:-1] for doc_id, row in found.items()} == plain_groups(texts)
+    assert len({found[doc_id][-1] for doc_id in range(40)}) > 3
+
+
 @pytest.mark.parametrize("copies", [2, 500])
 def test_null_ids_and_repeated_rows(spark, copies):
     docs = documents(spark, [(None, "a"), (5, "a"), (None, "b")] * copies)
