@@ -212,7 +212,8 @@ def _prefixes(sets: TokenSets, leader_of: np.ndarray, percent: int) -> pa.Array:
     reach = (100 + percent) * rest // percent - sizes
     keys = {"leader": leader_of[set_of], "token": sets.tokens, "early": reach >= sizes}
     entries = pa.table(keys | {"size": sizes, "reach": reach}).filter(100 * rest >= percent * sizes)
-    union = entries.group_by(list(keys), use_threads=False).aggregate([("size", "min"), ("reach", "max")]).sort_by("leader")
+    by_token = entries.group_by(list(keys), use_threads=False)
+    union = by_token.aggregate([("size", "min"), ("reach", "max")]).sort_by("leader")
     bounds = np.searchsorted(union["leader"].to_numpy(), np.arange(len(leader_of) + 1)).astype(np.int32)
     fields = [union[name].combine_chunks() for name in ("token", "early", "size_min", "reach_max")]
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["token", "early", "size", "reach"]))
