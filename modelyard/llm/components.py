@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame, links_per_task: int = 500_000) -> Loo
     steps, merges = Folder.for_job(edges.sparkSession, "components"), []
     edges = steps.write("edges-0", edges.toDF("a", "b").where("a != b"))
     while tasks := math.ceil(edges.count() / links_per_task):
-        stars = materialize(edges.repartition(tasks).mapInArrow(_local_stars, "a long, b long"))
-        merges.append(merge := Lookup.of(_first_neighbours(stars, len(merges)).coalesce(tasks)))
-        edges = steps.write(f"edges-{len(merges)}", relabel(relabel(stars, "a", merge), "b", merge).where("a != b"))
+        folded = materialize(edges.repartition(tasks).mapInArrow(_local_stars, "a long, b long"))
+        merges.append(merge := Lookup.of(_first_neighbours(folded, len(merges)).coalesce(tasks)))
+        edges = steps.write(f"edges-{len(merges)}", relabel(relabel(folded, "a", merge), "b", merge).where("a != b"))
     return _smallest_ids(merges) if merges else Lookup(edges.toDF("node", "component").limit(0), is_small=True)
 
 
@@ -37,6 +37,19 @@ def relabel(df: DataFrame, column: str, components: Lookup) -> DataFrame:
     return renamed.attach(df, [column]).withColumn(column, F.coalesce("_component", column)).select(*df.columns)
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Replace some links by one from every node to the smallest that it reaches by them."""
+    nodes, ends = np.unique([a, b], return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        ends = roots[ends]
+    leaves = nodes != nodes[roots]
+    return pa.record_batch({"a": nodes[roots[leaves]], "b": nodes[leaves]})
+
+
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = [
         F.struct((F.xxhash64(end, F.lit(step)) if step % 2 else F.col(end)).alias("ticket"), F.col(end).alias("id"))
@@ -47,17 +60,8 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every node to the smallest that it reaches by the links of one task."""
     if held := list(batches):
-        nodes, ends = np.unique([end.to_numpy() for end in pa.Table.from_batches(held).columns], return_inverse=True)
-        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != (higher := roots[roots])).any():
-                roots = higher
-            ends = roots[ends]
-        leaves = nodes != nodes[roots]
-        yield pa.record_batch({"a": nodes[roots[leaves]], "b": nodes[leaves]})
+        yield stars(*(end.to_numpy() for end in pa.Table.from_batches(held).columns))
 
 
 def _smallest_ids(merges: list[Lookup]) -> Lookup:
