@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import bpe
 from modelyard.llm.backoff import score_corpus
+from modelyard.llm.collocations import Collocations
 from modelyard.llm.corpus import read_documents, read_pages, text_or_empty
 from modelyard.llm.exact import mark_exact_duplicates, without_white_space
 from modelyard.llm.extraction import BlockLabeller
 from modelyard.llm.jaccard import JaccardJoin
 from modelyard.llm.languages import LanguageModel
+from modelyard.llm.manifest import MerkleManifest, proof_digest
 from modelyard.llm.packing import cut_pieces, pack
 from modelyard.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, Cascade
 from modelyard.llm.sharding import ShardTree
+from modelyard.llm.simhash import SimHash
 from modelyard.llm.substrings import remove_repeated_passages
 from modelyard.llm.tokens import ID_TYPE, tokenize
-from modelyard.storage import materialize
+from modelyard.storage import Folder, materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -116,3 +119,21 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints of three-word shingles differ in at most three bits."""
+    grouped = SimHash().components(read_documents(spark, data_dir, spread=True))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the Merkle ``manifest`` of the documents, with a proof for each; return it with digests of the proofs."""
+    manifest = MerkleManifest().build(read_documents(spark, data_dir))
+    stored = Folder.for_job(spark, "document_manifest", out_dir).write("manifest", manifest)
+    return stored.withColumn("proof_sha256", proof_digest(F.col("proof"))).drop("proof")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str, limit: int = 2000) -> DataFrame:
+    """List each language's most cohesive phrases of two or three words, with the counts behind their scores."""
+    return Collocations().strongest(read_documents(spark, data_dir, spread=True), limit)
