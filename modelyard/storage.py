@@ -1,11 +1,12 @@
 """Where jobs keep intermediate results and write their outputs.
 
 Everything goes to storage that outlives an executor. Nothing is ever deleted: a job that is pointed at its own
-earlier results fails, unless it is made to be repeated, and then it sets the earlier ones aside.
+earlier results fails, unless it is made to be repeated, and then it adds a new version of them.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
 import uuid
@@ -23,6 +24,8 @@ from modelyard.session import concurrently
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CHOOSING_FOLDER = threading.Lock()
+_VERSIONS = "_versions"
+_COMMITTED = ".committed"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,25 +84,19 @@ class Folder:
         return Folder(self.spark, instead or self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A plain table, or the current version of a published one."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        # Parts that were published on their own have partition folders below different parents.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*Versions(self.child(name)).current())
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Write a new table and return it as stored, so that later steps don't compute it again."""
-        df.write.parquet(self.path(name))
-        return self.read(name, df.schema)
-
-    def publish(self, name: str, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill a new folder, and only then make that folder ``name``, as a whole.
+        df.write.partitionBy(*by).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-        A failed write leaves the earlier ``name`` in place. After a good one, it is kept beside the new one as
-        ``_replaced-...``, which readers skip because of the underscore.
-        """
-        parent, version = self.path(name).rpartition("/")[0], uuid.uuid4().hex[:12]
-        write(f"{parent}/_incoming-{version}")
-        if self.exists(name):
-            self._rename(self.path(name), f"{parent}/_replaced-{version}")
-        self._rename(f"{parent}/_incoming-{version}", self.path(name))
+    def publish(self, name: str, write: Callable[[str], object]) -> str:
+        """Add a version of ``name``; see :meth:`Versions.publish`."""
+        return Versions(self.child(name)).publish(write)
 
     def replace(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Publish a table, divided ``by`` some columns, so that repeating the write adds no rows; and return it."""
@@ -132,15 +129,78 @@ class Folder:
         system, path = self._locate(self.path(pattern))
         return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
+    def is_folder(self) -> bool:
+        system, path = self._locate(self.root)
+        return system.isDirectory(path)
+
     def size_in_bytes(self, name: str) -> int:
-        system, path = self._locate(self.path(name))
-        return system.getContentSummary(path).getLength()
+        located = map(self._locate, Versions(self.child(name)).current())
+        return sum(system.getContentSummary(path).getLength() for system, path in located)
 
-    def _rename(self, old: str, new: str) -> None:
-        system, path = self._locate(old)
-        if not system.rename(path, self._locate(new)[1]):
-            raise OSError(f"could not rename {old} to {new}")
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Write a small new file. Fails if it exists."""
+        system, path = self._locate(self.path(name))
+        stream = system.create(path, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Write a small note, which appears whole or not at all."""
+        self.create(draft := f"_incoming-{uuid.uuid4().hex[:12]}", json.dumps(value, indent=1).encode())
+        self.move(draft, name)
+
+    def read_json(self, name: str) -> Any:
+        if not self.exists(name):
+            raise FileNotFoundError(f"no {name} in {self.root}")
+        system, path = self._locate(self.path(name))
+        stream = system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def move(self, old: str, new: str) -> None:
+        """Rename a file or folder. Fails if the new name is taken."""
+        (system, source), (_, target) = self._locate(self.path(old)), self._locate(self.path(new))
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(source, target):
+            raise OSError(f"could not rename {old} to {new} in {self.root}")
 
     def _locate(self, location: str) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@dataclass(frozen=True)
+class Versions:
+    """An output that is replaced as a whole, on any file system or object store.
+
+    Each version is written once, to a numbered folder of its own below ``_versions``, and is never moved. It counts
+    from the moment that one empty marker file stands beside it. So whenever a writer fails, a reader finds the old
+    version or the new one, and a reader who has begun is never disturbed. Of two writers at once, one wins whole.
+    """
+
+    folder: Folder
+
+    def publish(self, write: Callable[[str], object]) -> str:
+        """Have ``write`` fill a new folder, commit that as the current version, and return its path."""
+        numbers = (int(path.rpartition("/")[2].partition("-")[0]) for path in self.history())
+        version = f"{_VERSIONS}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        write(self.folder.path(version))
+        self.folder.create(version + _COMMITTED)
+        return self.folder.path(version)
+
+    def history(self) -> list[str]:
+        """The paths of all committed versions, oldest first."""
+        return sorted(marker.removesuffix(_COMMITTED) for marker in self.folder.find(f"{_VERSIONS}/*{_COMMITTED}"))
+
+    def current(self) -> list[str]:
+        """The paths to read: the latest version, that of each ``column=value`` part, or else the plain path itself."""
+        if not self.folder.is_folder():
+            return [self.folder.root]
+        versions = self.history() or Versions(self.folder.child("*=*")).history()
+        if not versions and self.folder.exists(_VERSIONS) and not self.folder.find("[^_.]*"):
+            raise FileNotFoundError(f"no version of {self.folder.root} has been committed")
+        return list({path.rpartition("/")[0]: path for path in versions}.values()) or [self.folder.root]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -10,18 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from modelyard.storage import Folder, small_table
+from modelyard.storage import Folder, Versions, small_table
 
 BATCH_ID = "batch_id"
 FILES_PER_BATCH = 1000
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int,
+    file_format: str = "parquet",
+    nested: bool = False,
 ) -> DataFrame:
-    """The files that arrive in a folder, oldest first, or without a limit all at once. CSV files need a header."""
-    reader = spark.readStream.schema(schema).format(file_format).options(header=True, escape='"')
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(path)
+    """The files that arrive in a folder or, if ``nested``, anywhere below it, oldest first. CSV files need a header."""
+    options = {"header": True, "escape": '"', "maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": nested}
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def for_each_batch(
@@ -57,16 +63,21 @@ class BatchTable:
         self.folder.publish(f"{self.name}/{BATCH_ID}={batch_id}", rows.write.parquet)
 
     def batch_ids(self) -> list[int]:
-        return [int(path.rpartition("=")[2]) for path in self.folder.find(f"{self.name}/{BATCH_ID}=*")]
+        return list(self._paths("*"))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones without listing the others."""
         spark, root, schema = self.folder.spark, self.folder.path(self.name), f"{self.schema}, {BATCH_ID} long"
-        paths = [f"{root}/{BATCH_ID}={batch}" for batch in (self.batch_ids() if batches is None else batches)]
+        paths = self._paths("*").values() if batches is None else [self._paths(batch)[batch] for batch in batches]
         if not paths:
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
+    def _paths(self, pattern: int | str) -> dict[int, str]:
+        """The current version of each committed batch whose number matches."""
+        versions = Versions(self.folder.child(f"{self.name}/{BATCH_ID}={pattern}")).history()
+        return {int(re.findall(rf"/{BATCH_ID}=(\d+)/", path)[-1]): path for path in versions}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
