@@ -9,7 +9,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 from typing import Any
 
@@ -74,11 +74,13 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
-    """An option for a plain type, an optional one, or a sequence of one."""
+    """An option for a plain type, an optional one, a sequence of one, or a mapping of texts."""
     kind = (typing.get_args(annotation) or [annotation])[0]
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind, "metavar": kind.__name__}
     if typing.get_origin(annotation) is Sequence:
         parsing["nargs"] = "+"
+    elif typing.get_origin(annotation) is Mapping:
+        parsing = {"type": lambda pair: pair.rpartition("=")[::2], "nargs": "*", "metavar": "FROM=TO"}
     flag = "--" + name.replace("_", "-")
     command.add_argument(flag, dest=name, default=default, help=f"default: {default}", **parsing)
 
@@ -88,6 +90,8 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _value(parameter: inspect.Parameter, given: dict[str, Any]) -> Any:
+    if isinstance(parameter.default, Mapping):
+        return dict(given[parameter.name])
     if not dataclasses.is_dataclass(parameter.default):
         return given[parameter.name]
     fields = {field: given[f"{parameter.name}.{field}"] for field in vars(parameter.default)}

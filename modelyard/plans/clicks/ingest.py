@@ -63,6 +63,21 @@ def stored_lines(out: Folder) -> DataFrame:
     return union_rows(out.read(table, _STORED_SCHEMA) for table in (LOADED, REJECTED))
 
 
+def header_line(is_test: bool) -> str:
+    return ",".join(StructType.fromDDL(TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA).names)
+
+
+def parse_clicks(lines: DataFrame, is_test: bool) -> DataFrame:
+    """Add the fields of each ``line_text``, and the ``reason`` why it can't be model input, if there is one."""
+    rows = parse_csv_lines(lines, TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA)
+    needed = [*(["click_id"] if is_test else []), *RAW_FEATURES, "click_time"]
+    reasons = [F.when(F.col(MALFORMED), "malformed record")]
+    reasons += [F.when(F.col(name).isNull(), f"missing {name}") for name in needed]
+    if not is_test:
+        reasons.append(F.when(F.col("is_attributed").isin(0, 1), None).otherwise("label is not 0 or 1"))
+    return rows.withColumns({"is_test": F.lit(is_test), "reason": F.coalesce(*reasons)}).drop(MALFORMED)
+
+
 def _delivery_number(out: Folder, path: str) -> int:
     """The number of paths that were first loaded before this one."""
     address = Folder(out.spark, path).address()
@@ -77,21 +92,15 @@ def _delivery_number(out: Folder, path: str) -> int:
 
 
 def _load(out: Folder, path: str, is_test: bool, delivery: int) -> None:
-    schema = TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA
-    lines = read_numbered_lines(out.spark, path, header=",".join(StructType.fromDDL(schema).names))
-    rows = parse_csv_lines(lines.withColumnRenamed("line_no", "row_no"), schema).withColumn("is_test", F.lit(is_test))
+    lines = read_numbered_lines(out.spark, path, header=header_line(is_test)).withColumnRenamed("line_no", "row_no")
+    rows = parse_clicks(lines, is_test)
     if is_test:
         absent = {"attributed_time": "timestamp_ntz", "is_attributed": "int"}
         rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
     else:
         rows = rows.withColumn("click_id", _train_id(delivery))
-    reason = F.coalesce(
-        F.when(F.col(MALFORMED), "malformed record"),
-        *(F.when(F.col(name).isNull(), f"missing {name}") for name in ("click_id", *RAW_FEATURES, "click_time")),
-        F.when(F.col("is_test") | F.col("is_attributed").isin(0, 1), None).otherwise("label is not 0 or 1"),
-    )
     added = {"click_date": F.to_date("click_time"), "line_text": F.expr("IF(reason IS NULL, NULL, line_text)")}
-    rows = materialize(rows.withColumn("reason", reason).withColumns(added).drop(MALFORMED))
+    rows = materialize(rows.withColumns(added))
     tables = {LOADED: rows.where("reason IS NULL").drop("reason", "line_text"), REJECTED: rows.dropna(subset="reason")}
     for table, part in tables.items():
         out.publish(f"{table}/delivery={delivery}", part.write.partitionBy("click_date").parquet)

@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.plans.comments.features import LABELS
-from modelyard.sources.csv_files import read_train_and_test
+from modelyard.sources.csv_files import Headings, read_train_and_test
 from modelyard.sources.tables import SCHEMAS
 from modelyard.storage import Folder
 
+# The usual heading of the id in comment files and templates.
+HEADINGS = {"id": "comment_id"}
+
 
 def ingest_comments(
-    spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None, line_end: str = "\n"
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Load comment CSV files, whose texts span lines, unaltered as the table that the other jobs read."""
-    rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["forum_comments"], LABELS, line_end)
+    rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["forum_comments"], LABELS, line_end, headings)
     return Folder.for_job(spark, "ingest_comments", out_dir).replace("forum_comments.parquet", rows)

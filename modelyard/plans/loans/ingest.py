@@ -1,12 +1,44 @@
-"""A first look at a loan export that comes without a schema."""
+"""Loading loan exports, and a first look at one that comes without a schema."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.operators.reshaping import union_rows
+from modelyard.session import concurrently
+from modelyard.sources.csv_files import Headings, infer_kinds, read_csv, read_csv_text
+from modelyard.sources.tables import SCHEMAS
+from modelyard.storage import Folder
 
-from modelyard.sources.csv_files import infer_kinds, read_csv_text
+# The headings with which loan and region exports are usually delivered.
+HEADINGS = {"id": "loan_id", "use": "loan_use", "date": "loan_date", "region": "region_name"}
 
 
 def inspect_export(spark: SparkSession, path: str, *, line_end: str = "\n") -> DataFrame:
     """Report the kind and the fill of each column of CSV files, judging by every record."""
     return infer_kinds(read_csv_text(spark, path, line_end))
+
+
+def ingest_loans(
+    spark: SparkSession,
+    loans_path: str,
+    regions_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+) -> DataFrame:
+    """Load CSV exports of loans and of lending regions as the two tables that the other jobs read.
+
+    Repeated records and empty ones stay. Loading again replaces both tables. Returns their records, each with its
+    ``table_name``.
+    """
+    out = Folder.for_job(spark, "ingest_loans", out_dir)
+    paths = {"loans": loans_path, "loan_regions": regions_path}
+    # Both headers are checked before either table is replaced.
+    reads = [partial(read_csv, spark, path, SCHEMAS[name], headings=headings) for name, path in paths.items()]
+    writes = [partial(out.replace, f"{name}.parquet", rows) for name, rows in zip(paths, concurrently(spark, reads))]
+    stored = zip(paths, concurrently(spark, writes))
+    return union_rows(table.select(F.lit(name).alias("table_name"), "*") for name, table in stored)

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.sources.csv_files import read_train_and_test
+from modelyard.sources.csv_files import Headings, read_train_and_test
 from modelyard.sources.tables import SCHEMAS
 from modelyard.storage import Folder
 
+# The usual headings of the id in train files, and in test files and templates.
+HEADINGS = {"id": "pair_id", "test_id": "pair_id"}
+
 
 def ingest_pairs(
-    spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None, line_end: str = "\n"
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Load CSV files of question pairs, unaltered, as the table that the other jobs read. Loading again replaces it."""
-    rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["question_pairs"], ["is_duplicate"], line_end)
+    schema = SCHEMAS["question_pairs"]
+    rows = read_train_and_test(spark, train_path, test_path, schema, ["is_duplicate"], line_end, headings)
     return Folder.for_job(spark, "ingest_pairs", out_dir).replace("question_pairs.parquet", rows)

@@ -4,14 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.sources.csv_files import read_train_and_test
+from modelyard.sources.csv_files import Headings, read_train_and_test
 from modelyard.sources.tables import SCHEMAS
 from modelyard.storage import Folder
 
+# The headings with which passenger files are usually delivered.
+HEADINGS = {
+    "PassengerId": "passenger_id",
+    "Survived": "survived",
+    "Pclass": "pclass",
+    "Name": "full_name",
+    "Sex": "sex",
+    "Age": "age",
+    "SibSp": "sibsp",
+    "Parch": "parch",
+    "Ticket": "ticket",
+    "Fare": "fare",
+    "Cabin": "cabin",
+    "Embarked": "embarked",
+}
+
 
 def ingest_passengers(
-    spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None, line_end: str = "\r\n"
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+    line_end: str = "\n",
 ) -> DataFrame:
-    """Load passenger CSV files with Windows line ends and quoted names as the table that the other jobs read."""
-    rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["passengers"], ["survived"], line_end)
+    """Load passenger CSV files, by their headings, as the table that the other jobs read. Loading again replaces it."""
+    rows = read_train_and_test(spark, train_path, test_path, SCHEMAS["passengers"], ["survived"], line_end, headings)
     return Folder.for_job(spark, "ingest_passengers", out_dir).replace("passengers.parquet", rows)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import attach_columns
 from modelyard.operators.reshaping import named
-from modelyard.sources.submissions import write_predictions
+from modelyard.sources.submissions import read_predictions, write_predictions
 from modelyard.storage import Folder
 
 KEY = ("model_id", "example_id")
@@ -28,7 +26,6 @@ def export_submissions(template: DataFrame, scores: DataFrame, out_dir: str, sin
     filled = attach_columns(template, scored.groupBy(*KEY).agg(*named(newest)), KEY)
     # Rebalancing gathers a small model's rows into one file, and still splits a large model over many tasks.
     balanced = filled if single_file else filled.hint("rebalance", "model_id")
-    out, columns = Folder(template.sparkSession, out_dir), ["example_id", *targets]
-    write = partial(write_predictions, balanced, columns=columns, per="model_id", single_file=single_file)
-    out.publish("submissions", write)
-    return out.spark.read.csv(out.path("submissions"), filled.schema, header=True).select(*KEY, *targets)
+    path = Folder(template.sparkSession, out_dir).path("submissions")
+    write_predictions(balanced, path, ["example_id", *targets], per="model_id", single_file=single_file)
+    return read_predictions(template.sparkSession, path, filled.schema).select(*KEY, *targets)

@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.plans.trips.features import TRAIN_ONLY, add_features, is_usable
-from modelyard.sources.csv_files import read_train_and_test
+from modelyard.sources.csv_files import Headings, read_train_and_test
 from modelyard.sources.tables import SCHEMAS
 from modelyard.storage import Folder
 
+# The usual heading of the id in trip files.
+HEADINGS = {"id": "trip_id"}
+
 
 def ingest_trips(
-    spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None, line_end: str | None = "\n"
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Load trip CSV files as the table that the other jobs read, marking the trips that are ``usable`` by a model.
 
-    Times stay text, as delivered. Loading again replaces the table. If no field spans lines, an empty ``line_end``
-    lets a large file be read by many tasks.
+    Times stay text, as delivered. Loading again replaces the table.
     """
-    schema, headings = SCHEMAS["taxi_trips"], {"trip_id": "id"}
-    trips = read_train_and_test(spark, train_path, test_path, schema, TRAIN_ONLY, line_end, headings)
+    trips = read_train_and_test(spark, train_path, test_path, SCHEMAS["taxi_trips"], TRAIN_ONLY, line_end, headings)
     marked = add_features(trips).select(*trips.columns, is_usable())
     return Folder.for_job(spark, "ingest_trips", out_dir).replace("taxi_trips.parquet", marked)

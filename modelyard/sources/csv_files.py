@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from modelyard.functions import quoted
+from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import head
 from modelyard.operators.profiles import per_column
 from modelyard.operators.reshaping import union_rows
+from modelyard.session import concurrently
+from modelyard.sources.csv_records import Records, unquoted
+from modelyard.storage import small_table
 
 MALFORMED = "malformed"
 MISSING_MARKERS = ("", "NA")
@@ -21,37 +26,51 @@ NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+Headings = Mapping[str, str]
+"""For headings that aren't their column's name, that name. Any other name, such as an empty one, skips a heading."""
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     *,
-    line_end: str | None = None,
+    headings: Headings | None = None,
+    line_end: str = "\n",
     missing: Sequence[str] = MISSING_MARKERS,
     verbatim: Sequence[str] = (),
+    row_no: str | None = None,
 ) -> DataFrame:
     """Read typed records. Without a ``schema``, the types are those that :func:`infer_kinds` finds.
 
-    Give ``line_end`` if quoted fields may span lines: line breaks inside them then survive unaltered, but each
-    file is read by one task, so deliver many files. Without it, files are split freely at any line end.
+    Quoted fields may span lines and keep every character, and one large file is still read by many tasks. Each file's
+    columns are found by its own header, in any order, and columns that aren't asked for are skipped.
 
-    A header that contradicts the schema is an error. So is a record of the wrong width or with a field that
-    isn't of its type. Text columns in ``verbatim``, such as ids, are never missing, whatever they hold.
+    A column that a file lacks is an error. So is a record of the wrong width or with a field that isn't of its type.
+    Text columns in ``verbatim``, such as ids, are never missing, whatever they hold. ``row_no`` names a column for
+    each record's place, from 1, with the files in the order of their names.
     """
+    records = Records.read(spark, path, line_end)
     if schema is None:
-        found = infer_kinds(read_csv_text(spark, path, line_end), missing).orderBy("column_no").collect()
+        found = infer_kinds(_all_columns(records, headings), missing).orderBy("column_no").collect()
         types = {"integer": "long", "float": "double", "other": "string"}
         schema = StructType([StructField(row.column_name, DataType.fromDDL(types[row.kind])) for row in found])
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    raw = _reader(spark, line_end).schema(_as_text(fields.names)).csv(path, mode="FAILFAST", enforceSchema=False)
 
     def typed(field: StructField) -> Column:
         text = F.col(quoted(field.name))
-        value = F.coalesce(text, F.lit("")) if field.name in verbatim else _unless_missing(text, missing)
-        return value.cast(field.dataType).alias(field.name)
+        return (text if field.name in verbatim else _unless_missing(text, ["", *missing])).cast(field.dataType)
+
+    return _columns(records, fields.names, headings, row_no).withColumns({field.name: typed(field) for field in fields})
 
-    return raw.select(*map(typed, fields))
+
+def find_columns(header: Sequence[str], names: Sequence[str], headings: Headings | None, file: str) -> list[int]:
+    """The place of each named column in a header. Fails if it has none, or several."""
+    present = _column_names(header, headings)
+    for name in names:
+        if present.count(name) != 1:
+            raise ValueError(f"{file} has {present.count(name) or 'no'} columns for {name}; its header is {header}")
+    return [present.index(name) for name in names]
 
 
 def parse_csv_lines(lines: DataFrame, schema: str, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -73,9 +92,9 @@ def read_prefix(spark: SparkSession, path: str, schema: StructType | str, n: int
     return head(read_csv(spark, path, schema), n, order_by)
 
 
-def read_csv_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read every field as text, under the names in the header."""
-    return _reader(spark, line_end).csv(path)
+def read_csv_text(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Read every field as text, under the names in the first file's header."""
+    return _all_columns(Records.read(spark, path, line_end), None)
 
 
 def read_train_and_test(
@@ -84,22 +103,22 @@ def read_train_and_test(
     test_path: str,
     schema: str,
     labels: Sequence[str],
-    line_end: str | None,
-    headings: Mapping[str, str] | None = None,
+    line_end: str = "\n",
+    headings: Headings | None = None,
 ) -> DataFrame:
     """Stack labelled and unlabelled files as one table of ``schema``, whose ``is_test`` tells them apart.
 
-    The first column is the id, which is never missing. ``headings`` gives the columns that the files name otherwise.
+    The first column is the id, which is never missing.
     """
-    table, headings = StructType.fromDDL(schema), headings or {}
+    table = StructType.fromDDL(schema)
 
     def read(path: str, is_test: bool) -> DataFrame:
-        present = [field for field in table if field.name not in ["is_test", *(labels if is_test else ())]]
-        stored = StructType([StructField(headings.get(field.name, field.name), field.dataType) for field in present])
-        rows = read_csv(spark, path, stored, line_end=line_end, verbatim=stored.names[:1])
-        return rows.toDF(*(field.name for field in present)).withColumn("is_test", F.lit(is_test))
+        present = StructType([field for field in table if field.name not in ["is_test", *(labels if is_test else ())]])
+        rows = read_csv(spark, path, present, headings=headings, line_end=line_end, verbatim=present.names[:1])
+        return rows.withColumn("is_test", F.lit(is_test))
 
-    return union_rows([read(train_path, False), read(test_path, True)]).select(*table.names)
+    both = concurrently(spark, [partial(read, train_path, False), partial(read, test_path, True)])
+    return union_rows(both).select(*table.names)
 
 
 def infer_kinds(texts: DataFrame, missing: Sequence[str] = ("",)) -> DataFrame:
@@ -115,9 +134,30 @@ def infer_kinds(texts: DataFrame, missing: Sequence[str] = ("",)) -> DataFrame:
     return per_column(texts, facts)
 
 
-def _reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
-    reader = spark.read.options(**DIALECT)
-    return reader.options(multiLine=True, lineSep=line_end) if line_end else reader
+def _all_columns(records: Records, headings: Headings | None) -> DataFrame:
+    return _columns(records, _column_names(records.first_header()[1], headings), headings)
+
+
+def _columns(records: Records, names: Sequence[str], headings: Headings | None, row_no: str | None = None) -> DataFrame:
+    """The named columns as text. Their places are constants, unless the files' headers differ."""
+    rows = records.numbered() if row_no else records.rows
+    layouts = [
+        {"header": header, "width": len(header), "places": find_columns(header, names, headings, file)}
+        for file, header in records.layouts.items()
+    ]
+    if len(layouts) == 1:
+        rows = rows.withColumns({name: F.lit(layouts[0][name]) for name in ("width", "places")})
+    else:
+        by_header = small_table(rows.sparkSession, layouts, "header array<string>, width int, places array<int>")
+        rows = Lookup.of(records.headers.join(by_header, "header").drop("header")).attach(rows, ["file"])
+    failure = F.raise_error(F.format_string("record %d of %s doesn't have %d fields", "record_no", "file", "width"))
+    checked = rows.withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")).otherwise(failure))
+    texts = [unquoted(F.col("fields")[F.col("places")[place]]).alias(name) for place, name in enumerate(names)]
+    return checked.select(*texts, *([F.col("row_no").alias(row_no)] if row_no else []))
+
+
+def _column_names(header: Sequence[str], headings: Headings | None) -> list[str]:
+    return [(headings or {}).get(heading, heading) or f"_c{place}" for place, heading in enumerate(header)]
 
 
 def _as_text(names: Sequence[str]) -> StructType:

@@ -1,24 +1,87 @@
-"""Prediction files: CSV with a header and the id first."""
+"""Prediction files: CSV with a header. Writing to a path again adds a version, which replaces the last as a whole."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from modelyard.operators.joins import attach_columns
 from modelyard.operators.reshaping import Columns, named
-from modelyard.sources.csv_files import DIALECT
+from modelyard.sources.csv_files import DIALECT, Headings, find_columns
+from modelyard.sources.csv_records import Records, unquoted
+from modelyard.storage import Folder, Versions
+
+log = logging.getLogger(__name__)
 
 
 def write_predictions(
     df: DataFrame, path: str, columns: Columns, *, per: str | None = None, single_file: bool = False
-) -> None:
-    """Write ``columns``, of which the first is the id; a mapping gives them the names that the header needs.
+) -> str:
+    """Write ``columns``, of which the first is the id, and return the folder of the new version's files.
 
-    With ``per``, each value of that column gets a folder of its own. ``single_file`` makes one file per folder,
-    sorted by id. One task has to write it, so it is only for results of a size that a person would upload.
+    A mapping gives the columns the names that the header needs. With ``per``, each value of that column gets a folder
+    of its own. ``single_file`` makes one file per folder, sorted by id. One task has to write it, so it is only for
+    results of a size that a person would upload.
     """
     folders = [per] if per else []
     table = df.select(*named(columns), *folders)
     if single_file:
         gathered = table.repartition(per) if per else table.repartition(1)
         table = gathered.sortWithinPartitions(*folders, table.columns[0])
-    table.write.options(**DIALECT).partitionBy(*folders).csv(path)
+    return _publish(table, path, folders)
+
+
+def read_predictions(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The current version of the predictions at a path; without a ``schema``, as text."""
+    return spark.read.options(**DIALECT).csv(Versions(Folder(spark, path)).current(), schema)
+
+
+@dataclass(frozen=True)
+class Template:
+    """A caller's CSV files of ids with placeholders, whose header, rows, order and other columns a submission keeps."""
+
+    rows: DataFrame
+    header: Sequence[str]
+    places: Mapping[str, int]
+    """Where the id stands, and then each column that is to be filled."""
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, columns: Sequence[str], headings: Headings | None = None) -> Template:
+        """``columns`` are the id and those to fill. Fails if one is absent, or if the files' headers differ."""
+        records = Records.read(spark, path)
+        file, header = records.first_header()
+        if len(records.layouts) > 1:
+            raise ValueError(f"the files of the template {path} have different headers")
+        return cls(_numbered_cells(records), header, dict(zip(columns, find_columns(header, columns, headings, file))))
+
+    def submit(self, predictions: DataFrame, path: str) -> DataFrame:
+        """Fill in the predictions by id and write the submission, as files whose names keep the template's order.
+
+        A row whose id has no prediction keeps its placeholders. Returns the id, the filled columns and ``row_no``,
+        counted from 1, as they are read back from the files.
+        """
+        key, *filled = self.places
+        cells = {name: f"cell{place}" for name, place in self.places.items()}
+        typed = {name: F.col(cell).try_cast(predictions.schema[name].dataType) for name, cell in cells.items()}
+        values = predictions.select(*named({"id": key, **{cells[name]: F.col(name).cast("string") for name in filled}}))
+        table = attach_columns(self.rows.withColumn("id", typed[key]), values, ["id"]).orderBy("row_no")
+        written = _publish(table.drop("id", "row_no").toDF(*self.header), path)
+        return _numbered_cells(Records.read(table.sparkSession, written)).select(*named(typed), "row_no")
+
+
+def _numbered_cells(records: Records) -> DataFrame:
+    places = range(len(records.first_header()[1]))
+    cells = {f"cell{place}": F.nullif(unquoted(F.get("fields", place)), F.lit("")) for place in places}
+    return records.numbered().select("row_no", *named(cells))
+
+
+def _publish(table: DataFrame, path: str, folders: Sequence[str] = ()) -> str:
+    writer = table.write.options(**DIALECT).partitionBy(*folders)
+    written = Versions(Folder(table.sparkSession, path)).publish(writer.csv)
+    log.info("predictions are in %s", written)
+    return written

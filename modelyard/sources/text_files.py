@@ -8,32 +8,43 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import Lookup
 from modelyard.storage import materialize
 
+_PIECE = ("file", "offset")
 
-def read_numbered_lines(spark: SparkSession, path: str, header: bool | str = False) -> DataFrame:
+
+def read_numbered_lines(
+    spark: SparkSession, path: str, header: bool | str = False, line_end: str | None = None
+) -> DataFrame:
     """``line_no`` (from 1) and ``line_text`` of text files, in the order of their names.
 
     With ``header``, the first line of each file is skipped; if it is given as text, any other first line is an
-    error. The lines aren't sorted: each piece of a file is read in order by one task, so a line's number is its
-    place in its piece plus the sizes of earlier pieces.
+    error. Without ``line_end``, a line ends at a line feed, a carriage return or both.
+    """
+    numbered = number_lines(locate_lines(spark.read.text(path, lineSep=line_end)), header)
+    return numbered.where("line_no IS NOT NULL").drop("file")
+
+
+def locate_lines(scan: DataFrame) -> DataFrame:
+    """Each ``line_text`` of a text scan or stream, with its ``file`` and the ``offset`` of the piece that it is in."""
+    return scan.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_PIECE, "line_text")
+
+
+def number_lines(located: DataFrame, header: bool | str = False, per_file: bool = False) -> DataFrame:
+    """``file``, ``line_no`` and ``line_text``, numbered through all files or within each. A header has no number.
+
+    The lines aren't sorted: each piece of a file is read in order by one task, so a line's number is its place in its
+    piece plus the sizes of earlier pieces.
     """
-    piece = ["file", "offset"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("line_text"),
-    )
     # Storing the lines fixes how the files were cut, which two separate scans need not agree on.
-    lines = materialize(lines)
+    lines = materialize(located.withColumn("arrival", F.monotonically_increasing_id()))
     skipped = (F.lit(bool(header)) & (F.col("offset") == 0)).cast("int")
     first, size = F.min("arrival") + skipped, F.count("*") - skipped
     if isinstance(header, str):
         unexpected = F.min(F.when(F.col("line_text") != header, F.col("arrival"))) == F.min("arrival")
         failure = F.raise_error(F.concat("file", F.lit(f" doesn't begin with the header {header}")))
         size = F.when((F.col("offset") == 0) & unexpected, failure).otherwise(size)
-    sizes = lines.groupBy(*piece).agg(first.alias("first"), size.alias("size"))
+    sizes = lines.groupBy(*_PIECE).agg(first.alias("first"), size.alias("size"))
     # This window has one row per piece, as the list of the scan's own tasks has.
-    earlier = F.sum("size").over(Window.orderBy(*piece)) - F.col("size")
-    placed = Lookup.of(sizes.select(*piece, "first", earlier.alias("earlier"))).attach(lines, piece)
-    line_no = F.col("earlier") + F.col("arrival") - F.col("first") + 1
-    return placed.where(F.col("arrival") >= F.col("first")).select(line_no.alias("line_no"), "line_text")
+    earlier = F.sum("size").over(Window.partitionBy(["file"] if per_file else []).orderBy(*_PIECE)) - F.col("size")
+    placed = Lookup.of(sizes.select(*_PIECE, "first", earlier.alias("earlier"))).attach(lines, _PIECE)
+    line_no = F.when(F.col("arrival") >= F.col("first"), F.col("earlier") + F.col("arrival") - F.col("first") + 1)
+    return placed.select("file", line_no.alias("line_no"), "line_text")

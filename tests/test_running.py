@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from modelyard.cli import find_jobs, main
-from modelyard.storage import CHECKPOINT_DIR, Folder, materialize_measured, shared_folder
+from modelyard.storage import CHECKPOINT_DIR, Folder, Versions, materialize_measured, shared_folder
 
 
 def test_each_run_gets_its_own_place_in_the_shared_folder(spark):
@@ -34,12 +34,39 @@ def test_results_are_never_overwritten(spark, out):
     assert out.read("table").count() == 3
 
 
-def test_a_replaced_table_is_set_aside_and_a_failed_write_changes_nothing(spark, out):
-    out.replace("table", spark.range(3))
-    with pytest.raises(Exception, match="stopped by the test"):
-        out.replace("table", spark.range(2).selectExpr("IF(id = 1, raise_error('stopped by the test'), id) AS id"))
-    assert out.read("table").count() == 3 and out.replace("table", spark.range(1)).count() == 1
-    assert spark.read.parquet(*out.find("_replaced-*/*.parquet")).count() == 3
+def test_a_reader_gets_the_old_or_the_new_table_whole_after_a_failure_at_any_step(spark, out, monkeypatch):
+    create = Folder.create
+
+    def fail(*_):
+        raise OSError("stopped by the test")
+
+    def replace_and_fail(rows, commit):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create", commit)
+            out.replace("table", rows)
+
+    replace_and_fail(spark.range(9), fail)
+    with pytest.raises(FileNotFoundError):
+        out.read("table")
+    first = out.replace("table", spark.range(3))
+    replace_and_fail(spark.range(8).selectExpr("IF(id = 7, raise_error('stopped by the test'), id) AS id"), create)
+    assert out.read("table").count() == 3
+    replace_and_fail(spark.range(9), fail)
+    assert out.read("table").count() == 3
+    replace_and_fail(spark.range(5), lambda *arguments: fail(create(*arguments)))
+    assert (out.read("table").count(), first.count()) == (5, 3)
+    assert [spark.read.parquet(path).count() for path in Versions(out.child("table")).history()] == [3, 5]
+
+
+def test_of_two_writers_at_once_one_wins_whole_and_a_plain_table_can_be_replaced(spark, out):
+    def write_while_another_commits(path):
+        spark.range(4).write.parquet(path)
+        assert out.read("table").count() == 1
+        assert out.replace("table", spark.range(2)).count() == 2
+
+    out.write("table", spark.range(1))
+    out.publish("table", write_while_another_commits)
+    assert out.read("table").count() in (2, 4) and out.replace("table", spark.range(8)).count() == 8
 
 
 def test_the_command_line_lists_every_job(capsys):
@@ -60,3 +87,9 @@ def test_the_command_line_passes_options(spark, tiny_dir, out):
     main(["digit_network_training", tiny_dir, "--schedule.epochs", "1", "--out-dir", out.root])
     assert (out.read("sample").count(), out.read("passes").count()) == (7, 1)
     assert {row.patience for row in out.read("stops").collect()} == {1, 3}
+
+
+def test_the_command_line_passes_headings(spark, tmp_path, out):
+    (file := tmp_path / "pairs.csv").write_text("No,question1,second,is_duplicate\n4,zu,ba,1\n")
+    main(["ingest_pairs", str(file), str(file), "--headings", "No=pair_id", "second=question2", "--out-dir", out.root])
+    assert out.read("question_pairs.parquet").where("NOT is_test").collect() == [(4, False, "zu", "ba", 1)]
