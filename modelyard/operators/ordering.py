@@ -53,7 +53,7 @@ def id_order(name: str) -> Order:
 def random_order(df: DataFrame, key: ColumnLike, seed: int, purpose: str = "shuffle") -> Order:
     """A random order that depends only on the seed and each row's unique key."""
     ticket = lottery(key, seed, purpose)
-    return Order([ticket, as_column(key)], [F.shiftright(ticket, 64 - _bucket_count(df).bit_length())])
+    return Order([ticket, as_column(key)], [F.shiftright(ticket, 64 - bucket_count(df).bit_length())])
 
 
 def value_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str] = (), rows: int | None = None) -> Order:
@@ -70,10 +70,19 @@ def value_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str] = (
 
 def sampled_order(df: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str], rows: int) -> Order:
     """The order of any keys in a table of about ``rows`` rows, cut at a sample of them however few they are."""
+    return cut_order(df.sample(min(1.0, bucket_count(df) / max(rows, 1)), seed=0), keys, by)
+
+
+def cut_order(cuts: DataFrame, keys: Sequence[ColumnLike], by: Sequence[str] = ()) -> Order:
+    """The order of any keys, in which a new bucket begins at each of a bounded number of rows."""
     keys = [as_column(key) for key in keys]
     point = F.struct(*(part.alias(f"part{place}") for place, part in enumerate([*map(F.col, by), *keys])))
-    sample = df.sample(min(1.0, _bucket_count(df) / max(rows, 1)), seed=0).select(point.alias("_point"))
-    return Order(keys, [F.col("_range")], [("_point", point), *_bisection(sample)])
+    return Order(keys, [F.col("_range")], [("_point", point), *_bisection(cuts.select(point.alias("_point")))])
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Into how many ranges a table is cut, so that they even out over the partitions of a shuffle."""
+    return _BUCKETS_PER_PARTITION * shuffle_partitions(df.sparkSession)
 
 
 def order_of(df: DataFrame, order_by: str | Order, by: Sequence[str] = ()) -> Order:
@@ -192,10 +201,6 @@ def _scan_tiers(
     return joined.selectExpr("*", f"{fold.merge.format('_carry', earlier)} AS _before").drop("_carry")
 
 
-def _bucket_count(df: DataFrame) -> int:
-    return _BUCKETS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-
-
 def _bisection(sample: DataFrame) -> list[tuple[str, Column]]:
     """Steps that leave in ``_range`` how many of the sampled points lie at or below a row's ``_point``.
 

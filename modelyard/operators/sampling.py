@@ -17,11 +17,20 @@ from pyspark.sql import functions as F
 from modelyard.functions.categories import differs_from
 from modelyard.functions.numbers import lottery
 from modelyard.operators.joins import Lookup
-from modelyard.operators.ordering import Order, add_row_number, random_order
+from modelyard.operators.ordering import (
+    Order,
+    add_row_number,
+    bucket_count,
+    cut_order,
+    order_of,
+    random_order,
+    running_sum,
+)
 from modelyard.session import single_task_rows
 from modelyard.storage import materialize
 
 FIT, VALID, TEST = "fit", "valid", "test"
+BATCH_KEYS = ("batch_range", "batch_no")
 
 _HISTOGRAM_BITS = 10
 
@@ -174,6 +183,22 @@ def assign_batches(df: DataFrame, size: int, order_by: str | Order, drop_last: b
     return numbered.withColumn("batch_no", batch).drop("_rows")
 
 
+def gather_batches(df: DataFrame, size: int, order_by: str) -> DataFrame:
+    """Like :func:`assign_batches`, but its one shuffle of the rows also brings each batch together.
+
+    The keys alone are numbered first, to cut them into ranges of whole batches. A window or an aggregation by
+    ``BATCH_KEYS`` then needs no further shuffle.
+    """
+    keys = df.select(order_by)
+    span = size * max(1, math.ceil(keys.count() / size / bucket_count(df)))
+    holds_a_cut = f"({{high}} - 1) div {span} * {span} >= {{low}}"
+    numbered = running_sum(keys, F.lit(1), order_of(keys, order_by), wanted=holds_a_cut)
+    ranges = cut_order(numbered.where(f"sum_before > 0 AND sum_before % {span} = 0"), [order_by])
+    place = F.row_number().over(Window.partitionBy("batch_range").orderBy(order_by)) - 1
+    rows = ranges.add_tiers(df, ["batch_range"]).withColumn("row_no", F.col("batch_range").cast("long") * span + place)
+    return rows.withColumn("batch_no", batch_number(F.col("row_no"), size))
+
+
 def _ticket_counts(df: DataFrame, ticket: Column, shift: int) -> list[tuple[int, int]]:
     """Rows per ticket prefix: at most 1,024 pairs, as all tickets of ``df`` agree in their higher bits."""
     return sorted(map(tuple, df.groupBy(F.shiftright(ticket, shift)).count().collect()))

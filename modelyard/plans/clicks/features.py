@@ -12,7 +12,7 @@ from modelyard.functions.times import calendar_parts
 from modelyard.operators.encoding import FrequentCodes
 from modelyard.operators.joins import add_group_count
 from modelyard.operators.reshaping import named, union_rows
-from modelyard.operators.sampling import assign_batches, downsample_negatives, sample_chunks, shuffle_rows
+from modelyard.operators.sampling import BATCH_KEYS, downsample_negatives, gather_batches, sample_chunks, shuffle_rows
 from modelyard.operators.scaling import batch_normalize
 from modelyard.session import concurrently
 from modelyard.sources.tables import read_table, train_rows, unlabelled_rows
@@ -106,6 +106,6 @@ def click_chunk_sample(
 def click_batch_normalize(spark: SparkSession, data_dir: str, *, batch_size: int = 128) -> DataFrame:
     """Normalize the five codes within each train batch. The test clicks are one batch, numbered -1."""
     clicks = read_clicks(spark, data_dir).select("click_id", "is_test", *RAW_FEATURES)
-    train = batch_normalize(assign_batches(train_rows(clicks), batch_size, "click_id"), RAW_FEATURES, "batch_no")
+    train = batch_normalize(gather_batches(train_rows(clicks), batch_size, "click_id"), RAW_FEATURES, [*BATCH_KEYS])
     test = batch_normalize(unlabelled_rows(clicks), RAW_FEATURES).withColumn("batch_no", F.lit(-1))
     return union_rows([train, test]).select("click_id", "batch_no", *(f"{name}_norm" for name in RAW_FEATURES))

@@ -64,3 +64,8 @@ def test_a_long_top_list_is_ranked_in_ranges(spark, as_if_huge):
 def test_words_are_counted_without_being_sorted(spark, tiny_dir):
     plan = final_plan(count_words(stack_corpus(read_pairs(spark, tiny_dir), QUESTIONS)))
     assert "partial_count" in plan and "Sort" not in plan
+
+
+def test_batches_are_normalized_with_one_shuffle_of_the_rows(spark, small_dir):
+    plan = final_plan(find_jobs()["click_batch_normalize"](spark, small_dir))
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(batch_range"]

@@ -114,3 +114,13 @@ def test_each_pass_has_its_own_order(spark, small_dir):
     assert list(result["batch_no"]) == list(result["row_no"] // 128)
     assert_unrelated(orders[0], orders[1])
     assert_unrelated(orders[1], orders.index)
+
+
+@pytest.mark.parametrize("size", [1, 7, 5000])
+def test_gathered_batches_are_those_of_the_numbered_rows(spark, any_size, size):
+    rows = spark.range(3000).selectExpr("id AS place", "id * id * 9 - 70000 AS key").repartition(3)
+    gathered = sampling.gather_batches(rows, size, "key").withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(gathered["row_no"]) == list(gathered["place"]) and len(gathered) == 3000
+    assert list(gathered["batch_no"]) == list(gathered["place"] // size)
+    assert gathered.groupby("batch_no")["task"].nunique().max() == 1
+    assert gathered.groupby("batch_range").size().max() <= size + 3000 / 128
