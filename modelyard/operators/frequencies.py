@@ -13,11 +13,9 @@ from modelyard.functions import ColumnLike, as_column, quoted
 from modelyard.functions.numbers import floor_bin
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import add_rank
-from modelyard.operators.reshaping import Columns, all_present, long_form, named
+from modelyard.operators.reshaping import Columns, all_present, count_rows, long_form, mean_of, named
 from modelyard.storage import materialize
 
-# The most columns that a cross table may have; also Spark's own default limit for a pivot.
-MAX_LEVELS = 10_000
 _LEADERS_PER_TASK = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -29,8 +27,8 @@ def value_counts(
     Each entry of ``subsets`` adds a count, under its name, of the rows that meet its condition.
     """
     values = long_form(df.where(all_present(by)), columns, df.columns if subsets else by)
-    counts = [F.count_if(condition).alias(name) for name, condition in (subsets or {}).items()]
-    return values.groupBy(*by, "column_name", "value").agg(F.expr("count(*) AS n"), *counts)
+    counts = [count_rows(df, condition).alias(name) for name, condition in (subsets or {}).items()]
+    return values.groupBy(*by, "column_name", "value").agg(count_rows(df).alias("n"), *counts)
 
 
 def aligned_counts(df: DataFrame, columns: Columns, subsets: Mapping[str, Column]) -> DataFrame:
@@ -68,13 +66,13 @@ def shares_by_outcome(df: DataFrame, columns: Columns, positive: Column) -> Data
 
 def percent_of_rows(count: ColumnLike, df: DataFrame) -> Column:
     """A count as a whole percentage of all rows of ``df``, missing values included; halves round to even."""
-    return F.bround(100 * as_column(count) / df.agg(F.count("*")).scalar()).cast("int")
+    return F.bround(100 * as_column(count) / df.agg(count_rows(df)).scalar()).cast("int")
 
 
 def group_mean(df: DataFrame, columns: Columns, measure: str) -> DataFrame:
     """The number ``n`` and the ``mean`` of a measure's values, per ``column_name`` and ``value``."""
     groups = long_form(df, columns, [measure]).groupBy("column_name", "value")
-    return groups.agg(F.count(measure).alias("n"), F.avg(measure).alias("mean"))
+    return groups.agg(count_rows(df, F.isnotnull(measure)).alias("n"), mean_of(df, measure).alias("mean"))
 
 
 def rank_groups(groups: DataFrame, metric: str, top: int | Mapping[str, int] | None = None) -> DataFrame:
@@ -109,7 +107,7 @@ def top_groups_by_mean(df: DataFrame, columns: Columns, measure: str, top: int |
 def pair_counts(df: DataFrame, first: str, second: str, levels: Sequence[Any] | None = None) -> DataFrame:
     """Rows ``n`` per combination that occurs, optionally only for some levels of the second column."""
     rows = df if levels is None else df.where(F.col(second).isin(*levels))
-    return rows.where(all_present([first, second])).groupBy(first, second).agg(F.count("*").alias("n"))
+    return rows.where(all_present([first, second])).groupBy(first, second).agg(count_rows(df).alias("n"))
 
 
 def scatter_counts(df: DataFrame, x: str, y: str, y_width: float) -> DataFrame:
@@ -117,23 +115,15 @@ def scatter_counts(df: DataFrame, x: str, y: str, y_width: float) -> DataFrame:
     return pair_counts(df.withColumn("band_start", floor_bin(y, y_width) * y_width), x, "band_start")
 
 
-def levels_of(df: DataFrame, column: str) -> list[Any]:
-    """The sorted non-null values of a column that is to be spread over columns. Fails if they are too many."""
-    found = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{column} has over {MAX_LEVELS} levels; use pair_counts for the long form")
-    return [row[0] for row in found]
-
-
 def crosstab(
     counts: DataFrame, rows: Sequence[str], column: str, levels: Sequence[Any], other: str | None = None
 ) -> DataFrame:
     """Spread the counts ``n`` over one column per level, with 0 in empty cells.
 
     ``other`` names a column for all unlisted levels. Levels that differ only in case, which column names
-    can't tell apart, are numbered.
+    can't tell apart, are numbered. For levels that come from the data, see ``BandedCrosstab``.
     """
-    names = dict(enumerate(_column_names(levels, rows), start=1)) | ({0: other} if other else {})
+    names = dict(enumerate(column_names(levels, rows), start=1)) | ({0: other} if other else {})
     place = F.array_position(_array_like(counts, column, levels), F.col(column))
     wide = counts.withColumn("_place", place).groupBy(*rows).pivot("_place", list(range(len(levels) + 1))).sum("n")
     cells = [f"coalesce(`{number}`, 0) AS {quoted(name)}" for number, name in names.items()]
@@ -164,11 +154,8 @@ def histogram(df: DataFrame, columns: Columns, low: float, high: float, bins: in
     return counts.select("column_name", (low + F.col("bin_no") * (high - low) / bins).alias("bin_start"), "n")
 
 
-def _array_like(df: DataFrame, column: str, values: Sequence[Any]) -> Column:
-    return F.lit(list(values)).cast(ArrayType(df.schema[column].dataType))
-
-
-def _column_names(levels: Sequence[Any], reserved: Sequence[str]) -> list[str]:
+def column_names(levels: Sequence[Any], reserved: Sequence[str]) -> list[str]:
+    """A name for each level. One that is empty, or is taken in any case of its letters, gets a number."""
     taken = {name.lower() for name in reserved}
     names = []
     for level in levels:
@@ -179,3 +166,7 @@ def _column_names(levels: Sequence[Any], reserved: Sequence[str]) -> list[str]:
         taken.add(name.lower())
         names.append(name)
     return names
+
+
+def _array_like(df: DataFrame, column: str, values: Sequence[Any]) -> Column:
+    return F.lit(list(values)).cast(ArrayType(df.schema[column].dataType))

@@ -10,7 +10,8 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericTyp
 
 from modelyard.functions import quoted
 from modelyard.operators.distributions import STATISTICS, Distribution
-from modelyard.operators.reshaping import all_present, named
+from modelyard.operators.reshaping import REPEATS, all_present, count_rows, named
+from modelyard.storage import small_table
 
 Facts = Callable[[Column, DataType], Mapping[str, Column]]
 
@@ -43,7 +44,8 @@ def table_info(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence
     """Each column's ``kind``, the number of rows ``n_rows``, and that of its non-null values ``n_filled``."""
 
     def facts(column: Column, data_type: DataType) -> dict[str, Column]:
-        return {"kind": F.lit(kind_of(data_type)), "n_rows": F.count("*"), "n_filled": F.count(column)}
+        counts = {"n_rows": count_rows(df), "n_filled": count_rows(df, column.isNotNull())}
+        return {"kind": F.lit(kind_of(data_type)), **counts}
 
     return per_column(df, facts, columns, by)
 
@@ -64,6 +66,21 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Seq
     return groups.agg(F.count_if(filled).alias("n_distinct"), F.bool_or(~filled).alias("has_null"))
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """:func:`table_info` and :func:`distinct_counts` of all columns, from one scan."""
+    stacked, slots = _stack_by_type(df, df.columns)
+    filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
+    counts = {"n_rows": F.sum("count"), "n_filled": F.sum(F.when(filled, F.col("count"))), "n_distinct": F.count_if(filled)}
+    values = df.select(stacked.alias("column_no", *slots)).groupBy("column_no", *slots).count()
+    kinds = [
+        {"column_name": field.name, "column_no": place, "kind": kind_of(field.dataType)}
+        for place, field in enumerate(df.schema, start=1)
+    ]
+    columns = small_table(df.sparkSession, kinds, "column_name string, column_no int, kind string")
+    joined = columns.join(values.groupBy("column_no").agg(*named(counts)), "column_no", "left").fillna(0, list(counts))
+    return joined.select(*columns.columns, *counts, (F.col("n_filled") < F.col("n_rows")).alias("has_null"))
+
+
 def _stack_by_type(df: DataFrame, columns: Sequence[str]) -> tuple[Column, list[str]]:
     """A generator of one row per cell, as its column's number and one slot per type, and the slots' names.
 
@@ -95,8 +112,8 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
-    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType) and field.name != REPEATS]
 
 
 def _chosen(df: DataFrame, columns: Sequence[str] | None, by: Sequence[str]) -> Sequence[str]:
-    return [name for name in df.columns if name not in by] if columns is None else columns
+    return [name for name in df.columns if name not in (*by, REPEATS)] if columns is None else columns

@@ -12,6 +12,9 @@ from modelyard.functions import ColumnLike, as_column, quoted
 
 Columns = Sequence[str] | Mapping[str, ColumnLike]
 
+# In a table of tallies, the column that says for how many rows each one stands.
+REPEATS = "_repeats"
+
 
 def named(columns: Columns) -> list[Column]:
     """Column names, or a mapping of names to expressions, as arguments for ``select`` or ``agg``."""
@@ -22,9 +25,34 @@ def named(columns: Columns) -> list[Column]:
 
 def long_form(df: DataFrame, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, column_name, value)`` row per non-null value, so that one shuffle serves all columns."""
+    keep = dict.fromkeys([*keep, *({REPEATS} & set(df.columns))])
     return df.unpivot(list(keep), named(columns), "column_name", "value").where("value IS NOT NULL")
 
 
+def count_rows(df: DataFrame, condition: Column | None = None) -> Column:
+    """The aggregate that counts the rows of a table or of its tallies, or only those that meet a condition."""
+    if REPEATS not in df.columns:
+        return F.count("*") if condition is None else F.count_if(condition)
+    return F.coalesce(F.sum(REPEATS if condition is None else F.when(condition, F.col(REPEATS))), F.lit(0))
+
+
+def mean_of(df: DataFrame, column: str) -> Column:
+    """The aggregate that averages a column over a table or over its tallies."""
+    if REPEATS not in df.columns:
+        return F.avg(column)
+    return F.try_divide(F.sum(F.col(column).cast("double") * F.col(REPEATS)), count_rows(df, F.isnotnull(column)))
+
+
+def deviation_of(df: DataFrame, column: str) -> Column:
+    """The aggregate for a column's sample deviation, over a table or over its tallies."""
+    if REPEATS not in df.columns:
+        return F.stddev_samp(column)
+    # Covariances are centred as they accumulate, so this keeps its digits where the mean dwarfs the spread.
+    value, repeats = F.col(column).cast("double"), F.col(REPEATS)
+    squares = F.count(value) * (F.covar_pop(repeats * value, value) - mean_of(df, column) * F.covar_pop(repeats, value))
+    return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0)), count_rows(df, value.isNotNull()) - 1))
+
+
 def union_rows(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

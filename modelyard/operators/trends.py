@@ -15,7 +15,7 @@ from modelyard.functions.numbers import lottery
 from modelyard.functions.times import to_period
 from modelyard.operators.frequencies import value_counts
 from modelyard.operators.partitioning import partitions_for
-from modelyard.operators.reshaping import all_present, long_form, named
+from modelyard.operators.reshaping import all_present, count_rows, deviation_of, long_form, mean_of, named
 from modelyard.storage import materialize_measured
 
 NORMAL_95 = 1.96
@@ -35,8 +35,8 @@ def period_counts(df: DataFrame, columns: Sequence[str], units: Sequence[str]) -
 
 def mean_intervals(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """``n``, ``mean``, ``ci_low`` and ``ci_high`` per group and column, from the standard error."""
-    mean, n = F.avg("value"), F.count("*")
-    margin = NORMAL_95 * F.stddev_samp("value") / F.sqrt(n)
+    mean, n = mean_of(df, "value"), count_rows(df)
+    margin = NORMAL_95 * deviation_of(df, "value") / F.sqrt(n)
     groups = long_form(df.where(all_present(by)), columns, by).groupBy(*by, "column_name")
     return groups.agg(
         n.alias("n"), mean.alias("mean"), (mean - margin).alias("ci_low"), (mean + margin).alias("ci_high")

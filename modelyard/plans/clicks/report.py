@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from modelyard.functions.times import period_start, to_period
 from modelyard.operators.distributions import Distribution
 from modelyard.operators.frequencies import add_shares, dominant_values, rank_groups, shares_by_outcome, value_counts
 from modelyard.operators.ordering import head
-from modelyard.operators.profiles import describe, distinct_counts
+from modelyard.operators.profiles import describe, distinct_counts, numeric_columns
+from modelyard.operators.reports import Section, profile_report
 from modelyard.operators.reshaping import named, union_rows
 from modelyard.operators.sketches import approx_distinct_counts, approx_top_values
 from modelyard.plans.clicks.features import CODES, RAW_FEATURES, read_clicks
@@ -22,16 +25,20 @@ OUTCOME_CODES = ("app", "device", "os")
 
 def click_log_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, top: int = 20) -> DataFrame:
     """Write an exploratory report. Returns the commonest codes and times, overall and among downloads."""
-    clicks = read_clicks(spark, data_dir)
+    clicks, out = read_clicks(spark, data_dir), Folder.for_job(spark, "click_log_report", out_dir)
+    by_outcome = ["is_test", "is_attributed"]
     sections = {
-        "top_values": lambda: _top_values(train_rows(clicks), top),
+        "top_values": Section(lambda rows: _top_values(train_rows(rows), top), [*CODES, "click_time"], by_outcome),
+        "summaries": Section(partial(describe, by=["is_test"]), numeric_columns(clicks), ["is_test"]),
+        "dominant_apps": Section(lambda rows: dominant_values(train_rows(rows), ["app"]), ["app"], ["is_test"]),
+        "densities": Section(_densities, CODES, by_outcome),
+    }
+    own_scans = {
         "first_rows": lambda: click_file_prefix(spark, data_dir, rows=10),
         "distinct_counts": lambda: click_distinct_counts(spark, data_dir),
-        "summaries": lambda: click_describe(spark, data_dir),
-        "dominant_apps": lambda: dominant_values(train_rows(clicks), ["app"]),
-        "densities": lambda: click_code_density_by_outcome(spark, data_dir),
     }
-    return Folder.for_job(spark, "click_log_report", out_dir).write_all(sections)["top_values"]
+    written, _ = concurrently(spark, [partial(profile_report, clicks, sections, out), partial(out.write_all, own_scans)])
+    return written["top_values"]
 
 
 def _top_values(clicks: DataFrame, top: int) -> DataFrame:
@@ -117,6 +124,10 @@ def click_shares_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_code_density_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make density histograms of the four codes, for train clicks with and without a download."""
-    labelled = train_rows(read_clicks(spark, data_dir)).where(F.col("is_attributed").isin(0, 1))
+    return _densities(read_clicks(spark, data_dir))
+
+
+def _densities(clicks: DataFrame) -> DataFrame:
+    labelled = train_rows(clicks).where(F.col("is_attributed").isin(0, 1))
     bins = Distribution.of(labelled, CODES, ["is_attributed"]).density_histogram()
     return bins.select("column_name", *bins.drop("column_name").columns)

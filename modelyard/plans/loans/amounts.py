@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.numbers import log_transform
 from modelyard.operators.distributions import Distribution
 from modelyard.operators.profiles import describe
+from modelyard.operators.reports import section
 from modelyard.operators.sketches import approx_quartiles
 from modelyard.operators.trends import bootstrap_intervals, mean_intervals, period_counts
 from modelyard.plans.loans.columns import DATES, MEASURES, PERIODS, read_loans
@@ -15,13 +16,50 @@ from modelyard.plans.loans.columns import DATES, MEASURES, PERIODS, read_loans
 # The plain histogram of lenders stops here, or the few huge loans would squeeze all others into one bin.
 MAX_PLOTTED_LENDERS = 1000
 
+_CURVES = ("loan_amount_log", "lender_count_log")
+_BOXES = ("loan_amount_log", "funded_amount_log", "term_in_months")
 _TREND_MEASURES = ("loan_amount", "term_in_months")
 _TREND_GROUPS = ("loan_month", "repayment_interval")
 
 
+@section(each=MEASURES)
+def summaries(loans: DataFrame) -> DataFrame:
+    return describe(loans, MEASURES)
+
+
+@section(each=MEASURES)
+def density_histograms(loans: DataFrame) -> DataFrame:
+    series = {
+        **{f"log_{name}": log_transform(name, plus_one=True) for name in MEASURES},
+        "lender_count": F.when(F.col("lender_count") < MAX_PLOTTED_LENDERS, F.col("lender_count")),
+        "term_in_months": "term_in_months",
+    }
+    return _series_first(Distribution.of(loans, series).density_histogram())
+
+
+@section(each=_CURVES, by=["repayment_interval"])
+def density_curves(loans: DataFrame, points: int = 100) -> DataFrame:
+    return _series_first(Distribution.of(loans, _CURVES, ["repayment_interval"]).kde(points))
+
+
+@section(each=_BOXES, by=["sector"])
+def sector_box_stats(loans: DataFrame) -> DataFrame:
+    return _series_first(Distribution.of(loans, _BOXES, ["sector"]).box_stats())
+
+
+@section(each=list(DATES.values()))
+def periods(loans: DataFrame) -> DataFrame:
+    return period_counts(loans, list(DATES.values()), PERIODS)
+
+
+@section(each=_TREND_MEASURES, by=_TREND_GROUPS)
+def monthly_trend(loans: DataFrame) -> DataFrame:
+    return mean_intervals(loans, _TREND_MEASURES, _TREND_GROUPS)
+
+
 def loan_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize amounts, terms and lenders, with exact quartiles."""
-    return describe(read_loans(spark, data_dir), MEASURES)
+    return summaries(read_loans(spark, data_dir))
 
 
 def loan_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,34 +69,27 @@ def loan_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_density_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make density histograms of the measures' logarithms, and of lenders and terms as they are."""
-    series = {
-        **{f"log_{name}": log_transform(name, plus_one=True) for name in MEASURES},
-        "lender_count": F.when(F.col("lender_count") < MAX_PLOTTED_LENDERS, F.col("lender_count")),
-        "term_in_months": "term_in_months",
-    }
-    return _series_first(Distribution.of(read_loans(spark, data_dir), series).density_histogram())
+    return density_histograms(read_loans(spark, data_dir))
 
 
 def loan_density_curves(spark: SparkSession, data_dir: str, *, points: int = 100) -> DataFrame:
     """Smooth the distributions of log amount and log lenders for each repayment interval."""
-    series = ["loan_amount_log", "lender_count_log"]
-    return _series_first(Distribution.of(read_loans(spark, data_dir), series, ["repayment_interval"]).kde(points))
+    return density_curves(read_loans(spark, data_dir), points=points)
 
 
 def loan_sector_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the box plots of log amounts and of terms for each sector."""
-    series = ["loan_amount_log", "funded_amount_log", "term_in_months"]
-    return _series_first(Distribution.of(read_loans(spark, data_dir), series, ["sector"]).box_stats())
+    return sector_box_stats(read_loans(spark, data_dir))
 
 
 def loan_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loans that were dated, posted and funded in each month and year."""
-    return period_counts(read_loans(spark, data_dir), list(DATES.values()), PERIODS)
+    return periods(read_loans(spark, data_dir))
 
 
 def loan_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow mean amount and term by month and repayment interval, with intervals from the standard error."""
-    return mean_intervals(read_loans(spark, data_dir), _TREND_MEASURES, _TREND_GROUPS)
+    return monthly_trend(read_loans(spark, data_dir))
 
 
 def loan_monthly_trend_bootstrap(

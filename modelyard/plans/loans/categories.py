@@ -2,36 +2,33 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.bands import BandedCrosstab
 from modelyard.operators.frequencies import (
     complete_cells,
     crosstab,
-    levels_of,
     pair_counts,
     percent_of_rows,
     top_groups_by_mean,
     top_values,
     value_counts,
 )
+from modelyard.operators.reports import section
 from modelyard.operators.reshaping import named, union_rows
 from modelyard.plans.loans.columns import read_loans
 from modelyard.sources.tables import read_table
 from modelyard.storage import Folder, materialize
 
-log = logging.getLogger(__name__)
-
 REPAYMENT_INTERVALS = ("monthly", "irregular", "at_maturity", "weekly")
 # Countries are ranked on ordinary loans, since one huge loan would carry a small country to the top.
 ORDINARY_AMOUNT = 20_000
 
+LISTED = ("activity", "country", "currency", "sector", "repayment_interval", "lender_count", "term_in_months")
 
-def loan_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the commonest values of the loans' categories, lenders and terms, and of the lending regions."""
-    loans, regions = read_loans(spark, data_dir), read_table(spark, data_dir, "loan_regions")
+
+def frequencies(loans: DataFrame, regions: DataFrame) -> DataFrame:
     texts = [
         top_values(loans, ["activity", "country", "currency"], {"activity": 30, "country": 35, "currency": 35}),
         top_values(loans, ["sector", "repayment_interval"], None),
@@ -42,9 +39,8 @@ def loan_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("column_name", F.col("place").cast("int"), "value_text", "value_number", "n")
 
 
-def loan_mean_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all sectors, the top 30 activities and the top 35 countries by their mean loan amount."""
-    loans = read_loans(spark, data_dir)
+@section(each=["sector", "activity", "country"], by=["loan_amount"])
+def mean_rankings(loans: DataFrame) -> DataFrame:
     columns = {"activity": "activity", "country": F.when(F.col("loan_amount") < ORDINARY_AMOUNT, F.col("country"))}
     rankings = [
         top_groups_by_mean(loans, ["sector"], "loan_amount", None),
@@ -54,31 +50,21 @@ def loan_mean_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_rows(rankings).select("column_name", *named(result))
 
 
-def loan_repayment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sector's and each country's loans in one column per repayment interval."""
-    counts = value_counts(read_loans(spark, data_dir), ["sector", "country"], ["repayment_interval"])
+@section(each=["sector", "country"], by=["repayment_interval"])
+def repayment_crosstab(loans: DataFrame) -> DataFrame:
+    counts = value_counts(loans, ["sector", "country"], ["repayment_interval"])
     wide = crosstab(counts, ["column_name", "value"], "repayment_interval", REPAYMENT_INTERVALS, "other_interval")
     return wide.withColumnRenamed("value", "value_text")
 
 
-def loan_country_sector_crosstab(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Count the loans of every country in every sector. Returns the cells, and writes the wide table.
-
-    With more sectors than a table can have columns, the wide table is left out, and a warning says so.
-    """
-    counts = materialize(pair_counts(read_loans(spark, data_dir), "country", "sector"))
-    try:
-        wide = crosstab(counts, ["country"], "sector", levels_of(counts, "sector"))
-    except ValueError as too_many:
-        log.warning("country_by_sector is not written: %s", too_many)
-    else:
-        Folder.for_job(spark, "loan_country_sector_crosstab", out_dir).write("country_by_sector", wide)
-    return complete_cells(counts, "country", "sector")
+def country_by_sector(loans: DataFrame, out: Folder) -> DataFrame:
+    cells = materialize(complete_cells(materialize(pair_counts(loans, "country", "sector")), "country", "sector"))
+    BandedCrosstab.write(cells, "country", "sector", out.child("country_by_sector"))
+    return cells
 
 
-def loan_gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count, percentage of all loans and mean amount by the gender of the first borrower."""
-    loans = read_loans(spark, data_dir)
+@section(each=["first_gender"], by=["loan_amount"])
+def gender_summary(loans: DataFrame) -> DataFrame:
     result = {
         "first_gender": "value",
         "n": "n",
@@ -89,9 +75,42 @@ def loan_gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_groups_by_mean(loans, ["first_gender"], "loan_amount", None).select(*named(result))
 
 
-def loan_gender_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count loans by first gender: within each sector for men and women, and within each repayment interval."""
+@section(each=["sector", "repayment_interval"], by=["first_gender"])
+def gender_breakdown(loans: DataFrame) -> DataFrame:
     sector = F.when(F.col("first_gender").isin("male", "female"), F.col("sector"))
-    columns = {"sector": sector, "repayment_interval": "repayment_interval"}
-    counts = value_counts(read_loans(spark, data_dir), columns, ["first_gender"])
+    counts = value_counts(loans, {"sector": sector, "repayment_interval": "repayment_interval"}, ["first_gender"])
     return counts.select("column_name", F.col("value").alias("value_text"), "first_gender", "n")
+
+
+def loan_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the commonest values of the loans' categories, lenders and terms, and of the lending regions."""
+    return frequencies(read_loans(spark, data_dir), read_table(spark, data_dir, "loan_regions"))
+
+
+def loan_mean_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all sectors, the top 30 activities and the top 35 countries by their mean loan amount."""
+    return mean_rankings(read_loans(spark, data_dir))
+
+
+def loan_repayment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each sector's and each country's loans in one column per repayment interval."""
+    return repayment_crosstab(read_loans(spark, data_dir))
+
+
+def loan_country_sector_crosstab(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Count the loans of every country in every sector. Returns the cells, and writes the wide table.
+
+    ``country_by_sector`` holds one band of columns for every 500 sectors, and an index of where each sector lies.
+    """
+    out = Folder.for_job(spark, "loan_country_sector_crosstab", out_dir)
+    return country_by_sector(read_loans(spark, data_dir), out)
+
+
+def loan_gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give count, percentage of all loans and mean amount by the gender of the first borrower."""
+    return gender_summary(read_loans(spark, data_dir))
+
+
+def loan_gender_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count loans by first gender: within each sector for men and women, and within each repayment interval."""
+    return gender_breakdown(read_loans(spark, data_dir))

@@ -5,36 +5,63 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from modelyard.operators.profiles import distinct_counts, table_info
+from modelyard.operators.profiles import column_profile
+from modelyard.operators.reports import Section, profile_report
 from modelyard.plans.loans import amounts, categories
+from modelyard.plans.loans.columns import DATES, read_loans
+from modelyard.plans.loans.ingest import HEADINGS, ingest_loans
+from modelyard.session import concurrently
+from modelyard.sources.csv_files import Headings
 from modelyard.sources.tables import read_table
 from modelyard.storage import Folder
 
 
 def loan_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shape of the loan table: each column's kind, fill and number of different values."""
-    loans = read_table(spark, data_dir, "loans")
-    columns = table_info(loans).join(distinct_counts(loans), ["column_name", "column_no"], "left")
-    return columns.fillna({"n_distinct": 0, "has_null": False})
+    return column_profile(read_table(spark, data_dir, "loans"))
 
 
 def loan_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write all loan summaries, distributions, rankings, cross tables and trends. Returns the frequencies."""
-    out = Folder.for_job(spark, "loan_report", out_dir)
+    """Write all loan summaries, distributions, rankings, cross tables and trends. Returns the frequencies.
+
+    The loans are scanned twice: once for the different values of all columns, and once for all other sections.
+    """
+    out, regions = Folder.for_job(spark, "loan_report", out_dir), read_table(spark, data_dir, "loan_regions")
     sections = {
-        "frequencies": categories.loan_frequencies,
-        "columns": loan_table_profile,
-        "summaries": amounts.loan_describe,
-        "density_histograms": amounts.loan_density_histograms,
-        "density_curves": amounts.loan_density_curves,
-        "sector_box_stats": amounts.loan_sector_box_stats,
-        "mean_rankings": categories.loan_mean_rankings,
-        "country_sector_cells": partial(categories.loan_country_sector_crosstab, out_dir=out.root),
-        "repayment_crosstab": categories.loan_repayment_crosstab,
-        "gender_summary": categories.loan_gender_summary,
-        "gender_breakdown": categories.loan_gender_breakdown,
-        "period_counts": amounts.loan_period_counts,
-        "monthly_trend": amounts.loan_monthly_trend,
+        "frequencies": Section(partial(categories.frequencies, regions=regions), categories.LISTED),
+        "summaries": amounts.summaries,
+        "density_histograms": amounts.density_histograms,
+        "density_curves": amounts.density_curves,
+        "sector_box_stats": amounts.sector_box_stats,
+        "mean_rankings": categories.mean_rankings,
+        "country_sector_cells": Section(partial(categories.country_by_sector, out=out), ["sector"], ["country"]),
+        "repayment_crosstab": categories.repayment_crosstab,
+        "gender_summary": categories.gender_summary,
+        "gender_breakdown": categories.gender_breakdown,
+        "period_counts": amounts.periods,
+        "monthly_trend": amounts.monthly_trend,
     }
-    return out.write_all({name: partial(job, spark, data_dir) for name, job in sections.items()})["frequencies"]
+    # No section needs a time of day, which would make nearly every loan a tally of its own.
+    loans = read_loans(spark, data_dir).withColumns({name: F.col(name).cast("date") for name in DATES.values()})
+    shape = partial(out.write, "columns", loan_table_profile(spark, data_dir))
+    return concurrently(spark, [partial(profile_report, loans, sections, out), shape])[0]["frequencies"]
+
+
+def loan_files_to_report(
+    spark: SparkSession,
+    loans_path: str,
+    regions_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+) -> DataFrame:
+    """Load CSV exports of loans and regions, and write the ``report`` on them. Returns the records as stored.
+
+    Running it again replaces the tables and the report, each as a whole.
+    """
+    out = Folder.for_job(spark, "loan_files_to_report", out_dir)
+    records = ingest_loans(spark, loans_path, regions_path, out_dir=out.root, headings=headings)
+    out.publish("report", lambda path: loan_report(spark, out.root, out_dir=path))
+    return records

@@ -1,16 +1,40 @@
 """The tables that the reports write, read back and held against pandas."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from modelyard import plans
+from modelyard.operators.bands import BandedCrosstab
 from modelyard.plans.clicks import report as clicks
 from modelyard.plans.clicks.features import click_chunk_sample
 from modelyard.plans.loans.categories import loan_country_sector_crosstab
 from modelyard.plans.loans.report import loan_report
 from modelyard.plans.pairs.report import pair_report
 from modelyard.plans.passengers.report import passenger_report
-from tests.compare import read_frame
+from modelyard.storage import Folder
+from tests.compare import assert_matches_sql, read_frame
+
+# The sections of two reports, each with the job whose SQL states what it holds.
+LOAN_SECTIONS = {
+    "frequencies": "loan_report",
+    "columns": "loan_table_profile",
+    "summaries": "loan_describe",
+    "country_sector_cells": "loan_country_sector_crosstab",
+    "density_histograms": "loan_density_histograms",
+    "density_curves": "loan_density_curves",
+    "sector_box_stats": "loan_sector_box_stats",
+    "mean_rankings": "loan_mean_rankings",
+    "repayment_crosstab": "loan_repayment_crosstab",
+    "gender_summary": "loan_gender_summary",
+    "gender_breakdown": "loan_gender_breakdown",
+    "period_counts": "loan_period_counts",
+    "monthly_trend": "loan_monthly_trend",
+}
+CLICK_SECTIONS = {"summaries": "click_describe", "densities": "click_code_density_by_outcome"}
 
 
 def figures(table, keys, value):
@@ -54,7 +78,8 @@ def test_the_loan_report(spark, tiny_dir, out):
     by_gender = figures(section("gender_breakdown", "sector").where("n > 0"), ["value_text", "first_gender"], "n")
     assert by_gender and by_gender.items() <= genders.groupby(["sector", "gender"]).size().to_dict().items()
 
-    wide, cells = section("country_by_sector").toPandas().set_index("country"), pd.crosstab(loans.country, loans.sector)
+    wide = section("country_by_sector/band-0").toPandas().set_index("country")
+    cells = pd.crosstab(loans.country, loans.sector)
     assert sorted(map(tuple, wide.to_numpy())) == sorted(map(tuple, cells.to_numpy()))
     assert sorted(section("country_sector_cells").toPandas()["n"]) == sorted(cells.to_numpy().ravel())
     bars = section("density_histograms").toPandas().eval("area = density * (bin_end - bin_start)")
@@ -63,11 +88,56 @@ def test_the_loan_report(spark, tiny_dir, out):
         assert curve["density"].mean() * np.ptp(curve["x"]) == pytest.approx(1, abs=0.02)
 
 
-def test_the_long_cross_table_takes_any_number_of_sectors(spark, out, any_size):
+def assert_sections_match_sql(out, sections, data_dir):
+    for name, job in sections.items():
+        (file,) = Path(plans.__file__).parent.rglob(f"{job}.sql")
+        assert_matches_sql(out.read(name).toArrow(), file.read_text(encoding="utf-8"), data_dir)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_two_scans_give_every_loan_section_what_its_own_job_returns(spark, out, request, monkeypatch, data):
+    data_dir, read, rows_read = request.getfixturevalue(data), Folder.read, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting_read(folder, name, schema=None):
+        table = read(folder, name, schema)
+        return table.mapInArrow(count, table.schema) if name == "loans.parquet" else table
+
+    monkeypatch.setattr(Folder, "read", counting_read)
+    loan_report(spark, data_dir, out_dir=out.root).collect()
+    assert rows_read.value == 2 * len(read_frame(data_dir, "loans"))
+    assert_sections_match_sql(out, LOAN_SECTIONS, data_dir)
+
+
+def test_the_shared_click_sections_equal_their_own_jobs(spark, tiny_dir, out):
+    clicks.click_log_report(spark, tiny_dir, out_dir=out.root)
+    assert_sections_match_sql(out, CLICK_SECTIONS, tiny_dir)
+    alone = clicks.click_dominant_values(spark, tiny_dir).where("column_name = 'app'")
+    assert sorted(out.read("dominant_apps").collect()) == sorted(alone.collect())
+
+
+def test_the_cross_table_takes_any_number_of_sectors(spark, out):
     out.write("loans.parquet", spark.range(20_000).selectExpr("string(id % 2) AS country", "string(id) AS sector"))
     cells = loan_country_sector_crosstab(spark, out.root, out_dir=out.root)
     assert cells.where("n = int(int(sector) % 2 = int(country))").count() == cells.count() == 40_000
-    assert not out.exists("country_by_sector")
+
+    index, wide = BandedCrosstab(out.child("country_by_sector")).index().toPandas(), {}
+    for number, entries in index.groupby("band"):
+        band = pd.read_parquet(out.path(f"country_by_sector/band-{number}")).set_index("country")
+        wide |= band.rename(columns=dict(zip(entries["column_name"], entries["level"]))).stack().to_dict()
+    assert index["band"].nunique() == 40 and wide == figures(cells, ["country", "sector"], "n")
+
+
+def test_columns_come_back_from_their_bands_whatever_their_names(spark, out, as_if_huge):
+    levels = ["", "A", "a", "a.b`c", "band", "Town", "z"]
+    cells = spark.createDataFrame(list(enumerate(levels)), "n long, trade string").withColumn("town", F.lit("here"))
+    table = BandedCrosstab.write(cells, "town", "trade", out, band_columns=4)
+    assert table.band(0).columns == ["town", "_2", "A", "Town_2", "a_2"]
+    assert table.select(levels[::-1]).collect() == [("here", 6, 5, 4, 3, 2, 1, 0)]
 
 
 def test_the_passenger_report(spark, tiny_dir, out):
