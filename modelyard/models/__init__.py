@@ -1,5 +1,5 @@
-"""Fitting, scoring and choosing models.
+"""Fitting, saving, scoring and choosing models.
 
-Trees and logistic regression are Spark ML's. Kernel machines and dense networks, which Spark ML lacks in the
-forms needed here, are fitted by passes over partitioned examples in which only sums leave the tasks.
+Trees, dense networks and logistic regression are Spark ML's. Kernel machines, which it lacks, are fitted by passes over
+partitioned examples in which only sums leave the tasks. ``stages`` offers the fitted steps for ``pyspark.ml`` pipelines.
 """

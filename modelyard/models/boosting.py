@@ -7,7 +7,6 @@ round, and the full one is grown only if patience hasn't run out by its end.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -17,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.models.learners import Task
-from modelyard.models.trees import BoostedTrees, TreeCommittee, first_rounds
+from modelyard.models.trees import BoostedTrees, TreeCommittee, first_rounds, read_nodes
 from modelyard.operators.matrices import Matrix
 from modelyard.operators.metrics import roc_auc
 from modelyard.operators.sampling import FIT, VALID
+from modelyard.storage import Folder
 
 HISTORY_SCHEMA = "round int, fit_auc double, valid_auc double"
 
@@ -48,11 +48,12 @@ def boost_until_stale(df: DataFrame, task: Task, learner: BoostedTrees, patience
     valid_aucs: list[float | None] = []
     for rounds in sorted({short, learner.rounds}):
         boosted = replace(learner, rounds=rounds).fit(fit, task)
-        valid_aucs += _auc_by_round(valid, boosted, range(len(valid_aucs), rounds))
+        terms = _leaf_terms(boosted, Folder.for_job(df.sparkSession, "boosted_trees"))
+        valid_aucs += _auc_by_round(valid, boosted, terms, range(len(valid_aucs), rounds))
         best, last = best_and_last_round([auc or 0.0 for auc in valid_aucs], patience) if patience else (rounds, rounds)
         if last - best == patience:
             break
-    aucs = zip(_auc_by_round(fit, boosted, range(last)), valid_aucs)
+    aucs = zip(_auc_by_round(fit, boosted, terms, range(last)), valid_aucs)
     history = [dict(zip(("round", "fit_auc", "valid_auc"), (number, *both))) for number, both in enumerate(aucs, 1)]
     return StoppedBoosting(TreeCommittee(task, [first_rounds(boosted.models[0], best)]), best, history)
 
@@ -68,12 +69,17 @@ def best_and_last_round(scores: Sequence[float], patience: int) -> tuple[int, in
     return best, len(scores)
 
 
-def _auc_by_round(df: DataFrame, boosted: TreeCommittee, rounds: range) -> list[float | None]:
+def _leaf_terms(boosted: TreeCommittee, scratch: Folder) -> list[np.ndarray]:
+    """For each tree, what its leaves add to the margin, in the order in which Spark numbers them."""
+    boosted.save(scratch)
+    leaves = read_nodes(scratch).where("feature < 0").select("tree", "node", "prediction").toArrow().to_pandas()
+    by_tree = (values.to_numpy() for _, values in leaves.sort_values("node").groupby("tree")["prediction"])
+    return [weight * values for values, weight in zip(by_tree, boosted.models[0].treeWeights, strict=True)]
+
+
+def _auc_by_round(df: DataFrame, boosted: TreeCommittee, terms: list[np.ndarray], rounds: range) -> list[float | None]:
     """The exact AUC after each of some rounds, counted from 0. The rows go through the trees once, where they lie."""
     (model,), task = boosted.models, boosted.task
-    # Spark numbers a tree's leaves in the order in which it prints them.
-    printed = (re.findall(r"Predict: (\S+)", tree) for tree in model.toDebugString.split("  Tree ")[1:])
-    terms = [weight * np.array(leaves, float) for leaves, weight in zip(printed, model.treeWeights, strict=True)]
     first_leaves, all_terms = np.cumsum([0, *map(len, terms[:-1])]), np.concatenate(terms)
 
     def margins(leaves: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Forests and boosted trees, grown by Spark ML on all rows.
+"""Trees that Spark ML grows on all rows: what all kinds of them share, and boosted trees.
 
 Spark ML grows trees level by level and limits the children of a split, not its parent. So a cap on leaves is
 given as a depth, and ``min_split`` rows in a parent as half that number in each child.
@@ -7,34 +7,31 @@ given as a depth, and ``min_split`` rows in a parent as half that number in each
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import class_probability
 from modelyard.models.learners import Grid, Task
+from modelyard.models.persistence import load_pipeline
 from modelyard.operators.partitioning import deal, partitions_for
-from modelyard.operators.reshaping import split_on_null, union_rows
-from modelyard.operators.sampling import sample_n
+from modelyard.operators.reshaping import named, union_rows
 from modelyard.session import concurrently
 from modelyard.storage import Folder, materialize, small_table
 
 _SCRATCH_COLUMNS = ("_prediction", "_probability", "_raw")
+# The part of Spark ML's saved format that describes the nodes of an ensemble.
+_SAVED_NODES = """
+    treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, rawCount: long,
+    leftChild: int, rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
-def _without_tree_wrappers(estimator_type: type, model_type: type) -> type:
+def without_tree_wrappers(estimator_type: type, model_type: type) -> type:
     """The same estimator, but its models wrap their trees for Python only on request.
 
     PySpark's search for a model's parameters evaluates the cached property ``trees``. For hundreds of trees that
@@ -51,95 +48,45 @@ def _without_tree_wrappers(estimator_type: type, model_type: type) -> type:
     return LeanEstimator
 
 
-_ForestClassifier = _without_tree_wrappers(RandomForestClassifier, RandomForestClassificationModel)
-_ForestRegressor = _without_tree_wrappers(RandomForestRegressor, RandomForestRegressionModel)
-_BoostedClassifier = _without_tree_wrappers(GBTClassifier, GBTClassificationModel)
+_BoostedClassifier = without_tree_wrappers(GBTClassifier, GBTClassificationModel)
 
 
-class TreeLearner(ABC):
-    """Lays the rows out once, and fits all the models that are asked for side by side."""
+@dataclass(frozen=True)
+class TrainingRows:
+    """A task's rows, laid out once for all the Spark ML fits on them."""
 
-    classifies = True
-    positive_weight = 1.0
+    table: DataFrame
 
-    @abstractmethod
-    def estimator(self) -> Estimator:
-        """The Spark ML estimator with these settings."""
-
-    def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> TreeCommittee:
+    @classmethod
+    def lay_out(
+        cls, df: DataFrame, count: int, task: Task, subsets: Sequence[Column], classifies: bool, fits: int, trees: int
+    ) -> TrainingRows:
+        """For ``count`` rows, on which ``fits`` run side by side that each grow up to ``trees`` trees at once."""
+        if not count:
+            raise ValueError("there are no rows to learn from")
         # Declaring the two classes spares Spark ML a pass, and gives two probabilities even if one is absent.
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": 2}} if self.classifies else {}
-        counts = [subset.cast("double") for subset in subsets or [F.lit(1)]]
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": 2}} if classifies else {}
         rows = df.select(
             task.key,
             task.vector().alias("_features"),
             F.col(task.label).cast("double").alias("_label", metadata=metadata),
-            F.array(*counts).alias("_counts"),
+            F.array(*(subset.cast("double") for subset in subsets or [F.lit(1)])).alias("_counts"),
         )
-        cells = df.count() * self.cells_per_row(task)
-        if not cells:
-            raise ValueError("there are no rows to learn from")
         # Every partition sends a histogram per node, so fits that fill the cores together each get fewer.
-        learners = [replace(self, **settings) for settings in grid or [{}]]
-        partitions = partitions_for(4 * cells // (len(learners) * len(counts)), held=cells)
+        cells = count * (7 + task.matrix().width + trees)
         # Spark ML draws its random numbers per partition, so only a fixed layout makes reruns agree.
-        rows = materialize(deal(rows, task.key, partitions))
-
-        def fit_one(learner: TreeLearner, subset: int) -> Transformer:
-            weight = F.col("_counts")[subset] * F.when(F.col("_label") == 1, learner.positive_weight).otherwise(1.0)
-            estimator = learner.estimator().setFeaturesCol("_features").setLabelCol("_label").setWeightCol("_weight")
-            # The copy lacks the training summary, which would drag the session along to every scoring task.
-            model = estimator.fit(rows.withColumn("_weight", weight).where("_weight > 0")).copy()
-            if learner.classifies:
-                model.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-            return model.setPredictionCol("_prediction")
-
-        fits = [partial(fit_one, learner, subset) for learner in learners for subset in range(len(counts))]
-        return TreeCommittee(task, concurrently(df.sparkSession, fits))
-
-    def cells_per_row(self, task: Task) -> int:
-        """About how many numbers Spark ML keeps for each row."""
-        return 8 + task.matrix().width
-
-
-@dataclass(frozen=True)
-class Forest(TreeLearner):
-    """A random forest for two classes or, without ``classifies``, for an amount.
-
-    Trees grow to their full depth on all rows. The forest, which every executor needs whole, therefore grows with
-    the table; ``max_rows`` lets it learn from an exact random sample of at most so many labelled rows instead.
-    """
-
-    trees: int
-    depth: int
-    min_split: int = 2
-    max_rows: int | None = None
-    classifies: bool = True
-    bins: int = 32
-    seed: int = 0
-
-    def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> TreeCommittee:
-        if self.max_rows is not None:
-            df = sample_n(df, partial(min, self.max_rows), task.key, self.seed)
-        return super().fit(df, task, subsets, grid)
-
-    def estimator(self) -> Estimator:
-        return (_ForestClassifier if self.classifies else _ForestRegressor)(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=math.ceil(self.min_split / 2),
-            maxBins=self.bins,
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
+        return cls(materialize(deal(rows, task.key, partitions_for(4 * cells // fits, held=cells))))
 
-    def cells_per_row(self, task: Task) -> int:
-        return super().cells_per_row(task) + self.trees
+    def fit(self, estimator: Estimator, subset: int, positive_weight: float = 1.0) -> Transformer:
+        weight = F.col("_counts")[subset] * F.when(F.col("_label") == 1, positive_weight).otherwise(1.0)
+        estimator = estimator.setFeaturesCol("_features").setLabelCol("_label").setWeightCol("_weight")
+        # The copy lacks the training summary, which would drag the session along to every scoring task.
+        return estimator.fit(self.table.withColumn("_weight", weight).where("_weight > 0")).copy()
 
 
 @dataclass(frozen=True)
-class BoostedTrees(TreeLearner):
-    """Gradient-boosted trees for two classes."""
+class BoostedTrees:
+    """Gradient-boosted trees for two classes. Rounds and depth bound their size, whatever the table's."""
 
     rounds: int
     depth: int
@@ -151,7 +98,19 @@ class BoostedTrees(TreeLearner):
     bins: int = 32
     seed: int = 0
 
+    def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> TreeCommittee:
+        """All the models that are asked for are fitted side by side."""
+        members = [(replace(self, **changes), subset) for changes in grid or [{}] for subset in range(len(subsets) or 1)]
+        rows = TrainingRows.lay_out(df, df.count(), task, subsets, classifies=True, fits=len(members), trees=1)
+
+        def fit_one(learner: BoostedTrees, subset: int) -> Transformer:
+            model = rows.fit(learner.estimator(), subset, learner.positive_weight)
+            return model.setPredictionCol("_prediction").setProbabilityCol("_probability").setRawPredictionCol("_raw")
+
+        return TreeCommittee(task, concurrently(df.sparkSession, [partial(fit_one, *member) for member in members]))
+
     def estimator(self) -> Estimator:
+        """The Spark ML estimator with these settings."""
         return _BoostedClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,
@@ -166,13 +125,13 @@ class BoostedTrees(TreeLearner):
 
 @dataclass(frozen=True)
 class TreeCommittee:
-    """Fitted forests or boosted trees."""
+    """Fitted boosted trees."""
 
     task: Task
     models: Sequence[Transformer]
 
     def predict(self, df: DataFrame, output: str, member: Column | None = None) -> DataFrame:
-        return self._by_member(df, output, self._prediction(), member)
+        return self._by_member(df, output, F.col("_prediction").cast("int"), member)
 
     def probability(self, df: DataFrame, output: str, member: Column | None = None) -> DataFrame:
         """Like :meth:`predict`, but the probability of class 1."""
@@ -181,7 +140,7 @@ class TreeCommittee:
     def predict_all(self, df: DataFrame, output: str) -> DataFrame:
         names = [f"_member{number}" for number in range(len(self.models))]
         for name, model in zip(names, self.models):
-            df = self._apply(model, df, name, self._prediction())
+            df = self._apply(model, df, name, F.col("_prediction").cast("int"))
         return df.withColumn(output, F.array(*names)).drop(*names)
 
     def only(self, number: int) -> TreeCommittee:
@@ -192,10 +151,7 @@ class TreeCommittee:
 
     @classmethod
     def load(cls, folder: Folder, task: Task) -> TreeCommittee:
-        return cls(task, load_model(folder).stages)
-
-    def _prediction(self) -> Column:
-        return F.col("_prediction").cast("int" if self.models[0].hasParam("probabilityCol") else "double")
+        return cls(task, load_pipeline(folder).stages)
 
     def _apply(self, model: Transformer, df: DataFrame, output: str, result: Column) -> DataFrame:
         scored = model.transform(df.withColumn("_features", self.task.vector()))
@@ -225,28 +181,28 @@ def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificatio
     return model._copyValues(type(model)(shorter))
 
 
-def load_model(folder: Folder) -> PipelineModel:
-    """Restore a saved Spark ML pipeline. Fails if the folder holds none."""
-    if not folder.find("metadata/part-*"):
-        raise FileNotFoundError(f"no saved model in {folder.root}")
-    return PipelineModel.load(folder.root)
-
-
-def fit_imputer(df: DataFrame, task: Task, forest: Forest) -> TreeCommittee:
-    """A forest that estimates the label, learned from the rows that have one."""
-    known, _ = split_on_null(df, task.label)
-    return forest.fit(known, task)
+def read_nodes(folder: Folder, name: str = "stages/*/data") -> DataFrame:
+    """The nodes of saved trees, numbered within each tree from the root down and left to right.
 
-
-def impute_by_model(df: DataFrame, imputer: TreeCommittee, estimate: str, filled: str) -> DataFrame:
-    """Add the forest's ``estimate`` of the label, and ``filled``, which takes it only where the label is missing."""
-    return imputer.predict(df, estimate).withColumn(filled, F.coalesce(imputer.task.label, estimate))
+    A leaf's ``feature`` is -1. In a classification tree, ``sums`` are the weights of the classes.
+    """
+    columns = {
+        "tree": "treeID",
+        "node": "nodeData.id",
+        "feature": "nodeData.split.featureIndex",
+        "threshold": F.get("nodeData.split.leftCategoriesOrThreshold", 0),
+        "left": "nodeData.leftChild",
+        "right": "nodeData.rightChild",
+        "prediction": "nodeData.prediction",
+        "sums": "nodeData.impurityStats",
+        "rows": "nodeData.rawCount",
+    }
+    return folder.read(name, _SAVED_NODES).select(*named(columns))
 
 
 def feature_importance(folder: Folder, features: Sequence[str]) -> DataFrame:
     """How often the saved trees split on each ``feature``: ``n_splits``, its ``share``, and a rising ``place``."""
-    nodes = folder.read("stages/*/data", "nodeData struct<split: struct<featureIndex: int>>")
-    counted = dict(nodes.groupBy("nodeData.split.featureIndex").count().collect())
+    counted = dict(read_nodes(folder).groupBy("feature").count().collect())
     ranking = sorted((counted.get(index, 0), name) for index, name in enumerate(features))
     total = sum(splits for splits, _ in ranking)
     rows = [

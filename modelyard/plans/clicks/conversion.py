@@ -15,8 +15,10 @@ from modelyard.models.boosting import HISTORY_SCHEMA, StoppedBoosting, boost_unt
 from modelyard.models.epochs import Schedule, Training, train_network
 from modelyard.models.learners import Task
 from modelyard.models.logistic import fit_logistic
+from modelyard.models.persistence import load_model, load_pipeline, save_model
 from modelyard.models.selection import add_fold_metric, fit_folds
-from modelyard.models.trees import BoostedTrees, TreeCommittee, feature_importance, load_model
+from modelyard.models.stages import LearnerModel, RareCodeModel, Step
+from modelyard.models.trees import BoostedTrees, TreeCommittee, feature_importance
 from modelyard.operators.encoding import FrequentCodes
 from modelyard.operators.metrics import accuracy, binary_report
 from modelyard.operators.partitioning import deal, partitions_for
@@ -25,7 +27,9 @@ from modelyard.operators.sampling import FIT, TEST, VALID, assign_folds, random_
 from modelyard.operators.scaling import BATCH_NORM_EPSILON, BATCH_NORM_GAIN
 from modelyard.plans.clicks.features import (
     BUILT_FEATURES,
+    CODES,
     RAW_FEATURES,
+    add_click_context,
     apply_features,
     balanced_clicks,
     fit_features,
@@ -55,6 +59,14 @@ MAX_HELD_OUT = 10_000
 NETWORK = Schedule((128, 128), epochs=1, iterations=20, input_gain=BATCH_NORM_GAIN, input_epsilon=BATCH_NORM_EPSILON)
 
 _HEADER = {"click_id": "click_id", "is_attributed": "probability"}
+_SAVED_TREES = "stages/*/fitted"
+
+
+class ClickContext(Step):
+    """Adds each click's hour, and the clicks of its address."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return add_click_context(dataset)
 
 
 def click_conversion_boosted(
@@ -70,10 +82,8 @@ def click_boosted_scoring(
     spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Score the test clicks with the ``model`` folder of any boosted job, weighted or not, and no train click."""
-    saved = Folder(spark, model_dir)
-    model, codes = TreeCommittee.load(saved.child("trees"), BUILT_TASK), saved.read("frequent_codes")
-    rows = _test_features(spark, data_dir, FrequentCodes.from_table(codes))
-    return _submit(model.probability(rows, "is_attributed"), Folder.for_job(spark, "click_boosted_scoring", out_dir))
+    scored = load_model(Folder(spark, model_dir)).transform(unlabelled_rows(read_clicks(spark, data_dir, spread=True)))
+    return _submit(scored, Folder.for_job(spark, "click_boosted_scoring", out_dir))
 
 
 def click_feature_importance(
@@ -84,7 +94,7 @@ def click_feature_importance(
     The model is fitted anew, unless ``model_dir`` names one that ``click_conversion_boosted`` saved.
     """
     if model_dir:
-        return feature_importance(Folder(spark, model_dir).child("trees"), BUILT_FEATURES)
+        return feature_importance(Folder(spark, model_dir).child(_SAVED_TREES), BUILT_FEATURES)
     out = Folder.for_job(spark, "click_feature_importance")
     _fit_boosted(read_clicks(spark, data_dir), trees, out)
     return out.read("feature_importance")
@@ -93,14 +103,14 @@ def click_feature_importance(
 def _fit_boosted(clicks: DataFrame, trees: BoostedTrees, out: Folder) -> tuple[TreeCommittee, FrequentCodes]:
     rows, codes = fit_features(balanced_clicks(clicks, out, NEGATIVES_PER_POSITIVE, trees.seed))
     model = trees.fit(rows, BUILT_TASK)
-    _save_boosted(model, codes, out)
-    out.write("feature_importance", feature_importance(out.child("model/trees"), BUILT_FEATURES))
+    _save_boosted(trees, model, codes, rows, out)
+    out.write("feature_importance", feature_importance(out.child(f"model/{_SAVED_TREES}"), BUILT_FEATURES))
     return model, codes
 
 
-def _save_boosted(model: TreeCommittee, codes: FrequentCodes, out: Folder) -> None:
-    model.save(out.child("model/trees"))
-    out.write("model/frequent_codes", codes.table)
+def _save_boosted(trees: BoostedTrees, fit: TreeCommittee, codes: FrequentCodes, rows: DataFrame, out: Folder) -> None:
+    scorer = LearnerModel(fit, **LearnerModel.describing(trees, BUILT_TASK), probabilityCol="is_attributed")
+    save_model(PipelineModel([ClickContext(), RareCodeModel(codes, inputCols=CODES), scorer]), out.child("model"), rows)
 
 
 def click_conversion_weighted(
@@ -163,7 +173,7 @@ def _fit_weighted(
         split = random_split_of(balanced, 0.9, "click_id", trees.seed)
     rows = materialize(rows.withColumn("split", split))
     stopped = boost_until_stale(rows, BUILT_TASK, trees, patience)
-    _save_boosted(stopped.model, codes, out)
+    _save_boosted(trees, stopped.model, codes, rows, out)
     out.write("auc_by_round", small_table(out.spark, stopped.history, HISTORY_SCHEMA))
     return stopped, codes, rows
 
@@ -250,7 +260,7 @@ def score_clicks(scorer: PipelineModel, clicks: DataFrame) -> DataFrame:
 
 def click_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Score the test clicks with a saved scorer, reading no train click. Fails if the model is missing."""
-    scores = score_clicks(load_model(Folder(spark, model_dir)), unlabelled_rows(read_clicks(spark, data_dir)))
+    scores = score_clicks(load_pipeline(Folder(spark, model_dir)), unlabelled_rows(read_clicks(spark, data_dir)))
     return _submit(scores, Folder.for_job(spark, "click_scoring", out_dir))
 
 

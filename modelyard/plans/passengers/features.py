@@ -6,19 +6,18 @@ the passenger's own file.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.categories import encode_fixed, indicator, one_hot_columns, or_unknown, presence_flag
 from modelyard.functions.numbers import floor_bin, row_sum
 from modelyard.functions.strings import name_parts
+from modelyard.models.forests import Forest, fit_imputer, impute_by_model
 from modelyard.models.learners import Task, assemble_features
 from modelyard.models.selection import fit_folds
-from modelyard.models.trees import Forest, TreeCommittee, fit_imputer, impute_by_model
+from modelyard.models.stages import DictionaryEncoder, DictionaryModel, LearnerEstimator, Standardizer, Step, fit_and_apply
 from modelyard.operators.distributions import Distribution
-from modelyard.operators.encoding import Dictionary
 from modelyard.operators.sampling import assign_folds
 from modelyard.operators.scaling import Scaler, center, impute_median
 from modelyard.session import concurrently
@@ -68,83 +67,67 @@ def labelled_rows(passengers: DataFrame) -> DataFrame:
     return train_rows(passengers).where(F.col("survived").isNotNull())
 
 
-def fit_dictionaries(passengers: DataFrame) -> Dictionary:
+class NameParts(Step):
+    """Adds the ``title`` in a passenger's name, and the length of the surname."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        name = name_parts("full_name")
+        return dataset.withColumns({"title": name.title, "name_len": name.surname_length})
+
+
+class AgeInputs(Step):
+    """Completes the ``BASE_FEATURES`` and stores them, with -1 for what is missing, in place of the raw columns."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        features = [or_unknown(name).alias(name) for name in BASE_FEATURES]
+        return materialize(_add_own_features(dataset).select("passenger_id", "is_test", "survived", "age", *features))
+
+
+class AgeFeatures(Step):
+    """Adds the features that need an age, for which a missing one is the ``model_age``, and the indicators."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        filled = F.coalesce("age", "model_age")
+        rows = dataset.withColumns({"age_filled": filled, "age_level": floor_bin(filled, AGE_BAND)})
+        return materialize(_add_indicators(center(rows, {"age_bias": "age_filled"}, ["is_test"])))
+
+
+def preparation(age_forest: Forest = AGE_FOREST) -> list[Estimator | Transformer]:
+    """The stages that turn raw passengers into their ``TREE_FEATURES`` and ``KERNEL_FEATURES``."""
+    ages = LearnerEstimator(**LearnerEstimator.describing(age_forest, AGE_TASK), predictionCol="model_age")
+    scaling = Standardizer(inputCols=list(_AMOUNTS), outputCols=[f"{name}_scaled" for name in _AMOUNTS])
+    return [NameParts(), _dictionaries(), AgeInputs(), ages, AgeFeatures(), scaling]
+
+
+def fit_dictionaries(passengers: DataFrame) -> DictionaryModel:
     """Codes for the cabins, of which none is a value too, and for the titles in the train passengers' names."""
-    values = train_rows(passengers).select("cabin", name_parts("full_name").title.alias("title"))
-    return Dictionary.fit(values, ["cabin", "title"], null_is_value=["cabin"])
-
-
-def base_features(passengers: DataFrame, fitted: Dictionary | None = None) -> DataFrame:
-    """Add the 13 features that don't need an age. The dictionaries are learned, unless they are given."""
-    dictionary, rows = concurrently(
-        passengers.sparkSession,
-        [
-            lambda: fitted or fit_dictionaries(passengers),
-            lambda: impute_median(passengers, ["fare"], ["is_test"], centred={"fare_bias": "fare"}),
-        ],
-    )
-    name = name_parts("full_name")
-    rows = _add_simple_features(rows).withColumns({"title": name.title, "name_len": name.surname_length})
-    return dictionary.encode(dictionary.encode(rows, "cabin", "cabin_code"), "title", "title_code")
-
-
-@dataclass(frozen=True)
-class Preparation:
-    """All that is learned from the train passengers in order to turn any passengers into model input."""
-
-    dictionary: Dictionary
-    age_forest: TreeCommittee
-    scaler: Scaler
-
-    @classmethod
-    def fit_and_apply(cls, passengers: DataFrame, age_forest: Forest) -> tuple[Preparation, DataFrame]:
-        dictionary = fit_dictionaries(passengers)
-        inputs = _age_inputs(passengers, dictionary)
-        imputer = fit_imputer(train_rows(inputs), AGE_TASK, age_forest)
-        rows = _add_tree_features(inputs, imputer)
-        scaler = Scaler.fit(train_rows(rows), _AMOUNTS)
-        return cls(dictionary, imputer, scaler), _add_kernel_features(rows, scaler)
-
-    def apply(self, passengers: DataFrame) -> DataFrame:
-        """A stored table of every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``."""
-        rows = _add_tree_features(_age_inputs(passengers, self.dictionary), self.age_forest)
-        return _add_kernel_features(rows, self.scaler)
-
-    def save(self, folder: Folder) -> None:
-        folder.write("dictionaries", self.dictionary.table)
-        folder.write("scaler", self.scaler.to_table(folder.spark))
-        self.age_forest.save(folder.child("age_forest"))
-
-    @classmethod
-    def load(cls, folder: Folder) -> Preparation:
-        """Fails if any part is missing."""
-        if missing := [name for name in ("dictionaries", "scaler") if not folder.holds(name)]:
-            raise FileNotFoundError(f"no saved {missing[0]} in {folder.root}")
-        return cls(
-            Dictionary.from_table(folder.read("dictionaries")),
-            TreeCommittee.load(folder.child("age_forest"), AGE_TASK),
-            Scaler.from_table(folder.read("scaler")),
-        )
+    return _dictionaries().fit(NameParts().transform(train_rows(passengers)))
+
+
+def base_features(passengers: DataFrame) -> DataFrame:
+    """Add the 13 features that don't need an age."""
+    steps = [lambda: fit_dictionaries(passengers), lambda: _add_own_features(passengers)]
+    dictionaries, rows = concurrently(passengers.sparkSession, steps)
+    return dictionaries.transform(NameParts().transform(rows))
 
 
 def model_features(passengers: DataFrame, age_forest: Forest) -> DataFrame:
-    """A stored table of every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``, by a new preparation."""
-    return Preparation.fit_and_apply(passengers, age_forest)[1]
+    """Every passenger's ``TREE_FEATURES`` and ``KERNEL_FEATURES``, by a new preparation."""
+    return fit_and_apply(preparation(age_forest), passengers, ~F.col("is_test"))[1]
 
 
-def _age_inputs(passengers: DataFrame, dictionary: Dictionary | None = None) -> DataFrame:
-    rows, features = base_features(passengers, dictionary), [or_unknown(name).alias(name) for name in BASE_FEATURES]
-    return materialize(rows.select("passenger_id", "is_test", "survived", "age", *features))
+def _dictionaries() -> DictionaryEncoder:
+    codes = ["cabin_code", "title_code"]
+    return DictionaryEncoder(inputCols=["cabin", "title"], outputCols=codes, nullIsValue=["cabin"])
 
 
-def _add_tree_features(inputs: DataFrame, imputer: TreeCommittee) -> DataFrame:
-    rows = materialize(impute_by_model(inputs, imputer, "model_age", "age_filled"))
-    rows = rows.withColumn("age_level", floor_bin("age_filled", AGE_BAND))
-    return center(rows, {"age_bias": "age_filled"}, ["is_test"])
+def _age_inputs(passengers: DataFrame) -> DataFrame:
+    return fit_and_apply([NameParts(), _dictionaries(), AgeInputs()], passengers, ~F.col("is_test"))[1]
 
 
-def _add_kernel_features(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    return materialize(_add_indicators(rows).withColumns({f"{name}_scaled": scaler.scaled(name) for name in _AMOUNTS}))
+def _add_own_features(passengers: DataFrame) -> DataFrame:
+    """The features for which nothing is learned from the train file."""
+    return _add_simple_features(impute_median(passengers, ["fare"], ["is_test"], centred={"fare_bias": "fare"}))
 
 
 def _add_simple_features(passengers: DataFrame) -> DataFrame:
@@ -167,7 +150,7 @@ def _add_indicators(rows: DataFrame) -> DataFrame:
 
 def passenger_dictionaries(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write stable codes, in value order, for the cabins and name titles of the train passengers."""
-    table = fit_dictionaries(read_passengers(spark, data_dir)).table
+    table = fit_dictionaries(read_passengers(spark, data_dir)).state.table
     return Folder.for_job(spark, "passenger_dictionaries", out_dir).write("dictionaries", table)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.kernels import KernelCommittee, KernelRegression
+from modelyard.models.kernels import KernelRegression
 from modelyard.models.learners import Task
+from modelyard.models.persistence import load_model, save_model
 from modelyard.models.selection import SQUARED_LOG_ERROR, add_fold_metric, fit_folds, grid_search
+from modelyard.models.stages import LearnerEstimator, Step
 from modelyard.operators.metrics import squared_log_error
 from modelyard.operators.profiles import describe
 from modelyard.operators.sampling import assign_folds
@@ -23,23 +26,37 @@ REGRESSION = KernelRegression(cost=1, gamma=0.01, dim=1024)
 _HEADER = {"id": "trip_id", "trip_duration": "predicted_duration"}
 
 
+class TripFeatures(Step):
+    """Turns raw trips into their features, and whether they have all of them."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return add_features(dataset).select("trip_id", "is_test", "trip_duration", *FEATURES, is_usable())
+
+
+class WholeSeconds(Step):
+    """Adds the ``predicted_duration`` of the usable trips."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("predicted_duration", F.when(F.col("usable"), F.col("prediction").try_cast("int")))
+
+
 def trip_duration_prediction(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, regression: KernelRegression = REGRESSION
 ) -> DataFrame:
     """Predict each trip's duration in whole seconds with a kernel regression; null if a feature is missing."""
     out = Folder.for_job(spark, "trip_duration_prediction", out_dir)
     trips = _model_input(spark, data_dir)
-    model, _ = concurrently(
+    stages, _ = concurrently(
         spark,
         [
             lambda: _fit(trips, regression),
             lambda: out.write("feature_summaries", describe(trips, FEATURES, ["is_test"])),
         ],
     )
-    predicted = _predict(model, trips, "predicted_duration")
+    predicted = PipelineModel(stages).transform(trips)
     predictions = out.write("predictions", predicted.select("trip_id", "is_test", "usable", "predicted_duration"))
     last_steps = [
-        lambda: model.save(out.child("model")),
+        lambda: _save(stages, trips, out),
         lambda: write_predictions(unlabelled_rows(predictions), out.path("submission"), _HEADER),
     ]
     concurrently(spark, last_steps)
@@ -48,9 +65,9 @@ def trip_duration_prediction(
 
 def trip_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Predict the test trips with a saved ``model`` folder, reading no train trip. Fails if the model is missing."""
-    model, out = KernelCommittee.load(Folder(spark, model_dir), TASK), Folder.for_job(spark, "trip_scoring", out_dir)
-    trips = add_features(unlabelled_rows(read_trips(spark, data_dir))).select("trip_id", *FEATURES, is_usable())
-    predictions = out.write("predictions", _predict(model, trips, "predicted_duration").drop(*FEATURES))
+    model, out = load_model(Folder(spark, model_dir)), Folder.for_job(spark, "trip_scoring", out_dir)
+    predicted = model.transform(unlabelled_rows(read_trips(spark, data_dir)))
+    predictions = out.write("predictions", predicted.select("trip_id", "usable", "predicted_duration"))
     write_predictions(predictions, out.path("submission"), _HEADER)
     return predictions
 
@@ -60,9 +77,9 @@ def trip_saved_model_scoring(
 ) -> DataFrame:
     """Fit and save the duration model, run ``trip_scoring`` on it, and add the durations from before saving."""
     trips, out = _model_input(spark, data_dir), Folder.for_job(spark, "trip_saved_model_scoring", out_dir)
-    model = _fit(trips, regression)
-    model.save(out.child("model"))
-    before = _predict(model, unlabelled_rows(trips), "before_save").select("trip_id", "usable", "before_save")
+    _save(stages := _fit(trips, regression), trips, out)
+    predicted = PipelineModel(stages).transform(unlabelled_rows(trips))
+    before = predicted.selectExpr("trip_id", "usable", "predicted_duration AS before_save")
     return before.join(trip_scoring(spark, data_dir, out.path("model"), out_dir=out.root).drop("usable"), "trip_id")
 
 
@@ -84,13 +101,14 @@ def trip_grid_search(spark: SparkSession, data_dir: str, *, max_cost: int = 19,
     return grid_search(rows, TASK, REGRESSION, grid, folds, SQUARED_LOG_ERROR).withColumnRenamed("cost", "c")
 
 
-def _fit(trips: DataFrame, regression: KernelRegression) -> KernelCommittee:
-    return regression.fit(train_rows(trips).where(F.col("usable") & F.col("trip_duration").isNotNull()), TASK)
+def _fit(trips: DataFrame, regression: KernelRegression) -> list[Transformer]:
+    """The stages from a trip's features to its predicted duration."""
+    estimator = LearnerEstimator(**LearnerEstimator.describing(regression, TASK))
+    return [estimator.fit(train_rows(trips).where("usable")), WholeSeconds()]
 
 
-def _predict(model: KernelCommittee, trips: DataFrame, output: str) -> DataFrame:
-    """Add the duration in whole seconds, for the usable trips."""
-    return model.predict(trips, output).withColumn(output, F.when(F.col("usable"), F.col(output).try_cast("int")))
+def _save(stages: list[Transformer], trips: DataFrame, out: Folder) -> None:
+    save_model(PipelineModel([TripFeatures(), *stages]), out.child("model"), train_rows(trips))
 
 
 def _folded_trips(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
@@ -99,6 +117,5 @@ def _folded_trips(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
 
 
 def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features, stored so that the times are parsed once, and whether a trip has all of them."""
-    trips = add_features(read_trips(spark, data_dir))
-    return materialize(trips.select("trip_id", "is_test", "trip_duration", *FEATURES, is_usable()))
+    """The features, stored so that the times are parsed once."""
+    return materialize(TripFeatures().transform(read_trips(spark, data_dir)))

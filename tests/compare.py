@@ -55,3 +55,16 @@ def auc(labels, scores) -> float:
     positive = np.asarray(labels) == 1
     ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def tree_depths(committee) -> list[int]:
+    """The depth of every tree of a committee's first forest, from its stored nodes."""
+    deepest = []
+    for trees in committee.forests[0]:
+        levels = {}
+        for node in trees.nodes.orderBy("tree", "node").collect():
+            if node.node == 0:
+                levels, deepest = {0: 0}, [*deepest, 0]
+            deepest[-1] = max(deepest[-1], levels[node.node])
+            levels |= dict.fromkeys([node.left, node.right], levels[node.node] + 1)
+    return deepest

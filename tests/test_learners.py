@@ -12,13 +12,14 @@ from modelyard.models import examples as examples_module
 from modelyard.models.boosting import best_and_last_round, boost_until_stale
 from modelyard.models.epochs import Schedule, Training, read_history, train_network
 from modelyard.models.examples import Examples
+from modelyard.models.forests import Forest
 from modelyard.models.kernels import KernelClassifier, KernelCommittee, KernelRegression
 from modelyard.models.learners import Task
 from modelyard.models.logistic import OnlineLogistic, fit_logistic
 from modelyard.models.margins import fit_margins, hinge_loss
 from modelyard.models.networks import Network
 from modelyard.models.selection import cross_validate, fit_bagged, fit_folds, grid_search, out_of_fold, poisson_draw
-from modelyard.models.trees import BoostedTrees, Forest, TreeCommittee, feature_importance
+from modelyard.models.trees import BoostedTrees, TreeCommittee, feature_importance
 from modelyard.operators.matrices import Matrix
 from modelyard.storage import materialize
 from tests.compare import auc
@@ -113,8 +114,8 @@ def test_cross_validation_scores_every_fold(points):
 
 
 def test_a_forest_can_be_bounded_by_its_labelled_rows(points):
-    (forest,) = Forest(trees=2, depth=20, max_rows=40).fit(points, replace(RING, label="tilt")).models
-    assert 2 < forest.totalNumNodes < 2 * 2 * 40
+    ((trees,),) = Forest(trees=2, depth=20, max_rows=40).fit(points, replace(RING, label="tilt")).forests
+    assert 2 < trees.n_nodes < 2 * 2 * 40
 
 
 def test_kernel_regression_shrugs_off_outliers(points):
@@ -240,6 +241,8 @@ def test_a_resumed_network_equals_an_unbroken_one(points, frame, out):
         Training.load(out.child("unbroken"), epoch=3)
     with pytest.raises(ValueError, match="other settings"):
         train("unbroken", rate=0.5)
+    with pytest.raises(ValueError, match="other rows"):
+        train("unbroken", points.withColumn("x", -F.col("x")))
 
 
 @pytest.mark.parametrize("rate", [None, 0.5])
