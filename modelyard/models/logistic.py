@@ -17,8 +17,10 @@ from modelyard.operators.scaling import Scaler
 from modelyard.storage import small_table
 
 _MAX_PASSES = 200
-# A chunk is learned once a further Newton step promises less than this much log likelihood.
-_NEGLIGIBLE_GAIN = 1e-6
+# A chunk is learned once a further Newton step promises less than this much log likelihood. That is so little that
+# its weights don't depend on which other chunks shared its passes.
+_NEGLIGIBLE_GAIN = 1e-14
+_ROUNDING_OF_LOSS = 1e-6
 
 
 def fit_logistic(df: DataFrame, task: Task, penalty: float) -> DataFrame:
@@ -52,7 +54,7 @@ class OnlineLogistic:
     def blank(cls, features: int) -> OnlineLogistic:
         return cls(np.zeros(features + 1), np.zeros((features + 1, features + 1)))
 
-    def learn(self, rows: DataFrame, task: Task, chunks: range) -> list[OnlineLogistic]:
+    def learn(self, rows: DataFrame, task: Task, chunks: Sequence[int]) -> list[OnlineLogistic]:
         """The model after each of some chunks, which ``rows`` tell apart by ``chunk_no``. Fails if one is missing.
 
         Each chunk moves the weights to the optimum of its own loss plus the pull of the chunks before it. One pass
@@ -64,7 +66,7 @@ class OnlineLogistic:
         for _ in range(_MAX_PASSES):
             models, trials, accepted, settled = [start], [], [], True
             for old, new in zip(standing, measured):
-                overshot = models[-1]._objective(new) > models[-1]._objective(old) + _NEGLIGIBLE_GAIN
+                overshot = models[-1]._objective(new) > models[-1]._objective(old) + _ROUNDING_OF_LOSS
                 accepted.append(point := old if overshot else new)
                 models.append(model := models[-1]._newton_step(point))
                 step = model.weights - point.weights
@@ -96,11 +98,11 @@ class _Measurement(NamedTuple):
     curvature: np.ndarray
 
 
-def _measure(rows: DataFrame, task: Task, chunks: range, weights: Sequence[np.ndarray]) -> list[_Measurement]:
+def _measure(rows: DataFrame, task: Task, chunks: Sequence[int], weights: Sequence[np.ndarray]) -> list[_Measurement]:
     """One aggregation in the JVM. Only a row of sums per chunk leaves a task."""
     inputs = [*(f"double({quoted(name)})" for name in task.features), "1D"]
     trials = [{"chunk_no": chunk, "_weights": trial} for chunk, trial in zip(chunks, weights)]
-    trials = small_table(rows.sparkSession, trials, "chunk_no int, _weights array<double>")
+    trials = small_table(rows.sparkSession, trials, "chunk_no long, _weights array<double>")
     margin = " + ".join(f"{value} * _weights[{place}]" for place, value in enumerate(inputs))
     scored = rows.join(F.broadcast(trials), "chunk_no").withColumn("_margin", F.expr(margin))
     scored = scored.withColumn("_chance", F.expr("1 / (1 + exp(-_margin))"))

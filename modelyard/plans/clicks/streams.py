@@ -7,12 +7,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.trees import load_model
-from modelyard.operators.sampling import assign_batches
+from modelyard.models.persistence import load_pipeline
+from modelyard.operators.reshaping import named
+from modelyard.operators.sampling import batch_number
 from modelyard.plans.clicks.conversion import RAW_TASK, score_clicks
 from modelyard.plans.clicks.features import RAW_FEATURES, raw_examples, read_clicks
+from modelyard.plans.clicks.ingest import header_line, parse_clicks
 from modelyard.sources.tables import SCHEMAS, train_rows, unlabelled_rows
-from modelyard.storage import Folder
+from modelyard.sources.text_files import locate_lines, number_lines
+from modelyard.storage import Folder, materialize
 from modelyard.streaming.batches import (
     BATCH_ID,
     FILES_PER_BATCH,
@@ -23,6 +26,11 @@ from modelyard.streaming.batches import (
     stream_files,
 )
 from modelyard.streaming.incremental import CHUNKS_AT_ONCE, fit_incremental
+from modelyard.streaming.replay import ChunkLog
+
+CHUNK_ROWS = 102_400
+# The last digits in a file's name before its first dot, as in clicks-2024-00017.csv.bz2.
+FILE_NUMBER = r"/[^/.]*?(\d+)[^/.\d]*(?:\.[^/]*)?$"
 
 
 def stream_examples(
@@ -65,7 +73,7 @@ def stream_scores(
 ) -> DataFrame:
     """Append each arriving test click's download probability, from a saved scorer, to a table."""
     clicks = unlabelled_rows(stream_files(spark, inbox, SCHEMAS["ad_clicks"], files_per_batch))
-    scores = score_clicks(load_model(Folder(spark, model_dir)), clicks)
+    scores = score_clicks(load_pipeline(Folder(spark, model_dir)), clicks)
     return append_stream(scores, Folder.for_job(spark, "stream_scores", out_dir), "scores")
 
 
@@ -74,20 +82,58 @@ def click_incremental_fit(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    chunk_rows: int = 102_400,
+    chunk_rows: int = CHUNK_ROWS,
     chunks_at_once: int = CHUNKS_AT_ONCE,
 ) -> DataFrame:
     """Learn a logistic download model from the train log as a stream of chunks, seeing each chunk once.
 
-    The first chunk is held out and scored after every update. A short log is cut into ten chunks.
+    The first chunk is held out and scored after every update. A short log is cut into ten chunks. A batch of the
+    stream takes ``chunks_at_once``, but at most a third of the log. A later run learns the clicks with higher ids.
     """
     out = Folder.for_job(spark, "click_incremental_fit", out_dir)
     examples = raw_examples(train_rows(read_clicks(spark, data_dir))).drop("is_test")
-    size = max(1, min(chunk_rows, math.ceil(examples.count() / 10)))
-    numbered = assign_batches(examples, size, "click_id")
-    chunks = numbered.select(*RAW_FEATURES, "label", F.col("batch_no").cast("int").alias("chunk_no"))
-    if not out.exists("chunks"):
-        out.replace("chunks", chunks)
-    holdout = out.read("chunks", chunks.schema).where("chunk_no = 0")
-    stream = stream_files(spark, out.path("chunks"), chunks.schema, files_per_batch=None).where("chunk_no > 0")
-    return fit_incremental(stream, holdout, RAW_TASK, out, chunks_at_once)
+    chunks = ChunkLog(examples, "click_id", out.child("chunks"))
+    n_chunks = chunks.append_new_rows(lambda rows: min(chunk_rows, math.ceil(rows / 10)))
+    stream = chunks.stream(max(1, min(chunks_at_once, math.ceil(n_chunks / 3))))
+
+    def prepare(batch: DataFrame, _: int) -> DataFrame:
+        return batch.drop("click_id").withColumns({"chunk_no": F.lit(0), "rejected": F.lit(False)})
+
+    history = fit_incremental(stream, prepare, RAW_TASK, out, chunks_at_once)
+    return history.selectExpr("file_no AS chunk_no", "rows_seen", "weights", "accuracy")
+
+
+def stream_learning(
+    spark: SparkSession,
+    inbox: str,
+    *,
+    out_dir: str | None = None,
+    file_number: str = FILE_NUMBER,
+    chunk_rows: int = CHUNK_ROWS,
+    files_per_batch: int = FILES_PER_BATCH,
+    chunks_at_once: int = CHUNKS_AT_ONCE,
+) -> DataFrame:
+    """Keep the logistic download model learning from raw train CSV files, in the order of the numbers in their names.
+
+    ``file_number`` is a pattern whose first group finds that number in a path. Files count from 0, and each waits for
+    all before it. Its lines form chunks, of which the very first is held out. Lines that can't be model input go to
+    ``rejected_lines``. Returns the weights and the held-out accuracy after every chunk, of this run and earlier ones.
+    """
+    out = Folder.for_job(spark, "stream_learning", out_dir)
+    rejected = BatchTable(out, "rejected_lines", "file_no int, line_no long, reason string, line_text string")
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        clicks = parse_clicks(number_lines(batch, header_line(is_test=False), per_file=True), is_test=False)
+        derived = {
+            "file_no": F.regexp_extract(F.url_decode("file"), file_number, 1).try_cast("int"),
+            "chunk_no": batch_number(F.col("line_no") - 1, chunk_rows).cast("int"),
+            "rejected": F.isnotnull("reason"),
+            "label": "is_attributed",
+            "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
+        }
+        rows = materialize(clicks.select(*RAW_FEATURES, "line_no", "reason", *named(derived)))
+        rejected.write(rows.select("file_no", "line_no", "reason", "line_text").dropna(), batch_id)
+        return rows.drop("line_no", "reason", "line_text")
+
+    lines = locate_lines(stream_files(spark, inbox, "value string", files_per_batch, "text"))
+    return fit_incremental(lines, prepare, RAW_TASK, out, chunks_at_once)

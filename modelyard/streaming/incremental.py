@@ -1,74 +1,56 @@
-"""Learning from a stream of chunks, each of which is seen once."""
+"""Learning from a stream of chunks, each of which is applied once and in its turn."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.models.learners import Task
 from modelyard.models.logistic import OnlineLogistic
 from modelyard.operators.matrices import Matrix
 from modelyard.storage import Folder, small_table
-from modelyard.streaming.batches import for_each_batch
+from modelyard.streaming.admission import FILE_NO, admit_in_order
 
 log = logging.getLogger(__name__)
 
-CHUNKS_AT_ONCE = 4096
+CHUNKS_AT_ONCE = 1024
 
-_HISTORY = "history"
-_HISTORY_SCHEMA = "chunk_no int, rows_seen long, weights array<double>, accuracy double, precision array<double>"
+_HISTORY, _HOLDOUT = "history", "holdout"
+_HISTORY_SCHEMA = """
+    file_no int, chunk_no int, run_no int, n_rejected long, rows_seen long, weights array<double>, accuracy double,
+    precision array<double>"""
 
 
 def fit_incremental(
-    stream: DataFrame, holdout: DataFrame, task: Task, folder: Folder, chunks_at_once: int = CHUNKS_AT_ONCE
+    stream: DataFrame,
+    prepare: Callable[[DataFrame, int], DataFrame],
+    task: Task,
+    folder: Folder,
+    chunks_at_once: int = CHUNKS_AT_ONCE,
 ) -> DataFrame:
-    """Update a logistic model with each chunk of a stream, and score the holdout after every update.
+    """Update a logistic model with each new chunk of a stream of files, and score a holdout after every update.
 
-    The stream's rows carry a ``chunk_no``, counted from 1, which alone gives the order. A batch must bring whole
-    chunks and skip none. Up to ``chunks_at_once`` of them share their passes and one pass over the holdout.
+    ``prepare`` turns a batch into the task's rows, each with its ``file_no``, its ``chunk_no`` in that file (both from
+    0) and whether it is ``rejected``. A row without a chunk only tells that its file has come. The first chunk of file
+    0 is held out. Up to ``chunks_at_once`` chunks share their passes, which leaves each one's weights as they would be.
 
-    Returns the history of ``chunk_no``, ``rows_seen``, ``weights`` and ``accuracy``. That history is also the saved
+    Returns the history, with one row per chunk and the ``run_no`` that applied it. That history is also the saved
     model, so a chunk is either learned and recorded or neither, and a replayed chunk is recognised and skipped.
     """
-    last = _read_history(folder).orderBy(F.desc("chunk_no")).first()
-    learned, model = 0, OnlineLogistic.blank(len(task.features))
-    if last:
-        precision = np.reshape(last.precision, (len(last.weights), -1))
-        learned, model = last.chunk_no, OnlineLogistic(np.array(last.weights), precision, last.rows_seen)
-
-    def learn(rows: DataFrame, chunks: range) -> None:
-        nonlocal learned, model
-        models = model.learn(rows.where(F.col("chunk_no").between(chunks[0], chunks[-1])), task, chunks)
-        accuracies = progressive_validation([each.weights for each in models], holdout, task)
-        entries = [
-            {**vars(each), "chunk_no": chunk, "accuracy": accuracy, "precision": each.precision.ravel()}
-            for chunk, each, accuracy in zip(chunks, models, accuracies)
-        ]
-        folder.append(_HISTORY, small_table(folder.spark, entries, _HISTORY_SCHEMA))
-        learned, model = chunks[-1], models[-1]
-        log.info("chunk %d: held-out accuracy %s", learned, accuracies[-1])
-
-    def learn_batch(batch: DataFrame, _: int) -> None:
-        rows = batch.persist()
-        try:
-            end = 1 + (rows.agg(F.max("chunk_no")).first()[0] or 0)
-            for first in range(learned + 1, end, chunks_at_once):
-                learn(rows, range(first, min(first + chunks_at_once, end)))
-        finally:
-            rows.unpersist()
-
-    for_each_batch(stream, learn_batch, folder)
+    admit_in_order(stream, prepare, _Learner(folder, task, chunks_at_once).take, folder, chunks_at_once)
     return _read_history(folder).drop("precision")
 
 
-def progressive_validation(weight_history: Sequence[Sequence[float]], holdout: DataFrame, task: Task) -> list[float]:
-    """The holdout's accuracy under each set of weights (the intercept last), from one pass over it."""
+def progressive_validation(
+    weight_history: Sequence[Sequence[float]], holdout: DataFrame, task: Task
+) -> list[float | None]:
+    """The holdout's accuracy under each set of weights (the intercept last), from one pass; none if it is empty."""
     weights = np.transpose(weight_history)
 
     def is_right(block: np.ndarray) -> np.ndarray:
@@ -76,8 +58,59 @@ def progressive_validation(weight_history: Sequence[Sequence[float]], holdout: D
 
     right = Matrix.of_columns([*task.features, task.label]).then(is_right, len(weight_history))
     marks = holdout.select(array_to_vector(right.to_column("double")).alias("right"))
-    n_right, rows = marks.agg(Summarizer.sum(F.col("right")), F.count("*")).first()
-    return (n_right.toArray() / rows).tolist()
+    # The summarizer fails without a row, but a grouped aggregate then has no group to ask it for.
+    sums = marks.groupBy(F.lit(True)).agg(Summarizer.sum(F.col("right")).alias("right"), F.count("*").alias("n")).first()
+    return (sums.right.toArray() / sums.n).tolist() if sums else [None] * len(weight_history)
+
+
+class _Learner:
+    """One run. It goes on from the last chunk in the history."""
+
+    def __init__(self, folder: Folder, task: Task, chunks_at_once: int) -> None:
+        self._folder, self._task, self._at_once = folder, task, chunks_at_once
+        self._run_no = 1 + len(folder.find("runs/*"))
+        folder.create(f"runs/{self._run_no}")
+        self._last_turn, self._model = 0, OnlineLogistic.blank(len(task.features))
+        if last := _read_history(folder).withColumn("turn", _turn()).orderBy(F.desc("turn")).first():
+            precision = np.reshape(last.precision, (len(last.weights), -1))
+            self._last_turn, self._model = last.turn, OnlineLogistic(np.array(last.weights), precision, last.rows_seen)
+
+    def take(self, files: DataFrame) -> None:
+        """Learn the chunks of some files whose turn has come, unless they are in the history already."""
+        rows, rejected = files.withColumn("turn", _turn()), F.col("rejected")
+        sizes = F.count_if(rejected).alias("n_rejected"), F.count_if(~rejected).alias("n_usable")
+        chunks = rows.groupBy("turn", FILE_NO, "chunk_no").agg(*sizes).collect()
+        examples = rows.where(~rejected).select(F.col("turn").alias("chunk_no"), *self._task.features, self._task.label)
+        if any(chunk.file_no == 0 for chunk in chunks):
+            self._folder.replace(_HOLDOUT, examples.where("chunk_no = 0"))
+        new = sorted(chunk for chunk in chunks if (chunk.turn or 0) > self._last_turn)
+        for start in range(0, len(new), self._at_once):
+            self._learn(examples, new[start : start + self._at_once])
+
+    def _learn(self, examples: DataFrame, chunks: Sequence[Row]) -> None:
+        turns = [chunk.turn for chunk in chunks if chunk.n_usable]
+        cached = examples.where(F.col("chunk_no").between(chunks[0].turn, chunks[-1].turn)).persist()
+        try:
+            updated = dict(zip(turns, self._model.learn(cached, self._task, turns))) if turns else {}
+        finally:
+            cached.unpersist()
+        models = [self._model]
+        for chunk in chunks:
+            models.append(updated.get(chunk.turn, models[-1]))
+        holdout = self._folder.read(_HOLDOUT, examples.schema)
+        accuracies = progressive_validation([model.weights for model in models[1:]], holdout, self._task)
+        entries = [
+            chunk.asDict() | vars(model) | {"run_no": self._run_no, "accuracy": share, "precision": model.precision.ravel()}
+            for chunk, model, share in zip(chunks, models[1:], accuracies)
+        ]
+        self._folder.append(_HISTORY, small_table(self._folder.spark, entries, _HISTORY_SCHEMA))
+        self._last_turn, self._model = chunks[-1].turn, models[-1]
+        log.info("%d rows learned: held-out accuracy %s", self._model.rows_seen, accuracies[-1])
+
+
+def _turn() -> Column:
+    """One number that orders the chunks of all files. The holdout's is 0."""
+    return F.shiftleft(F.col(FILE_NO).cast("long"), 32) + F.col("chunk_no")
 
 
 def _read_history(folder: Folder) -> DataFrame:
