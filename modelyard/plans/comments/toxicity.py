@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.epochs import Schedule, Training, read_history, train_network
+from modelyard.functions.arrays import pad_sequences
+from modelyard.functions.strings import text_length
+from modelyard.models.epochs import Schedule, read_history, train_network
 from modelyard.models.text_networks import RecurrentStack
 from modelyard.operators.joins import attach_columns
 from modelyard.operators.metrics import binary_report
 from modelyard.operators.sampling import TEST, VALID, random_split_of
 from modelyard.plans.comments.features import COMMENTS, FIT_FRACTION, LABELS, read_comments
-from modelyard.plans.texts import TextEncoder, load_text_network
+from modelyard.plans.comments.ingest import HEADINGS
+from modelyard.plans.texts import TextEncoder, load_text_model, load_text_network
 from modelyard.session import concurrently
-from modelyard.sources.submissions import write_predictions
+from modelyard.sources.csv_files import Headings
+from modelyard.sources.submissions import Template, write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
 from modelyard.storage import Folder, materialize
 
@@ -31,45 +37,60 @@ def comment_toxicity_scoring(
 ) -> DataFrame:
     """Give every comment six independent probabilities of abuse. Each label is learned where it is known.
 
-    A run that was stopped resumes from its last checkpoint if its ``model`` folder is given as ``model_dir``.
+    A run that was stopped resumes from its last checkpoint if its ``model`` folder is given as ``model_dir``. It keeps
+    the vocabulary that it began with, and fails if the fit comments have changed.
     """
     out = Folder.for_job(spark, "comment_toxicity_scoring", out_dir)
-    saved = out.child("model", instead=model_dir)
-    comments, ids = read_comments(spark, data_dir), read_comments(spark, data_dir, spread=False)
-    encoder, split = concurrently(
-        spark,
-        [
-            lambda: TextEncoder.pretrained(comments, COMMENTS, data_dir),
-            lambda: random_split_of(train_rows(ids), FIT_FRACTION, "comment_id", schedule.seed),
-        ],
-    )
-    encoded = encoder.vocabulary.encode(comments).withColumn("split", F.when(F.col("is_test"), TEST).otherwise(split))
-    rows, pooled = encoder.save(saved).pool(materialize(encoded.drop("comment_text")))
-    training = train_network(rows, "comment_id", pooled, LABELS, schedule, saved)
+    scored = _train_and_score(data_dir, F.lit(True), schedule, out, out.child("model", instead=model_dir))
+    _submit(unlabelled_rows(read_comments(spark, data_dir, spread=False)), unlabelled_rows(scored), out)
+    return scored
 
-    rows = rows.withColumns({"truths": F.array(*LABELS), "scores": training.network.probabilities(pooled).to_column()})
-    scored = out.write("predictions", rows.select("comment_id", "is_test", "split", *_by_label("scores"), "truths"))
-    last_steps = [
-        lambda: out.write("epochs", read_history(saved)),
-        lambda: out.write("held_out_metrics", _label_report(scored.where(F.col("split") == VALID))),
-        lambda: _submit(unlabelled_rows(ids), unlabelled_rows(scored), out),
-    ]
-    concurrently(spark, last_steps)
-    return scored.drop("truths")
+
+def comment_model_fit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    schedule: Schedule = SCHEDULE,
+) -> DataFrame:
+    """Fit and save the abuse model, vocabulary included, on the train comments alone, for comments that come later."""
+    out = Folder.for_job(spark, "comment_model_fit", out_dir)
+    return _train_and_score(data_dir, ~F.col("is_test"), schedule, out, out.child("model", instead=model_dir))
 
 
 def comment_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Score the test comments with the ``model`` folder that ``comment_toxicity_scoring`` saved."""
-    saved, out = Folder(spark, model_dir), Folder.for_job(spark, "comment_scoring", out_dir)
-    network, encoder = Training.load(saved).network, TextEncoder.load(saved, COMMENTS)
-    comments = unlabelled_rows(read_comments(spark, data_dir))
-    rows, pooled = encoder.pool(encoder.vocabulary.encode(comments))
-    rows = rows.withColumn("scores", network.probabilities(pooled).to_column())
-    scored = out.write("predictions", rows.select("comment_id", *_by_label("scores")))
+    """Score the test comments with a saved ``model`` folder. Fails if a part is missing or belongs to another fit."""
+    comments, out = unlabelled_rows(read_comments(spark, data_dir)), Folder.for_job(spark, "comment_scoring", out_dir)
+    scored = out.write("predictions", _score(comments, Folder(spark, model_dir)).select("comment_id", *LABELS))
     _submit(comments, scored, out)
     return scored
 
 
+def comment_template_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    template_path: str,
+    *,
+    out_dir: str | None = None,
+    headings: Headings = HEADINGS,
+) -> DataFrame:
+    """Score the test comments with a saved ``model`` folder, and fill the caller's template by id.
+
+    Returns each comment's word ``ids``, how many of its words the saved vocabulary dropped, and its ``row_no`` and
+    probabilities in the written submission, which are null if the template doesn't list it.
+    """
+    rows = _score(unlabelled_rows(read_comments(spark, data_dir)), Folder(spark, model_dir))
+    template = Template.read(spark, template_path, ["comment_id", *LABELS], headings)
+    out = Folder.for_job(spark, "comment_template_scoring", out_dir)
+    n_dropped = text_length(F.coalesce("comment_text", F.lit(COMMENTS.filler)), "words") - F.size("ids")
+    seen = [n_dropped.alias("n_dropped"), pad_sequences("ids", COMMENTS.length).alias("ids")]
+    scored = out.write("predictions", rows.select("comment_id", *seen, *LABELS))
+    both = scored.drop(*LABELS).join(template.submit(scored, out.path("submission")), "comment_id", "left")
+    return both.select("comment_id", "row_no", "n_dropped", "ids", *LABELS)
+
+
 def comment_network_scoring(
     spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -87,6 +108,36 @@ def comment_network_scoring(
     return scored
 
 
+def _train_and_score(data_dir: str, chosen: Column, schedule: Schedule, out: Folder, saved: Folder) -> DataFrame:
+    """Learn the vocabulary from the ``chosen`` comments and the labels from the fit ones, and score all the chosen."""
+    spark = out.spark
+    comments, ids = (read_comments(spark, data_dir, spread).where(chosen) for spread in (True, False))
+    first_steps = [
+        lambda: TextEncoder.resume(saved) or TextEncoder.pretrained(comments, COMMENTS, data_dir),
+        lambda: random_split_of(train_rows(ids), FIT_FRACTION, "comment_id", schedule.seed),
+    ]
+    encoder, split = concurrently(spark, first_steps)
+    encoded = encoder.vocabulary.encode(comments).withColumn("split", F.when(F.col("is_test"), TEST).otherwise(split))
+    steps = [partial(encoder.save, saved, ids), partial(materialize, encoded.drop("comment_text"))]
+    encoder, encoded = concurrently(spark, steps)
+    rows, pooled = encoder.pool(encoded)
+    training = train_network(rows, "comment_id", pooled, LABELS, schedule, saved, encoder.fit_id)
+
+    rows = rows.withColumns({"truths": F.array(*LABELS), "scores": training.network.probabilities(pooled).to_column()})
+    scored = out.write("predictions", rows.select("comment_id", "is_test", "split", *_by_label("scores"), "truths"))
+    held_out = scored.where(F.col("split") == VALID)
+    out.write_all({"epochs": partial(read_history, saved), "held_out_metrics": partial(_label_report, held_out)})
+    return scored.drop("truths")
+
+
+def _score(comments: DataFrame, saved: Folder) -> DataFrame:
+    """Each comment's id, text and word ids, and its probability of each label."""
+    encoder, network = load_text_model(saved)
+    rows, pooled = encoder.pool(encoder.vocabulary.encode(comments))
+    rows = rows.withColumn("scores", network.probabilities(pooled).to_column())
+    return rows.select("comment_id", "comment_text", "ids", *_by_label("scores"))
+
+
 def _by_label(array: str) -> list[Column]:
     return [F.col(array)[place].alias(label) for place, label in enumerate(LABELS)]
 

@@ -1,6 +1,8 @@
 """Reading deliveries and writing submissions. All file contents, also the damaged ones, are made up."""
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,17 +12,22 @@ from modelyard.plans.clicks.ingest import ingest_clicks
 from modelyard.plans.comments.features import LABELS
 from modelyard.plans.comments.ingest import ingest_comments
 from modelyard.plans.digits.ingest import ingest_digits
-from modelyard.plans.loans.ingest import inspect_export
+from modelyard.plans.loans.categories import loan_frequencies
+from modelyard.plans.loans.ingest import ingest_loans, inspect_export
+from modelyard.plans.loans.report import loan_files_to_report
 from modelyard.plans.pairs.features import pair_vocabulary
 from modelyard.plans.pairs.ingest import ingest_pairs
 from modelyard.plans.passengers.ingest import ingest_passengers
 from modelyard.plans.scores.export import export_submissions
+from modelyard.plans.texts import ingest_word_vectors, word_vector_load
 from modelyard.plans.trips.features import trip_features
 from modelyard.plans.trips.ingest import ingest_trips
 from modelyard.sources.csv_files import read_csv, read_prefix
-from modelyard.sources.submissions import write_predictions
+from modelyard.sources.submissions import Template, write_predictions
 from modelyard.sources.tables import read_table
 from modelyard.sources.word_vectors import read_word_vectors
+from modelyard.storage import Folder, Versions
+from tests.compare import read_frame
 
 AWKWARD_TEXTS = ['say "hi", go', "a\r\nb\rc\nd", " pad\t", "back\\", '\\"', '"', '""', "\n", "#x", "é😀", "end\r", " "]
 CLICK_HEADER = "ip,app,device,os,channel,click_time"
@@ -69,12 +76,37 @@ def test_passengers_with_windows_line_ends(spark, deliver, out):
     ]
 
 
-@pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n", "a,b\n1,2,3\n"])
-def test_a_file_that_contradicts_the_schema_fails(spark, deliver, content):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|CAST_INVALID_INPUT"):
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ("a,c\n1,2\n", "no columns for b"),
+        ("a,b,a\n1,2,3\n", "2 columns for a"),
+        ("a,b\n1,x\n", "CAST_INVALID_INPUT"),
+        ("a,b\n1,2,3\n", "record 1 of .* doesn't have 2 fields"),
+        ('a,b\n1,"2\n3,4\n', "ends inside a quoted field"),
+    ],
+)
+def test_a_file_that_contradicts_the_schema_fails(spark, deliver, content, complaint):
+    with pytest.raises(Exception, match=complaint):
         read_csv(spark, deliver("bad", content), "a int, b int").collect()
 
 
+def test_loans_load_once_and_reach_their_report(spark, tiny_dir, tmp_path, out):
+    paths, headings = [], {"loan_id": "id", "loan_use": "use", "loan_date": "date", "region_name": "region"}
+    for name in ("loans", "loan_regions"):
+        export = read_frame(tiny_dir, name).convert_dtypes().rename(columns=headings).assign(tags="#a, #b")
+        export.iloc[:, ::-1].to_csv(path := tmp_path / f"{name}.csv", index=False, lineterminator="\r\n")
+        paths.append(str(path))
+    ingest_loans(spark, *paths, out_dir=out.root)
+    records = loan_files_to_report(spark, *paths, out_dir=out.root)
+    for name in ("loans", "loan_regions"):
+        given, stored = read_table(spark, tiny_dir, name).replace(["", "NA"], None), read_table(spark, out.root, name)
+        assert Counter(given.collect()) == Counter(stored.collect())
+        assert records.where(F.col("table_name") == name).count() == given.count()
+    report = Folder(spark, *Versions(out.child("report")).current())
+    assert sorted(report.read("frequencies").collect()) == sorted(loan_frequencies(spark, out.root).collect())
+
+
 def test_kinds_are_judged_by_every_record(spark, deliver):
     path = deliver("loans", "a,b.c,d,e\n" + "1,2,3,\n" * 500, 'a,b.c,d,e\n-4,1.0E7,"5\n",\n')
     assert [tuple(row) for row in inspect_export(spark, path).collect()] == [
@@ -174,10 +206,32 @@ def test_a_repeated_word_keeps_its_last_vector(spark, deliver):
     assert vectors == {"zu": [0.5, 0.25], "ba": [pytest.approx(0.1), -2]}
 
 
+def test_a_vector_file_loads_once_and_tells_which_lines_count(spark, deliver, out):
+    lines = ["2 2", "zu 9 9", "", '"Zu" 1e-1 -2 ', "zu 9 9", "zu 0.5 .25", "zu 1 x"]
+    path = deliver("vectors", "\n".join(lines) + "\n")
+    fates = [None, "replaced", None, "kept", "replaced", "kept", None]
+    expected = [(n, line, fate and line.split()[0], fate or "rejected") for n, (line, fate) in enumerate(zip(lines, fates), 1)]
+    for _ in range(2):
+        assert sorted(ingest_word_vectors(spark, path, out_dir=out.root, dim=2).collect()) == expected
+    assert dict(word_vector_load(spark, out.root, dim=2).select("word", "line_no").collect()) == {"zu": 6, '"Zu"': 4}
+
+
+def test_a_template_keeps_its_header_rows_order_and_other_columns(spark, deliver, out):
+    header = "p.1,note,Id\n"
+    path = deliver("template", header + '0.5,"a, ""b""\nc",09\n0.5,NA,3\n', header + "0.5,,7\n0.5, x ,3\n0.5,y,none\n")
+    template = Template.read(spark, path, ["id", "p"], {"Id": "id", "p.1": "p"})
+    written = template.submit(spark.createDataFrame([(3, 0.25), (9, 1.0), (4, 0.0)], "id long, p float"), out.root)
+    lines = [file.read_text().removeprefix(header) for file in sorted(Path(out.root).rglob("*.csv"))]
+    assert "".join(lines) == '1.0,"a, ""b""\nc",09\n0.25,NA,3\n0.5,,7\n0.25, x ,3\n0.5,y,none\n'
+    assert written.orderBy("row_no").collect() == [(9, 1, 1), (3, 0.25, 2), (7, 0.5, 3), (3, 0.25, 4), (None, 0.5, 5)]
+    with pytest.raises(ValueError, match="no columns for id"):
+        Template.read(spark, path, ["id", "p.1"])
+
+
 def test_a_single_submission_file_is_sorted(spark, tmp_path):
     table = spark.range(11, 8, -1).withColumn("p", F.col("id") / 4)
-    write_predictions(table, str(tmp_path / "csv"), {"Id": "id", "Score": "p"}, single_file=True)
-    assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ["Id,Score\n9,2.25\n10,2.5\n11,2.75\n"]
+    written = write_predictions(table, str(tmp_path / "csv"), {"Id": "id", "Score": "p"}, single_file=True)
+    assert [file.read_text() for file in Path(written).glob("*.csv")] == ["Id,Score\n9,2.25\n10,2.5\n11,2.75\n"]
 
 
 def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
@@ -188,7 +242,8 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     for single_file in (False, True):
         result = export_submissions(template, scores, str(tmp_path / "csv"), single_file)
         assert sorted(map(tuple, result.collect())) == [(1, 1, 0.0), (1, 2, 0.125), (1, 9, 0.5), (2, 1, 0.5)]
-    files = tmp_path.glob("csv/submissions/model_id=1/*.csv")
+    files = tmp_path.glob("csv/submissions/_versions/00000002-*/model_id=1/*.csv")
     assert [file.read_text() for file in files] == ["example_id,toxic\n1,0.0\n2,0.125\n9,0.5\n"]
     shrunken = export_submissions(template.where("example_id = 9"), scores, str(tmp_path / "csv"))
-    assert shrunken.collect() == [(1, 9, 0.5)] and not (tmp_path / "csv/submissions/model_id=2").exists()
+    assert shrunken.collect() == [(1, 9, 0.5)]
+    assert [path.name for path in tmp_path.glob("csv/submissions/_versions/00000003-*/model_id=*")] == ["model_id=1"]

@@ -3,17 +3,26 @@
 Spark ML runs one job per level of each boosted tree, so the tree jobs are given short ensembles here.
 """
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from modelyard.models.trees import fit_imputer
+from modelyard.models.forests import fit_imputer
+from modelyard.models.persistence import ModelMismatch
 from modelyard.plans.clicks import conversion
 from modelyard.plans.clicks.features import RAW_FEATURES
-from modelyard.plans.comments.features import LABELS
-from modelyard.plans.comments.toxicity import comment_scoring, comment_toxicity_scoring
+from modelyard.plans.comments.features import LABELS, comment_sequences
+from modelyard.plans.comments.toxicity import (
+    SCHEDULE,
+    comment_model_fit,
+    comment_scoring,
+    comment_template_scoring,
+    comment_toxicity_scoring,
+)
 from modelyard.plans.digits.classifiers import (
     digit_files_to_submission,
     digit_kernel_classifier,
@@ -21,7 +30,10 @@ from modelyard.plans.digits.classifiers import (
     digit_scoring,
 )
 from modelyard.plans.pairs import duplicates
+from modelyard.plans.pairs.features import pair_sequences, pair_vocabulary
 from modelyard.plans.passengers import features, survival
+from modelyard.plans.passengers.ingest import HEADINGS
+from modelyard.plans.texts import word_vector_load
 from modelyard.plans.trips.duration import (
     trip_cross_validation,
     trip_duration_prediction,
@@ -29,8 +41,9 @@ from modelyard.plans.trips.duration import (
     trip_saved_model_scoring,
     trip_scoring,
 )
+from modelyard.sources.submissions import read_predictions
 from modelyard.sources.tables import read_table
-from tests.compare import auc, read_frame
+from tests.compare import auc, read_frame, tree_depths
 
 AGE_FOREST = replace(features.AGE_FOREST, trees=20)
 
@@ -42,7 +55,7 @@ def beside_input(result, data_dir, table):
 
 
 def submission(out):
-    return out.spark.read.csv(out.path("submission"), header=True).toPandas()
+    return read_predictions(out.spark, out.path("submission")).toPandas()
 
 
 def only_test_rows(out, data_dir, table):
@@ -89,6 +102,11 @@ def test_weighted_clicks(spark, small_dir, out, holdout):
     assert sorted(again.collect()) == sorted(result.select("click_id", "is_attributed").collect())
 
 
+def test_without_a_holdout_thirty_rounds_are_fitted(spark, tiny_dir):
+    stumps = replace(conversion.WEIGHTED, depth=1)
+    assert conversion.click_conversion_weighted(spark, tiny_dir, trees=stumps, holdout=False).first().best_round == 30
+
+
 def test_click_files_reach_a_submission(spark, small_dir, tmp_path, out):
     clicks = read_frame(small_dir, "ad_clicks").convert_dtypes()
     train, test = clicks.query("not is_test"), clicks.query("is_test")
@@ -147,8 +165,8 @@ def test_forests_reach_their_depths(spark, medium_dir):
     ages = replace(features.AGE_FOREST, trees=3)
     rows = features.labelled_rows(features.model_features(features.read_passengers(spark, medium_dir), ages))
     voter = replace(survival.FOREST, trees=3).fit(rows, survival.TREE_TASK)
-    forests = [*fit_imputer(rows, features.AGE_TASK, ages).models, *voter.models]
-    assert [[tree.depth for tree in forest.trees] for forest in forests] == [[16] * 3, [22] * 3]
+    forests = [fit_imputer(rows, features.AGE_TASK, ages), voter]
+    assert [tree_depths(forest) for forest in forests] == [[16] * 3, [22] * 3]
 
 
 def test_the_age_forest_cross_validates_below_the_median(spark, small_dir, out):
@@ -175,6 +193,23 @@ def test_a_saved_passenger_model_needs_only_its_folder(spark, small_dir, out):
         survival.passenger_scoring(spark, small_dir, out.root)
 
 
+def test_passenger_files_with_their_own_headings_reach_a_submission(spark, small_dir, tmp_path, out):
+    headed = read_frame(small_dir, "passengers").convert_dtypes().rename(columns={b: a for a, b in HEADINGS.items()})
+    headed.query("not is_test").to_csv(train := tmp_path / "train.csv", index=False)
+    headed.query("is_test").drop(columns="Survived").iloc[:, ::-1].to_csv(test := tmp_path / "test.csv")
+    short = {"forest": replace(survival.FOREST, trees=10), "boosted": replace(survival.BOOSTED, rounds=4)}
+    paths, options = (str(train), str(test)), {"out_dir": out.root, "age_forest": AGE_FOREST, **short}
+    result = survival.passenger_files_to_submission(spark, *paths, **options)
+    given = read_table(spark, small_dir, "passengers").replace(["", "NA"], None)
+    assert sorted(result.select(given.columns).collect()) == sorted(given.collect())
+
+    rows = result.toPandas()
+    assert list(rows["predicted"]) == list(rows[list(survival.VOTES)].sum(axis=1) // 2)
+    assert all(rows.dropna(subset="survived").eval(f"{vote} == survived").mean() > 0.7 for vote in survival.VOTES)
+    written = submission(out).astype(int).set_index("PassengerId")["Survived"]
+    assert written.to_dict() == rows.query("is_test").set_index("passenger_id")["predicted"].to_dict()
+
+
 def test_matrices_are_complete_even_for_odd_rows(spark, odd_dir):
     rows = features.passenger_model_matrices(spark, odd_dir, age_forest=AGE_FOREST).toPandas()
     trees, kernel = np.stack(rows["tree_features"]), np.stack(rows["kernel_features"])
@@ -291,6 +326,78 @@ def test_comment_labels_and_their_saved_model(spark, medium_dir, out):
     assert sorted(again.collect()) == sorted(result.where("is_test").select("comment_id", *LABELS).collect())
 
 
+def test_pair_files_fill_the_callers_template(spark, small_dir, tmp_path, out):
+    pairs = read_frame(small_dir, "question_pairs").convert_dtypes().assign(qid="skipped")
+    test = pairs.query("is_test").drop(columns="is_duplicate").rename(columns={"pair_id": "test_id"})
+    template = test[["test_id", "qid"]].sample(frac=1, random_state=0).assign(is_duplicate=0.5)
+    files = {"train": pairs.query("not is_test").rename(columns={"pair_id": "id"}), "test": test, "template": template}
+    for name, rows in files.items():
+        rows.to_csv(tmp_path / name, index=False, lineterminator="\r\n")
+    lines = read_frame(small_dir, "word_vector_lines").sort_values("line_no")["line_text"]
+    (tmp_path / "vectors").write_text("\n".join(lines), encoding="utf-8")
+    paths = [str(tmp_path / name) for name in ("train", "test", "vectors", "template")]
+    result = duplicates.pair_files_to_submission(spark, *paths, out_dir=out.root)
+    rows, written = beside_input(result, small_dir, "question_pairs"), submission(out).set_index("test_id")
+
+    tested = rows.dropna(subset="row_no").sort_values("row_no")
+    assert list(tested["pair_id"]) == list(template["test_id"]) and list(written) == ["qid", "is_duplicate"]
+    assert list(written.loc[tested["pair_id"].astype(str), "is_duplicate"].astype("f")) == list(tested["probability"])
+    valid = rows.query("split == 'valid' and is_duplicate.notna()")
+    assert len(rows) == len(pairs) and auc(valid["is_duplicate"], valid["probability"]) > 0.7
+    known = set(pair_vocabulary(spark, out.root).join(word_vector_load(spark, out.root), "word").toPandas()["token_id"])
+    sequences = pair_sequences(spark, out.root).collect()
+    counts = {pair.pair_id: sum(word in known for word in pair.ids1 + pair.ids2) for pair in sequences}
+    assert rows.set_index("pair_id")["n_vectors"].to_dict() == counts
+
+
+@pytest.mark.parametrize(
+    "job, table, text, schedule",
+    [
+        (duplicates.pair_duplicate_early_stopping, "question_pairs", "question1", duplicates.UNTIL_STALE),
+        (comment_toxicity_scoring, "forum_comments", "comment_text", SCHEDULE),
+    ],
+    ids=["pairs", "comments"],
+)
+def test_a_resumed_text_model_keeps_its_vocabulary(spark, tiny_dir, out, job, table, text, schedule):
+    def run(data_dir, model, epochs):
+        short = replace(schedule, epochs=epochs, iterations=2, track_auc=False)
+        return set(job(spark, data_dir, model_dir=out.path(model), schedule=short).collect())
+
+    # One made-up word becomes the commonest, which would shift the id of every other.
+    rows = read_table(spark, tiny_dir, table)
+    news = rows.withColumns({rows.columns[0]: rows[0] + 10**9, text: F.repeat(F.lit("newword "), 500)})
+    out.write("word_vector_lines.parquet", read_table(spark, tiny_dir, "word_vector_lines"))
+    out.write(f"{table}.parquet", rows.union(news.where("is_test")))
+    run(tiny_dir, "stopped", epochs=1)
+    assert run(out.root, "stopped", epochs=2) > run(tiny_dir, "unbroken", epochs=2)
+    out.append(f"{table}.parquet", news.where("NOT is_test"))
+    with pytest.raises(ModelMismatch, match="other rows"):
+        run(out.root, "stopped", epochs=3)
+
+
+def test_later_comments_are_scored_with_what_was_saved(spark, tiny_dir, tmp_path, out):
+    short = replace(SCHEDULE, epochs=1, iterations=2, track_auc=False)
+    fitted = comment_model_fit(spark, tiny_dir, model_dir=out.path("model"), schedule=short).toPandas()
+    train = out.write("train/forum_comments.parquet", read_table(spark, tiny_dir, "forum_comments").where("NOT is_test"))
+    later = {"is_test": F.lit(True), "comment_text": F.expr("coalesce(comment_text, 'fillna') || ' newword newword'")}
+    out.write("later/forum_comments.parquet", train.withColumns(later))
+    fitted[["comment_id"]].assign(**dict.fromkeys(LABELS, 0.5)).to_csv(template := tmp_path / "template", index=False)
+
+    scored = comment_template_scoring(spark, out.path("later"), out.path("model"), str(template))
+    rows, columns = scored.orderBy("row_no").toPandas(), ["comment_id", *LABELS]
+    pd.testing.assert_frame_equal(rows[columns], fitted[columns], atol=1e-6)
+    assert set(rows["n_dropped"]) == {2} and list(rows["row_no"]) == list(range(1, len(rows) + 1))
+    assert scored.join(comment_sequences(spark, out.path("train")), ["comment_id", "ids"]).count() == len(rows)
+
+    comment_toxicity_scoring(spark, tiny_dir, model_dir=out.path("other"), schedule=short)
+    shutil.copytree(out.path("model/checkpoints"), out.path("mixed/checkpoints"))
+    with pytest.raises(FileNotFoundError):
+        comment_scoring(spark, tiny_dir, out.path("mixed"))
+    shutil.copytree(out.path("other/encoder"), out.path("mixed/encoder"))
+    with pytest.raises(ModelMismatch, match="another vocabulary"):
+        comment_scoring(spark, tiny_dir, out.path("mixed"))
+
+
 def test_digit_kernel_classifier(spark, medium_dir, out):
     rows = beside_input(digit_kernel_classifier(spark, medium_dir, out_dir=out.root), medium_dir, "digit_images")
     images, train = read_frame(medium_dir, "digit_images"), rows.query("not is_test")
