@@ -3,13 +3,14 @@
 The model is a table of n-gram counts, partitioned by hash, which no machine ever holds whole. The exploded n-grams of
 the documents are joined to it bucket by bucket, and each document sums the logarithms of its words' scores.
 
-N-grams are known by a hash that is 24 bits longer than it takes to count the corpus's bytes, and at most 64 bits. Up
-to a terabyte, fewer than one n-gram in 30 million is mistaken for another.
+N-grams are known by a 64-bit hash, so among a trillion different ones about one in 18 million is mistaken for another.
+``exact_backoff`` compares the n-grams themselves.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import arrays
 from modelyard.llm.corpus import block_count, grouped_in_turn
-from modelyard.llm.ngrams import PARCELS, Blocks, Entries, pack_entries
+from modelyard.llm.ngrams import PARCELS, Blocks, Entries, Route, forward, pack_entries
 from modelyard.llm.words import Words
-from modelyard.storage import Folder, small_table
+from modelyard.storage import Folder
 
 BACKOFF = 0.4
 
@@ -33,10 +34,10 @@ def score_corpus(
     The result is as for ``NgramCounts.score``. A repeated row is another row, so copies vouch for each other.
     """
     blocks = Blocks.of(docs, key, text)
-    layout = _Layout.of(blocks, order)
-    exploded = layout.explode(blocks)
-    # An n-gram that occurs once is in no other document, so leaving it out of the table changes no score.
-    return layout.score(blocks, exploded, _count(exploded, min_count=2), backoff, leave_out_own=True)
+    route = _route(blocks, order)
+    # The table and the n-grams are partitioned alike, so each part of the table is joined where it is counted.
+    answers = grouped_in_turn(route.to_buckets(), "bucket").applyInArrow(_count_and_look_up, PARCELS)
+    return _sum_scores(blocks, route.to_blocks(answers), order, backoff, leave_out_own=True)
 
 
 @dataclass(frozen=True)
@@ -44,13 +45,14 @@ class NgramCounts:
     """The counts of all n-grams of a reference corpus up to some order, for scoring other documents."""
 
     table: DataFrame
-    layout: _Layout
+    order: int
+    buckets: int
 
     @classmethod
     def fit(cls, corpus: DataFrame, order: int = 3, key: str = "doc_id", text: str = "text") -> NgramCounts:
-        blocks = Blocks.of(corpus, key, text)
-        layout = _Layout.of(blocks, order)
-        return cls(_count(layout.explode(blocks), min_count=1), layout)
+        route = _route(Blocks.of(corpus, key, text), order)
+        table = grouped_in_turn(route.to_buckets(), "bucket").applyInArrow(_count, "bucket int, parcel binary")
+        return cls(table, order, route.buckets)
 
     def score(self, docs: DataFrame, backoff: float = BACKOFF, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per input row: ``doc_id``, ``n_words``, ``n_unknown``, ``log10_score`` and ``perplexity``.
@@ -63,90 +65,87 @@ class NgramCounts:
         null or repeated. An empty table gives an empty result. Other input columns are left behind.
         """
         blocks = Blocks.of(docs, key, text)
-        return self.layout.score(blocks, self.layout.explode(blocks), self.table, backoff, leave_out_own=False)
+        route, counts = _route(blocks, self.order, self.buckets), self.table
+        if route.buckets != self.buckets:
+            counts = forward(counts.withColumn("cohort", F.lit(0)), route.buckets)
+        both = grouped_in_turn(route.to_buckets(), "bucket").cogroup(grouped_in_turn(counts, "bucket"))
+        answers = route.to_blocks(both.applyInArrow(_look_up, PARCELS))
+        return _sum_scores(blocks, answers, self.order, backoff, leave_out_own=False)
 
     def save(self, folder: Folder) -> None:
         folder.write("counts", self.table)
-        folder.write("layout", small_table(folder.spark, [vars(self.layout)], "order int, buckets int, hash_bits int"))
+        folder.write_json("layout.json", {"order": self.order, "buckets": self.buckets})
 
     @classmethod
     def load(cls, folder: Folder) -> NgramCounts:
-        return cls(folder.read("counts"), _Layout(**folder.read("layout").first().asDict()))
+        return cls(folder.read("counts"), **folder.read_json("layout.json"))
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """How n-grams become keys and buckets. Key 0 is the empty n-gram, whose count is the number of words."""
+def with_perplexity(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
-    order: int
-    buckets: int
-    hash_bits: int
 
-    @classmethod
-    def of(cls, blocks: Blocks, order: int) -> _Layout:
-        buckets = block_count(blocks.rows.sparkSession, blocks.text_bytes * order / 3)
-        return cls(order, buckets, min(64, max(48, blocks.text_bytes.bit_length() + 24)))
-
-    def explode(self, blocks: Blocks) -> DataFrame:
-        def tabulate(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = Words(texts, lower_case=True)
-            runs = arrays.run_bounds(keys := np.sort(self._keys(words)))
-            return np.insert(keys[runs[:-1]], 0, 0), np.insert(np.diff(runs), 0, len(words))
-
-        return blocks.explode(tabulate, self.buckets)
-
-    def score(
-        self, blocks: Blocks, exploded: DataFrame, counts: DataFrame, backoff: float, leave_out_own: bool
-    ) -> DataFrame:
-        def sum_by_document(block: pa.Table, answers: np.ndarray) -> pa.Table:
-            words = Words(block["text"], lower_case=True)
-            found = self._counts_by_order(words, answers, leave_out_own)
-            return pa.table({
-                "doc_id": block["doc_id"],
-                "n_words": words.counts,
-                "n_unknown": arrays.segment_sums(found[1] == 0, words.bounds),
-                "log10_score": arrays.segment_sums(_log_scores(words, found, backoff), words.bounds, np.float64),
-            })
-
-        buckets = grouped_in_turn(exploded, "bucket").cogroup(grouped_in_turn(counts, "bucket"))
-        joined = buckets.applyInArrow(_look_up, PARCELS)
-        sums = blocks.join(joined, sum_by_document, "doc_id long, n_words long, n_unknown long, log10_score double")
-        return sums.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
-
-    def _keys(self, words: Words) -> np.ndarray:
-        """The keys of all unigrams, then of all bigrams, and so on."""
-        hashes = np.concatenate([words.window_hashes(n)[words.windows(n)] for n in range(1, self.order + 1)])
-        spare = np.uint64(64 - self.hash_bits)
-        return np.maximum(hashes >> spare, np.uint64(1)) << spare
-
-    def _counts_by_order(self, words: Words, answers: np.ndarray, leave_out_own: bool) -> np.ndarray:
-        """Row ``n`` holds, for every word, the count of the n-gram that ends with it."""
-        keys = self._keys(words)
-        order = arrays.hash_order(keys)
-        keys = keys[order]
-        counts = np.repeat(answers[1:], np.diff(arrays.run_bounds(keys)))
-        cells = np.concatenate([n * len(words) + words.windows(n) + n - 1 for n in range(1, self.order + 1)])[order]
-        found = np.zeros((self.order + 1, len(words)), np.int64)
-        found[0] = answers[0]
-        if leave_out_own:
-            own = np.diff(arrays.run_bounds(keys, np.tile(words.text_of, self.order + 1)[cells]))
-            counts -= np.repeat(own, own)
-            found[0] -= words.counts[words.text_of]
-        found.ravel()[cells] = counts
-        return np.maximum(found, 0, out=found)
-
-
-def _count(exploded: DataFrame, min_count: int) -> DataFrame:
-    """The count table: for each bucket, a parcel of its keys and their sums."""
-
-    def count_bucket(bucket: pa.Table) -> pa.Table:
-        entries = Entries(bucket, 1)
-        counts = entries.sum_by_key(entries.values[0])
-        kept = np.flatnonzero(counts >= min_count)
-        parcel = pack_entries(entries.keys[kept], [counts[kept]], np.unique([0, len(kept)]))
-        return pa.table({"bucket": bucket["bucket"][: len(parcel)], "parcel": parcel})
-
-    return grouped_in_turn(exploded, "bucket").applyInArrow(count_bucket, "bucket int, parcel binary")
+def _route(blocks: Blocks, order: int, least_buckets: int = 1) -> Route:
+    """The exploded n-grams, on their way to enough buckets for them."""
+    buckets = block_count(blocks.rows.sparkSession, blocks.text_bytes * order / 3)
+    return Route.of(blocks, partial(_tabulate, order=order), max(buckets, least_buckets))
+
+
+def _tabulate(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts. Key 0 is the empty n-gram, whose count is the number of words."""
+    words = Words(texts, lower_case=True)
+    runs = arrays.run_bounds(keys := np.sort(_keys(words, order)))
+    return np.insert(keys[runs[:-1]], 0, 0), np.insert(np.diff(runs), 0, len(words))
+
+
+def _keys(words: Words, order: int) -> np.ndarray:
+    """The keys of all unigrams, then of all bigrams, and so on."""
+    hashes = np.concatenate([words.window_hashes(n)[words.windows(n)] for n in range(1, order + 1)])
+    return np.maximum(hashes, np.uint64(1))
+
+
+def _sum_scores(blocks: Blocks, answers: DataFrame, order: int, backoff: float, leave_out_own: bool) -> DataFrame:
+    def sum_by_document(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        words = Words(block["text"], lower_case=True)
+        found = _counts_by_order(words, counts, order, leave_out_own)
+        return pa.table({
+            "doc_id": block["doc_id"],
+            "n_words": words.counts,
+            "n_unknown": arrays.segment_sums(found[1] == 0, words.bounds),
+            "log10_score": arrays.segment_sums(_log_scores(words, found, backoff), words.bounds, np.float64),
+        })
+
+    schema = "doc_id long, n_words long, n_unknown long, log10_score double"
+    return with_perplexity(blocks.join(answers, sum_by_document, schema))
+
+
+def _counts_by_order(words: Words, answers: np.ndarray, order: int, leave_out_own: bool) -> np.ndarray:
+    """Row ``n`` holds, for every word, the count of the n-gram that ends with it."""
+    keys = _keys(words, order)
+    by_key = arrays.hash_order(keys)
+    keys = keys[by_key]
+    counts = np.repeat(answers[1:], np.diff(arrays.run_bounds(keys)))
+    cells = np.concatenate([n * len(words) + words.windows(n) + n - 1 for n in range(1, order + 1)])[by_key]
+    found = np.zeros((order + 1, len(words)), np.int64)
+    found[0] = answers[0]
+    if leave_out_own:
+        own = np.diff(arrays.run_bounds(keys, np.tile(words.text_of, order + 1)[cells]))
+        counts -= np.repeat(own, own)
+        found[0] -= words.counts[words.text_of]
+    found.ravel()[cells] = counts
+    return np.maximum(found, 0, out=found)
+
+
+def _count(bucket: pa.Table) -> pa.Table:
+    """One bucket of the count table: a parcel of its keys and their sums."""
+    entries = Entries(bucket, 1)
+    parcel = pack_entries(entries.keys, [entries.sum_by_key(entries.values[0])], np.array([0, len(entries.keys)]))
+    return pa.table({"bucket": bucket["bucket"][:1], "parcel": parcel})
+
+
+def _count_and_look_up(bucket: pa.Table) -> pa.Table:
+    entries = Entries(bucket, 1)
+    return entries.answer(entries.sum_by_key(entries.values[0]))
 
 
 def _look_up(exploded: pa.Table, counts: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ executor asks the same questions in the same order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from modelyard.llm.corpus import add_computed, block_count, grouped_in_turn, key
 from modelyard.llm.workers import release_memory
 
 PARCELS = "bucket int, block int, parcel binary"
+BLOCKS_PER_COHORT = 4096
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,7 @@ class Blocks:
         def explode_block(block: pa.Table) -> pa.Table:
             release_memory()
             keys, *values = tabulate(parcels.unpack_texts(block["text"]))
-            homes = arrays.bucket_of(keys, buckets)
-            bounds = arrays.run_bounds(homes)
-            return pa.table({
-                "bucket": homes[bounds[:-1]],
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "parcel": pack_entries(keys, values, bounds),
-            })
+            return _addressed(keys, values, buckets, block["block"][0])
 
         return grouped_in_turn(self.rows, "block").applyInArrow(explode_block, PARCELS)
 
@@ -71,6 +67,61 @@ class Blocks:
         return joined.applyInArrow(finish_block, schema)
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of counted keys from the blocks to the buckets, and of the answers back.
+
+    A common key comes from every block. If there are very many blocks, they therefore form cohorts and send to their
+    cohort's relays, each of which sums up for a run of buckets. So a relay gets one parcel from each block of its
+    cohort and a bucket one from each cohort, and parcels stay full at any size.
+    """
+
+    from_blocks: DataFrame
+    cohorts: int
+    buckets: int
+
+    @classmethod
+    def of(cls, blocks: Blocks, tabulate: Callable[[pa.Array], Sequence[np.ndarray]], least_buckets: int) -> Route:
+        cohorts = math.ceil(block_count(blocks.rows.sparkSession, blocks.text_bytes) / BLOCKS_PER_COHORT)
+        relays = math.ceil(least_buckets / cohorts)
+        sent = blocks.explode(tabulate, relays).withColumn("cohort", F.col("block") % cohorts)
+        return cls(sent, cohorts, relays * cohorts)
+
+    def to_buckets(self) -> DataFrame:
+        if self.cohorts == 1:
+            return self.from_blocks.drop("cohort")
+        return forward(self.from_blocks, self.buckets)
+
+    def to_blocks(self, answers: DataFrame) -> DataFrame:
+        if self.cohorts == 1:
+            return answers
+        relay = F.expr(f"int(bucket div {self.cohorts}) AS bucket")
+        returned = answers.select(relay, F.col("block").alias("cohort"), F.col("bucket").alias("source"), "parcel")
+        relays = self.from_blocks.groupBy("bucket", "cohort").cogroup(returned.groupBy("bucket", "cohort"))
+        return relays.applyInArrow(_pass_back, PARCELS)
+
+
+def forward(counted: DataFrame, buckets: int) -> DataFrame:
+    """Add up the parcels of each ``bucket`` and ``cohort``, and deal the sums to another number of buckets."""
+
+    def sum_and_deal(relay: pa.Table) -> pa.Table:
+        entries = Entries(relay, 1)
+        return _addressed(entries.keys, [entries.sum_by_key(entries.values[0])], buckets, relay["cohort"][0])
+
+    return counted.groupBy("bucket", "cohort").applyInArrow(sum_and_deal, PARCELS)
+
+
+def _pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    (answers,), _ = parcels.unpack(answered.sort_by("source")["parcel"], 1)
+    return Entries(asked, 1).answer(answers)
+
+
+def _addressed(keys: np.ndarray, values: Sequence[np.ndarray], buckets: int, sender: pa.Scalar) -> pa.Table:
+    bounds = arrays.run_bounds(homes := arrays.bucket_of(keys, buckets))
+    senders = pa.repeat(sender, len(bounds) - 1)
+    return pa.table({"bucket": homes[bounds[:-1]], "block": senders, "parcel": pack_entries(keys, values, bounds)})
+
+
 def _compress(texts: pa.Array) -> dict[str, pa.Array]:
     """Texts shrink by a third more than under the shuffle's own fast codec."""
     return {"text": parcels.pack_texts(texts, level=3)}

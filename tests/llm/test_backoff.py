@@ -3,7 +3,9 @@ from collections import Counter
 
 import pytest
 
+from modelyard.llm import backoff, ngrams
 from modelyard.llm.backoff import NgramCounts, score_corpus
+from modelyard.llm.exact_backoff import score_exactly
 from modelyard.llm.jobs import document_perplexity
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -86,3 +88,35 @@ def test_saved_counts_score_other_documents(spark, out):
     NgramCounts.fit(documents(spark, enumerate(corpus))).save(out)
     expected = {doc_id: plain_score(text, counts_of(corpus, 3), 3, False) for doc_id, text in texts.items()}
     assert by_id(NgramCounts.load(out).score(documents(spark, texts.items())), "log10_score") == pytest.approx(expected)
+
+
+def test_a_small_corpus_gets_full_keys_too(spark):
+    # The hashes of these made-up words agree in their first 48 bits.
+    assert by_id(score_corpus(documents(spark, [(1, "wdklda"), (2, "qthlic")])), "n_unknown") == {1: 1, 2: 1}
+
+
+def test_the_exact_way_is_right_where_hashes_collide(spark, no_docs, monkeypatch):
+    keys = backoff._keys
+    monkeypatch.setattr(backoff, "_keys", lambda words, order: keys(words, order) >> 58 << 58 | 1)
+    texts = dict(enumerate([*ODD_TEXTS[:-1], *(prose(seed, seed, vocabulary=9) for seed in range(40))]))
+    docs, other = with_clashing_columns(documents(spark, texts.items()), "row", "words"), [prose(99, 0, 6)]
+    assert by_id(score_exactly(docs), "log10_score") == plain_scores(texts) != by_id(score_corpus(docs), "log10_score")
+    expected = {doc_id: plain_score(text, counts_of(other, 2), 2, False) for doc_id, text in texts.items()}
+    assert by_id(score_exactly(docs, documents(spark, enumerate(other)), 2), "log10_score") == pytest.approx(expected)
+    assert score_exactly(no_docs).collect() == []
+
+
+def test_relays_bound_the_parcels_of_every_task_even_for_a_small_model(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(ngrams, "BLOCKS_PER_COHORT", 8)
+    route, routes = backoff._route, []
+    monkeypatch.setattr(backoff, "_route", lambda *arguments: routes.append(route(*arguments)) or routes[-1])
+    texts, corpus = {seed: prose(200, seed, vocabulary=30) for seed in range(250)}, [prose(500, -1, 20)]
+    docs, counts = documents(spark, texts.items()), counts_of(corpus, 3)
+    model = NgramCounts.fit(documents(spark, enumerate(corpus)))
+    expected = {doc_id: plain_score(text, counts, 3, False) for doc_id, text in texts.items()}
+    assert by_id(model.score(docs), "log10_score") == pytest.approx(expected)
+    assert by_id(score_corpus(docs), "log10_score") == plain_scores(texts)
+
+    assert routes[1].buckets == routes[2].buckets > 50 > 8 == model.buckets
+    for tasks in (routes[1].from_blocks.groupBy("bucket", "cohort"), routes[1].to_buckets().groupBy("bucket")):
+        assert tasks.count().where("count > 8").isEmpty()
