@@ -24,7 +24,6 @@ from modelyard.llm.markup import Block, leaf_blocks
 from modelyard.llm.recurrent import BiLstm
 from modelyard.storage import Folder, small_table
 
-_LESSON_BLOCKS = 48
 _LESSONS_PER_STEP = 24
 _BLOCKS_AT_ONCE = 20_000
 
@@ -37,15 +36,25 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, html: str = "html", sample_pages: int = 256, steps: int = 250, hidden: int = 16
+        cls,
+        pages: DataFrame,
+        html: str = "html",
+        sample_pages: int = 256,
+        steps: int = 250,
+        hidden: int = 16,
+        lesson_blocks: int | None = 48,
+        lesson_words: int = 128,
+        word_chars: int | None = 32,
     ) -> BlockLabeller:
         """Learn from at most ``sample_pages`` different pages, and from about twice as many settings of their words.
 
-        Tasks turn each page into one lesson of at most 48 consecutive blocks, so what is gathered is bounded however
-        long the pages are. The order and repetition of rows play no part. Without any text nothing is learned.
+        Tasks turn each page into one lesson of at most ``lesson_blocks`` consecutive blocks, and draw ``lesson_words``
+        of its words, cut to ``word_chars``, for the settings. So what is gathered is bounded however long the pages
+        are; ``None`` lifts a bound. The order and repetition of rows play no part. Without any text nothing is learned.
         """
         sample = sample_texts(pages.select(text_or_empty(html).alias("text")), sample_pages)
-        drawn = sample.mapInArrow(_draw_lessons, "ticket long, vectors binary, labels binary, words array<string>")
+        draw = partial(_draw_lessons, lesson_blocks=lesson_blocks, lesson_words=lesson_words, word_chars=word_chars)
+        drawn = sample.mapInArrow(draw, "ticket long, vectors binary, labels binary, words array<string>")
         drawn = drawn.orderBy("ticket").limit(sample_pages).toArrow().to_pylist()
         lessons = [
             (np.frombuffer(row["vectors"], np.float32).reshape(-1, WIDTH), np.frombuffer(row["labels"], np.float32))
@@ -102,20 +111,23 @@ def _lessons(blocks: Sequence[list[Block]], labels: Sequence[list[bool]]) -> lis
     return list(zip(np.split(pages.vectors(), pages.bounds[1:-1]), (np.array(some, np.float32) for some in labels)))
 
 
-def _draw_lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw_lessons(
+    batches: Iterator[pa.RecordBatch], lesson_blocks: int | None, lesson_words: int, word_chars: int | None
+) -> Iterator[pa.RecordBatch]:
     """For each page with any text: a random stretch of its blocks as a lesson, and a bounded draw of its words."""
     for batch in batches:
         for ticket, source in zip(batch["ticket"].to_pylist(), arrays.as_bytes(batch["text"])):
             if blocks := _blocks_of(source.as_py()):
                 rng, page = np.random.default_rng(ticket), Pages([blocks])
                 vectors, labels = page.vectors(), page.weak_labels().astype(np.float32)
-                start = rng.integers(max(1, len(blocks) - _LESSON_BLOCKS + 1))
+                length = lesson_blocks or len(blocks)
+                start = rng.integers(max(1, len(blocks) - length + 1))
                 words = [word for block in blocks for word in block.text.split()]
                 yield pa.record_batch({
                     "ticket": [ticket],
-                    "vectors": [vectors[start : start + _LESSON_BLOCKS].tobytes()],
-                    "labels": [labels[start : start + _LESSON_BLOCKS].tobytes()],
-                    "words": [[words[place][:32] for place in rng.integers(len(words), size=128)]],
+                    "vectors": [vectors[start : start + length].tobytes()],
+                    "labels": [labels[start : start + length].tobytes()],
+                    "words": [[words[place][:word_chars] for place in rng.integers(len(words), size=lesson_words)]],
                 })
 
 

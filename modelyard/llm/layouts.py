@@ -30,6 +30,7 @@ _ARTICLE_PARTS = (
     "<h2>{title}</h2><p>{prose}</p>",
     "<h3>{title}</h3><p>{prose}</p>",
     "<section><h3>{label}</h3><p>{prose}</p></section>",
+    '<section id="related-work"><h2>{label}</h2><p>{prose}</p><p>{prose}</p></section>',
     "<ul><li>{line}<li>{line}<li>{label}</ul>",
     "<ol><li>{line}<li>{prose}</ol>",
     "<blockquote><p>{prose}</p></blockquote>",
@@ -56,6 +57,7 @@ _ANYWHERE = (
     "<aside><h3>{label}</h3><p>{prose}</p></aside>",
     '<div class="widget"><h4>{label}</h4><p>{prose}</p></div>',
     '<div class="sidebar"><h2>{label}</h2><p>{prose}</p><ul>{links}</ul></div>',
+    '<section id="related-posts"><h3>{label}</h3><ul>{links}</ul></section>',
     "<form><p>{line}</p><label>{label}</label><input><button>{label}</button></form>",
 )
 # Each is a list, and the entry that it repeats.

@@ -10,12 +10,14 @@ from enum import IntEnum
 from typing import NamedTuple
 
 # Elements by how HTML lays them out.
-_INLINE = frozenset(
+_PLAYERS = frozenset("audio canvas object video".split())
+_INLINE = _PLAYERS | frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe noembed noframes noscript script style svg template textarea title".split())
+_SECTIONS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 _CONTAINERS = frozenset("article aside center dialog footer form header main menu nav section".split())
 # Elements whose end tag may be left out before another of these.
 _SIBLINGS = {
@@ -32,18 +34,22 @@ _SIBLINGS = {
 _ARTICLE_WORDS = frozenset("article entry post prose story".split())
 _CONTENT_WORDS = frozenset("content main".split())
 _CLUTTER_TAGS = frozenset("aside button dialog footer form menu nav select".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer gdpr login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_SURE_WORDS = frozenset(
+    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "contentinfo cookie cookies copyright footer gdpr login masthead menu modal nav navbar navigation newsletter pager "
+    "pagination popup promo replies reply respond sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# These also stand in ordinary headings.
+_EVERYDAY_WORDS = frozenset(
+    "alert complementary consent disclaimer discussion foot notice recommended related search share sharing side "
+    "social".split()
+)
+_CLUTTER_WORDS = _SURE_WORDS | _EVERYDAY_WORDS
 _CLUTTER_NAMES = _CLUTTER_TAGS | _CLUTTER_WORDS
 # Words for places and boxes that are joined to these without a separator, as in "topnav" and "commentlist".
 _AFFIX = re.compile(r"^(?:global|left|main|page|right|site|sub|top)(?=.)|(?<=.)(?:area|bar|box|list|slot|unit|wrap)$")
 
 PARAGRAPH_CHARS = 200
-_MAX_WRAPPERS = 16
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -54,6 +60,8 @@ _TELLING_ATTRIBUTE = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HEADING = re.compile(r"\s*(?:<(?:h[1-6]|a|header|span)\b[^<>]*>\s*|</(?:a|span)>\s*){0,8}([^<]*)", re.IGNORECASE)
+_NEXT_TAGS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _UNSEEN}
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSEEN}
 
 
@@ -69,8 +77,8 @@ class Zone(IntEnum):
 class Path(NamedTuple):
     """An open element, and what it and those around it say. In ``tags``, semantic containers count as ``div``.
 
-    Elements are known by their position in the page: the innermost ``container``, the outermost ``article``, and those
-    that are marked as ``clutter``.
+    Elements are known by their position in the page: the innermost ``container``, the outermost ``article``, and the
+    innermost that is marked as ``clutter``. An ``inset`` is clutter in the midst of running text.
     """
 
     tag: str = ""
@@ -83,7 +91,8 @@ class Path(NamedTuple):
     container: int = 0
     container_depth: int = 0
     article: int = 0
-    clutter: tuple[int, ...] = ()
+    clutter: int = 0
+    inset: bool = False
 
 
 class Block(NamedTuple):
@@ -104,26 +113,30 @@ class Block(NamedTuple):
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Any string is a page: unclosed, stray and unknown tags are tolerated."""
-    blocks = _read(page, ())
-    return _read(page, wrappers) if (wrappers := _wrappers(blocks)) else blocks
+    reader = _read(page, ())
+    return (_read(page, wrappers) if (wrappers := _wrappers(reader)) else reader).blocks
 
 
-def _wrappers(blocks: list[Block]) -> set[int]:
+def _wrappers(reader: _Reader) -> set[int]:
     """Elements that are marked as clutter, but hold a title and more text than lies outside all clutter.
 
     Such are a column named after the sidebar next to it, a page builder's widget, and a menu that is never closed.
     """
-    titled = {element for block in blocks if block.path.block_tag == "h1" for element in block.path.clutter}
-    if not titled:
-        return titled
-    held, free = Counter(), sum(block.unlinked_chars for block in blocks if block.path.zone != Zone.CLUTTER)
-    for block in blocks:
-        held.update(dict.fromkeys(block.path.clutter, block.unlinked_chars))
-    return {element for element in titled if held[element] > max(free, PARAGRAPH_CHARS)}
-
-
-def _read(page: str, wrappers: Collection[int]) -> list[Block]:
-    reader, position = _Reader(wrappers), 0
+    titled = {block.path.clutter for block in reader.blocks if block.path.block_tag == "h1"}
+    if not any(titled):
+        return set()
+    held, free = Counter(), sum(block.unlinked_chars for block in reader.blocks if block.path.zone != Zone.CLUTTER)
+    for block in reader.blocks:
+        held[block.path.clutter] += block.unlinked_chars
+    for inner, outer in reversed(reader.clutter_around.items()):
+        held[outer] += held[inner]
+        if inner in titled:
+            titled.add(outer)
+    return {element for element in titled if element and held[element] > max(free, PARAGRAPH_CHARS)}
+
+
+def _read(page: str, wrappers: Collection[int]) -> _Reader:
+    reader, position = _Reader(page, wrappers), 0
     while found := _MARKUP.search(page, position):
         if found.start() > position:
             reader.add_text(page[position : found.start()])
@@ -136,17 +149,19 @@ def _read(page: str, wrappers: Collection[int]) -> list[Block]:
             reader.close(tag)
         elif tag not in _UNSEEN:
             reader.open(tag, attributes, position)
-        elif not attributes.endswith("/"):
+        # HTML ignores a slash at the end of such a tag. It is believed only if the element has no end tag of its own.
+        elif not attributes.endswith("/") or _NEXT_TAGS[tag].search(page, position)[1]:
             position = _END_TAGS[tag].search(page, position).end()
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    def __init__(self, wrappers: Collection[int]) -> None:
+    def __init__(self, page: str, wrappers: Collection[int]) -> None:
         self.blocks: list[Block] = []
-        self._wrappers, self._joint = wrappers, 0
+        self.clutter_around: dict[int, int] = {}
+        self._page, self._wrappers, self._joint = page, wrappers, 0
         self._open, self._open_tags = [Path()], Counter()
         self._pieces: list[tuple[str, int, Path]] = []
 
@@ -158,6 +173,10 @@ class _Reader:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
+        self._add_block([piece for piece in pieces if not piece[2].inset])
+        self._add_block([piece for piece in pieces if piece[2].inset])
+
+    def _add_block(self, pieces: list[tuple[str, int, Path]]) -> None:
         if text := " ".join("".join([piece for piece, _, _ in pieces]).split()):
             filled = [piece for piece in pieces if piece[0].strip()]
             linked = sum([len(piece) for piece, _, path in filled if "a" in path.tags])
@@ -173,7 +192,10 @@ class _Reader:
             while self._open[-1].block_tag in _SIBLINGS.get(tag, ()):
                 self._pop(self._open[-1].block_tag)
         if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, attributes, position, position in self._wrappers))
+            parent = self._open[-1]
+            self._open.append(_enter(parent, tag, attributes, self._page, position, position in self._wrappers))
+            if self._open[-1].clutter == position:
+                self.clutter_around[position] = parent.clutter
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -189,13 +211,14 @@ class _Reader:
             self._joint = min(self._joint, self._open[-1].depth)
 
 
-def _enter(parent: Path, tag: str, attributes: str, position: int, is_wrapper: bool) -> Path:
-    names, hidden = frozenset(), parent.hidden
+def _enter(parent: Path, tag: str, attributes: str, page: str, position: int, is_wrapper: bool) -> Path:
+    # What stands inside a player is shown only if the player can't be.
+    names, hidden = frozenset(), parent.hidden or tag in _PLAYERS
     if tag not in ("html", "body") and _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-        labels = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-        names = frozenset(word.lower() for word in _NAME_WORD.findall(labels))
-        names |= {_AFFIX.sub("", name) for name in names}
+        names, in_id = _names_in(f"{values.get('class', '')} {values.get('role', '')}"), _names_in(values.get("id", ""))
+        if not (in_id & _CLUTTER_WORDS and _is_anchor(parent, tag, in_id, page, position)):
+            names |= in_id
         hidden = hidden or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     is_clutter = not is_wrapper and _marks_clutter(parent, tag, names)
     zone, plain_tag, inline = Zone.CLUTTER if is_clutter else _zone(parent, tag, names), tag, tag in _INLINE
@@ -213,12 +236,26 @@ def _enter(parent: Path, tag: str, attributes: str, position: int, is_wrapper: b
         container=position if is_container else parent.container,
         container_depth=parent.depth + 1 if is_container else parent.container_depth,
         article=position if zone == Zone.ARTICLE != parent.zone else parent.article,
-        clutter=(*parent.clutter, position)[:_MAX_WRAPPERS] if is_clutter else parent.clutter,
+        clutter=position if is_clutter else parent.clutter,
+        inset=parent.inset or is_clutter and inline and bool(names & _SURE_WORDS),
     )
 
 
+def _names_in(labels: str) -> frozenset[str]:
+    names = frozenset(word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", labels)))
+    return names | {_AFFIX.sub("", name) for name in names}
+
+
+def _is_anchor(parent: Path, tag: str, names: frozenset[str], page: str, position: int) -> bool:
+    """Whether an id was made from a heading, so that it says what the text is about and not what the element is."""
+    if tag in _SECTIONS and parent.zone in (Zone.CONTENT, Zone.ARTICLE) and not names & _SURE_WORDS:
+        return True
+    return bool(names - _SURE_WORDS) and names == _names_in(_HEADING.match(page, position)[1])
+
+
 def _marks_clutter(parent: Path, tag: str, names: frozenset[str]) -> bool:
-    if tag == "main":
+    # In a listing, names such as "comment" colour the syntax.
+    if tag == "main" or tag in _INLINE and ("pre" in parent.tags or "code" in parent.tags):
         return False
     if tag in _CLUTTER_TAGS or names & _CLUTTER_WORDS:
         return True

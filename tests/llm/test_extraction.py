@@ -47,6 +47,27 @@ def test_clutter_of_all_kinds_is_dropped(spark, labeller):
     assert extract(spark, labeller, [page, f"<form>{page}</form>"]) == ["\n".join(ARTICLE)] * 2
 
 
+def test_misleading_ids_lose_no_text_and_no_clutter_hides_in_the_article(spark, labeller):
+    anchors = ["methods", "discussion", "related-work", "side-effects", "binary-search"]
+    cases = {f'<section id="{anchor}"><h2>{{0}}</h2><p>{{1}}</p></section>': "{0}\n{1}" for anchor in anchors}
+    cases |= {f'<section id="{anchor}"><p>{{1}}</p></section>': "{1}" for anchor in anchors}
+    cases |= {
+        '<h2 id="social-impact">{0}</h2><p>{1}</p>': "{0}\n{1}",
+        '<div id="code-comments"><h2>Code comments</h2><p>{1}</p></div>': "Code comments\n{1}",
+        '<p>{0} <span class="ad">{2}</span> {1}</p>': "{0} {1}",
+        '<p>{1}</p><section id="comments"><h2>Comments</h2><p>{2}</p></section>': "{1}",
+        "<script src=//host/>{2}</script><p>{1}</p>": "{1}",
+        '<script src="a.js"/>{2}</script><p>{1}</p>': "{1}",
+        '<video src="a.webm"><p>{2}</p></video><p>{1}</p>': "{1}",
+    }
+    pages, articles = [], []
+    for seed in range(20):
+        texts = prose(2, seed), prose(20 + 3 * seed, 100 + seed) + ".", prose(9, 200 + seed)
+        pages += [f"<nav><ul>{LINKS}</ul></nav><article>{BODY}{case.format(*texts)}</article>" for case in cases]
+        articles += ["\n".join([*ARTICLE, kept.format(*texts)]) for kept in cases.values()]
+    assert extract(spark, labeller, pages) == articles
+
+
 def test_a_page_without_any_marks(spark, labeller):
     page = f"<body><div><ul>{LINKS}</ul></div><div>{BODY}</div><div><ul>{LINKS}</ul></div><div>&copy; {prose(5, 9)}"
     assert extract(spark, labeller, [page]) == ["\n".join(ARTICLE)]
@@ -71,6 +92,7 @@ def test_only_clutter_around_the_title_and_most_text_is_a_wrapper():
         return [block.path.zone for block in leaf_blocks(page)]
 
     assert zones(f"<div class=sidebar-left>{BODY}<aside>more") == [Zone.UNMARKED] * 4 + [Zone.CLUTTER]
+    assert zones("<div class=widget>" * 3000 + BODY) == [Zone.UNMARKED] * 4
     assert zones(f"<article>{BODY * 2}</article><aside>{BODY}") == [Zone.ARTICLE] * 8 + [Zone.CLUTTER] * 4
     assert zones(f"<article>short</article><div id=comments><article>{ARTICLE[1]}") == [Zone.ARTICLE, Zone.CLUTTER]
 
@@ -107,9 +129,11 @@ def test_a_labeller_comes_back_from_its_folder(labeller, out):
         ('<a title="a > b">x</a><script>"</p>"</SCRIPT >y<!-- <p>z -->', ["xy"]),
         ("<p>a<span hidden>b</span><i style='display: none'>c</i></div>d<style>p{", ["ad"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><a href='", ["a", "b", "c"]),
+        ("<script src=a />b<svg/><script>c</script><title/>d", ["bd"]),
+        ("<p>a <b class=promo>b</b> c<pre>d <i class=comment># e</i>", ["a c", "b", "d # e"]),
         ("&#" + "9" * 5000, ["�"]),
     ],
-    ids=["inline", "references", "scripts", "hidden", "unclosed", "huge number"],
+    ids=["inline", "references", "scripts", "hidden", "unclosed", "self-closed", "insets", "huge number"],
 )
 def test_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
