@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions import quoted
@@ -23,9 +23,9 @@ from modelyard.llm.corpus import add_computed, sample_texts, text_or_empty
 from modelyard.storage import Folder, small_table
 
 UNDETERMINED = "und"
+EXCERPT_CHARS = 512
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 512
 _MAX_MODEL_BYTES = 64 << 20
 # A long text would become its own dictionary, so it is compressed in parts whose sizes are added up.
 _PART_BYTES = 4096
@@ -40,9 +40,17 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, text: str = "text", label: str = "lang", dictionary_bytes: int = 128 << 10
+        cls,
+        docs: DataFrame,
+        text: str = "text",
+        label: str = "lang",
+        dictionary_bytes: int = 128 << 10,
+        excerpt_chars: int | None = EXCERPT_CHARS,
     ) -> LanguageModel:
-        """Fill each dictionary with at most ``dictionary_bytes`` of excerpts from a sample of different texts.
+        """Fill each dictionary with at most ``dictionary_bytes`` from a sample of different texts.
+
+        Each text gives a random stretch of ``excerpt_chars``, so that many texts have a say. With ``None``, whole texts
+        go in until the dictionary is full.
 
         Rows without a label, or without a letter, teach nothing. The order and repetition of rows play no part in
         the sample. A table with no such rows gives a model without languages.
@@ -56,10 +64,7 @@ class LanguageModel:
 
         excerpts = {row.lang: [] for row in languages}
         lettered = labelled.where(F.col("text").rlike(_LETTER))
-        sample = sample_texts(lettered, 1 + 2 * dictionary_bytes // _EXCERPT_CHARS, ["lang"])
-        start = 1 + F.col("ticket") % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-        excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)).cast("binary")
-        for _, language, content in sorted(sample.select("ticket", "lang", excerpt).collect()):
+        for _, language, content in sorted(_draw(lettered, 2 * dictionary_bytes, excerpt_chars).collect()):
             excerpts[language].append(content)
         folded = _fold(pa.array([b" ".join(some) for some in excerpts.values()], pa.large_binary())).to_pylist()
         return cls({language: words[:dictionary_bytes] for language, words in zip(excerpts, folded) if words.strip()})
@@ -105,6 +110,18 @@ class LanguageModel:
         return cls({row.lang: bytes(row.dictionary) for row in sorted(folder.read("dictionaries").collect())})
 
 
+def _draw(labelled: DataFrame, chars: int, excerpt_chars: int | None) -> DataFrame:
+    """The ticket, language and bytes of random excerpts or texts, about ``chars`` characters for each language."""
+    sample = sample_texts(labelled, 1 + chars // (excerpt_chars or EXCERPT_CHARS), ["lang"])
+    if excerpt_chars is None:
+        taken = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("ticket")) - F.length("text")
+        sample, start, length = sample.withColumn("room", chars - taken).where("room > 0"), F.lit(1), F.col("room")
+    else:
+        start, length = 1 + F.col("ticket") % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)), excerpt_chars
+    excerpt = F.substring("text", start.cast("int"), F.lit(length).cast("int"))
+    return sample.select("ticket", "lang", excerpt.cast("binary"))
+
+
 def _fold(texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
     """Lower case, with one space for every run of ASCII characters that aren't letters."""
     data, bounds = arrays.contents(pc.utf8_lower(texts.view(pa.large_string())))

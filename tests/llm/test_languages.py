@@ -1,10 +1,13 @@
+import re
+
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from modelyard.llm.corpus import read_documents
 from modelyard.llm.jobs import document_languages
-from modelyard.llm.languages import LanguageModel
-from tests.llm.corpora import ODD_TEXTS, bag, by_id, documents, prose, with_clashing_columns
+from modelyard.llm.languages import _PARAMETERS, LanguageModel
+from tests.llm.corpora import ODD_TEXTS, bag, by_id, documents, prose, read_texts, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +66,31 @@ def test_one_language_learned_from_a_flood_of_copies(spark):
 def test_a_model_comes_back_from_its_folder(model, out):
     model.save(out)
     assert list(LanguageModel.load(out).dictionaries.items()) == list(model.dictionaries.items())
+
+
+def plain_prediction(text, dictionaries):
+    folded = re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode()).lstrip(b" ")
+    parameters, sizes = zstandard.ZstdCompressionParameters(**_PARAMETERS), {}
+    for language, content in dictionaries.items():
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+        sizes[language] = sum(len(compress(folded[start : start + 4096])) for start in range(0, len(folded), 4096))
+    best, second, *_ = sorted(sizes, key=sizes.get)
+    return best, 1 - sizes[best] / sizes[second]
+
+
+def test_predictions_equal_those_of_a_plain_loop(spark, tiny_dir):
+    docs = read_documents(spark, tiny_dir)
+    model = LanguageModel.fit(docs.where("doc_id % 2 = 0"))
+    expected = {
+        doc_id: plain_prediction(text, model.dictionaries) if any(map(str.isalpha, text)) else ("und", 0)
+        for doc_id, text in read_texts(tiny_dir).items()
+    }
+    assert by_id(model.predict(docs), "lang_pred", "score") == expected
+
+
+@pytest.mark.parametrize("excerpt_chars, size", [(100, 100), (None, 3000)])
+def test_a_text_gives_an_excerpt_or_all_that_fits(spark, excerpt_chars, size):
+    docs = spark.createDataFrame([("ba" * 9000, "open")], "text string, lang string")
+    assert len(LanguageModel.fit(docs, dictionary_bytes=3000, excerpt_chars=excerpt_chars).dictionaries["open"]) == size
