@@ -10,6 +10,7 @@ one, reads whole texts, and passes nulls in ``lang``, ``source`` and ``n_chars``
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,23 @@ from modelyard.llm.tokens import tokenize
 from modelyard.session import build_session
 from modelyard.storage import Folder
 
+log = logging.getLogger(__name__)
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose language isn't clear.
 
-    Null texts, texts without a letter and ties go; so does everything if no document has a label. A document without
-    a label is judged like any other, and repeated rows share their fate.
+    Null texts, texts without a letter and ties go. A document without a label is judged like any other, and repeated
+    rows share their fate. If no document has a label there is nothing to judge by: a warning says so, and all texts
+    with a letter stay.
     """
-    return LanguageModel.fit(docs).predict(docs.select(COLUMNS)).where(~F.col("rejected")).select(COLUMNS)
+    model = LanguageModel.fit(docs)
+    if not model.dictionaries:
+        log.warning("no document has a language label, so none is dropped for its language")
+        return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    return model.predict(docs.select(COLUMNS)).where(~F.col("rejected")).select(COLUMNS)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
