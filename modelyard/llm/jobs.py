@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ``base_failed`` tells whether it breaks one of the two basic rules: too few words, or too many in repeated phrases.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    cascade = Cascade.fit(read_documents(spark, data_dir))
+    cascade = Cascade.fit(read_documents(spark, data_dir), report=counts)
     judged = cascade.apply(read_documents(spark, data_dir, spread=True), report=counts)
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")

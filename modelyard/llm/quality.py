@@ -129,9 +129,17 @@ class Cascade:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "text", sample_rows: int = 2000
+        cls,
+        docs: DataFrame,
+        rules: Sequence[Rule] = DEFAULT_RULES,
+        text: str = "text",
+        sample_rows: int = 2000,
+        report: Sequence[str] = (),
     ) -> Cascade:
-        """Order the rules by a trial on about ``sample_rows`` texts. Without any text they keep their order."""
+        """Order the rules by a trial on about ``sample_rows`` texts. Without any text they keep their order.
+
+        The counts that ``apply`` is going to ``report`` are worked out in any case, so no rule is charged for them.
+        """
         if len(rules) > _MAX_RULES:
             raise ValueError(f"a cascade holds at most {_MAX_RULES} rules")
         limit = block_bytes(docs.sparkSession)
@@ -140,7 +148,7 @@ class Cascade:
             for batch in batches:
                 texts = arrays.as_bytes(batch["text"])
                 for rows in arrays.portions(arrays.contents(texts)[1], limit):
-                    yield _trial(rules, texts[rows])
+                    yield _trial(rules, texts[rows], report)
 
         sample = sample_texts(docs.select(text_or_empty(text).alias("text")), sample_rows)
         trials = sample.mapInArrow(try_rules, "broken long, seconds array<double>")
@@ -199,11 +207,13 @@ def order_by_rejection_per_cost(outcomes: Mapping[int, int], seconds: Sequence[f
     return order
 
 
-def _trial(rules: Sequence[Rule], texts: pa.LargeBinaryArray) -> pa.RecordBatch:
+def _trial(rules: Sequence[Rule], texts: pa.LargeBinaryArray, report: Sequence[str]) -> pa.RecordBatch:
     """For each text, the bit set of all rules that it breaks and its share of the time that each took."""
-    broken, seconds = np.zeros(len(texts), np.int64), []
+    broken, seconds, known = np.zeros(len(texts), np.int64), [], Measures(texts)
+    for name in report:
+        getattr(known, name)
     for place, rule in enumerate(rules):
-        began = time.thread_time()
-        broken |= rule.rejects(Measures(texts)).astype(np.int64) << place
+        measures, began = known.only(np.ones(len(texts), bool)), time.thread_time()
+        broken |= rule.rejects(measures).astype(np.int64) << place
         seconds.append((time.thread_time() - began) / len(texts))
     return pa.record_batch({"broken": broken, "seconds": pa.array([seconds] * len(texts), pa.list_(pa.float64()))})

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -22,9 +23,20 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_verdicts(text):
+    """Whether a text breaks one of the two basic rules, and whether it keeps all rules."""
+    words, chars, symbols, repeated_lines, repeated_words = plain_counts(text)
+    lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    capitals, digits = (len(re.findall(kind, text)) for kind in ("[A-Z]", "[0-9]"))
+    basic = words < 10 or 5 * repeated_words > words
+    others = [2 * repeated_lines > lines, 10 * symbols > words, 2 * max(capitals, digits) > chars]
+    return basic, not (basic or any(others)) and 2 * words <= chars <= 20 * words
+
+
 def test_counts_and_decisions_of_the_sample(spark, small_dir, sample_texts):
     judged = document_quality(spark, small_dir).cache()
     assert by_id(judged, *COUNTS) == {doc_id: plain_counts(text) for doc_id, text in sample_texts.items()}
+    assert by_id(judged, "base_failed", "kept") == {key: plain_verdicts(text) for key, text in sample_texts.items()}
     assert judged.where("base_failed").count() > 0 == judged.where("base_failed AND kept").count()
     labelled = judged.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").where("NOT base_failed")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
