@@ -35,8 +35,8 @@ from modelyard.llm.workers import release_memory
 from modelyard.storage import materialize_measured
 
 _MINIMISER_WORDS = 3
-# This bounds the list of crowded buckets, which are fewer than half of all, at 8 MB.
-_MAX_BUCKETS = 1 << 22
+# This bounds the list of crowded buckets at 8 MB. The fullest are listed; any others are merely left uneven.
+_MAX_CROWDED = 1 << 21
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -59,13 +59,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_
 def repeated_spans(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The words to remove, as ``doc_id``, ``start`` and ``end`` (exclusive, from 0). Spans may overlap."""
     spark, texts = docs.sparkSession, keyed_texts(docs, key, text).where("doc_id IS NOT NULL")
-    buckets = min(block_count(spark, 2 * text_bytes(texts)), _MAX_BUCKETS)
+    buckets = block_count(spark, 2 * text_bytes(texts))
     router = _Router(window, buckets, block_bytes(spark) // 2, np.zeros(0, np.int32))
 
     loads = texts.mapInArrow(router.count_loads, "bucket int, load long").groupBy("bucket")
     loads, total = materialize_measured(loads.agg(F.sum("load").alias("load")), F.sum("load"))
-    crowded = loads.where(F.col("load") > 2 * total / buckets).select("bucket").toArrow()["bucket"].to_numpy()
-    router = replace(router, crowded=crowded)
+    crowded = loads.where(F.col("load") > 2 * total / buckets).orderBy(F.desc("load")).limit(min(buckets, _MAX_CROWDED))
+    router = replace(router, crowded=crowded.toArrow()["bucket"].to_numpy())
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_bucket(batches, window, 4 * router.block_bytes)
@@ -119,11 +119,9 @@ class _Router:
     crowded: np.ndarray
 
     def count_loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = np.zeros(self.buckets, np.int64)
         for _, words in self._blocks(batches):
-            loads += np.bincount(self._by_minimiser(words, words.windows(self.window)), minlength=self.buckets)
-        used = np.flatnonzero(loads)
-        yield pa.record_batch({"bucket": used.astype(np.int32), "load": loads[used]})
+            used, loads = np.unique(self._by_minimiser(words, words.windows(self.window)), return_counts=True)
+            yield pa.record_batch({"bucket": used, "load": loads})
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, words in self._blocks(batches):
