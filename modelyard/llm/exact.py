@@ -43,7 +43,8 @@ def mark_exact_duplicates(
 
     Of equal texts, the one with the most code points stays, and of those the smallest id; a null id comes last.
     A null text is empty. Exactly one row of a group is ``kept``, even if that row is repeated. An empty table stays
-    empty, and input columns with the result's names are replaced.
+    empty, and input columns with the result's names are replaced. A large group is spread by its ids, so rows that
+    share both text and id, be it null, stay in one task.
     """
     hashed, salts, salt, local, outcome = unused_names(docs, "hash", "salts", "salt", "local", "outcome")
     original, doc_id = text_or_empty(text), F.col(quoted(key))

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -19,14 +20,17 @@ def plain_groups(texts):
     return {doc_id: (ids[0], len(ids), doc_id == ids[0]) for ids in groups.values() for doc_id in ids}
 
 
-def test_the_sample_matches_sql_without_python(spark, small_dir, capsys):
+def test_the_sample_matches_sql_without_python(spark, small_dir, sample_texts, capsys):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(EXACT_DUPLICATES_SQL).fetchall()
     found = exact_duplicates(spark, small_dir)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     found.explain()
-    assert not any(node in capsys.readouterr().out for node in ("Python", "Arrow", "Pandas"))
+    plan = capsys.readouterr().out
+    assert "Window" in plan and not any(node in plan for node in ("Python", "Arrow", "Pandas"))
+    digests = {doc_id: sha256("".join(words_of(text)).encode()).hexdigest() for doc_id, text in sample_texts.items()}
+    assert by_id(found, "text_sha256") == digests
 
 
 def test_odd_texts(odd_docs):

@@ -101,3 +101,14 @@ def test_patterns_use_every_piece_and_stay_few(histogram, scale):
         assert sum(pattern.elements()) <= 40
         used.update({length: count * repeats for length, count in pattern.items()})
     assert used == histogram and len(patterns) <= 7 * len(histogram)
+
+
+def test_every_sequence_is_as_full_as_any_choice_of_the_remaining_pieces_allows(spark):
+    rows = [(doc_id, 0, int(length)) for doc_id, length in enumerate(np.random.default_rng(0).integers(17, 64, 60))]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, start long, length long"), 64).toPandas()
+    remaining = sorted(packed["length"])
+    for _, lengths in packed.groupby("sequence_id")["length"]:
+        *others, longest = remaining
+        sums = (longest + sum(chosen) for size in range(3) for chosen in itertools.combinations(others, size))
+        assert (lengths.max(), lengths.sum()) == (longest, max(total for total in sums if total <= 64))
+        remaining = sorted((Counter(remaining) - Counter(lengths)).elements())

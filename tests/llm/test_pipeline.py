@@ -49,3 +49,8 @@ def test_odd_rows_and_no_rows(spark, name, expected):
     }
     assert name == "packing" or result.dtypes == docs.dtypes[:5]
     assert STAGES[name](spark, docs.where("doc_id < 0"), "").collect() == []
+
+
+def test_a_corpus_without_labels_does_not_vanish(spark, caplog):
+    docs = spark.createDataFrame([(n, text, None, None, 0) for n, text in enumerate([None, "12", "ba"])], DOCUMENTS)
+    assert bag(STAGES["language_id"](spark, docs, ""), "doc_id") == {(2,): 1} and "no document has" in caplog.text

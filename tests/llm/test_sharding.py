@@ -1,4 +1,5 @@
 import zlib
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,6 +42,26 @@ def test_the_widest_dimension_is_split_at_its_weighted_median(spark):
     assert by_id(placed, "shard") == {n: 2 * (n % 8 >= 2) + (n // 8 >= 4) for n in range(64)}
 
 
+def plain_shards(points, shards, full_widths=None, first=0):
+    """A recursive k-d tree over points of an id, a weight, a ticket and a place."""
+    if shards == 1 or not points:
+        return {point[0]: first for point in points}
+    widths = [max(values) - min(values) for values in zip(*(place for *_, place in points))]
+    shares = [width / (full or 1) for width, full in zip(widths, full_widths or widths)]
+    ordered = sorted(points, key=lambda point: (point[3][shares.index(max(shares))], point[3], point[2]))
+    below = [0, *accumulate(point[1] for point in ordered)]
+    cut = min(range(len(below)), key=lambda cut: (abs(below[cut] - below[-1] / shards * (shards // 2)), -cut))
+    lower = plain_shards(ordered[:cut], shards // 2, full_widths or widths, first)
+    return lower | plain_shards(ordered[cut:], shards - shards // 2, full_widths or widths, first + shards // 2)
+
+
+def test_skewed_rows_get_the_shards_of_a_recursive_tree(spark):
+    skewed = ["IF(id % 3 = 0, 7, id * id % 41) AS x", "bigint(900 / (1 + id * 7 % 200)) AS y", "1 + id % 9 * (id % 5) AS size"]
+    rows = spark.range(1500).selectExpr("id AS doc_id", *skewed)
+    points = rows.selectExpr("doc_id", "size", "xxhash64(doc_id)", "array(x, y)").collect()
+    assert by_id(ShardTree.fit(rows, "size", ["x", "y"], shards=11).assign(rows), "shard") == plain_shards(points, 11)
+
+
 def test_size_estimates_do_not_grow_with_the_depth(spark):
     rows = spark.range(64).selectExpr("id AS doc_id", "1 AS size")
     deepest = ShardTree.fit(rows, "size", ["doc_id"], shards=8).levels[-1]
