@@ -24,6 +24,8 @@ from modelyard.llm.words import Words
 from modelyard.storage import Folder
 
 BACKOFF = 0.4
+# A larger block repeats more of its own n-grams, which then travel only once.
+_BLOCK_SCALE = 1.5
 
 
 def score_corpus(
@@ -33,7 +35,7 @@ def score_corpus(
 
     The result is as for ``NgramCounts.score``. A repeated row is another row, so copies vouch for each other.
     """
-    blocks = Blocks.of(docs, key, text)
+    blocks = Blocks.of(docs, key, text, _BLOCK_SCALE)
     route = _route(blocks, order)
     # The table and the n-grams are partitioned alike, so each part of the table is joined where it is counted.
     answers = grouped_in_turn(route.to_buckets(), "bucket").applyInArrow(_count_and_look_up, PARCELS)
@@ -50,7 +52,7 @@ class NgramCounts:
 
     @classmethod
     def fit(cls, corpus: DataFrame, order: int = 3, key: str = "doc_id", text: str = "text") -> NgramCounts:
-        route = _route(Blocks.of(corpus, key, text), order)
+        route = _route(Blocks.of(corpus, key, text, _BLOCK_SCALE), order)
         table = grouped_in_turn(route.to_buckets(), "bucket").applyInArrow(_count, "bucket int, parcel binary")
         return cls(table, order, route.buckets)
 
@@ -64,7 +66,7 @@ class NgramCounts:
         A null or empty text has no words, the score 0 and a null perplexity. Ids are only passed on, so they may be
         null or repeated. An empty table gives an empty result. Other input columns are left behind.
         """
-        blocks = Blocks.of(docs, key, text)
+        blocks = Blocks.of(docs, key, text, _BLOCK_SCALE)
         route, counts = _route(blocks, self.order, self.buckets), self.table
         if route.buckets != self.buckets:
             counts = forward(counts.withColumn("cohort", F.lit(0)), route.buckets)

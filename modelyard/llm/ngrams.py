@@ -29,18 +29,20 @@ BLOCKS_PER_COHORT = 4096
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows of ``block``, ``doc_id`` and the compressed ``text``, and the size of all texts."""
+    """Rows of ``block``, ``doc_id`` and the compressed ``text``, the size of all texts, and the number of blocks."""
 
     rows: DataFrame
     text_bytes: int
+    count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, key: str, text: str) -> Blocks:
+    def of(cls, docs: DataFrame, key: str, text: str, scale: float = 1.0) -> Blocks:
+        """Each block holds ``scale`` times the usual amount of text."""
         texts = keyed_texts(docs, key, text)
         size = text_bytes(texts)
-        block = F.pmod(F.xxhash64("doc_id", "text"), block_count(docs.sparkSession, size))
-        dealt = texts.withColumn("block", block.cast("int"))
-        return cls(add_computed(dealt, _compress, "text binary", F.col("text"), repeatable=True), size)
+        count = block_count(docs.sparkSession, size / scale)
+        dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
+        return cls(add_computed(dealt, _compress, "text binary", F.col("text"), repeatable=True), size, count)
 
     def explode(self, tabulate: Callable[[pa.Array], Sequence[np.ndarray]], buckets: int) -> DataFrame:
         """Rows of ``bucket``, ``block`` and ``parcel``.
@@ -82,7 +84,7 @@ class Route:
 
     @classmethod
     def of(cls, blocks: Blocks, tabulate: Callable[[pa.Array], Sequence[np.ndarray]], least_buckets: int) -> Route:
-        cohorts = math.ceil(block_count(blocks.rows.sparkSession, blocks.text_bytes) / BLOCKS_PER_COHORT)
+        cohorts = math.ceil(blocks.count / BLOCKS_PER_COHORT)
         relays = math.ceil(least_buckets / cohorts)
         sent = blocks.explode(tabulate, relays).withColumn("cohort", F.col("block") % cohorts)
         return cls(sent, cohorts, relays * cohorts)
