@@ -5,9 +5,10 @@ a million near copies costs about a million walks and not their square:
 
 1. A set's cell follows from a min-hash, so most similar sets meet, and each cell is joined with itself. Sets that are
    linked there form a party. A second, independent deal links the parties of a group that fills many cells.
-2. Two similar sets must share a token among the rarest few of each, their prefixes. Every party visits each cell in
-   which a set of a larger component has such a token, and enough weight after it for their sizes. That finds all
-   links which could still change a component.
+2. Two similar sets must share a token among the rarest few of each, their prefixes. Cells are now merged into
+   full districts, so that a token which many cells hold causes few visits. Every party visits each district in which a
+   set of a larger component has such a token, and enough weight after it for their sizes. That finds all links which
+   could still change a component.
 
 The min-hashes only decide how much is left for the second phase, never the result.
 """
@@ -31,6 +32,7 @@ from modelyard.llm.corpus import grouped_in_turn, unused_names
 from modelyard.llm.prefix_tree import PrefixTree, TokenSets
 from modelyard.llm.shingles import ordered_sets
 from modelyard.operators.joins import Lookup
+from modelyard.operators.ordering import id_order, running_sum
 from modelyard.storage import materialize, materialize_measured
 
 _SET = ("n_shingles", "tokens", "weights")
@@ -38,7 +40,7 @@ _LINKABLE = "size(tokens) > 0"
 _DEALS = 2
 # A cell's room is measured in sets, and a long set counts once more for each so many tokens.
 _TOKENS_PER_SET = 1024
-_VISITING_CELLS = 8
+_CELLS_PER_DISTRICT = 8
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,7 @@ class JaccardJoin:
         merged = [F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")]
         kinds = materialize(sets.where(_LINKABLE).groupBy("kind", *_SET).agg(*merged))
         residents = materialize(_join_within_cells(_deal(kinds, cells, self.cell_sets).where("deal = 0"), self.percent))
+        residents = _with_districts(residents, self.cell_sets)
         visits = _visits(residents.withColumn("rank", F.lit(0)), F.lit(True))
         meetings = _meetings(residents, visits, ["kind", "rows"], self.cell_sets)
         matches = meetings.applyInArrow(_counting(self.percent), "kind string, found long").groupBy("kind")
@@ -143,10 +146,11 @@ def _join_across_cells(residents: DataFrame, percent: int, cell_sets: int) -> Da
         return pa.table({"a": links[0], "b": links[1]})
 
     # Components are ranked by size, and only the lower one visits.
+    residents = _with_districts(residents, cell_sets)
     parties = residents.where("load > 0")
     sizes = Lookup.of(parties.groupBy("component_id").agg(F.sum(F.ceil("load")).alias("sets")))
     ranked = sizes.attach(parties, ["component_id"]).withColumn("rank", F.struct("sets", "component_id"))
-    visits = _visits(ranked, F.col("rank") < F.col("top")).where("home != cell")
+    visits = _visits(ranked, F.col("rank") < F.col("top")).where("home != first_cell OR home != last_cell")
     return _meetings(residents, visits, ["component_id"], cell_sets).applyInArrow(receive, "a long, b long")
 
 
@@ -160,31 +164,39 @@ def _counting(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return receive
 
 
+def _with_districts(residents: DataFrame, cell_sets: int) -> DataFrame:
+    """Add each set's ``district``: a run of cells that together hold as much as ``_CELLS_PER_DISTRICT`` full ones."""
+    cells = running_sum(residents.groupBy("cell").agg(F.ceil(F.sum("load")).alias("sets")), "sets", id_order("cell"))
+    district = F.expr(f"sum_before div {_CELLS_PER_DISTRICT * cell_sets} AS district")
+    return Lookup.of(cells.select("cell", district)).attach(residents, ["cell"])
+
+
 def _meetings(residents: DataFrame, visits: DataFrame, columns: list[str], cell_sets: int) -> PandasCogroupedOps:
-    """The sets of each visited cell beside those of its visitors. A cell with many is copied, and they are split."""
-    visits, columns = materialize(visits.groupBy("party", "cell").agg(F.max("load").alias("load"))), [*columns, *_SET]
-    copies = F.ceil(F.sum("load") / (_VISITING_CELLS * cell_sets))
-    copies = Lookup.of(visits.groupBy("cell").agg(copies.alias("copies")))
+    """The sets of each visited district beside those of its visitors. One with many is copied, and they are split."""
+    visits = materialize(visits.groupBy("party", "district").agg(F.max("load").alias("load")))
+    copies, columns = F.ceil(F.sum("load") / (_CELLS_PER_DISTRICT * cell_sets)), [*columns, *_SET]
+    copies = Lookup.of(visits.groupBy("district").agg(copies.alias("copies")))
     each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-    hosts = residents.join(copies.hinted(), "cell").select("cell", each_copy, *columns)
-    guests = copies.attach(visits, ["cell"]).join(residents.select("party", *columns), "party")
-    guests = guests.select("cell", F.pmod(F.xxhash64("party"), F.col("copies")), *columns).toDF(*hosts.columns)
-    return hosts.groupBy("cell", "copy").cogroup(guests.groupBy("cell", "copy"))
+    hosts = residents.join(copies.hinted(), "district").select("district", each_copy, *columns)
+    guests = copies.attach(visits, ["district"]).join(residents.select("party", *columns), "party")
+    guests = guests.select("district", F.pmod(F.xxhash64("party"), F.col("copies")), *columns).toDF(*hosts.columns)
+    return hosts.groupBy("district", "copy").cogroup(guests.groupBy("district", "copy"))
 
 
 def _visits(parties: DataFrame, wanted: Column) -> DataFrame:
-    """The cells in which a ``party`` may have a link, if their ``top`` rank is ``wanted`` for the party's ``rank``.
+    """The districts in which a ``party`` may have a link, if their ``top`` rank is ``wanted`` for the party's ``rank``.
 
     A party is first held against all holders of a token together, so that a large component is never paired with its
-    own cells.
+    own districts.
     """
-    postings = parties.select("party", "load", "cell", "rank", F.inline("prefixes"))
+    postings = parties.select("party", "load", "cell", "district", "rank", F.inline("prefixes"))
     extremes = F.max("rank").alias("top"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
     hopeful, key = wanted & F.expr("reach >= smallest AND farthest >= size"), ["token", "early"]
     sought = postings.withColumn("early", F.explode(F.expr("array_distinct(array(true, NOT early))")))
     callers = Lookup.of(postings.groupBy(*key).agg(*extremes)).attach(sought, key).where(hopeful)
-    callers = callers.select(*postings.columns).withColumnRenamed("cell", "home")
-    return callers.join(postings.groupBy(*key, "cell").agg(*extremes), key).where(hopeful)
+    callers = callers.select(*postings.columns).drop("district").withColumnRenamed("cell", "home")
+    cells = F.min("cell").alias("first_cell"), F.max("cell").alias("last_cell")
+    return callers.join(postings.groupBy(*key, "district").agg(*extremes, *cells), key).where(hopeful)
 
 
 def _load() -> Column:

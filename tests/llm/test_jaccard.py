@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import arrays
+from modelyard.llm import arrays, jaccard
 from modelyard.llm.components import connected_components
 from modelyard.llm.jaccard import JaccardJoin
 from modelyard.llm.jobs import near_duplicates
@@ -53,6 +53,21 @@ def test_no_link_is_lost_between_small_cells(spark, join):
     assert found == plain_components(texts, join.shingle_words, join.percent)
 
 
+def test_templated_texts_visit_districts_and_not_cells(spark, monkeypatch):
+    meetings, visits, chance = jaccard._meetings, [], random.Random(0)
+
+    def counted(residents, calls, *others):
+        visits.append(calls.select("party", "district").distinct().count())
+        return meetings(residents, calls, *others)
+
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    texts = [" ".join(prose(8, 3 * slot + chance.randrange(3)) for slot in range(24)) for _ in range(600)]
+    texts = dict(enumerate(texts + [edited(text, 5, seed) for seed, text in enumerate(texts[:40])]))
+    found = JaccardJoin(cell_sets=16).components(documents(spark, texts.items()))
+    assert by_id(found, "n_shingles", "component_id") == plain_components(texts)
+    assert visits[0] <= 6 * len(texts)
+
+
 def test_links_are_counted_exactly(spark):
     texts = borderline_texts() | {-99: None, -98: "", -97: "one", -96: "ONE"}
     found = by_id(JaccardJoin(cell_sets=16).count_links(documents(spark, texts.items())), "n_links")
