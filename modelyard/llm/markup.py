@@ -37,7 +37,8 @@ _CLUTTER_TAGS = frozenset("aside button dialog footer form menu nav select".spli
 _SURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
     "contentinfo cookie cookies copyright footer gdpr login masthead menu modal nav navbar navigation newsletter pager "
-    "pagination popup promo replies reply respond sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
+    "pagination popup promo replies reply respond sidebar signup sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 # These also stand in ordinary headings.
 _EVERYDAY_WORDS = frozenset(

@@ -36,6 +36,7 @@ standing AS (
     FROM scored
     ANTI JOIN inner_pairs ON inner_pairs.lang = scored.lang AND inner_pairs.words = scored.words AND 100 * f >= 50 * a
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT
+    lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
 FROM standing JOIN totals USING (lang)
 QUALIFY rank <= 2000

@@ -63,7 +63,7 @@ def test_the_sample_matches_sql(spark, small_dir):
     assert expected and sorted(map(tuple, jobs.strongest_phrases(spark, small_dir).collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("packed_ranges, max_words", [(count_streams.PACKED_RANGES, 3), (0, 5)], ids=["parcels", "rows"])
+@pytest.mark.parametrize("packed_ranges, max_words", [(1000, 3), (0, 5)], ids=["parcels", "rows"])
 def test_counts_are_whole_across_blocks_ranges_and_batches(
     spark, tiny_blocks, tiny_batches, monkeypatch, packed_ranges, max_words
 ):

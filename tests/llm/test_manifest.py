@@ -84,8 +84,8 @@ def test_a_row_is_verified_by_its_proof_and_the_root_alone(spark, out):
 
 
 def test_a_block_is_nested_in_one_shuffle_and_unfolded_without_a_join(spark, capsys):
-    nodes = spark.range(9).selectExpr("'' || id % 1 AS tree", "id AS rank", "9 AS width", "'d' AS digest", "id AS origin")
-    MerkleManifest()._roll_up(nodes).explain()
+    nodes = ["string(id % 1) AS tree", "id AS rank", "9 AS width", "'d' AS digest", "id AS origin"]
+    MerkleManifest()._roll_up(spark.range(9).selectExpr(nodes)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     MerkleManifest().build(spark.createDataFrame(rows_in_sources([3, 20]), SCHEMA)).explain()
     plan = capsys.readouterr().out

@@ -56,8 +56,8 @@ def plain_shards(points, shards, full_widths=None, first=0):
 
 
 def test_skewed_rows_get_the_shards_of_a_recursive_tree(spark):
-    skewed = ["IF(id % 3 = 0, 7, id * id % 41) AS x", "bigint(900 / (1 + id * 7 % 200)) AS y", "1 + id % 9 * (id % 5) AS size"]
-    rows = spark.range(1500).selectExpr("id AS doc_id", *skewed)
+    skewed = ["IF(id % 3 = 0, 7, id * id % 41) AS x", "bigint(900 / (1 + id * 7 % 200)) AS y"]
+    rows = spark.range(1500).selectExpr("id AS doc_id", *skewed, "1 + id % 9 * (id % 5) AS size")
     points = rows.selectExpr("doc_id", "size", "xxhash64(doc_id)", "array(x, y)").collect()
     assert by_id(ShardTree.fit(rows, "size", ["x", "y"], shards=11).assign(rows), "shard") == plain_shards(points, 11)
 
