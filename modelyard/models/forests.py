@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,10 @@ _Regressor = without_tree_wrappers(RandomForestRegressor, RandomForestRegression
 
 _NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, vote double"
 _NODE_BYTES = 48
+# Spark ML's work per node outweighs its passes over the rows only where trees are small. Many of those are grown as
+# several fits side by side.
+_FITS_PER_BATCH = 8
+_LEAST_TREES_PER_FIT = 32
 _VOTES = "_votes"
 
 
@@ -67,13 +72,15 @@ class Forest:
         rows = TrainingRows.lay_out(df, count, task, subsets, self.classifies, len(batches[0]), most_trees)
         folder, forests = Folder.for_job(spark, "forest"), [[] for _ in members]
 
-        def grow(member: int, part: Forest) -> None:
-            saved = folder.child(_table_name(member, len(forests[member])))
+        def grow(member: int, part: Forest) -> DataFrame:
+            saved = folder.child(f"{member}-{part.seed}")
             rows.fit(part.estimator(), member % n_subsets).save(saved.root)
-            forests[member].append(StoredTrees.of_saved_model(saved, part))
+            return _voting_nodes(saved, self.classifies)
 
         for batch in batches:
-            concurrently(spark, [partial(grow, *entry) for entry in batch])
+            grown = zip(batch, concurrently(spark, [partial(grow, *entry) for entry in batch]))
+            for member, parts in groupby(grown, key=lambda entry: entry[0][0]):
+                forests[member].append(StoredTrees.of([nodes for _, nodes in parts], members[member].depth))
         return ForestCommittee(task, self.classifies, forests)
 
     def estimator(self) -> Estimator:
@@ -108,13 +115,10 @@ class StoredTrees:
     depth: int
 
     @classmethod
-    def of_saved_model(cls, folder: Folder, forest: Forest) -> StoredTrees:
-        """A leaf votes with its share of class 1, or with its mean. A tree that drew no row has no vote."""
-        vote = "try_divide(sums[1], sums[0] + sums[1])" if forest.classifies else "prediction"
-        children = (f"IF(feature < 0, node, {side}) AS {side}" for side in ("left", "right"))
-        columns = ["tree", "node", "greatest(feature, 0) AS feature", "coalesce(threshold, 0) AS threshold", *children]
-        nodes = read_nodes(folder, "data").where("rows > 0").selectExpr(*columns, f"{vote} AS vote")
-        return cls(nodes, *nodes.agg(F.count("*"), F.count_if(F.col("node") == 0)).first(), forest.depth)
+    def of(cls, parts: Sequence[DataFrame], depth: int) -> StoredTrees:
+        """Number the trees of several node tables apart, and measure them."""
+        nodes = union_rows(part.withColumn("tree", part.tree * len(parts) + place) for place, part in enumerate(parts))
+        return cls(nodes, *nodes.agg(F.count("*"), F.count_if(F.col("node") == 0)).first(), depth)
 
     def add_votes(self, rows: DataFrame, task: Task) -> DataFrame:
         """The rows, stored with these trees' votes added to their sum, so that nothing needs the trees any longer."""
@@ -210,11 +214,13 @@ def impute_by_model(df: DataFrame, imputer: ForestCommittee, estimate: str, fill
 
 
 def _batches(members: Sequence[Forest], rows: int, limit: int) -> Iterator[list[tuple[int, Forest]]]:
-    """For each batch, the members that it serves, each with a smaller forest that has a seed of its own."""
+    """For each batch its fits: the number of a member, and a part of its forest that has a seed of its own."""
     batch, room = [], limit
     for member, forest in enumerate(members):
         per_tree = forest.nodes_per_tree(rows)
-        parts = np.array_split(range(forest.trees), math.ceil(forest.trees / max(1, limit // per_tree)))
+        per_batch = max(1, limit // per_tree)
+        per_fit = per_batch // np.clip(per_batch // _LEAST_TREES_PER_FIT, 1, _FITS_PER_BATCH)
+        parts = np.array_split(range(forest.trees), math.ceil(forest.trees / per_fit))
         seeds = np.random.default_rng(forest.seed).integers(1 << 62, size=len(parts)).tolist()
         for part, seed in zip(parts, seeds):
             if batch and len(part) * per_tree > room:
@@ -225,6 +231,14 @@ def _batches(members: Sequence[Forest], rows: int, limit: int) -> Iterator[list[
     yield batch
 
 
+def _voting_nodes(saved: Folder, classifies: bool) -> DataFrame:
+    """A leaf votes with its share of class 1, or with its mean. A tree that drew no row has no vote."""
+    vote = "try_divide(sums[1], sums[0] + sums[1])" if classifies else "prediction"
+    children = (f"IF(feature < 0, node, {side}) AS {side}" for side in ("left", "right"))
+    columns = ["tree", "node", "greatest(feature, 0) AS feature", "coalesce(threshold, 0) AS threshold", *children]
+    return read_nodes(saved, "data").where("rows > 0").selectExpr(*columns, f"{vote} AS vote")
+
+
 def _table_name(member: int, batch: int) -> str:
     return f"forest-{member}/batch-{batch}"
 
