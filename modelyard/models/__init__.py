@@ -1,5 +1,5 @@
 """Fitting, saving, scoring and choosing models.
 
 Trees, dense networks and logistic regression are Spark ML's. Kernel machines, which it lacks, are fitted by passes over
-partitioned examples in which only sums leave the tasks. ``stages`` offers the fitted steps for ``pyspark.ml`` pipelines.
+partitioned examples in which only sums leave the tasks. ``stages`` has the fitted steps for Spark ML pipelines.
 """

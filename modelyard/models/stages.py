@@ -104,7 +104,7 @@ def fit_and_apply(
 
 
 class _DictionaryParams(HasInputCols, HasOutputCols):
-    nullIsValue = Param(Params._dummy(), "nullIsValue", "the inputs whose null gets a code", TypeConverters.toListString)
+    nullIsValue = Param(Params._dummy(), "nullIsValue", "inputs whose null gets a code", TypeConverters.toListString)
 
     def __init__(self) -> None:
         super().__init__()

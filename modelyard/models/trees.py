@@ -100,7 +100,8 @@ class BoostedTrees:
 
     def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> TreeCommittee:
         """All the models that are asked for are fitted side by side."""
-        members = [(replace(self, **changes), subset) for changes in grid or [{}] for subset in range(len(subsets) or 1)]
+        learners = [replace(self, **settings) for settings in grid or [{}]]
+        members = [(learner, subset) for learner in learners for subset in range(len(subsets) or 1)]
         rows = TrainingRows.lay_out(df, df.count(), task, subsets, classifies=True, fits=len(members), trees=1)
 
         def fit_one(learner: BoostedTrees, subset: int) -> Transformer:

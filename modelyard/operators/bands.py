@@ -43,10 +43,11 @@ class BandedCrosstab:
         strips = Folder.for_job(spark, "crosstab").write("strips", strips, by=["band"])
 
         def write_band(band: int) -> None:
-            own = [entry.level for entry in levels.table.where(F.col("band") == band).orderBy("place").take(band_columns)]
+            in_band = F.col("band") == band
+            own = [entry.level for entry in levels.table.where(in_band).orderBy("place").take(band_columns)]
             names = column_names(own, [row])
             spread = (f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(names))
-            folder.write(f"band-{band}", strips.where(F.col("band") == band).selectExpr(f"row AS {quoted(row)}", *spread))
+            folder.write(f"band-{band}", strips.where(in_band).selectExpr(f"row AS {quoted(row)}", *spread))
             entries = [{"level": level, "column_name": name} for level, name in zip(own, names)]
             schema = f"level {dict(cells.dtypes)['level']}, column_name string"
             folder.write(f"index/band={band}", small_table(spark, entries, schema))

@@ -34,13 +34,16 @@ _RANK_TOLERANCE = 1e-5
 def learn_vectors(
     encoded: DataFrame, texts: Texts, dim: int, window: int = WINDOW, products: int = 3, seed: int = 0
 ) -> DataFrame:
-    """``token_id`` and ``vector`` of every word that has a neighbour. More ``products`` come nearer the exact factors."""
+    """``token_id`` and ``vector`` of every word with a neighbour. More ``products`` give more exact factors."""
     matrix = mutual_information(count_neighbours(encoded, texts, window), dim)
     return factorise(matrix, texts, dim, products, seed)
 
 
 def count_neighbours(encoded: DataFrame, texts: Texts, window: int = WINDOW) -> DataFrame:
-    """Each ``word`` and ``context``, the smaller id first, with ``n``: ``window`` per adjacency, one less per step apart."""
+    """Each ``word`` and ``context``, the smaller id first, with ``n``.
+
+    Two words side by side add ``window`` to it, and one less for each word between them.
+    """
     sentences = encoded.select(F.explode(F.array(*texts.columns.values())).alias("ids"))
     shifted = sentences.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(window))))
     later = F.slice("ids", F.col("step") + 1, F.size("ids"))
@@ -50,9 +53,9 @@ def count_neighbours(encoded: DataFrame, texts: Texts, window: int = WINDOW) ->
 
 
 def mutual_information(counts: DataFrame, dim: int) -> DataFrame:
-    """The symmetric matrix as one stored row per ``token_id``: its ascending ``contexts`` and their positive ``weights``.
+    """The symmetric matrix as one stored row per ``token_id``: its ascending ``contexts`` and their ``weights``.
 
-    The cap on the vocabulary bounds a row. The number of partitions grows with the cost of a product with ``dim`` columns.
+    The cap on the vocabulary bounds a row. The partitions grow with the cost of a product with ``dim`` columns.
     """
     stored, n_pairs = materialize_measured(counts)
     mirrored = stored.where("word != context").select("context", "word", "n")

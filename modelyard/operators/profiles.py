@@ -70,7 +70,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     """:func:`table_info` and :func:`distinct_counts` of all columns, from one scan."""
     stacked, slots = _stack_by_type(df, df.columns)
     filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-    counts = {"n_rows": F.sum("count"), "n_filled": F.sum(F.when(filled, F.col("count"))), "n_distinct": F.count_if(filled)}
+    rows = F.col("count")
+    counts = {"n_rows": F.sum(rows), "n_filled": F.sum(F.when(filled, rows)), "n_distinct": F.count_if(filled)}
     values = df.select(stacked.alias("column_no", *slots)).groupBy("column_no", *slots).count()
     kinds = [
         {"column_name": field.name, "column_no": place, "kind": kind_of(field.dataType)}

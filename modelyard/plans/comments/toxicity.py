@@ -92,19 +92,28 @@ def comment_template_scoring(
 
 
 def comment_network_scoring(
-    spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    *,
+    out_dir: str | None = None,
+    template_path: str | None = None,
+    headings: Headings = HEADINGS,
 ) -> DataFrame:
     """Give every test comment six probabilities of abuse by a recurrent network that was trained elsewhere.
 
     ``model_dir`` holds the ``tensors`` of a ``RecurrentStack``, which reads the pretrained vectors of a comment's
-    200 word ids.
+    200 word ids. The submission fills the caller's template if one is given.
     """
     network = load_text_network(Folder(spark, model_dir), RecurrentStack, COMMENTS, outputs=len(LABELS))
     comments, out = read_comments(spark, data_dir), Folder.for_job(spark, "comment_network_scoring", out_dir)
     rows = TextEncoder.pretrained(comments, COMMENTS, data_dir).score(unlabelled_rows(comments), network)
     rows = rows.withColumn("scores", F.col("scores").cast("array<float>"))
     scored = out.write("predictions", rows.select("comment_id", *_by_label("scores")))
-    _submit(unlabelled_rows(comments), scored, out)
+    if template_path:
+        Template.read(spark, template_path, ["comment_id", *LABELS], headings).submit(scored, out.path("submission"))
+    else:
+        _submit(unlabelled_rows(comments), scored, out)
     return scored
 
 

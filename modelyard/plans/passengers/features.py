@@ -16,7 +16,14 @@ from modelyard.functions.strings import name_parts
 from modelyard.models.forests import Forest, fit_imputer, impute_by_model
 from modelyard.models.learners import Task, assemble_features
 from modelyard.models.selection import fit_folds
-from modelyard.models.stages import DictionaryEncoder, DictionaryModel, LearnerEstimator, Standardizer, Step, fit_and_apply
+from modelyard.models.stages import (
+    DictionaryEncoder,
+    DictionaryModel,
+    LearnerEstimator,
+    Standardizer,
+    Step,
+    fit_and_apply,
+)
 from modelyard.operators.distributions import Distribution
 from modelyard.operators.sampling import assign_folds
 from modelyard.operators.scaling import Scaler, center, impute_median

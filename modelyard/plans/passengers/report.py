@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.numbers import floor_bin
 from modelyard.operators.distributions import Distribution
 from modelyard.operators.frequencies import aligned_counts, scatter_counts
-from modelyard.operators.profiles import describe, table_info
+from modelyard.operators.profiles import describe, numeric_columns, table_info
+from modelyard.operators.reports import Section, profile_report
 from modelyard.plans.passengers.features import AGE_BAND, read_passengers
+from modelyard.session import concurrently
 from modelyard.sources.tables import train_rows
 from modelyard.storage import Folder
 
@@ -18,13 +22,18 @@ def passenger_report(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """Write an exploratory report. Returns survivors beside victims by outcome, class, port and age band."""
     passengers = train_rows(read_passengers(spark, data_dir)).drop("is_test")
     sections = {
-        "counts": lambda: _counts_by_outcome(passengers),
-        "columns": lambda: table_info(passengers),
-        "summaries": lambda: describe(passengers),
-        "age_density": lambda: passenger_age_density(spark, data_dir),
-        "age_by_outcome": lambda: passenger_age_by_outcome(spark, data_dir),
+        "counts": Section(_counts_by_outcome, ["age"], ["survived", "pclass", "embarked"]),
+        "summaries": Section(describe, numeric_columns(passengers)),
+        "age_density": Section(_age_density, ["age"], ["pclass"]),
+        "age_by_outcome": Section(partial(scatter_counts, x="survived", y="age", y_width=1), ["age"], ["survived"]),
     }
-    return Folder.for_job(spark, "passenger_report", out_dir).write_all(sections)["counts"]
+    out = Folder.for_job(spark, "passenger_report", out_dir)
+    scans = [partial(profile_report, passengers, sections, out), partial(out.write, "columns", table_info(passengers))]
+    return concurrently(spark, scans)[0]["counts"]
+
+
+def _age_density(passengers: DataFrame, points: int = 100) -> DataFrame:
+    return Distribution.of(passengers, ["age"], ["pclass"]).kde(points).drop("column_name")
 
 
 def _counts_by_outcome(passengers: DataFrame) -> DataFrame:
@@ -37,8 +46,7 @@ def _counts_by_outcome(passengers: DataFrame) -> DataFrame:
 
 def passenger_age_density(spark: SparkSession, data_dir: str, *, points: int = 100) -> DataFrame:
     """Smooth the age distribution of each class of train passengers."""
-    ages = Distribution.of(train_rows(read_passengers(spark, data_dir)), ["age"], ["pclass"])
-    return ages.kde(points).drop("column_name")
+    return _age_density(train_rows(read_passengers(spark, data_dir)), points)
 
 
 def passenger_age_by_outcome(spark: SparkSession, data_dir: str, *, years: int = 1) -> DataFrame:

@@ -86,7 +86,7 @@ def unquoted(field: Column) -> Column:
 
 
 def _scan_stretches(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[pa.RecordBatch]:
-    """One row for the lines of each piece in a batch: under each guess, where records end and how the last line does."""
+    """One row for the lines of each piece in a batch: under each guess, its record ends and its last state."""
     for batch in batches:
         files, offsets = batch["file"].dictionary_encode().indices.to_numpy(), batch["offset"].to_numpy()
         changes = np.flatnonzero(np.diff(files) | np.diff(offsets)) + 1
@@ -116,7 +116,7 @@ def _states_after(opens: np.ndarray, stays: np.ndarray, begins_inside: bool) ->
 
 
 def _beginnings(stretches: DataFrame) -> DataFrame:
-    """The scan of ``_states_after`` over whole stretches: whether each ``begins_inside``, and the records ``earlier``."""
+    """The scan of ``_states_after`` over stretches: whether each ``begins_inside``, and the records ``earlier``."""
     in_order = Window.partitionBy("file").orderBy("offset", "stretch")
     opens, stays, parity, n_ends = map(F.col, ("opens", "stays", "parity", "n_ends"))
     settled = F.last(F.when(opens == stays, opens != parity), ignorenulls=True).over(in_order)

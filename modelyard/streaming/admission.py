@@ -29,10 +29,10 @@ def admit_in_order(
     folder: Folder,
     files_at_once: int,
 ) -> None:
-    """Pass to ``handle`` the rows of the files from number 0 up to the first gap, in turns of ``files_at_once``; and stop.
+    """Pass the files from number 0 up to the first gap to ``handle``, in turns of ``files_at_once``; and stop.
 
-    ``prepare`` turns a batch, given with its id, into rows with a ``file_no``. A file must come in one batch and have at
-    least one row. Rows without a number, and those of a number that came in an earlier batch, go to the table
+    ``prepare`` turns a batch, given with its id, into rows with a ``file_no``. A file must come in one batch and have
+    at least one row. Rows without a number, and those of a number that came in an earlier batch, go to the table
     ``set_aside``. After a failure, ``handle`` may see the files of the last batch again.
     """
     number = F.col(FILE_NO)

@@ -59,7 +59,8 @@ def progressive_validation(
     right = Matrix.of_columns([*task.features, task.label]).then(is_right, len(weight_history))
     marks = holdout.select(array_to_vector(right.to_column("double")).alias("right"))
     # The summarizer fails without a row, but a grouped aggregate then has no group to ask it for.
-    sums = marks.groupBy(F.lit(True)).agg(Summarizer.sum(F.col("right")).alias("right"), F.count("*").alias("n")).first()
+    whole = marks.groupBy(F.lit(True))
+    sums = whole.agg(Summarizer.sum(F.col("right")).alias("right"), F.count("*").alias("n")).first()
     return (sums.right.toArray() / sums.n).tolist() if sums else [None] * len(weight_history)
 
 
@@ -100,7 +101,7 @@ class _Learner:
         holdout = self._folder.read(_HOLDOUT, examples.schema)
         accuracies = progressive_validation([model.weights for model in models[1:]], holdout, self._task)
         entries = [
-            chunk.asDict() | vars(model) | {"run_no": self._run_no, "accuracy": share, "precision": model.precision.ravel()}
+            dict(chunk.asDict() | vars(model), run_no=self._run_no, accuracy=share, precision=model.precision.ravel())
             for chunk, model, share in zip(chunks, models[1:], accuracies)
         ]
         self._folder.append(_HISTORY, small_table(self._folder.spark, entries, _HISTORY_SCHEMA))

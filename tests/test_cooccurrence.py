@@ -15,7 +15,8 @@ TEXTS = Texts("id", {"a": "ids1", "b": "ids2"}, filler="none", num_words=WORDS +
 def sentences():
     """Each keeps to one of four topics, whose words are those with one remainder."""
     generator = np.random.default_rng(0)
-    return [(4 * generator.integers(10, size=generator.integers(9)) + n % 7 % 4).tolist() for n in range(900)] + [[WORDS], []]
+    drawn = [4 * generator.integers(10, size=generator.integers(9)) + n % 7 % 4 for n in range(900)]
+    return [*(ids.tolist() for ids in drawn), [WORDS], []]
 
 
 @pytest.fixture(scope="module")

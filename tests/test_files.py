@@ -209,8 +209,8 @@ def test_a_repeated_word_keeps_its_last_vector(spark, deliver):
 def test_a_vector_file_loads_once_and_tells_which_lines_count(spark, deliver, out):
     lines = ["2 2", "zu 9 9", "", '"Zu" 1e-1 -2 ', "zu 9 9", "zu 0.5 .25", "zu 1 x"]
     path = deliver("vectors", "\n".join(lines) + "\n")
-    fates = [None, "replaced", None, "kept", "replaced", "kept", None]
-    expected = [(n, line, fate and line.split()[0], fate or "rejected") for n, (line, fate) in enumerate(zip(lines, fates), 1)]
+    fates = ["rejected", "replaced", "rejected", "kept", "replaced", "kept", "rejected"]
+    expected = list(zip(range(1, 8), lines, [None, "zu", None, '"Zu"', "zu", "zu", None], fates))
     for _ in range(2):
         assert sorted(ingest_word_vectors(spark, path, out_dir=out.root, dim=2).collect()) == expected
     assert dict(word_vector_load(spark, out.root, dim=2).select("word", "line_no").collect()) == {"zu": 6, '"Zu"': 4}

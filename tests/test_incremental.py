@@ -57,11 +57,14 @@ def assert_same_weights(one, other):
 def test_files_wait_for_their_turn_and_repeats_are_set_aside(spark, tmp_path, out):
     turns = []
 
+    def note(rows):
+        turns.append(sorted(row.file_no for row in rows.collect()))
+
     def deliver_and_run(*numbers):
         for number in numbers:
             spark.sql(f"SELECT int({number}) AS file_no").write.parquet(out.path("inbox"), mode="append")
         stream = stream_files(spark, out.path("inbox"), "file_no int", files_per_batch=len(numbers))
-        admit_in_order(stream, lambda batch, _: batch, lambda rows: turns.append(sorted(rows.toPandas().file_no)), out, 3)
+        admit_in_order(stream, lambda batch, _: batch, note, out, files_at_once=3)
         spoil(Path(out.path("inbox")).glob("*.parquet"))
 
     deliver_and_run(2, 5, 3)

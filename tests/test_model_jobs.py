@@ -378,7 +378,8 @@ def test_a_resumed_text_model_keeps_its_vocabulary(spark, tiny_dir, out, job, ta
 def test_later_comments_are_scored_with_what_was_saved(spark, tiny_dir, tmp_path, out):
     short = replace(SCHEDULE, epochs=1, iterations=2, track_auc=False)
     fitted = comment_model_fit(spark, tiny_dir, model_dir=out.path("model"), schedule=short).toPandas()
-    train = out.write("train/forum_comments.parquet", read_table(spark, tiny_dir, "forum_comments").where("NOT is_test"))
+    train = read_table(spark, tiny_dir, "forum_comments").where("NOT is_test")
+    out.write("train/forum_comments.parquet", train)
     later = {"is_test": F.lit(True), "comment_text": F.expr("coalesce(comment_text, 'fillna') || ' newword newword'")}
     out.write("later/forum_comments.parquet", train.withColumns(later))
     fitted[["comment_id"]].assign(**dict.fromkeys(LABELS, 0.5)).to_csv(template := tmp_path / "template", index=False)

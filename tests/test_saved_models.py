@@ -28,12 +28,14 @@ NOTES = Texts("id", {"note": "ids"}, filler="none", num_words=5, length=3, is_la
 
 @pytest.fixture(scope="module")
 def orders(spark):
-    columns = ["id", "'town' || id % 3 AS town", "int(id % 7) AS code", "id % 50 AS price", "int(id % 50 > 24) AS label"]
-    return materialize(spark.range(200).selectExpr(*columns, "IF(id % 2 = 0, 'zu ba', 'ba') AS note"))
+    columns = ["id", "'town' || id % 3 AS town", "int(id % 7) AS code", "id % 50 AS price"]
+    rows = spark.range(200).selectExpr(*columns, "int(price > 24) AS label", "IF(id % 2 = 0, 'zu ba', 'ba') AS note")
+    return materialize(rows)
 
 
 def small_stages():
-    return [DictionaryEncoder(inputCols=["town"], outputCols=["place"]), Standardizer(inputCols=["price"], outputCols=["z"])]
+    towns = DictionaryEncoder(inputCols=["town"], outputCols=["place"])
+    return [towns, Standardizer(inputCols=["price"], outputCols=["z"])]
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +59,9 @@ def test_all_kinds_of_state_come_back_in_one_pipeline_model(spark, orders, out):
     ]
     fitted = Pipeline(stages=stages).fit(orders)
     save_model(fitted, out, orders)
-    new = spark.createDataFrame([(1, "town2", 3, 49, "Ba new zu"), (2, "city", 6, 0, None)], orders.drop("label").columns)
-    before, *after = (
-        model.transform(new).orderBy("id").collect() for model in (fitted, load_model(out), PipelineModel.load(out.root))
-    )
+    rows = [(1, "town2", 3, 49, "Ba new zu"), (2, "city", 6, 0, None)]
+    new, models = spark.createDataFrame(rows, orders.drop("label").columns), [fitted, load_model(out)]
+    before, *after = (model.transform(new).orderBy("id").collect() for model in [*models, PipelineModel.load(out.root)])
     assert after == [before] * 2
     assert [(row.place, row.code, row.ids, row.prediction) for row in before] == [(2, 3, [1, 2], 1), (-1, -1, [], 0)]
 
@@ -72,7 +73,8 @@ def test_estimators_are_saved_and_tuned_like_sparks_own(orders, out):
     candidates = [KernelClassifier(gamma=gamma, dim=32) for gamma in (1e-9, 1.0)]
     grid = ParamGridBuilder().addGrid(pipeline.getStages()[1].learner, candidates).build()
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    blunt, sharp = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, seed=0).fit(orders).validationMetrics
+    tuning = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, seed=0)
+    blunt, sharp = tuning.fit(orders).validationMetrics
     assert blunt < 0.7 and sharp > 0.9
 
 
