@@ -26,6 +26,8 @@ from modelyard.llm.workers import release_memory
 PARCELS = "bucket int, block int, parcel binary"
 BLOCKS_PER_COHORT = 4096
 
+Combine = Callable[["Entries"], Sequence[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -69,6 +71,10 @@ class Blocks:
         return joined.applyInArrow(finish_block, schema)
 
 
+def _add_up(entries: Entries) -> list[np.ndarray]:
+    return [entries.sum_by_key(values) for values in entries.values]
+
+
 @dataclass(frozen=True)
 class Route:
     """The way of counted keys from the blocks to the buckets, and of the answers back.
@@ -81,43 +87,48 @@ class Route:
     from_blocks: DataFrame
     cohorts: int
     buckets: int
+    n_values: int
 
     @classmethod
-    def of(cls, blocks: Blocks, tabulate: Callable[[pa.Array], Sequence[np.ndarray]], least_buckets: int) -> Route:
+    def of(
+        cls, blocks: Blocks, tabulate: Callable[[pa.Array], Sequence[np.ndarray]], least_buckets: int, n_values: int = 1
+    ) -> Route:
         cohorts = math.ceil(blocks.count / BLOCKS_PER_COHORT)
         relays = math.ceil(least_buckets / cohorts)
         sent = blocks.explode(tabulate, relays).withColumn("cohort", F.col("block") % cohorts)
-        return cls(sent, cohorts, relays * cohorts)
+        return cls(sent, cohorts, relays * cohorts, n_values)
 
-    def to_buckets(self) -> DataFrame:
+    def to_buckets(self, combine: Combine = _add_up) -> DataFrame:
+        """The parcels that reach the buckets. ``combine`` gives the values that a relay sends on for each key."""
         if self.cohorts == 1:
             return self.from_blocks.drop("cohort")
-        return forward(self.from_blocks, self.buckets)
+        return forward(self.from_blocks, self.buckets, self.n_values, combine)
 
     def to_blocks(self, answers: DataFrame) -> DataFrame:
         if self.cohorts == 1:
             return answers
+        n_values = self.n_values
+
+        def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            (by_key,), _ = parcels.unpack(answered.sort_by("source")["parcel"], 1)
+            return Entries(asked, n_values).answer(by_key)
+
         relay = F.expr(f"int(bucket div {self.cohorts}) AS bucket")
         returned = answers.select(relay, F.col("block").alias("cohort"), F.col("bucket").alias("source"), "parcel")
         relays = self.from_blocks.groupBy("bucket", "cohort").cogroup(returned.groupBy("bucket", "cohort"))
-        return relays.applyInArrow(_pass_back, PARCELS)
+        return relays.applyInArrow(pass_back, PARCELS)
 
 
-def forward(counted: DataFrame, buckets: int) -> DataFrame:
-    """Add up the parcels of each ``bucket`` and ``cohort``, and deal the sums to another number of buckets."""
+def forward(counted: DataFrame, buckets: int, n_values: int = 1, combine: Combine = _add_up) -> DataFrame:
+    """Combine the parcels of each ``bucket`` and ``cohort``, and deal the result to another number of buckets."""
 
     def sum_and_deal(relay: pa.Table) -> pa.Table:
-        entries = Entries(relay, 1)
-        return _addressed(entries.keys, [entries.sum_by_key(entries.values[0])], buckets, relay["cohort"][0])
+        entries = Entries(relay, n_values)
+        return _addressed(entries.keys, combine(entries), buckets, relay["cohort"][0])
 
     return counted.groupBy("bucket", "cohort").applyInArrow(sum_and_deal, PARCELS)
 
 
-def _pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
-    (answers,), _ = parcels.unpack(answered.sort_by("source")["parcel"], 1)
-    return Entries(asked, 1).answer(answers)
-
-
 def _addressed(keys: np.ndarray, values: Sequence[np.ndarray], buckets: int, sender: pa.Scalar) -> pa.Table:
     bounds = arrays.run_bounds(homes := arrays.bucket_of(keys, buckets))
     senders = pa.repeat(sender, len(bounds) - 1)

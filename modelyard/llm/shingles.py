@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from modelyard.llm import arrays
 from modelyard.llm.corpus import block_count, grouped_in_turn
-from modelyard.llm.ngrams import PARCELS, Blocks, Entries
+from modelyard.llm.ngrams import PARCELS, Blocks, Entries, Route
 from modelyard.llm.words import Words
 
 _SETS = "doc_id long, n_shingles long, tokens array<long>, weights array<int>"
@@ -57,8 +57,9 @@ def ordered_sets(docs: DataFrame, width: int, percent: int, key: str, text: str)
         })
 
     blocks = Blocks.of(docs, key, text)
-    exploded = blocks.explode(tabulate, block_count(docs.sparkSession, blocks.text_bytes / 2))
-    return blocks.join(grouped_in_turn(exploded, "bucket").applyInArrow(_name_tokens, PARCELS), rewrite, _SETS)
+    route = Route.of(blocks, tabulate, block_count(docs.sparkSession, blocks.text_bytes / 2), n_values=2)
+    tokens = grouped_in_turn(route.to_buckets(_as_one_block), "bucket").applyInArrow(_name_tokens, PARCELS)
+    return blocks.join(route.to_blocks(tokens), rewrite, _SETS)
 
 
 def _postings(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +78,20 @@ def _postings(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarra
     return shingles[distinct], text_of[distinct]
 
 
+def _holders(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle, how many texts hold it, and a hash of that set of texts."""
+    counts, holders = entries.values
+    return entries.sum_by_key(counts), entries.sum_by_key(arrays.scramble(entries.senders() + 1 << 32 | holders))
+
+
+def _as_one_block(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    frequency, documents = _holders(entries)
+    return frequency, np.unique(documents, return_inverse=True)[1]
+
+
 def _name_tokens(bucket: pa.Table) -> pa.Table:
     """A token is the logarithm of its number of documents in 15 bits, followed by a hash of these documents."""
     entries = Entries(bucket, 2)
-    counts, holders = entries.values
-    frequency = entries.sum_by_key(counts)
-    documents = entries.sum_by_key(arrays.scramble(entries.senders() + 1 << 32 | holders)) >> np.uint64(16)
-    tokens = (512 * np.log2(frequency)).astype(np.int64) << 48 | documents.view(np.int64)
+    frequency, documents = _holders(entries)
+    tokens = (512 * np.log2(frequency)).astype(np.int64) << 48 | (documents >> np.uint64(16)).view(np.int64)
     return entries.answer(np.where(frequency > 1, tokens, _PRIVATE))

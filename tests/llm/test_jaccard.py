@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import arrays, jaccard
+from modelyard.llm import arrays, jaccard, ngrams
 from modelyard.llm.components import connected_components
 from modelyard.llm.jaccard import JaccardJoin
 from modelyard.llm.jobs import near_duplicates
@@ -53,6 +53,13 @@ def test_no_link_is_lost_between_small_cells(spark, join):
     assert found == plain_components(texts, join.shingle_words, join.percent)
 
 
+def test_shingles_that_pass_through_relays_give_the_same_components(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(ngrams, "BLOCKS_PER_COHORT", 8)
+    texts = dict(list(borderline_texts().items())[:200])
+    found = JaccardJoin().components(documents(spark, texts.items()))
+    assert by_id(found, "n_shingles", "component_id") == plain_components(texts)
+
+
 def test_templated_texts_visit_districts_and_not_cells(spark, monkeypatch):
     meetings, visits, chance = jaccard._meetings, [], random.Random(0)
 
