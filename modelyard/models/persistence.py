@@ -6,10 +6,16 @@ written last, holds a digest of every part, and a folder that differs from it in
 
 from __future__ import annotations
 
+import json
 import re
+import time
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.param import Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +47,10 @@ class Fingerprint:
 
 def save_model(model: PipelineModel, folder: Folder, fitted_on: DataFrame) -> None:
     """Write a model to a new folder. ``PipelineModel.load`` reads it too, but checks nothing."""
-    _, data = concurrently(folder.spark, [lambda: model.save(folder.root), lambda: Fingerprint.of(fitted_on)])
+    write_metadata(model, {"stageUids": [stage.uid for stage in model.stages], "language": "Python"}, folder)
+    name_of = partial(PipelineSharedReadWrite.getStagePath, numStages=len(model.stages), stagesDir="stages")
+    saves = [partial(stage.save, folder.path(name_of(stage.uid, place))) for place, stage in enumerate(model.stages)]
+    data, *_ = concurrently(folder.spark, [partial(Fingerprint.of, fitted_on), *saves])
     folder.write_json(MANIFEST, {"fit": model.uid, "fitted_on": vars(data), "parts": _digests(folder)})
 
 
@@ -69,6 +78,19 @@ def load_pipeline(folder: Folder) -> PipelineModel:
     return PipelineModel.load(folder.root)
 
 
+def write_metadata(stage: Params, params: Mapping[str, object], folder: Folder) -> None:
+    """Write the line of JSON by which Spark ML restores a stage. Its own writer would run a job for that."""
+    metadata = {
+        "class": f"{stage.__module__}.{type(stage).__name__}",
+        "timestamp": time.time_ns() // 10**6,
+        "sparkVersion": folder.spark.version,
+        "uid": stage.uid,
+        "paramMap": params,
+        "defaultParamMap": {},
+    }
+    folder.create("metadata/part-00000", json.dumps(metadata).encode())
+
+
 def _digests(folder: Folder) -> dict[str, str]:
     """For the metadata and each table of each stage, a digest of its files' names and bytes, taken by the executors."""
     files = folder.spark.read.load(folder.root, "binaryFile", recursiveFileLookup=True)

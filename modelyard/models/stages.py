@@ -21,13 +21,14 @@ from pyspark.ml.param.shared import (
     HasPredictionCol,
     HasProbabilityCol,
 )
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.models.forests import Forest, ForestCommittee
 from modelyard.models.kernels import KernelClassifier, KernelCommittee, KernelRegression
 from modelyard.models.learners import Committee, Learner, Task
+from modelyard.models.persistence import write_metadata
 from modelyard.models.trees import BoostedTrees, TreeCommittee
 from modelyard.operators.embeddings import pool_texts
 from modelyard.operators.encoding import Dictionary, FrequentCodes
@@ -44,13 +45,16 @@ _KINDS = {
 }
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, DefaultParamsReadable, MLWritable):
     """A stage that takes its parameters by keyword and saves them."""
 
     def __init__(self, **params: Any) -> None:
         super().__init__()
         self._set(**params)
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
 
 class Step(Stage, Transformer):
     """A stage that learns nothing. A subclass defines ``_transform``."""
@@ -63,9 +67,6 @@ class FittedStage(Stage, Model):
         super().__init__(**params)
         self.state = state
 
-    def write(self) -> _StateWriter:
-        return _StateWriter(self)
-
     @classmethod
     def read(cls) -> _StateReader:
         return _StateReader(cls)
@@ -79,10 +80,17 @@ class FittedStage(Stage, Model):
         """The state in the stage's folder. The parameters have already been restored."""
 
 
-class _StateWriter(DefaultParamsWriter):
+class _StageWriter(MLWriter):
+    def __init__(self, stage: Stage) -> None:
+        super().__init__()
+        self._stage = stage
+
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.save_state(Folder(self.sparkSession, path))
+        stage, folder = self._stage, Folder(self.sparkSession, path)
+        given = {param.name: stage.getOrDefault(param) for param in stage.params if stage.isSet(param)}
+        write_metadata(stage, given, folder)
+        if isinstance(stage, FittedStage):
+            stage.save_state(folder)
 
 
 class _StateReader(DefaultParamsReader):
