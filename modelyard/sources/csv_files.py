@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -65,12 +66,11 @@ def read_csv(
 
 
 def find_columns(header: Sequence[str], names: Sequence[str], headings: Headings | None, file: str) -> list[int]:
-    """The place of each named column in a header. Fails if it has none, or several."""
-    present = _column_names(header, headings)
-    for name in names:
-        if present.count(name) != 1:
-            raise ValueError(f"{file} has {present.count(name) or 'no'} columns for {name}; its header is {header}")
-    return [present.index(name) for name in names]
+    """The place of each named column in a header, whatever the case of its letters. Fails unless there is just one."""
+    places = {name.lower(): place for place, name in enumerate(_column_names(header, headings))}
+    if absent := [name for name in names if name.lower() not in places]:
+        raise ValueError(f"{file} has no column, or several, for {', '.join(absent)}; its header is {header}")
+    return [places[name.lower()] for name in names]
 
 
 def parse_csv_lines(lines: DataFrame, schema: str, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -93,7 +93,7 @@ def read_prefix(spark: SparkSession, path: str, schema: StructType | str, n: int
 
 
 def read_csv_text(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Read every field as text, under the names in the first file's header."""
+    """Read every field as text, under the names in the first file's header. Records may be of any width."""
     return _all_columns(Records.read(spark, path, line_end), None)
 
 
@@ -135,10 +135,12 @@ def infer_kinds(texts: DataFrame, missing: Sequence[str] = ("",)) -> DataFrame:
 
 
 def _all_columns(records: Records, headings: Headings | None) -> DataFrame:
-    return _columns(records, _column_names(records.first_header()[1], headings), headings)
+    return _columns(records, _column_names(records.first_header()[1], headings), headings, strict=False)
 
 
-def _columns(records: Records, names: Sequence[str], headings: Headings | None, row_no: str | None = None) -> DataFrame:
+def _columns(
+    records: Records, names: Sequence[str], headings: Headings | None, row_no: str | None = None, strict: bool = True
+) -> DataFrame:
     """The named columns as text. Their places are constants, unless the files' headers differ."""
     rows = records.numbered() if row_no else records.rows
     layouts = [
@@ -151,13 +153,17 @@ def _columns(records: Records, names: Sequence[str], headings: Headings | None,
         by_header = small_table(rows.sparkSession, layouts, "header array<string>, width int, places array<int>")
         rows = Lookup.of(records.headers.join(by_header, "header").drop("header")).attach(rows, ["file"])
     failure = F.raise_error(F.format_string("record %d of %s doesn't have %d fields", "record_no", "file", "width"))
-    checked = rows.withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")).otherwise(failure))
-    texts = [unquoted(F.col("fields")[F.col("places")[place]]).alias(name) for place, name in enumerate(names)]
-    return checked.select(*texts, *([F.col("row_no").alias(row_no)] if row_no else []))
+    if strict:
+        rows = rows.withColumn("fields", F.when(F.size("fields") == F.col("width"), F.col("fields")).otherwise(failure))
+    texts = [unquoted(F.get("fields", F.col("places")[place])).alias(name) for place, name in enumerate(names)]
+    return rows.select(*texts, *([F.col("row_no").alias(row_no)] if row_no else []))
 
 
 def _column_names(header: Sequence[str], headings: Headings | None) -> list[str]:
-    return [(headings or {}).get(heading, heading) or f"_c{place}" for place, heading in enumerate(header)]
+    """As in Spark's own reader, an empty name and a repeated one get the column's place."""
+    names = [(headings or {}).get(heading, heading) or f"_c{place}" for place, heading in enumerate(header)]
+    uses = Counter(map(str.lower, names))
+    return [f"{name}{place}" if uses[name.lower()] > 1 else name for place, name in enumerate(names)]
 
 
 def _as_text(names: Sequence[str]) -> StructType:

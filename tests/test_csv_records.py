@@ -1,12 +1,13 @@
 """One CSV file whose records span lines, read by many tasks. All file contents, also the damaged ones, are made up."""
 
 import csv
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.sources.csv_files import read_csv
+from modelyard.sources.csv_files import read_csv, read_csv_text
 
 SCHEMA = "id long, a string, b string"
 SETTINGS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.execution.arrow.maxRecordsPerBatch": "40"}
@@ -55,5 +56,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = ["id,a,b\n1,x,y\n", "", "b,a,id\n", '"skip\nme",B,Key,a\n?,q,2,p\n?,s,3,r\n']
     for number, content in enumerate(files):
         (tmp_path / f"{number}.csv").write_text(content)
-    found = read_csv(spark, str(tmp_path), SCHEMA, headings={"Key": "id", "B": "b"}, row_no="row_no").collect()
+    found = read_csv(spark, str(tmp_path), SCHEMA, headings={"Key": "id"}, row_no="row_no").collect()
     assert sorted(map(tuple, found)) == [(1, "x", "y", 1), (2, "p", "q", 2), (3, "r", "s", 3)]
+
+
+def test_a_compressed_file_with_a_huge_field_ragged_records_and_odd_headings(spark, tmp_path):
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(b'a,,A\n1,"' + b'""x,' * 300_000 + b'"\n2,b,c,d\n'))
+    found = read_csv_text(spark, str(tmp_path))
+    assert found.columns == ["a0", "_c1", "A2"]
+    assert sorted(found.collect()) == [("1", '"x,' * 300_000, None), ("2", "b", "c")]

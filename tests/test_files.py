@@ -79,8 +79,8 @@ def test_passengers_with_windows_line_ends(spark, deliver, out):
 @pytest.mark.parametrize(
     "content, complaint",
     [
-        ("a,c\n1,2\n", "no columns for b"),
-        ("a,b,a\n1,2,3\n", "2 columns for a"),
+        ("a,c\n1,2\n", "no column, or several, for b"),
+        ("a,b,a\n1,2,3\n", "no column, or several, for a"),
         ("a,b\n1,x\n", "CAST_INVALID_INPUT"),
         ("a,b\n1,2,3\n", "record 1 of .* doesn't have 2 fields"),
         ('a,b\n1,"2\n3,4\n', "ends inside a quoted field"),
@@ -224,7 +224,7 @@ def test_a_template_keeps_its_header_rows_order_and_other_columns(spark, deliver
     lines = [file.read_text().removeprefix(header) for file in sorted(Path(out.root).rglob("*.csv"))]
     assert "".join(lines) == '1.0,"a, ""b""\nc",09\n0.25,NA,3\n0.5,,7\n0.25, x ,3\n0.5,y,none\n'
     assert written.orderBy("row_no").collect() == [(9, 1, 1), (3, 0.25, 2), (7, 0.5, 3), (3, 0.25, 4), (None, 0.5, 5)]
-    with pytest.raises(ValueError, match="no columns for id"):
+    with pytest.raises(ValueError, match="no column, or several, for id"):
         Template.read(spark, path, ["id", "p.1"])
 
 

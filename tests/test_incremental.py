@@ -137,3 +137,10 @@ def test_csv_files_are_learned_in_the_order_of_their_numbers(spark, train, tmp_p
 def test_a_log_without_train_clicks_teaches_nothing(spark, tiny_dir, out):
     out.write("ad_clicks.parquet", spark.read.parquet(f"{tiny_dir}/ad_clicks.parquet").where("is_test"))
     assert click_incremental_fit(spark, out.root).collect() == []
+
+
+def test_without_a_held_out_row_there_is_no_accuracy(spark, train, tmp_path):
+    for number, rows in enumerate([train[:0], train[:50]]):
+        rows[FILE_COLUMNS].convert_dtypes().to_csv(tmp_path / f"{number}.csv", index=False)
+    (chunk,) = stream_learning(spark, str(tmp_path)).collect()
+    assert (chunk.file_no, chunk.rows_seen + chunk.n_rejected, chunk.accuracy) == (1, 50, None)
