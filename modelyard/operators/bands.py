@@ -25,7 +25,7 @@ BAND_COLUMNS = 500
 class BandedCrosstab:
     """A folder with the tables ``band-0``, ``band-1`` and so on, each with all rows and a run of the sorted levels.
 
-    The table ``index`` gives every ``level`` its ``band`` and its ``column_name`` there.
+    The table ``index`` gives every ``level`` its ``band`` and its ``column_name`` there. It is written last.
     """
 
     folder: Folder
@@ -40,7 +40,8 @@ class BandedCrosstab:
         levels = Lookup.of(places.withColumn("band", F.floor(F.col("place") / band_columns)))
         in_order = F.sort_array(F.collect_list(F.struct("place", "n")))["n"].alias("cells")
         strips = cells.join(levels.hinted(), "level").groupBy("band", "row").agg(in_order)
-        strips = Folder.for_job(spark, "crosstab").write("strips", strips, by=["band"])
+        scratch = Folder.for_job(spark, "crosstab")
+        strips = scratch.write("strips", strips, by=["band"])
 
         def write_band(band: int) -> None:
             in_band = F.col("band") == band
@@ -50,10 +51,11 @@ class BandedCrosstab:
             folder.write(f"band-{band}", strips.where(in_band).selectExpr(f"row AS {quoted(row)}", *spread))
             entries = [{"level": level, "column_name": name} for level, name in zip(own, names)]
             schema = f"level {dict(cells.dtypes)['level']}, column_name string"
-            folder.write(f"index/band={band}", small_table(spark, entries, schema))
+            scratch.write(f"index/band={band}", small_table(spark, entries, schema))
 
         n_bands = max(1, -(-levels.table.count() // band_columns))
         concurrently(spark, [partial(write_band, band) for band in range(n_bands)])
+        folder.write("index", scratch.read("index"))
         return cls(folder)
 
     def index(self) -> DataFrame:

@@ -209,8 +209,8 @@ def click_conversion_network(
     """Train a network with two hidden layers on the five codes, save it, and score from the saved copy.
 
     Each of the ``iterations`` learns from all fit clicks, ``batch_size`` at a time: by gradient descent if a ``rate``
-    is given, or else by L-BFGS. With ``score_only``, the network in ``model_dir`` scores the test clicks and no
-    train click is read.
+    is given, or else by L-BFGS. So few steps need a rate of about 0.3; 0.001 suits only thousands of them. With
+    ``score_only``, the network in ``model_dir`` scores the test clicks and no train click is read.
     """
     out = Folder.for_job(spark, "click_conversion_network", out_dir)
     saved = out.child("model", instead=model_dir)

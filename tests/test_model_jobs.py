@@ -153,6 +153,11 @@ def test_click_network_trains_and_scores_again(spark, small_dir, out):
     assert sorted(again.collect()) == sorted(result.where("is_test").collect())
 
 
+def test_the_suggested_rate_learns_in_the_default_iterations(spark, small_dir, out):
+    conversion.click_conversion_network(spark, small_dir, out_dir=out.root, rate=0.3)
+    assert out.read("held_out_metrics").first().auc > 0.65
+
+
 def test_learned_ages_beat_the_median(spark, small_dir):
     result = features.passenger_age_imputation(spark, small_dir, age_forest=AGE_FOREST)
     rows = beside_input(result, small_dir, "passengers")
