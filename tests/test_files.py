@@ -224,8 +224,8 @@ def test_a_template_keeps_its_header_rows_order_and_other_columns(spark, deliver
     lines = [file.read_text().removeprefix(header) for file in sorted(Path(out.root).rglob("*.csv"))]
     assert "".join(lines) == '1.0,"a, ""b""\nc",09\n0.25,NA,3\n0.5,,7\n0.25, x ,3\n0.5,y,none\n'
     assert written.orderBy("row_no").collect() == [(9, 1, 1), (3, 0.25, 2), (7, 0.5, 3), (3, 0.25, 4), (None, 0.5, 5)]
-    with pytest.raises(ValueError, match="no column, or several, for id"):
-        Template.read(spark, path, ["id", "p.1"])
+    with pytest.raises(ValueError, match="no column, or several, for p;"):
+        Template.read(spark, path, ["id", "p"])
 
 
 def test_a_single_submission_file_is_sorted(spark, tmp_path):
