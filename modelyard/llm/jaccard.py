@@ -31,6 +31,7 @@ from modelyard.llm.components import connected_components, relabel
 from modelyard.llm.corpus import grouped_in_turn, unused_names
 from modelyard.llm.prefix_tree import PrefixTree, TokenSets
 from modelyard.llm.shingles import ordered_sets
+from modelyard.llm.workers import release_memory
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import id_order, running_sum
 from modelyard.storage import materialize, materialize_measured
@@ -120,6 +121,7 @@ def _join_within_cells(dealt: DataFrame, percent: int) -> DataFrame:
     """Add each set's ``party``. One row of a party also gets its ``load`` and the union of its prefixes."""
 
     def join_cell(cell: pa.Table) -> pa.Table:
+        release_memory()
         sets, parties = TokenSets.of(cell), cell["doc_id"].to_numpy().copy()
         for members, probes in PrefixTree(sets).matches(sets, percent):
             _merge_labels(parties, np.append(members, probes))
@@ -138,6 +140,7 @@ def _join_across_cells(residents: DataFrame, percent: int, cell_sets: int) -> Da
     """Pairs of components that visits have linked."""
 
     def receive(hosts: pa.Table, guests: pa.Table) -> pa.Table:
+        release_memory()
         before = np.append(hosts["component_id"].to_numpy(), guests["component_id"].to_numpy())
         after = before.copy()
         for members, probes in PrefixTree(TokenSets.of(hosts)).matches(TokenSets.of(guests), percent):

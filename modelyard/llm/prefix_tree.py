@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from modelyard.llm import arrays
 
-_MEMBERSHIP_CELLS = 8 << 20
+_MEMBERSHIP_CELLS = 2 << 20
 
 
 @dataclass(frozen=True)
