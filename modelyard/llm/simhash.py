@@ -7,13 +7,16 @@ whole, by one exclusive-or and one bit count in NumPy, and gives at most one lin
 
 Population counts alone would leave about half of all pairs, at any size. So tiles are cut within groups of a fixed
 size. Of ``radius + k`` parts of a fingerprint, ``k`` are intact in every neighbour; it joins the group of each choice
-of ``k`` parts, and so meets all its neighbours. A crowded group just has more tiles, whose pairs go to all tasks.
+of ``k`` parts, and so meets all its neighbours.
+
+Near copies agree in most bits, and so crowd a few groups. The members of those are grouped anew, by parts that share
+out the bits in which they do vary. A group that is still crowded just has more tiles, whose pairs go to all tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
@@ -34,6 +37,9 @@ from modelyard.storage import materialize, materialize_measured
 
 BITS = 64
 _MAX_INTACT_PARTS = 4
+# A group is crowded at this multiple of its intended size. The sample only picks among masks that are all exact.
+_CROWDED = 4
+_CROWD_SAMPLE = 1 << 15
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -86,18 +92,48 @@ class SimHash:
 
     def tile_pairs(self, rows: DataFrame) -> DataFrame:
         """One row for each pair of tiles that has to be compared, with the fingerprints of both."""
-        tiles = materialize(self._tiles(*materialize_measured(rows.select("fingerprint").distinct())))
+        distinct, count = materialize_measured(rows.select("fingerprint").distinct())
+        grouped = self._grouped(distinct, count, _intact_masks(self.radius, count / self._room))
+        tiles = materialize(self._tiles(self._regroup_crowds(grouped)))
         partners = F.explode(F.sequence("tile", "last_partner")).alias("tile")
         visitors = tiles.select("group", partners, F.col("prints").alias("others"))
         return visitors.join(tiles.hint("merge"), ["group", "tile"]).select("prints", "others")
 
-    def _tiles(self, distinct: DataFrame, count: int) -> DataFrame:
-        """``group``, ``tile``, its ``prints``, and the last tile with a population count within the radius of its."""
-        room = self.tile_prints * self.group_tiles
-        masks = _intact_masks(self.radius, count / room)
-        n_groups, value = max(1, math.ceil(len(masks) * count / room)), F.col("fingerprint")
+    @property
+    def _room(self) -> int:
+        return self.tile_prints * self.group_tiles
+
+    def _grouped(self, distinct: DataFrame, count: int, masks: Sequence[int]) -> DataFrame:
+        """Each of ``count`` fingerprints with the ``group`` of its bits under every mask."""
+        n_groups, value = max(1, math.ceil(len(masks) * count / self._room)), F.col("fingerprint")
         groups = F.array(*(F.pmod(F.xxhash64(F.lit(mask), value.bitwiseAND(mask)), n_groups) for mask in masks))
-        dealt = distinct.withColumns({"ones": F.bit_count(value), "group": F.explode(F.array_distinct(groups))})
+        return distinct.withColumn("group", F.explode(F.array_distinct(groups)))
+
+    def _regroup_crowds(self, grouped: DataFrame) -> DataFrame:
+        """Replace the crowded groups by new ones, numbered below 0, if that promises fewer comparisons.
+
+        Neighbours that met in a crowded group are both in the crowd, and meet again under one of its masks.
+        """
+        sizes = grouped.groupBy("group").count().where(F.col("count") > _CROWDED * self._room)
+        crowded, comparisons = materialize_measured(sizes, F.sum(F.pow("count", 2)))
+        if not comparisons:
+            return grouped
+        marked = Lookup.of(crowded).attach(grouped, ["group"])
+        crowd, count = materialize_measured(marked.where("count IS NOT NULL").select("fingerprint").distinct())
+        sample = crowd.orderBy(F.xxhash64("fingerprint")).limit(_CROWD_SAMPLE).toArrow()["fingerprint"].to_numpy()
+
+        def expected(masks: Sequence[int]) -> float:
+            return count * sum(self._room + count * _share_of_equal_pairs(sample & mask) for mask in masks)
+
+        masks = min(_balanced_masks(sample, self.radius), key=expected)
+        if expected(masks) >= comparisons:
+            return grouped
+        anew = self._grouped(crowd, count, masks).withColumn("group", -1 - F.col("group"))
+        return marked.where("count IS NULL").drop("count").unionByName(anew)
+
+    def _tiles(self, grouped: DataFrame) -> DataFrame:
+        """``group``, ``tile``, its ``prints``, and the last tile with a population count within the radius of its."""
+        dealt = grouped.withColumn("ones", F.bit_count("fingerprint"))
 
         # These windows have at most 65 rows, one for each population count.
         by_ones = Window.partitionBy("group").orderBy("ones")
@@ -110,7 +146,7 @@ class SimHash:
         last_partner = F.expr(f"(max(reach) - 1) div {self.tile_prints} AS last_partner")
         tiled = layout.attach(dealt, ["group", "ones"]).select("group", tile, "fingerprint", "reach")
         by_tile = tiled.repartition("group", "tile").groupBy("group", "tile")
-        return by_tile.agg(F.collect_list(value).alias("prints"), last_partner)
+        return by_tile.agg(F.collect_list("fingerprint").alias("prints"), last_partner)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -153,5 +189,23 @@ def _intact_masks(radius: int, groups: float) -> list[int]:
         return math.comb(parts, intact) * max(1.0, groups / 2 ** (intact * (BITS // parts)))
 
     intact = min(range(1, _MAX_INTACT_PARTS + 1), key=comparisons)
-    parts = [np.bitwise_or.reduce(1 << bits) for bits in np.array_split(np.arange(BITS), radius + intact)]
+    return _masks_of(np.array_split(np.arange(BITS), radius + intact), intact)
+
+
+def _balanced_masks(sample: np.ndarray, radius: int) -> Iterator[list[int]]:
+    """For each number of intact parts, masks whose parts take turns at the bits, from the most varying one down."""
+    shares = (sample[:, None] >> np.arange(BITS) & 1).mean(axis=0)
+    by_variety = np.argsort(np.abs(shares - 0.5), kind="stable")
+    for intact in range(1, _MAX_INTACT_PARTS + 1):
+        n_parts = radius + intact
+        yield _masks_of([by_variety[part::n_parts] for part in range(n_parts)], intact)
+
+
+def _masks_of(bits_of_parts: Sequence[np.ndarray], intact: int) -> list[int]:
+    parts = [np.bitwise_or.reduce(1 << bits) for bits in bits_of_parts]
     return [int(np.bitwise_or.reduce(chosen)) for chosen in combinations(parts, intact)]
+
+
+def _share_of_equal_pairs(values: np.ndarray) -> float:
+    counts = np.unique_counts(values).counts
+    return float(counts @ (counts - 1)) / (len(values) * (len(values) - 1))

@@ -98,6 +98,30 @@ def test_a_crowd_fills_small_tiles_and_gives_few_links(spark):
     assert bag(connected_components(links).table, "component") == {(0,): 2048}
 
 
+def test_a_regrouped_crowd_keeps_its_links_inside_and_to_others(spark):
+    chance, prints = random.Random(1), set()
+    for number in range(250):
+        # Most walks begin with the same low half, and some of their steps leave it.
+        walk = signed(chance.getrandbits(64) if number % 5 == 0 else chance.getrandbits(32) << 32)
+        for step in range(5):
+            prints.add(walk := flipped(walk, chance.sample(range(32 if step < 3 else 0, 64), chance.randint(2, 4))))
+    simhash, table = SimHash(tile_prints=8, group_tiles=2), table_of(spark, prints)
+    regrouped = simhash._regroup_crowds(simhash._grouped(table, len(prints), _intact_masks(3, 1)))
+    sizes = dict(regrouped.groupBy("group").count().collect())
+    assert min(sizes) < 0 and max(sizes.values()) < 200
+    found = dict(connected_components(simhash.links(table)).table.collect())
+    assert {value: found.get(value, value) for value in prints} == plain_components(dict(zip(prints, prints)))
+
+
+def test_comparisons_grow_in_step_with_a_crowd_that_shares_whole_parts(spark):
+    def comparisons(count):
+        prints = spark.range(count).selectExpr("shiftleft(xxhash64(id), IF(id % 3 = 0, 16, 0)) AS fingerprint")
+        pairs = SimHash(tile_prints=32, group_tiles=4).tile_pairs(prints)
+        return pairs.selectExpr("sum(size(prints) * size(others))").first()[0]
+
+    assert comparisons(24_000) < 4.6 * comparisons(6000)
+
+
 def test_odd_texts_and_near_copies(spark, tiny_blocks):
     near_copies = [edited(prose(900, 5), 1 + seed % 4, seed) for seed in range(20)]
     texts = dict(enumerate([*ODD_TEXTS, *near_copies, "four words two shingles"]))
