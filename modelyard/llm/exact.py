@@ -2,7 +2,8 @@
 
 Rows are shuffled once, by a 128-bit hash of their content. Within a hash they are grouped by the content itself, so a
 collision can't merge different texts. A group whose rows or bytes would crowd a task is spread over several by a salt;
-who stays in it is settled beforehand, from one pre-aggregated row per salt.
+who stays in it is settled beforehand, from one pre-aggregated row per salt. The salt follows from a row's id. If ids
+repeat so often that a task stays crowded, the large groups are stored with a number for each row, and spread by that.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from modelyard.functions import quoted
 from modelyard.llm.corpus import text_or_empty, unused_names
 from modelyard.session import shuffle_partitions
-from modelyard.storage import materialize_measured
+from modelyard.storage import materialize, materialize_measured
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 _MIN_ROWS_PER_SALT = 64
 _MIN_BYTES_PER_SALT = 1 << 20
+# As a multiple of the load that a salt is meant to have.
+_MAX_LOAD_PER_SALT = 3
 
 
 def without_white_space(text: Column) -> Column:
@@ -43,23 +46,38 @@ def mark_exact_duplicates(
 
     Of equal texts, the one with the most code points stays, and of those the smallest id; a null id comes last.
     A null text is empty. Exactly one row of a group is ``kept``, even if that row is repeated. An empty table stays
-    empty, and input columns with the result's names are replaced. A large group is spread by its ids, so rows that
-    share both text and id, be it null, stay in one task.
+    empty, and input columns with the result's names are replaced. A large group is spread over tasks, even if its
+    rows are all the same or have no ids.
     """
-    hashed, salts, salt, local, outcome = unused_names(docs, "hash", "salts", "salt", "local", "outcome")
+    working = unused_names(docs, "hash", "salts", "salt", "copy", "local", "outcome")
+    hashed, salts, salt, copy, local, outcome = working
     original, doc_id = text_or_empty(text), F.col(quoted(key))
-    content = normalize(original)
+    content, n_bytes = normalize(original), F.octet_length(original)
     claim = F.struct(
         (-F.length(original)).alias("shortness"),
         doc_id.isNull().alias("unnamed"),
         doc_id.alias("id"),
         F.xxhash64(original).alias("spelling"),
+        F.col(copy).alias("copy"),
     )
 
-    rows = docs.withColumn(hashed, fingerprint(content))
-    crowded, any_crowded = _crowded_hashes(rows, hashed, F.octet_length(original), salts)
-    rows = rows.join(F.broadcast(crowded), hashed, "left")
-    rows = rows.withColumn(salt, F.pmod(F.xxhash64(doc_id), F.col(salts)))
+    rows, load = docs.withColumn(hashed, fingerprint(content)), _load_measure(docs, n_bytes)
+    # The numbers of salts add up to under eight per partition, which bounds both broadcast tables.
+    loads = rows.groupBy(hashed).agg(F.ceil(load(n_bytes)).alias(salts))
+    crowded, any_crowded = materialize_measured(loads.where(F.col(salts) > 1))
+    rows = rows.join(F.broadcast(crowded), hashed, "left").withColumn(copy, F.lit(0).cast("long"))
+    is_crowded, salted = F.col(salts).isNotNull(), F.pmod(F.xxhash64(doc_id, F.col(copy)), F.col(salts))
+
+    def settle(members: DataFrame) -> tuple[DataFrame, float]:
+        parts = members.select(hashed, salted, content, claim, n_bytes)
+        return _settle_crowded(parts.toDF("hash", "salt", "content", "claim", "bytes"), load)
+
+    if any_crowded:
+        settled, heaviest = settle(rows.where(is_crowded))
+        if heaviest > _MAX_LOAD_PER_SALT:
+            # Once stored, the numbers are fixed, also for a task that is run again.
+            numbered = materialize(rows.where(is_crowded).withColumn(copy, F.monotonically_increasing_id()))
+            rows, (settled, _) = rows.where(~is_crowded).unionByName(numbered), settle(numbered)
 
     equal = Window.partitionBy(hashed, salt, content).orderBy(claim)
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -68,32 +86,30 @@ def mark_exact_duplicates(
         F.count("*").over(whole).alias("size"),
         (F.row_number().over(equal) == 1).alias("leads"),
     )
-    marked = rows.repartition(hashed, salt).withColumn(local, seen_here)
+    marked = rows.withColumn(salt, salted).repartition(hashed, salt).withColumn(local, seen_here)
     here = F.col(local)
     if any_crowded:
-        parts = rows.where(F.col(salts).isNotNull()).select(hashed, salt, content, claim)
-        settled = _settle_crowded(parts.toDF("hash", "salt", "content", "claim")).select(F.struct("*").alias(outcome))
-        overall = F.col(outcome)
-        marked = marked.join(F.broadcast(settled), overall["leader"] == here["winner"], "left")
+        outcomes, overall = settled.select(F.struct("leader", "winner", "size").alias(outcome)), F.col(outcome)
+        marked = marked.join(F.broadcast(outcomes), overall["leader"] == here["winner"], "left")
         winner, size = F.coalesce(overall["winner"], here["winner"]), F.coalesce(overall["size"], here["size"])
     else:
         winner, size = here["winner"], here["size"]
     results = {"keep_id": winner["id"], "group_size": size, "kept": here["leads"] & (here["winner"] == winner)}
-    return marked.withColumns(results).drop(hashed, salts, salt, local, outcome)
+    return marked.withColumns(results).drop(*working)
 
 
-def _crowded_hashes(rows: DataFrame, hashed: str, size: Column, salts: str) -> tuple[DataFrame, int]:
-    """The hashes that fill over half a partition, with numbers of salts that add up to under eight per partition."""
-    halves = 2 * shuffle_partitions(rows.sparkSession)
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(size)).first()
-    by_rows = F.count("*") / max(_MIN_ROWS_PER_SALT, n_rows / halves)
-    by_bytes = F.sum(size) / max(_MIN_BYTES_PER_SALT, (n_bytes or 0) / halves)
-    loads = rows.groupBy(hashed).agg(F.ceil(F.greatest(by_rows, by_bytes)).alias(salts))
-    return materialize_measured(loads.where(F.col(salts) > 1))
+def _load_measure(docs: DataFrame, n_bytes: Column) -> Callable[[Column], Column]:
+    """The aggregate that tells from the bytes of a group's rows how many half partitions they fill."""
+    halves = 2 * shuffle_partitions(docs.sparkSession)
+    all_rows, all_bytes = docs.agg(F.count("*"), F.sum(n_bytes)).first()
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, all_rows / halves)
+    bytes_per_salt = max(_MIN_BYTES_PER_SALT, (all_bytes or 0) / halves)
+    return lambda sizes: F.greatest(F.count("*") / rows_per_salt, F.sum(sizes) / bytes_per_salt)
 
 
-def _settle_crowded(rows: DataFrame) -> DataFrame:
-    """For the ``leader`` of each salted part of a group, the ``winner`` and ``size`` of the whole group."""
-    parts = rows.groupBy("hash", "salt", "content").agg(F.min("claim").alias("leader"), F.count("*").alias("rows"))
-    group = Window.partitionBy("hash", "content")
-    return parts.select("leader", F.min("leader").over(group).alias("winner"), F.sum("rows").over(group).alias("size"))
+def _settle_crowded(rows: DataFrame, load: Callable[[Column], Column]) -> tuple[DataFrame, float]:
+    """For the ``leader`` of each salted part of a group, the group's ``winner`` and ``size``; and the heaviest load."""
+    facts = [F.min("claim").alias("leader"), F.count("*").alias("rows"), load(F.col("bytes")).alias("load")]
+    parts, group = rows.groupBy("hash", "salt", "content").agg(*facts), Window.partitionBy("hash", "content")
+    totals = [F.min("leader").over(group).alias("winner"), F.sum("rows").over(group).alias("size")]
+    return materialize_measured(parts.select("leader", "load", *totals), F.max("load"))

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import duckdb
@@ -59,6 +59,23 @@ def test_a_few_long_copies_are_spread_over_tasks(spark):
     assert len({found[doc_id][-1] for doc_id in range(40)}) > 3
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_flood_of_one_row_is_spread_over_tasks(spark, doc_id):
+    docs = documents(spark, [(doc_id, "flood")] * 1500 + [(n, f"text{n // 2}") for n in range(10, 3010)])
+    spark.conf.set(COALESCING, "false")
+    try:
+        rows = mark_exact_duplicates(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(COALESCING)
+    flood = [row for row in rows if row.text == "flood"]
+    assert Counter((row.keep_id, row.group_size, row.kept) for row in flood) == {
+        (doc_id, 1500, True): 1,
+        (doc_id, 1500, False): 1499,
+    }
+    assert len({row.task for row in flood}) >= 3
+    assert sorted(row.doc_id for row in rows if row.kept and row.text != "flood") == list(range(10, 3010, 2))
+
+
 @pytest.mark.parametrize("copies", [2, 500])
 def test_null_ids_and_repeated_rows(spark, copies):
     docs = documents(spark, [(None, "a"), (5, "a"), (None, "b")] * copies)
