@@ -6,15 +6,20 @@ moves each word about three times instead of once per window. A bucket sorts its
 
 Two things keep buckets even. Copies of a super-k-mer within a block are settled before the shuffle. And the load of
 every bucket is counted first: the windows of a crowded one are dealt out by the hash of the whole window instead.
+
+If there are very many blocks, they form cohorts and send to their cohort's relays, each of which serves a run of
+buckets and settles copies once more. A bucket then gets one parcel, and a common passage once, from each cohort.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +35,7 @@ from modelyard.llm.corpus import (
     text_or_empty,
     unused_names,
 )
+from modelyard.llm.ngrams import BLOCKS_PER_COHORT
 from modelyard.llm.words import Words
 from modelyard.llm.workers import release_memory
 from modelyard.storage import materialize_measured
@@ -37,6 +43,7 @@ from modelyard.storage import materialize_measured
 _MINIMISER_WORDS = 3
 # This bounds the list of crowded buckets at 8 MB. The fullest are listed; any others are merely left uneven.
 _MAX_CROWDED = 1 << 21
+_PACKED_RUNS = "places binary, strings binary"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,7 +67,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
     """The words to remove, as ``doc_id``, ``start`` and ``end`` (exclusive, from 0). Spans may overlap."""
     spark, texts = docs.sparkSession, keyed_texts(docs, key, text).where("doc_id IS NOT NULL")
     buckets = block_count(spark, 2 * text_bytes(texts))
-    router = _Router(window, buckets, block_bytes(spark) // 2, np.zeros(0, np.int32))
+    router = _Router(window, buckets, block_bytes(spark) // 2, BLOCKS_PER_COHORT, np.zeros(0, np.int32))
 
     loads = texts.mapInArrow(router.count_loads, "bucket int, load long").groupBy("bucket")
     loads, total = materialize_measured(loads.agg(F.sum("load").alias("load")), F.sum("load"))
@@ -70,7 +77,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_bucket(batches, window, 4 * router.block_bytes)
 
-    sent = texts.mapInArrow(router.send, "bucket int, places binary, strings binary")
+    sent = router.to_buckets(texts)
     return grouped_in_turn(sent, "bucket").applyInArrow(count_bucket, "doc_id long, start int, end int")
 
 
@@ -116,6 +123,7 @@ class _Router:
     window: int
     buckets: int
     block_bytes: int
+    cohort_blocks: int
     crowded: np.ndarray
 
     def count_loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,12 +131,40 @@ class _Router:
             used, loads = np.unique(self._by_minimiser(words, words.windows(self.window)), return_counts=True)
             yield pa.record_batch({"bucket": used, "load": loads})
 
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @property
+    def cohorts(self) -> int:
+        """There are about as many blocks as buckets."""
+        return math.ceil(self.buckets / self.cohort_blocks)
+
+    def to_buckets(self, texts: DataFrame) -> DataFrame:
+        """The parcels that reach each ``bucket``."""
+        if self.cohorts == 1:
+            return texts.mapInArrow(self._send, f"bucket int, {_PACKED_RUNS}")
+
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
+            received = pa.concat_batches(list(batches))
+            (buckets,), _ = parcels.unpack(received["buckets"], 1)
+            yield _addressed(*self._settle_copies(_SuperKmers.unpack(received), buckets.astype(np.int32)))
+
+        return grouped_in_turn(self.to_relays(texts), "relay").applyInArrow(pass_on, f"bucket int, {_PACKED_RUNS}")
+
+    def to_relays(self, texts: DataFrame) -> DataFrame:
+        """The parcels that reach each ``relay``, with the ``buckets`` that their runs are meant for."""
+        return texts.mapInArrow(self._send_to_relays, f"relay int, buckets binary, {_PACKED_RUNS}")
+
+    def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, words in self._blocks(batches):
+            yield _addressed(*self._super_kmers(doc_ids, words))
+
+    def _send_to_relays(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task deals its blocks to the cohorts in turn, and begins with the same one if it is run again."""
+        for turn, (doc_ids, words) in enumerate(self._blocks(batches), TaskContext.get().partitionId()):
             runs, buckets = self._super_kmers(doc_ids, words)
             order = np.argsort(buckets, kind="stable")
-            bounds = arrays.run_bounds(buckets[order])
-            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **runs.take(order).pack(bounds)})
+            bounds = arrays.run_bounds(relays := buckets[order] // self.cohorts * self.cohorts + turn % self.cohorts)
+            address = {"relay": relays[bounds[:-1]], "buckets": parcels.pack([buckets[order]], bounds)}
+            yield pa.record_batch(address | runs.take(order).pack(bounds))
 
     def _super_kmers(self, doc_ids: np.ndarray, words: Words) -> tuple[_SuperKmers, np.ndarray]:
         windows = words.windows(self.window)
@@ -140,21 +176,26 @@ class _Router:
         runs = arrays.run_bounds(buckets, words.text_of[windows])
         firsts, lengths, buckets = windows[runs[:-1]], np.diff(runs) + self.window - 1, buckets[runs[:-1]]
         texts = words.text_of[firsts]
-        owners, run_words = doc_ids[texts], words.spaced.take(arrays.ranges(firsts, lengths))
-        strings = arrays.concatenate_segments(run_words, arrays.bounds_of(lengths)).dictionary_encode()
+        run_words = words.spaced.take(arrays.ranges(firsts, lengths))
+        strings = arrays.concatenate_segments(run_words, arrays.bounds_of(lengths))
+        found = _SuperKmers(doc_ids[texts], firsts - words.bounds[texts], lengths, strings)
+        found, buckets = self._settle_copies(found, buckets)
 
+        # A settled passage travels as one span, into however many runs it was cut.
+        settled = np.diff(arrays.contents(found.strings)[1]) == 0
+        leads = arrays.run_bounds(np.where(settled, -1, firsts), texts)
+        return replace(found.take(leads[:-1]), lengths=np.diff(runs[leads]) + self.window - 1), buckets[leads[:-1]]
+
+    def _settle_copies(self, runs: _SuperKmers, buckets: np.ndarray) -> tuple[_SuperKmers, np.ndarray]:
+        """Empty the runs that an earlier document has too. They need meet no other, so their ids give their buckets."""
+        strings = runs.strings.dictionary_encode()
         classes = strings.indices.to_numpy()
         earliest = np.full(len(strings.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, classes, owners)
-        settled = owners > earliest[classes]
-        buckets[settled] = arrays.bucket_of(arrays.scramble(owners[settled]), self.buckets)
+        np.minimum.at(earliest, classes, runs.doc_ids)
+        settled = runs.doc_ids > earliest[classes]
         open_strings = strings.dictionary.take(pa.array(classes, mask=settled)).fill_null(b"")
-
-        # A settled passage travels as one span, into however many runs it was cut.
-        leads = arrays.run_bounds(np.where(settled, -1, firsts), texts)
-        lengths[leads[:-1]] = np.diff(runs[leads]) + self.window - 1
-        merged = _SuperKmers(owners, firsts - words.bounds[texts], lengths, open_strings).take(leads[:-1])
-        return merged, buckets[leads[:-1]]
+        by_owner = arrays.bucket_of(arrays.scramble(runs.doc_ids), self.buckets)
+        return replace(runs, strings=open_strings), np.where(settled, by_owner, buckets)
 
     def _by_minimiser(self, words: Words, windows: np.ndarray) -> np.ndarray:
         width = min(_MINIMISER_WORDS, self.window)
@@ -172,10 +213,17 @@ class _Router:
                 yield doc_ids[rows], Words(texts[rows])
 
 
+def _addressed(runs: _SuperKmers, buckets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each bucket that gets any of the runs."""
+    order = np.argsort(buckets, kind="stable")
+    bounds = arrays.run_bounds(buckets[order])
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **runs.take(order).pack(bounds)})
+
+
 def _count_bucket(batches: Iterator[pa.RecordBatch], window: int, limit: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans of one bucket.
 
-    A passage that every block holds arrives once from each. So the bucket is counted whenever ``limit`` bytes have
+    A common passage arrives once from each block or cohort. So the bucket is counted whenever ``limit`` bytes have
     piled up, and only the runs in which some window is still the earliest of its kind are carried on.
     """
     waiting, room = [], limit

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from modelyard.llm import parcels, substrings
 from modelyard.llm.jobs import repeated_passages
 from modelyard.llm.substrings import remove_repeated_passages, repeated_spans
 from modelyard.llm.words import Words
@@ -52,6 +53,30 @@ def test_a_passage_that_most_documents_hold(spark, tiny_blocks):
     assert_matches_plain(documents(spark, texts.items()), texts)
 
 
+def test_relays_change_no_result(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCKS_PER_COHORT", 16)
+    common = prose(30, -1)
+    shared = [f"{prose(n % 40, n + 9)} {edited(common, n % 2, n)} {prose(20, -2 - n % 150)}" for n in range(600)]
+    texts = dict(enumerate([*shared, None, "", "too short", *shared[:50]], -300))
+    assert_matches_plain(documents(spark, reversed(texts.items())), texts)
+
+
+def test_relays_bound_what_a_task_gets_of_a_passage_in_every_block(spark):
+    common = prose(13, 1000)
+    texts = documents(spark, [(n, prose(150, n) if n % 2 else common) for n in range(128)])
+    texts = texts.coalesce(1).sortWithinPartitions("doc_id")
+    # Every text is a block of its own.
+    direct, relayed = (substrings._Router(13, 128, 1, blocks, np.zeros(0, np.int32)) for blocks in (128, 16))
+
+    def most_parcels_and_copies(router):
+        sent = router.to_buckets(texts).toArrow()
+        copies = b"".join(parcels.unpack_texts(sent["strings"]).to_pylist()).count(common.encode())
+        return np.bincount(sent["bucket"]).max(), copies
+
+    assert min(most_parcels_and_copies(direct)) == 64 and most_parcels_and_copies(relayed) == (8, 4)
+    assert np.bincount(relayed.to_relays(texts).toArrow()["relay"]).max() == 16
+
+
 def test_copies_within_a_block_are_one_span_each(spark):
     docs = documents(spark, enumerate([prose(200, 0)] * 3)).coalesce(1)
     assert sorted(repeated_spans(docs).collect()) == [(1, 0, 200), (2, 0, 200)]
