@@ -4,13 +4,15 @@ Fully grown trees grow with the table, and Spark ML builds a forest in the appli
 in batches, whose size in nodes is known beforehand from the depth and the number of rows. Each batch is fitted on all
 rows, saved as a table of nodes, and released.
 
-Scoring takes the stored trees in turn and adds their votes to the rows. They are broadcast as a few flat arrays if
-their measured size allows. Otherwise the rows are joined to the node table, one level at a time.
+Scoring takes the stored trees in turns, each of as many as fit a batch by their measured size. They are broadcast as a
+few flat arrays if that size allows. Otherwise the rows are joined to the node table, one level at a time. However many
+turns there are, the rows are stored once; a turn stores only a number and a vote for each.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -42,7 +44,8 @@ _NODE_BYTES = 48
 # several fits side by side.
 _FITS_PER_BATCH = 8
 _LEAST_TREES_PER_FIT = 32
-_VOTES = "_votes"
+_BATCH_NODES = 1 << 20
+_ROW, _VOTES = "_row", "_votes"
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class Forest:
     classifies: bool = True
     bins: int = 32
     seed: int = 0
-    batch_nodes: int = 1 << 20
+    batch_nodes: int = _BATCH_NODES
     """The most nodes that are held at once, unless a single tree may have more."""
 
     def fit(self, df: DataFrame, task: Task, subsets: Sequence[Column] = (), grid: Grid = ()) -> ForestCommittee:
@@ -81,7 +84,7 @@ class Forest:
             grown = zip(batch, concurrently(spark, [partial(grow, *entry) for entry in batch]))
             for member, parts in groupby(grown, key=lambda entry: entry[0][0]):
                 forests[member].append(StoredTrees.of([nodes for _, nodes in parts], members[member].depth))
-        return ForestCommittee(task, self.classifies, forests)
+        return ForestCommittee(task, self.classifies, forests, self.batch_nodes)
 
     def estimator(self) -> Estimator:
         """The Spark ML estimator with these settings."""
@@ -117,31 +120,39 @@ class StoredTrees:
     @classmethod
     def of(cls, parts: Sequence[DataFrame], depth: int) -> StoredTrees:
         """Number the trees of several node tables apart, and measure them."""
-        nodes = union_rows(part.withColumn("tree", part.tree * len(parts) + place) for place, part in enumerate(parts))
+        nodes = _numbered_apart(parts)
         return cls(nodes, *nodes.agg(F.count("*"), F.count_if(F.col("node") == 0)).first(), depth)
 
-    def add_votes(self, rows: DataFrame, task: Task) -> DataFrame:
-        """The rows, stored with these trees' votes added to their sum, so that nothing needs the trees any longer."""
-        if self.n_nodes * _NODE_BYTES > broadcast_bytes(rows.sparkSession):
-            return self._add_votes_by_joins(rows, task)
+    @classmethod
+    def merge(cls, parts: Sequence[StoredTrees]) -> StoredTrees:
+        nodes, n_nodes, n_trees, depths = zip(*(vars(part).values() for part in parts))
+        return cls(_numbered_apart(nodes), sum(n_nodes), sum(n_trees), max(depths))
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_nodes * _NODE_BYTES <= broadcast_bytes(self.nodes.sparkSession)
+
+    def vote_in_place(self, rows: DataFrame, task: Task, beside: str) -> DataFrame:
+        """Small trees' votes ``beside`` some columns of the rows, stored so that nothing needs the trees any longer."""
         shared, depth = rows.sparkSession.sparkContext.broadcast(_flattened(self.nodes.toArrow())), self.depth
         try:
             votes = task.matrix().then(lambda block: _descend(block, depth, *shared.value), 1).to_column("double")
-            return materialize(rows.withColumn(_VOTES, F.col(_VOTES) + votes[0]))
+            return materialize(rows.select(beside, votes[0].alias(_VOTES)))
         finally:
             shared.destroy()
 
-    def _add_votes_by_joins(self, rows: DataFrame, task: Task) -> DataFrame:
-        """Every row walks down every tree. The lookups salt the upper nodes, which all rows pass."""
+    def ballots(self, rows: DataFrame, task: Task) -> DataFrame:
+        """The number of each row, and the sum of these trees' votes on it."""
+        if self.is_small:
+            return self.vote_in_place(rows, task, _ROW)
+        # Every row walks down every tree. The lookups salt the upper nodes, which all rows pass.
         nodes, at = Lookup(self.nodes, is_small=False), ["tree", "node"]
         trees = F.explode(F.lit([row.tree for row in self.nodes.where("node = 0").collect()]).cast("array<int>"))
-        walkers = rows.select(task.key, vector_to_array(task.vector()), trees, F.lit(0)).toDF("key", "inputs", *at)
+        walkers = rows.select(_ROW, vector_to_array(task.vector()), trees, F.lit(0)).toDF(_ROW, "inputs", *at)
         for _ in range(self.depth):
             child = "IF(inputs[feature] <= threshold, left, right) AS node"
-            walkers = materialize(nodes.attach(walkers, at).selectExpr("key", "inputs", "tree", child))
-        sums = nodes.attach(walkers, at).groupBy("key").agg(F.sum("vote")).toDF(task.key, "_added")
-        joined = rows.join(sums, task.key, "left").withColumn(_VOTES, F.col(_VOTES) + F.coalesce("_added", F.lit(0)))
-        return materialize(joined.select(rows.columns))
+            walkers = materialize(nodes.attach(walkers, at).selectExpr(_ROW, "inputs", "tree", child))
+        return nodes.attach(walkers, at).groupBy(_ROW).agg(F.sum("vote").alias(_VOTES))
 
 
 @dataclass(frozen=True)
@@ -151,6 +162,7 @@ class ForestCommittee:
     task: Task
     classifies: bool
     forests: Sequence[Sequence[StoredTrees]]
+    batch_nodes: int
 
     def predict(self, df: DataFrame, output: str, member: Column | None = None) -> DataFrame:
         means = self.probability(df, output, member)
@@ -161,9 +173,8 @@ class ForestCommittee:
         if member is not None:
             numbers = range(len(self.forests))
             return union_rows(self.only(number).probability(df.where(member == number), output) for number in numbers)
-        rows = df.withColumn(_VOTES, F.lit(0.0))
-        for trees in self.forests[0]:
-            rows = trees.add_votes(rows, self.task)
+        room = min(self.batch_nodes, broadcast_bytes(df.sparkSession) // _NODE_BYTES)
+        rows = _add_votes(df, self.task, list(_turns(self.forests[0], room)))
         n_trees = sum(trees.n_trees for trees in self.forests[0])
         return rows.withColumn(output, F.try_divide(_VOTES, F.lit(n_trees))).drop(_VOTES)
 
@@ -185,7 +196,8 @@ class ForestCommittee:
         ]
         concurrently(folder.spark, copies)
         sizes = [[(trees.n_nodes, trees.n_trees, trees.depth) for trees in forest] for forest in self.forests]
-        folder.write_json("forests.json", {"classifies": self.classifies, "nodes_trees_depth": sizes})
+        index = {"classifies": self.classifies, "batch_nodes": self.batch_nodes, "nodes_trees_depth": sizes}
+        folder.write_json("forests.json", index)
 
     @classmethod
     def load(cls, folder: Folder, task: Task) -> ForestCommittee:
@@ -199,7 +211,7 @@ class ForestCommittee:
             [stored(member, *entry) for entry in enumerate(batches)]
             for member, batches in enumerate(index["nodes_trees_depth"])
         ]
-        return cls(task, index["classifies"], forests)
+        return cls(task, index["classifies"], forests, index.get("batch_nodes", _BATCH_NODES))
 
 
 def fit_imputer(df: DataFrame, task: Task, forest: Forest) -> ForestCommittee:
@@ -231,6 +243,32 @@ def _batches(members: Sequence[Forest], rows: int, limit: int) -> Iterator[list[
     yield batch
 
 
+def _turns(batches: Sequence[StoredTrees], limit: int) -> Iterator[StoredTrees]:
+    """Merge neighbouring batches up to ``limit`` nodes. They were sized for the largest trees that could have grown."""
+    turn = []
+    for trees in batches:
+        if turn and sum(held.n_nodes for held in turn) + trees.n_nodes > limit:
+            yield StoredTrees.merge(turn)
+            turn = []
+        turn.append(trees)
+    yield StoredTrees.merge(turn)
+
+
+def _add_votes(df: DataFrame, task: Task, turns: Sequence[StoredTrees]) -> DataFrame:
+    """Add the sum of all votes. One turn of small trees takes no shuffle."""
+    if len(turns) == 1 and turns[0].is_small:
+        return turns[0].vote_in_place(df, task, "*")
+    rows = materialize(df.withColumn(_ROW, F.monotonically_increasing_id()))
+    ballots = union_rows(trees.ballots(rows, task) for trees in turns).repartition(_ROW)
+    # A row has one ballot per turn. Sorted, they add up to the same bits in whichever order they arrive.
+    total = F.aggregate(F.sort_array(F.collect_list(_VOTES)), F.lit(0.0), operator.add)
+    return rows.join(ballots.groupBy(_ROW).agg(total.alias(_VOTES)).hint("merge"), _ROW, "left").drop(_ROW)
+
+
+def _numbered_apart(parts: Sequence[DataFrame]) -> DataFrame:
+    return union_rows(part.withColumn("tree", F.col("tree") * len(parts) + place) for place, part in enumerate(parts))
+
+
 def _voting_nodes(saved: Folder, classifies: bool) -> DataFrame:
     """A leaf votes with its share of class 1, or with its mean. A tree that drew no row has no vote."""
     vote = "try_divide(sums[1], sums[0] + sums[1])" if classifies else "prediction"
