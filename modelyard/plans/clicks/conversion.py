@@ -36,7 +36,8 @@ from modelyard.plans.clicks.features import (
     raw_examples,
     read_clicks,
 )
-from modelyard.plans.clicks.ingest import load_deliveries, stored_lines
+from modelyard.plans.clicks.ingest import HEADINGS, load_deliveries, stored_lines
+from modelyard.sources.csv_files import Headings
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
 from modelyard.storage import Folder, materialize, small_table
@@ -140,6 +141,7 @@ def click_files_to_submission(
     test_path: str,
     *,
     out_dir: str | None = None,
+    headings: Headings = HEADINGS,
     trees: BoostedTrees = WEIGHTED,
     patience: int = PATIENCE,
 ) -> DataFrame:
@@ -149,7 +151,7 @@ def click_files_to_submission(
     ``test``, and the last three have a ``probability``. A rejected test line stays in the submission, without one.
     """
     out = Folder.for_job(spark, "click_files_to_submission", out_dir)
-    load_deliveries(out, train_path, test_path)
+    load_deliveries(out, train_path, test_path, headings)
     stopped, _, drawn = _fit_weighted(read_clicks(spark, out.root), trees, patience, out)
     tested = click_boosted_scoring(spark, out.root, out.path("model"), out_dir=out.path("scoring"))
     scored = union_rows([stopped.model.probability(drawn, "is_attributed"), tested.withColumn("split", F.lit(TEST))])

@@ -12,14 +12,15 @@ from pyspark.sql.types import StructType
 from modelyard.operators.reshaping import union_rows
 from modelyard.plans.clicks.features import RAW_FEATURES
 from modelyard.session import concurrently
-from modelyard.sources.csv_files import MALFORMED, parse_csv_lines
+from modelyard.sources.csv_files import MALFORMED, Headings, parse_csv_lines
 from modelyard.sources.tables import SCHEMAS
-from modelyard.sources.text_files import read_numbered_lines
+from modelyard.sources.text_files import read_headed_lines
 from modelyard.storage import Folder, materialize, small_table
 
 _CLICK_FIELDS = "ip long, app int, device int, os int, channel int, click_time timestamp_ntz"
 TRAIN_FILE_SCHEMA = f"{_CLICK_FIELDS}, attributed_time timestamp_ntz, is_attributed int"
 TEST_FILE_SCHEMA = f"click_id long, {_CLICK_FIELDS}"
+HEADINGS: Headings = {"id": "click_id"}
 
 LOADED, REJECTED = "ad_clicks.parquet", "rejected_clicks"
 _STORED_SCHEMA = f"{SCHEMAS['ad_clicks']}, row_no long, reason string, line_text string, click_date date"
@@ -29,13 +30,16 @@ _FIRST_TRAIN_ID = -(1 << 53)
 _IDS_PER_DELIVERY = 1 << 38
 
 
-def ingest_clicks(spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None) -> DataFrame:
+def ingest_clicks(
+    spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None, headings: Headings = HEADINGS
+) -> DataFrame:
     """Load click CSV files by day, set aside rows that can't be model input, and count what is stored.
 
     ``out_dir`` then holds ``ad_clicks`` for the other jobs, and ``rejected_clicks``, each with its ``reason``.
+    Each file's columns are found by its own header, and those that aren't needed are skipped.
     """
     out = Folder.for_job(spark, "ingest_clicks", out_dir)
-    load_deliveries(out, train_path, test_path)
+    load_deliveries(out, train_path, test_path, headings)
     loaded = F.col("reason").isNull()
     return stored_lines(out).groupBy("is_test", "click_date").agg(
         F.count_if(loaded).alias("n_loaded"),
@@ -45,14 +49,14 @@ def ingest_clicks(spark: SparkSession, train_path: str, test_path: str, *, out_d
     )
 
 
-def load_deliveries(out: Folder, train_path: str, test_path: str) -> None:
+def load_deliveries(out: Folder, train_path: str, test_path: str, headings: Headings = HEADINGS) -> None:
     """Store the files of each path as a numbered ``delivery``, which is a folder of its own in both tables.
 
     Loading a path again, however it is spelled, replaces that delivery whole and gives its lines the same ids.
     Late clicks from a new path leave all others alone.
     """
     loads = [
-        partial(_load, out, path, is_test, _delivery_number(out, path))
+        partial(_load, out, path, is_test, _delivery_number(out, path), headings)
         for path, is_test in [(train_path, False), (test_path, True)]
     ]
     concurrently(out.spark, loads)
@@ -67,9 +71,9 @@ def header_line(is_test: bool) -> str:
     return ",".join(StructType.fromDDL(TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA).names)
 
 
-def parse_clicks(lines: DataFrame, is_test: bool) -> DataFrame:
-    """Add the fields of each ``line_text``, and the ``reason`` why it can't be model input, if there is one."""
-    rows = parse_csv_lines(lines, TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA)
+def parse_clicks(lines: DataFrame, is_test: bool, headings: Headings = HEADINGS) -> DataFrame:
+    """Add the fields of each numbered line, and the ``reason`` why it can't be model input, if there is one."""
+    rows = parse_csv_lines(lines, TEST_FILE_SCHEMA if is_test else TRAIN_FILE_SCHEMA, headings)
     needed = [*(["click_id"] if is_test else []), *RAW_FEATURES, "click_time"]
     reasons = [F.when(F.col(MALFORMED), "malformed record")]
     reasons += [F.when(F.col(name).isNull(), f"missing {name}") for name in needed]
@@ -91,9 +95,9 @@ def _delivery_number(out: Folder, path: str) -> int:
     return number
 
 
-def _load(out: Folder, path: str, is_test: bool, delivery: int) -> None:
-    lines = read_numbered_lines(out.spark, path, header=header_line(is_test)).withColumnRenamed("line_no", "row_no")
-    rows = parse_clicks(lines, is_test)
+def _load(out: Folder, path: str, is_test: bool, delivery: int, headings: Headings) -> None:
+    lines = parse_clicks(read_headed_lines(out.spark, path), is_test, headings)
+    rows = lines.where("line_no IS NOT NULL").drop("file").withColumnRenamed("line_no", "row_no")
     if is_test:
         absent = {"attributed_time": "timestamp_ntz", "is_attributed": "int"}
         rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})

@@ -12,7 +12,8 @@ from modelyard.operators.reshaping import named
 from modelyard.operators.sampling import batch_number
 from modelyard.plans.clicks.conversion import RAW_TASK, score_clicks
 from modelyard.plans.clicks.features import RAW_FEATURES, raw_examples, read_clicks
-from modelyard.plans.clicks.ingest import header_line, parse_clicks
+from modelyard.plans.clicks.ingest import HEADINGS, parse_clicks
+from modelyard.sources.csv_files import Headings
 from modelyard.sources.tables import SCHEMAS, train_rows, unlabelled_rows
 from modelyard.sources.text_files import locate_lines, number_lines
 from modelyard.storage import Folder, materialize
@@ -108,6 +109,7 @@ def stream_learning(
     inbox: str,
     *,
     out_dir: str | None = None,
+    headings: Headings = HEADINGS,
     file_number: str = FILE_NUMBER,
     chunk_rows: int = CHUNK_ROWS,
     files_per_batch: int = FILES_PER_BATCH,
@@ -123,7 +125,7 @@ def stream_learning(
     rejected = BatchTable(out, "rejected_lines", "file_no int, line_no long, reason string, line_text string")
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        clicks = parse_clicks(number_lines(batch, header_line(is_test=False), per_file=True), is_test=False)
+        clicks = parse_clicks(number_lines(batch, header=True, per_file=True), is_test=False, headings=headings)
         derived = {
             "file_no": F.regexp_extract(F.url_decode("file"), file_number, 1).try_cast("int"),
             "chunk_no": batch_number(F.col("line_no") - 1, chunk_rows).cast("int"),

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.reshaping import union_rows
 from modelyard.session import concurrently
-from modelyard.sources.pixel_files import read_pixel_table
+from modelyard.sources.csv_files import Headings
+from modelyard.sources.pixel_files import HEADINGS, read_pixel_table
 from modelyard.storage import Folder, materialize
 
 
-def ingest_digits(spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None) -> DataFrame:
+def ingest_digits(
+    spark: SparkSession, train_path: str, test_path: str, *, out_dir: str | None = None, headings: Headings = HEADINGS
+) -> DataFrame:
     """Load image CSV files with one field per pixel as numbered rows with one pixel list each.
 
     The whole images become ``digit_images``, which the other jobs read; an ``image_id`` follows from the file set
@@ -21,7 +24,7 @@ def ingest_digits(spark: SparkSession, train_path: str, test_path: str, *, out_d
     """
 
     def read(path: str, is_test: bool) -> DataFrame:
-        parsed = read_pixel_table(spark, path, labelled=not is_test).withColumn("is_test", F.lit(is_test))
+        parsed = read_pixel_table(spark, path, not is_test, headings).withColumn("is_test", F.lit(is_test))
         return materialize(parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
 
     out = Folder.for_job(spark, "ingest_digits", out_dir)

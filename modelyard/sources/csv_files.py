@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +16,8 @@ from modelyard.operators.ordering import head
 from modelyard.operators.profiles import per_column
 from modelyard.operators.reshaping import union_rows
 from modelyard.session import concurrently
-from modelyard.sources.csv_records import Records, unquoted
-from modelyard.storage import small_table
+from modelyard.sources.csv_records import Records, fields_of, layouts_of, unquoted
+from modelyard.storage import materialize, small_table
 
 MALFORMED = "malformed"
 MISSING_MARKERS = ("", "NA")
@@ -27,6 +27,8 @@ NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_LAYOUT = "header array<string>, width int, places array<int>"
+
 Headings = Mapping[str, str]
 """For headings that aren't their column's name, that name. Any other name, such as an empty one, skips a heading."""
 
@@ -73,18 +75,52 @@ def find_columns(header: Sequence[str], names: Sequence[str], headings: Headings
     return [places[name.lower()] for name in names]
 
 
-def parse_csv_lines(lines: DataFrame, schema: str, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Add the typed fields of each ``line_text``, and whether it is ``malformed``.
+def arrange_fields(lines: DataFrame, places_in: Callable[[list[str], str], list[int]]) -> DataFrame:
+    """Add to numbered lines of CSV files the ``record`` of their wanted fields, and whether they are ``ragged``.
+
+    Each file's header is its line without a ``line_no``. From it and the file's name, ``places_in`` tells where the
+    wanted fields are. A line that has just these, in order, is its own record and isn't looked into. Any other is
+    ragged if it has another width than its header.
+    """
+    header = F.transform(fields_of(F.col("line_text")), unquoted).alias("header")
+    headers = materialize(lines.where("line_no IS NULL").select("file", header))
+    layouts = [
+        {"header": names, "width": len(names), "places": places}
+        for file, names in layouts_of(headers).items()
+        if (places := places_in(names, file)) != list(range(len(names)))
+    ]
+    as_given = F.struct(F.col("line_text").alias("record"), F.lit(False).alias("ragged"))
+    if not layouts:
+        return lines.withColumns({name: as_given[name] for name in ("record", "ragged")})
+
+    def arranged(fields: Column) -> Column:
+        record = F.array_join(F.transform("places", lambda place: F.get(fields, place)), ",", "")
+        return F.struct(record.alias("record"), (F.size(fields) != F.col("width")).alias("ragged"))
+
+    by_header = small_table(lines.sparkSession, layouts, _LAYOUT)
+    placed = Lookup.of(headers.join(by_header, "header").drop("header")).attach(lines, ["file"])
+    # As a function's argument, a line is split once and not again for each place.
+    rearranged = F.transform(F.array(fields_of(F.col("line_text"))), arranged)
+    return placed.select(*lines.columns, F.inline(F.when(F.isnull("places"), F.array(as_given)).otherwise(rearranged)))
+
+
+def parse_csv_lines(
+    lines: DataFrame, schema: str, headings: Headings | None = None, missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Add the typed fields of each numbered line, found by its file's header, and whether it is ``malformed``.
 
-    That is a record of the wrong width, or with a field that isn't of its type. Its readable fields are kept.
+    That is a record of the wrong width, or with a field that isn't of its type. Its readable fields are kept. A column
+    that a file lacks is an error.
     """
     fields = StructType.fromDDL(schema)
+    records = arrange_fields(lines, lambda header, file: find_columns(header, fields.names, headings, file))
     options = {"escape": DIALECT["escape"], "columnNameOfCorruptRecord": MALFORMED}
-    split = lines.withColumn("_record", F.from_csv("line_text", _as_text([*fields.names, MALFORMED]).toDDL(), options))
-    texts = {name: _unless_missing(F.col("_record")[name], missing) for name in fields.names}
+    split = records.withColumn("record", F.from_csv("record", _as_text([*fields.names, MALFORMED]).toDDL(), options))
+    texts = {name: _unless_missing(F.col("record")[name], missing) for name in fields.names}
     typed = {field.name: texts[field.name].try_cast(field.dataType) for field in fields}
     unreadable = F.array_contains(F.array(*(texts[name].isNotNull() & typed[name].isNull() for name in typed)), True)
-    return split.withColumns({**typed, MALFORMED: F.col("_record")[MALFORMED].isNotNull() | unreadable}).drop("_record")
+    malformed = F.col("ragged") | F.col("record")[MALFORMED].isNotNull() | unreadable
+    return split.withColumns({**typed, MALFORMED: malformed}).drop("record", "ragged")
 
 
 def read_prefix(spark: SparkSession, path: str, schema: StructType | str, n: int, order_by: str) -> DataFrame:
@@ -150,7 +186,7 @@ def _columns(
     if len(layouts) == 1:
         rows = rows.withColumns({name: F.lit(layouts[0][name]) for name in ("width", "places")})
     else:
-        by_header = small_table(rows.sparkSession, layouts, "header array<string>, width int, places array<int>")
+        by_header = small_table(rows.sparkSession, layouts, _LAYOUT)
         rows = Lookup.of(records.headers.join(by_header, "header").drop("header")).attach(rows, ["file"])
     failure = F.raise_error(F.format_string("record %d of %s doesn't have %d fields", "record_no", "file", "width"))
     if strict:

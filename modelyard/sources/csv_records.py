@@ -59,10 +59,7 @@ class Records:
         inner = known.select("file", "earlier", "ends", "text").mapInArrow(_inner_records, _RECORD)
         sizes = edges.groupBy("file").agg((F.max("record_no") - 1).alias("records"))
         headers = _split(edges.where("record_no = 0")).select("file", F.transform("fields", unquoted).alias("header"))
-        different = headers.groupBy("header").agg(F.min("file")).take(MAX_LAYOUTS + 1)
-        if len(different) > MAX_LAYOUTS:
-            raise ValueError(f"the files in {path} begin in over {MAX_LAYOUTS} ways; do they have headers?")
-        layouts = dict(sorted((file, header) for header, file in different))
+        layouts = layouts_of(headers)
         return cls(_split(inner.union(edges.where("record_no > 0"))), headers.join(sizes, "file"), layouts)
 
     def first_header(self) -> tuple[str, list[str]]:
@@ -79,6 +76,19 @@ class Records:
         return placed.withColumn("row_no", F.col("row_no") + F.col("record_no"))
 
 
+def layouts_of(headers: DataFrame) -> dict[str, list[str]]:
+    """The different values of ``header``, each under the first ``file`` that has it."""
+    different = headers.groupBy("header").agg(F.min("file")).take(MAX_LAYOUTS + 1)
+    if len(different) > MAX_LAYOUTS:
+        raise ValueError(f"files such as {different[0][1]} begin in over {MAX_LAYOUTS} ways; do they have headers?")
+    return dict(sorted((file, header) for header, file in different))
+
+
+def fields_of(record: Column) -> Column:
+    """A record's fields, which still have their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+
+
 def unquoted(field: Column) -> Column:
     """A field's text, without the quotes around it and with doubled quotes made single."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -164,5 +174,4 @@ def _inner_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _split(records: DataFrame) -> DataFrame:
     trimmed = records.withColumn("record", F.btrim(F.col("record").cast("string"), F.lit("\r\n")))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD), 1)
-    return trimmed.where("record != ''").select("file", "record_no", fields.alias("fields"))
+    return trimmed.where("record != ''").select("file", "record_no", fields_of(F.col("record")).alias("fields"))

@@ -8,26 +8,39 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import MAX_GREY
 from modelyard.functions.strings import first_item
 from modelyard.operators.images import PIXELS
-from modelyard.sources.text_files import read_numbered_lines
+from modelyard.sources.csv_files import Headings, arrange_fields, find_columns
+from modelyard.sources.text_files import read_headed_lines
 
+HEADINGS: Headings = {"digit": "label"}
+_PIXEL_NAMES = [f"pixel{place}" for place in range(PIXELS)]
 
-def read_pixel_table(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """``row_no``, ``digit`` and ``pixels`` of every data line; a labelled line starts with its digit, or none.
+
+def read_pixel_table(spark: SparkSession, path: str, labelled: bool, headings: Headings = HEADINGS) -> DataFrame:
+    """``row_no``, ``digit`` and ``pixels`` of every data line. A labelled line may leave its digit empty.
+
+    If a file's header has all of ``pixel0`` to ``pixel783``, these and the ``label`` are found by their headings, and
+    other columns are skipped. Under any other header, a line holds the label, if any, and then the pixels.
 
     A line that isn't a whole image keeps its number, its ``line_text`` and a ``reason``, which is otherwise null.
     """
-    line = F.col("line_text")
+
+    def places_in(header: list[str], file: str) -> list[int]:
+        if not {headings.get(heading, heading).lower() for heading in header}.issuperset(_PIXEL_NAMES):
+            return list(range(len(header)))
+        return find_columns(header, ["label", *_PIXEL_NAMES] if labelled else _PIXEL_NAMES, headings, file)
+
+    line = F.col("record")
     label = F.nullif(first_item(line), F.lit("")) if labelled else F.lit(None).cast("string")
     fields = F.substr(line, F.instr(line, ",") + 1) if labelled else line
     # Read as a JSON list, the fields are parsed in place, several times faster than by splitting and casting.
     listed = F.concat(F.lit("["), F.when(~fields.contains("]"), fields), F.lit("]"))
     pixels = F.from_json(listed, "array<int>", {"allowNumericLeadingZeros": "true"})
-    lines = read_numbered_lines(spark, path, header=True)
+    lines = arrange_fields(read_headed_lines(spark, path), places_in).where("line_no IS NOT NULL")
     parsed = lines.withColumns({"digit": label.try_cast("int"), "pixels": pixels})
     # The last test is null, and so fails, if any pixel is.
     is_grey = (F.array_min("pixels") >= 0) & (F.array_max("pixels") <= MAX_GREY) & ~F.array_contains("pixels", -1)
     reason = (
-        F.when(F.array_size("pixels") != PIXELS, f"not {PIXELS} pixels")
+        F.when(F.col("ragged") | (F.array_size("pixels") != PIXELS), f"not {PIXELS} pixels")
         .when(~F.coalesce(is_grey, F.lit(False)), "a pixel is not a grey value")
         .when(label.isNotNull() & F.col("digit").isNull(), "the label is not a number")
     )

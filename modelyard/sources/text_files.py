@@ -11,16 +11,17 @@ from modelyard.storage import materialize
 _PIECE = ("file", "offset")
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, header: bool | str = False, line_end: str | None = None
-) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``line_no`` (from 1) and ``line_text`` of text files, in the order of their names.
 
-    With ``header``, the first line of each file is skipped; if it is given as text, any other first line is an
-    error. Without ``line_end``, a line ends at a line feed, a carriage return or both.
+    Without ``line_end``, a line ends at a line feed, a carriage return or both.
     """
-    numbered = number_lines(locate_lines(spark.read.text(path, lineSep=line_end)), header)
-    return numbered.where("line_no IS NOT NULL").drop("file")
+    return number_lines(locate_lines(spark.read.text(path, lineSep=line_end))).drop("file")
+
+
+def read_headed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``line_no`` and ``line_text`` of files that each begin with a header, which has no number."""
+    return number_lines(locate_lines(spark.read.text(path)), header=True)
 
 
 def locate_lines(scan: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def locate_lines(scan: DataFrame) -> DataFrame:
     return scan.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_PIECE, "line_text")
 
 
-def number_lines(located: DataFrame, header: bool | str = False, per_file: bool = False) -> DataFrame:
+def number_lines(located: DataFrame, header: bool = False, per_file: bool = False) -> DataFrame:
     """``file``, ``line_no`` and ``line_text``, numbered through all files or within each. A header has no number.
 
     The lines aren't sorted: each piece of a file is read in order by one task, so a line's number is its place in its
@@ -36,12 +37,8 @@ def number_lines(located: DataFrame, header: bool | str = False, per_file: bool
     """
     # Storing the lines fixes how the files were cut, which two separate scans need not agree on.
     lines = materialize(located.withColumn("arrival", F.monotonically_increasing_id()))
-    skipped = (F.lit(bool(header)) & (F.col("offset") == 0)).cast("int")
+    skipped = (F.lit(header) & (F.col("offset") == 0)).cast("int")
     first, size = F.min("arrival") + skipped, F.count("*") - skipped
-    if isinstance(header, str):
-        unexpected = F.min(F.when(F.col("line_text") != header, F.col("arrival"))) == F.min("arrival")
-        failure = F.raise_error(F.concat("file", F.lit(f" doesn't begin with the header {header}")))
-        size = F.when((F.col("offset") == 0) & unexpected, failure).otherwise(size)
     sizes = lines.groupBy(*_PIECE).agg(first.alias("first"), size.alias("size"))
     # This window has one row per piece, as the list of the scan's own tasks has.
     earlier = F.sum("size").over(Window.partitionBy(["file"] if per_file else []).orderBy(*_PIECE)) - F.col("size")

@@ -23,6 +23,7 @@ from modelyard.plans.texts import ingest_word_vectors, word_vector_load
 from modelyard.plans.trips.features import trip_features
 from modelyard.plans.trips.ingest import ingest_trips
 from modelyard.sources.csv_files import read_csv, read_prefix
+from modelyard.sources.pixel_files import read_pixel_table
 from modelyard.sources.submissions import Template, write_predictions
 from modelyard.sources.tables import read_table
 from modelyard.sources.word_vectors import read_word_vectors
@@ -157,8 +158,23 @@ def test_a_corrected_or_respelled_delivery_replaces_itself(spark, deliver, tmp_p
     *counts, ids = load(deliver("late", f"{header}{good},,0\n"))
     assert counts == [3, 0] and len(ids) == 4
     assert sorted(row.channels_on_ip for row in click_features(spark, out.root).collect()) == [1, 3, 3, 3]
-    with pytest.raises(Exception, match="doesn't begin with the header"):
-        load(deliver("swapped", f"app,ip{header[6:]}{good},,0\n"))
+    with pytest.raises(ValueError, match="no column, or several, for ip;"):
+        load(deliver("renamed", f"address{header[2:]}{good},,0\n"))
+
+
+def test_each_click_file_is_read_by_its_own_header(spark, deliver, out):
+    time = "2024-03-10 02:30:00"
+    usual = f"{CLICK_HEADER},attributed_time,is_attributed\n1,2,3,4,5,{time},,0\n"
+    header = 'Is_Attributed,note,"app",address,device,os,channel,click_time,attributed_time\n'
+    ragged = [f"1,x,2,7,3,4,5,{time}", f"1,x,2,8,3,4,5,{time},,"]
+    train = deliver("train", usual, header + "\n".join([f'1,"a, ""b""",2,"6",3,4,5,{time},', *ragged]), header, usual)
+    test = deliver("test", f"{CLICK_HEADER},click_id\n9,2,3,4,5,{time},40\n")
+    ingest_clicks(spark, train, test, out_dir=out.root, headings={"address": "ip"})
+    clicks = read_clicks(spark, out.root).orderBy("click_id").collect()
+    assert [(row.ip, row.is_attributed) for row in clicks] == [(1, 0), (6, 1), (1, 0), (9, None)]
+    assert {(row.app, row.device, row.os, row.channel) for row in clicks} == {(2, 3, 4, 5)} and clicks[-1][0] == 40
+    rejected = out.read("rejected_clicks").select("row_no", "ip", "reason", "line_text").collect()
+    assert sorted(rejected) == [(3, 7, "malformed record", ragged[0]), (4, 8, "malformed record", ragged[1])]
 
 
 def test_trips_load_once_and_feed_their_jobs(spark, deliver, out):
@@ -200,6 +216,22 @@ def test_images_are_numbered_across_files_and_splits(spark, deliver, out):
     assert sorted(row.row_no for row in out.read("rejected_lines").collect()) == [1, 3, 41, 43, 44]
 
 
+def test_named_pixels_are_found_wherever_they_stand(spark, deliver):
+    names, greys = [f"pixel{place}" for place in range(784)], [place % 251 for place in range(784)]
+
+    def file(*records):
+        return "".join(",".join(map(str, fields)) + "\n" for fields in records)
+
+    backwards = ['"a,b"', *reversed(greys), 7]
+    turned = file(["id", *reversed(names), "digit"], backwards, [*backwards, 0])
+    path = deliver("train", file(["label", *names], [3, *greys]), turned)
+    rows = read_pixel_table(spark, path, labelled=True).orderBy("row_no").collect()
+    assert [row.reason for row in rows] == [None, None, "not 784 pixels"]
+    assert [(row.digit, row.pixels) for row in rows[:2]] == [(3, greys), (7, greys)]
+    with pytest.raises(ValueError, match="no column, or several, for label;"):
+        read_pixel_table(spark, deliver("unnamed", file([*names, "target"], [*greys, 1])), labelled=True)
+
+
 def test_a_repeated_word_keeps_its_last_vector(spark, deliver):
     path = deliver("vectors", "2 2\nzu 9 9\nba 1e-1 -2 \n", "zu 0.5 .25\nzu 1 2 3\n")
     vectors = {row.word: row.vector for row in read_word_vectors(spark, path, dim=2).collect()}
