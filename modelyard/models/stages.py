@@ -244,6 +244,7 @@ class _LearnerParams(HasInputCols, HasLabelCol, HasPredictionCol, HasProbability
     learner = Param(Params._dummy(), "learner", "a forest, boosted trees or a kernel machine", _as_settings)
     keyCol = Param(Params._dummy(), "keyCol", "a column that is unique", TypeConverters.toString)
     width = Param(Params._dummy(), "width", "the length of the input, if that is one array", TypeConverters.toInt)
+    divisor = Param(Params._dummy(), "divisor", "by what that array's values are divided", TypeConverters.toFloat)
 
     @staticmethod
     def describing(learner: Learner, task: Task) -> dict[str, Any]:
@@ -251,8 +252,12 @@ class _LearnerParams(HasInputCols, HasLabelCol, HasPredictionCol, HasProbability
         return {"learner": learner, "keyCol": task.key, "inputCols": list(task.features), "labelCol": task.label}
 
     def getTask(self) -> Task:
-        inputs = self.getInputCols()
-        features = Matrix.of_array(*inputs, self.getOrDefault(self.width)) if self.isSet(self.width) else inputs
+        features = self.getInputCols()
+        if self.isSet(self.width):
+            features = Matrix.of_array(*features, self.getOrDefault(self.width))
+            if self.isSet(self.divisor):
+                divisor = self.getOrDefault(self.divisor)
+                features = features.then(lambda block: block / divisor)
         return Task(self.getOrDefault(self.keyCol), features, self.getLabelCol())
 
     def _types(self) -> tuple[type, type]:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import argmax, rank_classes
+from modelyard.functions.arrays import MAX_GREY, argmax, rank_classes
 from modelyard.models.epochs import HISTORY_SCHEMA, Schedule, Training, train_network
-from modelyard.models.kernels import KernelClassifier, KernelCommittee
-from modelyard.models.learners import Task
+from modelyard.models.kernels import KernelClassifier
 from modelyard.models.networks import softmax
+from modelyard.models.persistence import load_model, save_model
 from modelyard.models.selection import fit_folds, out_of_fold
-from modelyard.operators.images import FilterBank, is_whole, pixel_matrix
+from modelyard.models.stages import LearnerEstimator, LearnerModel, Step
+from modelyard.operators.images import PIXELS, FilterBank, is_whole, pixel_matrix
 from modelyard.operators.joins import attach_columns
 from modelyard.operators.metrics import accuracy, multiclass_metrics
 from modelyard.operators.ordering import add_row_number
@@ -20,6 +22,8 @@ from modelyard.operators.sampling import TEST, folds_of, random_split_of
 from modelyard.plans.digits.features import DIGITS, filters_of, is_labelled, read_images, read_network
 from modelyard.plans.digits.ingest import ingest_digits
 from modelyard.session import concurrently
+from modelyard.sources.csv_files import Headings
+from modelyard.sources.pixel_files import HEADINGS
 from modelyard.sources.submissions import write_predictions
 from modelyard.sources.tables import train_rows, unlabelled_rows
 from modelyard.storage import Folder, materialize, small_table
@@ -29,6 +33,14 @@ FILTERS = (20, 50)
 TWO_PASSES = Schedule(hidden=(), epochs=2, iterations=10, classes=DIGITS)
 
 _HEADER = {"ImageId": "image_no", "Label": "predicted"}
+_PIXEL_TASK = {"keyCol": "image_id", "inputCols": ["pixels"], "width": PIXELS, "divisor": MAX_GREY, "labelCol": "digit"}
+
+
+class WholeImages(Step):
+    """Keeps the images that have all their pixels."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.where(is_whole("pixels"))
 
 
 def digit_kernel_classifier(
@@ -37,15 +49,16 @@ def digit_kernel_classifier(
     """Cross-validate a ten-class kernel classifier on the pixels, and label the test images with a full fit."""
     out = Folder.for_job(spark, "digit_kernel_classifier", out_dir)
     images = read_images(spark, data_dir)
-    fold = folds_of(images.where(is_whole("pixels") & is_labelled()), folds, "image_id", "digit")
+    examples = images.where(is_whole("pixels") & is_labelled())
+    fold = folds_of(examples, folds, "image_id", "digit")
     rows = read_images(spark, data_dir, spread=True).where(is_whole("pixels") & (F.col("is_test") | is_labelled()))
     rows = rows.withColumn("fold", F.when(~F.col("is_test"), fold))
-    committee = fit_folds(rows, _pixel_task(), kernel, folds, also_all=True)
+    committee = fit_folds(rows, LearnerEstimator(**_PIXEL_TASK).getTask(), kernel, folds, also_all=True)
     rows = committee.predict(rows, "predicted", out_of_fold(folds))
     labels = out.write("predictions", rows.select("image_id", "is_test", "fold", "predicted", "digit"))
     per_fold = train_rows(labels).groupBy("fold").agg(accuracy("digit", "predicted").alias("accuracy"))
     last_steps = [
-        lambda: committee.only(folds).save(out.child("model")),
+        lambda: _save(LearnerModel(committee.only(folds), learner=kernel, **_PIXEL_TASK), examples, out),
         lambda: out.write("broken_images", images.where(~is_whole("pixels"))),
         lambda: out.write("fold_accuracy", per_fold),
         lambda: _submit(images, labels, out),
@@ -57,7 +70,7 @@ def digit_kernel_classifier(
 def digit_scoring(spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Label the whole test images with the ``model`` folder of a kernel classifier, reading no train image."""
     images = unlabelled_rows(read_images(spark, data_dir, spread=True))
-    labelled = _label_with_saved(images.where(is_whole("pixels")), Folder(spark, model_dir))
+    labelled = _label_with_saved(images, Folder(spark, model_dir))
     out = Folder.for_job(spark, "digit_scoring", out_dir)
     labels = out.write("predictions", labelled.select("image_id", "is_test", "predicted"))
     _submit(images, labels, out)
@@ -70,6 +83,7 @@ def digit_files_to_submission(
     test_path: str,
     *,
     out_dir: str | None = None,
+    headings: Headings = HEADINGS,
     kernel: KernelClassifier = KERNEL,
 ) -> DataFrame:
     """Load pixel CSV files, fit and save the kernel classifier on them, and label all images from the saved copy.
@@ -78,9 +92,10 @@ def digit_files_to_submission(
     it stays in the submission with an empty label.
     """
     out = Folder.for_job(spark, "digit_files_to_submission", out_dir)
-    ingest_digits(spark, train_path, test_path, out_dir=out.root)
+    ingest_digits(spark, train_path, test_path, out_dir=out.root, headings=headings)
     images = out.read("digit_images.parquet")
-    kernel.fit(images.where(is_labelled()), _pixel_task()).save(out.child("model"))
+    examples = images.where(is_labelled())
+    _save(LearnerEstimator(learner=kernel, **_PIXEL_TASK).fit(examples), examples, out)
     lines = union_rows([_label_with_saved(images, out.child("model")), out.read("rejected_lines")])
     accepted = F.col("reason").isNull().alias("accepted")
     labels = out.write("predictions", lines.select("is_test", "row_no", accepted, "image_id", "digit", "predicted"))
@@ -88,12 +103,13 @@ def digit_files_to_submission(
     return labels
 
 
-def _pixel_task() -> Task:
-    return Task("image_id", pixel_matrix("pixels"), "digit")
+def _save(classifier: LearnerModel, examples: DataFrame, out: Folder) -> None:
+    fitted_on = examples.select("image_id", "digit", "pixels")
+    save_model(PipelineModel([WholeImages(), classifier]), out.child("model"), fitted_on)
 
 
 def _label_with_saved(images: DataFrame, saved: Folder) -> DataFrame:
-    return KernelCommittee.load(saved, _pixel_task()).predict(images, "predicted")
+    return load_model(saved).transform(images).withColumn("predicted", F.col("prediction").cast("int"))
 
 
 def digit_network_training(

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.models.forests import fit_imputer
-from modelyard.models.persistence import ModelMismatch
+from modelyard.models.persistence import ModelMismatch, load_model
 from modelyard.plans.clicks import conversion
 from modelyard.plans.clicks.features import RAW_FEATURES
 from modelyard.plans.comments.features import LABELS, comment_sequences
@@ -429,6 +429,12 @@ def test_digit_files_reach_a_submission(spark, small_dir, tmp_path, out):
     again = digit_scoring(spark, out.root, out.path("model"))
     assert sorted(again.collect()) == sorted(result.where("is_test AND accepted").select(again.columns).collect())
 
+    examples = out.read("digit_images.parquet").select("image_id", "digit", "pixels").dropna()
+    model = load_model(out.child("model"), fitted_on=examples)
+    assert model.transform(examples.selectExpr("image_id", "slice(pixels, 1, 700) AS pixels")).isEmpty()
+    with pytest.raises(ModelMismatch, match="was fitted on"):
+        load_model(out.child("model"), fitted_on=examples.where("digit > 0"))
+
 
 def test_digit_network_scores_with_its_best_pass(spark, medium_dir, out):
     rows = beside_input(digit_network_training(spark, medium_dir, out_dir=out.root), medium_dir, "digit_images")
