@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.session import concurrently
-from modelyard.storage import Folder
+from modelyard.storage import Folder, Versions
 
 MANIFEST = "manifest.json"
 
@@ -54,12 +54,18 @@ def save_model(model: PipelineModel, folder: Folder, fitted_on: DataFrame) -> No
     folder.write_json(MANIFEST, {"fit": model.uid, "fitted_on": vars(data), "parts": _digests(folder)})
 
 
+def publish_model(model: PipelineModel, folder: Folder, fitted_on: DataFrame) -> None:
+    """Save a model as the folder's next version. Until that is whole, readers get the one before."""
+    Versions(folder).publish(lambda path: save_model(model, Folder(folder.spark, path), fitted_on))
+
+
 def load_model(folder: Folder, fitted_on: DataFrame | None = None) -> PipelineModel:
-    """Restore a model that :func:`save_model` wrote, also from a copy of its folder.
+    """Restore a saved model, or the current version of a published one, also from a copy of its folder.
 
     Raises ``FileNotFoundError`` if a part is missing, and ``ModelMismatch`` if one was added or exchanged, or if
     ``fitted_on`` is given and isn't the data that the model has learned from.
     """
+    folder = Folder(folder.spark, *Versions(folder).current())
     manifest = folder.read_json(MANIFEST)
     saved, found = manifest["parts"], _digests(folder)
     if foreign := sorted(part for part, digest in found.items() if saved.get(part) != digest):

@@ -192,13 +192,13 @@ class StandardizerModel(FittedStage, HasInputCols, HasOutputCols):
         return Scaler.from_table(folder.read("scaler"))
 
 
-def _as_settings(value: Any) -> dict:
+def as_settings(value: Any) -> dict:
     """A dataclass of settings in the form in which JSON can hold it."""
     return {"kind": type(value).__name__, "settings": asdict(value)} if is_dataclass(value) else dict(value)
 
 
 class _HasTexts(Params):
-    texts = Param(Params._dummy(), "texts", "the Texts that say which columns are read, and how", _as_settings)
+    texts = Param(Params._dummy(), "texts", "the Texts that say which columns are read, and how", as_settings)
 
     def getTexts(self) -> Texts:
         return Texts(**self.getOrDefault(self.texts)["settings"])
@@ -240,25 +240,33 @@ class VectorPooler(FittedStage, _HasTexts, HasOutputCol):
         return folder.read("vectors", "token_id int, vector array<float>")
 
 
-class _LearnerParams(HasInputCols, HasLabelCol, HasPredictionCol, HasProbabilityCol):
-    learner = Param(Params._dummy(), "learner", "a forest, boosted trees or a kernel machine", _as_settings)
+class HasFeatures(HasInputCols):
+    """The key of a learner's rows, and its input: scalar columns, or one array column with its ``width``."""
+
     keyCol = Param(Params._dummy(), "keyCol", "a column that is unique", TypeConverters.toString)
     width = Param(Params._dummy(), "width", "the length of the input, if that is one array", TypeConverters.toInt)
     divisor = Param(Params._dummy(), "divisor", "by what that array's values are divided", TypeConverters.toFloat)
 
-    @staticmethod
-    def describing(learner: Learner, task: Task) -> dict[str, Any]:
-        """The parameters for a task whose features are columns."""
-        return {"learner": learner, "keyCol": task.key, "inputCols": list(task.features), "labelCol": task.label}
-
-    def getTask(self) -> Task:
+    def getFeatures(self) -> Sequence[str] | Matrix:
         features = self.getInputCols()
         if self.isSet(self.width):
             features = Matrix.of_array(*features, self.getOrDefault(self.width))
             if self.isSet(self.divisor):
                 divisor = self.getOrDefault(self.divisor)
                 features = features.then(lambda block: block / divisor)
-        return Task(self.getOrDefault(self.keyCol), features, self.getLabelCol())
+        return features
+
+
+class _LearnerParams(HasFeatures, HasLabelCol, HasPredictionCol, HasProbabilityCol):
+    learner = Param(Params._dummy(), "learner", "a forest, boosted trees or a kernel machine", as_settings)
+
+    @staticmethod
+    def describing(learner: Learner, task: Task) -> dict[str, Any]:
+        """The parameters for a task whose features are columns."""
+        return {"learner": learner, "keyCol": task.key, "inputCols": list(task.features), "labelCol": task.label}
+
+    def getTask(self) -> Task:
+        return Task(self.getOrDefault(self.keyCol), self.getFeatures(), self.getLabelCol())
 
     def _types(self) -> tuple[type, type]:
         return _KINDS[self.getOrDefault(self.learner)["kind"]]

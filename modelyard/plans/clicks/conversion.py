@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.categories import UNKNOWN, indicator
 from modelyard.models.boosting import HISTORY_SCHEMA, StoppedBoosting, boost_until_stale
-from modelyard.models.epochs import Schedule, Training, train_network
+from modelyard.models.epochs import Schedule
 from modelyard.models.learners import Task
 from modelyard.models.logistic import fit_logistic
-from modelyard.models.persistence import load_model, load_pipeline, save_model
+from modelyard.models.network_stages import PIPELINE, NetworkEstimator
+from modelyard.models.persistence import load_model, load_pipeline, publish_model, save_model
 from modelyard.models.selection import add_fold_metric, fit_folds
 from modelyard.models.stages import LearnerModel, RareCodeModel, Step
 from modelyard.models.trees import BoostedTrees, TreeCommittee, feature_importance
@@ -70,6 +71,13 @@ class ClickContext(Step):
         return add_click_context(dataset)
 
 
+class MissingCodes(Step):
+    """Gives a missing code the value -1."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.fillna(UNKNOWN, list(RAW_FEATURES))
+
+
 def click_conversion_boosted(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, trees: BoostedTrees = BOOSTED
 ) -> DataFrame:
@@ -216,7 +224,7 @@ def click_conversion_network(
     """
     out = Folder.for_job(spark, "click_conversion_network", out_dir)
     saved = out.child("model", instead=model_dir)
-    examples, features = raw_examples(read_clicks(spark, data_dir)), RAW_TASK.matrix()
+    examples = raw_examples(read_clicks(spark, data_dir))
     if score_only:
         rows = unlabelled_rows(examples).withColumn("split", F.lit(TEST))
     else:
@@ -225,9 +233,9 @@ def click_conversion_network(
         split = random_split_of(train_rows(examples), lambda _: n_fit, "click_id", seed)
         rows = examples.withColumn("split", F.when(F.col("is_test"), TEST).otherwise(split))
         schedule = replace(NETWORK, iterations=iterations, rate=rate, batch_size=batch_size, seed=seed)
-        train_network(rows, "click_id", features, ["label"], schedule, saved)
+        _fit_network(rows, schedule, saved)
 
-    probability = Training.load(saved).network.probabilities(features).to_column()[0]
+    rows, probability = load_model(saved.child(PIPELINE)).transform(rows), F.col("probability")[1].cast("float")
     scored = out.write("predictions", rows.select("click_id", "is_test", "split", probability.alias("probability")))
     if not score_only:
         held_out = rows.where(F.col("split") == VALID).select("label", probability.alias("probability"))
@@ -236,6 +244,13 @@ def click_conversion_network(
     return scored
 
 
+def _fit_network(rows: DataFrame, schedule: Schedule, saved: Folder) -> None:
+    task = {"keyCol": "click_id", "inputCols": list(RAW_FEATURES), "labelCols": ["label"]}
+    network = NetworkEstimator(schedule=schedule, checkpointDir=saved.root, **task).fit(rows)
+    fitted_on = rows.where(F.col("split") == FIT).select("click_id", *RAW_FEATURES, "label")
+    publish_model(PipelineModel([MissingCodes(), network]), saved.child(PIPELINE), fitted_on)
+
+
 def fit_click_scorer(clicks: DataFrame, with_hour: bool = False) -> PipelineModel:
     """A tree that brings its own preparation, and so needs nothing but one raw click to score it."""
     inputs = {f"{name}_input": f"coalesce({name}, {UNKNOWN})" for name in RAW_FEATURES}

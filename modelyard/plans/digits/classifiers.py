@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import MAX_GREY, argmax, rank_classes
-from modelyard.models.epochs import HISTORY_SCHEMA, Schedule, Training, train_network
+from modelyard.models.epochs import HISTORY_SCHEMA, Schedule, train_network
 from modelyard.models.kernels import KernelClassifier
-from modelyard.models.networks import softmax
-from modelyard.models.persistence import load_model, save_model
+from modelyard.models.network_stages import PIPELINE, ImageFilters, NetworkModel
+from modelyard.models.networks import Network, softmax
+from modelyard.models.persistence import load_model, publish_model, save_model
 from modelyard.models.selection import fit_folds, out_of_fold
 from modelyard.models.stages import LearnerEstimator, LearnerModel, Step
 from modelyard.operators.images import PIXELS, FilterBank, is_whole, pixel_matrix
@@ -18,7 +19,7 @@ from modelyard.operators.joins import attach_columns
 from modelyard.operators.metrics import accuracy, multiclass_metrics
 from modelyard.operators.ordering import add_row_number
 from modelyard.operators.reshaping import union_rows
-from modelyard.operators.sampling import TEST, folds_of, random_split_of
+from modelyard.operators.sampling import FIT, TEST, folds_of, random_split_of
 from modelyard.plans.digits.features import DIGITS, filters_of, is_labelled, read_images, read_network
 from modelyard.plans.digits.ingest import ingest_digits
 from modelyard.session import concurrently
@@ -122,7 +123,8 @@ def digit_network_training(
 ) -> DataFrame:
     """Train a ten-class head on two fixed convolution stages, and label the images with its best pass.
 
-    A random tenth of the labelled images tests each pass, which is also saved as a checkpoint.
+    A random tenth of the labelled images tests each pass, which is also saved as a checkpoint. The best is published
+    with the filters, for ``digit_network_scoring``.
     A run that was stopped resumes from its last checkpoint if its ``model`` folder is given as ``model_dir``.
     """
     out = Folder.for_job(spark, "digit_network_training", out_dir)
@@ -131,12 +133,14 @@ def digit_network_training(
     split = F.when(F.col("is_test"), TEST).otherwise(random_split_of(labelled_ids, 0.9, "image_id", schedule.seed))
     usable = is_whole("pixels") & (F.col("is_test") | is_labelled())
 
-    features = FilterBank.random(FILTERS, seed=schedule.seed).features(pixel_matrix("pixels", signed=True))
+    filters = FilterBank.random(FILTERS, seed=schedule.seed)
+    features = filters.features(pixel_matrix("pixels", signed=True))
     examples = images.where(usable).withColumn("split", split)
     training = train_network(examples, "image_id", features, ["digit"], schedule, saved)
-    best = training if training.best_epoch == len(training.history) else Training.load(saved, training.best_epoch)
+    best = training.best_network(saved)
+    _publish_network(filters, best, examples.where(F.col("split") == FIT), saved)
 
-    probabilities = best.network.class_probabilities(features).to_column("double").alias("probabilities")
+    probabilities = best.class_probabilities(features).to_column("double").alias("probabilities")
     rows = read_images(spark, data_dir, spread=True).where(usable)
     scored = rows.select("image_id", "is_test", split.alias("split"), probabilities)
     labels = out.write("predictions", scored.withColumn("predicted", argmax("probabilities")))
@@ -146,6 +150,28 @@ def digit_network_training(
     return labels.withColumn("best_pass", F.lit(training.best_epoch - 1))
 
 
+def digit_network_scoring(
+    spark: SparkSession, data_dir: str, model_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Label the whole test images with the ``model`` folder of a trained network, reading no train image."""
+    images = unlabelled_rows(read_images(spark, data_dir, spread=True))
+    scored = load_model(Folder(spark, model_dir).child(PIPELINE)).transform(images)
+    labelled = scored.select("image_id", "is_test", "probabilities", argmax("probabilities").alias("predicted"))
+    out = Folder.for_job(spark, "digit_network_scoring", out_dir)
+    labels = out.write("predictions", labelled)
+    _submit(images, labels, out)
+    return labels.drop("is_test")
+
+
+def _publish_network(filters: FilterBank, head: Network, examples: DataFrame, saved: Folder) -> None:
+    stages = [
+        WholeImages(),
+        ImageFilters(filters, inputCol="pixels", outputCol="responses"),
+        NetworkModel(head, inputCols=["responses"], width=filters.width, probabilityCol="probabilities"),
+    ]
+    publish_model(PipelineModel(stages), saved.child(PIPELINE), examples.select("image_id", "digit", "pixels"))
+
+
 def digit_saved_network_scoring(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rank the ten digits for every test image with a network that was trained elsewhere."""
     out = Folder.for_job(spark, "digit_saved_network_scoring", out_dir)
