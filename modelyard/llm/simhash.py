@@ -19,11 +19,10 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from modelyard.functions import quoted
 from modelyard.llm import arrays
 from modelyard.llm.components import connected_components, relabel, stars
 from modelyard.llm.corpus import add_computed, keyed_texts, text_or_empty, unused_names
+from modelyard.llm.span_hashes import xxh64_of_spans
 from modelyard.llm.words import Words
 from modelyard.operators.joins import Lookup
 from modelyard.storage import materialize, materialize_measured
@@ -173,9 +173,7 @@ def _shingle_hashes(words: Words, width: int, seed: int) -> tuple[np.ndarray, np
     widths = np.clip(words.counts, 1, width)
     firsts = arrays.ranges(words.bounds[:-1], words.counts - widths + 1)
     text_of, (data, offsets) = words.text_of[firsts], arrays.contents(words.spaced)
-    spans = map(slice, offsets[firsts].tolist(), (offsets[firsts + widths[text_of]] - 1).tolist())
-    digests = map(xxhash.xxh64_intdigest, map(data.tobytes().__getitem__, spans), repeat(seed))
-    return np.fromiter(digests, "<u8", len(firsts)), text_of
+    return xxh64_of_spans(data, offsets[firsts], offsets[firsts + widths[text_of]] - 1, seed), text_of
 
 
 def _intact_masks(radius: int, groups: float) -> list[int]:
