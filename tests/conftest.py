@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from modelyard.session import BROADCAST_BYTES, SINGLE_TASK_ROWS, build_session
+from modelyard.session import BROADCAST_BYTES, SINGLE_TASK_ROWS, SPARK_ML_TREE_ROWS, build_session
 from modelyard.storage import Folder
 from tests.odd_tables import write_odd_tables
 
@@ -62,6 +62,14 @@ def as_if_huge(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def binned_trees(spark):
+    """Grow the trees of small tables in the way that is meant for large ones."""
+    spark.conf.set(SPARK_ML_TREE_ROWS, "0")
+    yield
+    spark.conf.unset(SPARK_ML_TREE_ROWS)
+
+
 @pytest.fixture(params=["small", "huge"])
 def any_size(request):
     """Run a test on both sides of the size checks."""
