@@ -29,3 +29,13 @@ def test_large_sums_are_added_up_in_bounded_slices(numbers, monkeypatch):
     with Examples.pack(numbers, "id", [Matrix.of_columns(["id"])], partitions=5) as examples:
         rows, sums = examples.total(lambda ids: (len(ids), ids.sum(dtype=float) * grid), grid.size)
     assert rows == 200 and (sums == sum(range(200)) * grid).all()
+
+
+def test_the_application_gets_one_sum_per_pass_of_a_large_model(numbers, monkeypatch):
+    join, collected = examples_module._joined_slices, []
+    monkeypatch.setattr(examples_module, "_COLLECTED_CELLS", 4)
+    monkeypatch.setattr(examples_module, "_joined_slices", lambda got, n: collected.append(len(got)) or join(got, n))
+    parts = [Matrix.of_columns([name]) for name in ("x", "sign", "one")]
+    with Examples.pack(numbers, "id", parts, partitions=4) as examples:
+        assert fit_margins(examples, np.asarray, hinge_loss(), [1], tolerance=0.01)[0].item() > 0
+    assert set(collected) == {1}
