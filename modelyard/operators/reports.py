@@ -7,11 +7,12 @@ The operators for frequencies, distributions, profiles and trends give the same
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.reshaping import REPEATS, union_rows
@@ -19,6 +20,7 @@ from modelyard.storage import Folder
 
 Build = Callable[..., DataFrame]
 _GROUPING = "grouping_no"
+_ROWS_PER_PIECE = 250_000
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,15 @@ def section(each: Sequence[str], by: Sequence[str] = ()) -> Callable[[Build], Se
     return partial(Section, each=each, by=by)
 
 
-def profile_report(df: DataFrame, sections: Mapping[str, Section], out: Folder) -> dict[str, DataFrame]:
-    """Write every section under its name, scanning ``df`` once, and return them as stored."""
-    tallies = Tallies.of(df, {frozenset([column, *part.by]) for part in sections.values() for column in part.each})
+def profile_report(
+    df: DataFrame, sections: Mapping[str, Section], out: Folder, rows: int | None = None
+) -> dict[str, DataFrame]:
+    """Write every section under its name, scanning ``df`` once, and return them as stored.
+
+    Give the number of ``rows`` if a section looks at a column with nearly as many values, such as an id.
+    """
+    wanted = {frozenset([column, *part.by]) for part in sections.values() for column in part.each}
+    tallies = Tallies.of(df, wanted, rows)
 
     def build(part: Section) -> DataFrame:
         return part(union_rows(tallies.by([*part.by, column]) for column in part.each))
@@ -60,17 +68,38 @@ class Tallies:
     groupings: Mapping[frozenset[str], int]
 
     @classmethod
-    def of(cls, df: DataFrame, wanted: Collection[frozenset[str]]) -> Tallies:
-        """A set that lies within another needs no tally of its own."""
+    def of(cls, df: DataFrame, wanted: Collection[frozenset[str]], rows: int | None = None) -> Tallies:
+        """A set that lies within another needs no tally of its own. Many ``rows`` are tallied piece by piece."""
         widest = sorted(sorted(some) for some in wanted if not any(some < more for more in wanted))
         columns = sorted({name for some in widest for name in some})
-        counts = df.groupingSets(widest, *columns).agg(F.count("*").alias(REPEATS), F.grouping_id().alias(_GROUPING))
-        stored = Folder.for_job(df.sparkSession, "report").write("tallies", counts, by=[_GROUPING])
         # A set's id has one bit per column, which is 1 if the set leaves the column out.
         ids = (sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in some) for some in widest)
-        return cls(stored, dict(zip(map(frozenset, widest), ids)))
+        groupings = dict(zip(map(frozenset, widest), ids))
+        if rows and rows > _ROWS_PER_PIECE:
+            counts = _counts_by_piece(df.select(columns), groupings, math.ceil(rows / _ROWS_PER_PIECE))
+        else:
+            sets = df.groupingSets(widest, *columns)
+            counts = sets.agg(F.count("*").alias(REPEATS), F.grouping_id().alias(_GROUPING))
+        return cls(Folder.for_job(df.sparkSession, "report").write("tallies", counts, by=[_GROUPING]), groupings)
 
     def by(self, columns: Sequence[str]) -> DataFrame:
         """These columns with ``REPEATS``. A combination may stand in several rows."""
         covering = min((some for some in self.groupings if some >= set(columns)), key=len)
         return self.table.where(F.col(_GROUPING) == self.groupings[covering]).select(*columns, REPEATS)
+
+
+def _counts_by_piece(df: DataFrame, groupings: Mapping[frozenset[str], int], pieces: int) -> DataFrame:
+    """Deal the rows into pieces, each of which one task tallies on its own.
+
+    Spark sizes the tasks of an aggregation by compressed bytes, and tallies, being mostly nulls, take some thirty times
+    as much memory. The size of a piece bounds that. Grouping sets would shuffle again, so they are exploded.
+    """
+
+    def entry(some: frozenset[str], number: int) -> Column:
+        values = (F.when(F.lit(name in some), F.col(name)).alias(name) for name in df.columns)
+        return F.struct(*values, F.lit(number).cast("long").alias(_GROUPING))
+
+    dealt = df.withColumn("_piece", F.pmod(F.xxhash64(*df.columns), F.lit(pieces)).cast("int"))
+    entries = F.inline(F.array(*(entry(*grouping) for grouping in groupings.items())))
+    exploded = dealt.repartitionById(pieces, F.col("_piece")).select("_piece", entries)
+    return exploded.groupBy(exploded.columns).agg(F.count("*").alias(REPEATS)).drop("_piece")

@@ -37,7 +37,7 @@ def click_log_report(spark: SparkSession, data_dir: str, *, out_dir: str | None
         "first_rows": lambda: click_file_prefix(spark, data_dir, rows=10),
         "distinct_counts": lambda: click_distinct_counts(spark, data_dir),
     }
-    scans = [partial(profile_report, clicks, sections, out), partial(out.write_all, own_scans)]
+    scans = [partial(profile_report, clicks, sections, out, clicks.count()), partial(out.write_all, own_scans)]
     return concurrently(spark, scans)[0]["top_values"]
 
 
