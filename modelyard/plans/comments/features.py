@@ -47,7 +47,7 @@ def comment_embedded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = read_comments(spark, data_dir)
     encoder = TextEncoder.pretrained(comments, COMMENTS, data_dir)
     encoded, ids = encoder.vocabulary.encode(comments), pad_sequences("ids", COMMENTS.length)
-    embedded = embed_sequences(encoded, "comment_id", ids, Lookup.of(encoder.vectors), encoder.dim)
+    embedded = embed_sequences(encoded, "comment_id", ids, Lookup.of(encoder.vectors), encoder.dim, by_word=True)
     return embedded.select("comment_id", "position", "token_id", "vector")
 
 

@@ -1,7 +1,10 @@
 """Results that are much wider than their input."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from modelyard.operators.embeddings import embed_sequences
+from modelyard.operators.joins import Lookup
 from modelyard.operators.matrices import Matrix
 
 
@@ -17,3 +20,13 @@ def test_wide_vectors_are_computed_a_few_megabytes_at_a_time(spark, monkeypatch)
         wide = Matrix.of_columns(columns).then(lambda block: block[:, :1] + np.arange(1200), 1200)
         ends = spark.range(0, 1000, 1, 1).select("id", wide.to_column()[1199]).collect()
         assert [tuple(row) for row in ends] == [(number, number + 1199) for number in range(1000)]
+
+
+def test_vectors_laid_out_by_word_are_the_same_rows_in_far_fewer_bytes(spark, out):
+    vector = "transform(sequence(1, 100), i -> float(sin(id * 100 + i))) AS vector"
+    vectors = Lookup.of(spark.range(1, 1000).selectExpr("int(id) AS token_id", vector))
+    texts, ids = spark.range(0, 400, 1, 1), F.expr("transform(sequence(1, 50), i -> int(pmod(xxhash64(id, i), 1010)))")
+    plain, packed = (out.write(str(by), embed_sequences(texts, "id", ids, vectors, 100, by)) for by in (False, True))
+    order = [("id", "ascending"), ("position", "ascending")]
+    assert packed.toArrow().sort_by(order).equals(plain.toArrow().sort_by(order))
+    assert out.size_in_bytes("True") < out.size_in_bytes("False") / 2
