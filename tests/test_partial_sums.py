@@ -39,3 +39,13 @@ def test_the_application_gets_one_sum_per_pass_of_a_large_model(numbers, monkeyp
     with Examples.pack(numbers, "id", parts, partitions=4) as examples:
         assert fit_margins(examples, np.asarray, hinge_loss(), [1], tolerance=0.01)[0].item() > 0
     assert set(collected) == {1}
+
+
+def test_a_pass_can_go_through_a_partition_a_few_rows_at_a_time(numbers, monkeypatch):
+    def measure(blocks):
+        sizes = [len(ids) for (ids,) in blocks]
+        return sum(sizes), max(sizes)
+
+    monkeypatch.setattr(examples_module, "_BLOCK_CELLS", 2)
+    with Examples.pack(numbers, "id", [Matrix.of_columns(["id"])], partitions=1) as examples:
+        assert examples.total_by_blocks(measure, 2) == [200, 16]
