@@ -10,6 +10,7 @@ from modelyard.operators.matrices import score_external
 from modelyard.plans.digits.classifiers import digit_saved_network_evaluation, digit_saved_network_scoring
 from modelyard.plans.digits.features import NETWORK_SHAPES, digit_conv_features, digit_kernel_features
 from modelyard.sources.tables import read_table
+from modelyard.sources.submissions import read_predictions
 from tests.compare import read_frame
 
 
@@ -49,7 +50,7 @@ def test_saved_network_scores_every_test_image(spark, small_dir, images, out):
             continue
         np.testing.assert_allclose(row.probabilities, image.probabilities, rtol=1e-9)
         assert row.ranking == list(np.argsort(-image.probabilities, kind="stable")) and row.predicted == row.ranking[0]
-    submission = spark.read.csv(out.path("submission"), header=True)
+    submission = read_predictions(spark, out.path("submission"))
     assert (submission.columns, submission.count()) == (["ImageId", "Label"], len(expected))
 
 
