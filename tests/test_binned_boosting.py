@@ -58,7 +58,9 @@ def test_deep_sampled_trees_stop_early_and_agree_with_a_shorter_fit(points, binn
     short = replace(learner, rounds=stopped.best_round).fit(points.where("split = 'fit'").repartition(5), TASK)
     kept = chances(stopped.model, valid)
     np.testing.assert_allclose(kept, chances(short, valid))
-    assert stopped.valid_auc == pytest.approx(auc([row.label for row in valid.orderBy("id").collect()], kept))
+    # Margins are ranked, since close ones may round to one probability.
+    rows = stopped.model.models[0].transform(valid.withColumn("_features", TASK.vector())).collect()
+    assert stopped.valid_auc == pytest.approx(auc([row.label for row in rows], [row["_raw"][1] for row in rows]))
     assert stopped.valid_auc > 0.7
 
 
