@@ -49,3 +49,9 @@ def test_a_pass_can_go_through_a_partition_a_few_rows_at_a_time(numbers, monkeyp
     monkeypatch.setattr(examples_module, "_BLOCK_CELLS", 2)
     with Examples.pack(numbers, "id", [Matrix.of_columns(["id"])], partitions=1) as examples:
         assert examples.total_by_blocks(measure, 2) == [200, 16]
+
+
+def test_a_pass_reads_its_blocks_without_planning_a_query(numbers, monkeypatch):
+    with Examples.pack(numbers, "id", [Matrix.of_columns(["id"])], partitions=3) as examples:
+        monkeypatch.setattr(type(numbers), "mapInArrow", lambda *_: pytest.fail("the blocks were converted again"))
+        assert examples.total(lambda ids: (len(ids), ids.sum())) == [200, sum(range(200))]
