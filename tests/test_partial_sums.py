@@ -55,3 +55,13 @@ def test_a_pass_reads_its_blocks_without_planning_a_query(numbers, monkeypatch):
     with Examples.pack(numbers, "id", [Matrix.of_columns(["id"])], partitions=3) as examples:
         monkeypatch.setattr(type(numbers), "mapInArrow", lambda *_: pytest.fail("the blocks were converted again"))
         assert examples.total(lambda ids: (len(ids), ids.sum())) == [200, sum(range(200))]
+
+
+def test_models_that_are_done_take_no_part_in_later_passes(numbers, monkeypatch):
+    total, sizes, costs = Examples.total, [], [1e-6, 100]
+    monkeypatch.setattr(Examples, "total", lambda *arguments: sizes.append(arguments[-1]) or total(*arguments))
+    with Examples.pack(numbers, "id", [Matrix.of_columns([name]) for name in ("x", "sign", "one")]) as examples:
+        together = fit_margins(examples, np.asarray, hinge_loss(), costs)
+        assert (sizes[1], sizes[-1]) == (4, 2)
+        alone = [fit_margins(examples, np.asarray, hinge_loss(), [cost]) for cost in costs]
+    np.testing.assert_allclose(together, np.concatenate(alone, axis=1), rtol=1e-4, atol=1e-6)
