@@ -69,3 +69,15 @@ def test_binned_trees_are_saved_and_explained_like_sparks_own(points, binned_tre
     model.save(out)
     np.testing.assert_array_equal(chances(TreeCommittee.load(out, TASK), points), chances(model, points))
     assert sum(row.n_splits for row in feature_importance(out, TASK.features).collect()) == 2 * 3
+
+
+def test_features_with_few_bins_are_counted_together(monkeypatch):
+    generator, bincount, counts = np.random.default_rng(0), np.bincount, []
+    codes = generator.integers([2, 32, 3, 1, 5, 8], size=(4000, 6), dtype=np.uint8).T.copy()
+    terms, leaves = [generator.normal(size=4000), np.ones(4000)], 1 + codes[0]
+    stump = binned.Tree.seedling().split(np.arange(1), binned.Splits(np.arange(1), np.arange(1), np.ones((1, 2, 3))))
+    expected = [[[bincount(feature, term * (leaves == 2), 32) for feature in codes]] for term in terms]
+    monkeypatch.setattr(np, "bincount", lambda *arguments: counts.append(1) or bincount(*arguments))
+    frontier = binned.Frontier(binned.Rule(2, 1, 6, 6, 32, 0), stump, np.array([2]))
+    np.testing.assert_allclose(frontier.tally(codes, terms), expected, atol=1e-10)
+    assert len(counts) == 2 * 2
