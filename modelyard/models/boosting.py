@@ -2,13 +2,14 @@
 
 Spark ML can only stop at the first round that fails to lower a loss, and can't continue a model. But with a
 fixed seed and layout, a longer fit begins with the trees of a shorter one. So a short fit is judged round by
-round, and the full one is grown only if patience hasn't run out by its end.
+round, and the full one is grown only if patience hasn't run out by its end. Trees on a large table can be
+continued, so no round is grown twice there, and none after patience has run out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -46,13 +47,16 @@ def boost_until_stale(df: DataFrame, task: Task, learner: BoostedTrees, patience
     fit, valid = (df.where(F.col("split") == split) for split in (FIT, VALID))
     short = learner.rounds if patience is None else min(learner.rounds, 2 * patience)
     valid_aucs: list[float | None] = []
-    for rounds in sorted({short, learner.rounds}):
-        boosted = replace(learner, rounds=rounds).fit(fit, task)
-        terms = _leaf_terms(boosted, Folder.for_job(df.sparkSession, "boosted_trees"))
-        valid_aucs += _auc_by_round(valid, boosted, terms, range(len(valid_aucs), rounds))
-        best, last = best_and_last_round([auc or 0.0 for auc in valid_aucs], patience) if patience else (rounds, rounds)
-        if last - best == patience:
-            break
+    best = 1
+    with learner.growing(fit, task, short) as after:
+        while len(valid_aucs) < learner.rounds:
+            boosted = after(min(learner.rounds, best + patience) if patience else learner.rounds)
+            terms = _leaf_terms(boosted, Folder.for_job(df.sparkSession, "boosted_trees"))
+            valid_aucs += _auc_by_round(valid, boosted, terms, range(len(valid_aucs), len(terms)))
+            scores = [auc or 0.0 for auc in valid_aucs]
+            best, last = best_and_last_round(scores, patience) if patience else (len(terms), len(terms))
+            if last - best == patience:
+                break
     aucs = zip(_auc_by_round(fit, boosted, terms, range(last)), valid_aucs)
     history = [dict(zip(("round", "fit_auc", "valid_auc"), (number, *both))) for number, both in enumerate(aucs, 1)]
     return StoppedBoosting(TreeCommittee(task, [first_rounds(boosted.models[0], best)]), best, history)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.models import binned, binned_boosting
+from modelyard.models import binned, binned_boosting, boosting
 from modelyard.models.boosting import boost_until_stale
 from modelyard.models.learners import Task
 from modelyard.models.selection import fit_folds
@@ -81,3 +81,13 @@ def test_features_with_few_bins_are_counted_together(monkeypatch):
     frontier = binned.Frontier(binned.Rule(2, 1, 6, 6, 32, 0), stump, np.array([2]))
     np.testing.assert_allclose(frontier.tally(codes, terms), expected, atol=1e-10)
     assert len(counts) == 2 * 2
+
+
+def test_early_stopping_grows_no_round_twice_and_none_too_many(points, binned_trees, monkeypatch):
+    learner, aucs, passes = BoostedTrees(rounds=9, depth=1, rate=0.3, row_share=0.9), [1, 2, 3] + [0] * 6, []
+    expected = chances(replace(learner, rounds=3).fit(points.where("split = 'fit'"), TASK), points)
+    monkeypatch.setattr(boosting, "_auc_by_round", lambda *arguments: [aucs[done] / 4 for done in arguments[-1]])
+    monkeypatch.setattr(binned_boosting, "split_frontiers", lambda *a: passes.append(1) or binned.split_frontiers(*a))
+    stopped = boost_until_stale(points, TASK, learner, patience=2)
+    assert (stopped.best_round, len(stopped.history), len(passes)) == (3, 5, 5)
+    np.testing.assert_array_equal(chances(stopped.model, points), expected)
