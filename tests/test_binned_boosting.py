@@ -91,3 +91,30 @@ def test_early_stopping_grows_no_round_twice_and_none_too_many(points, binned_tr
     stopped = boost_until_stale(points, TASK, learner, patience=2)
     assert (stopped.best_round, len(stopped.history), len(passes)) == (3, 5, 5)
     np.testing.assert_array_equal(chances(stopped.model, points), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, {"positive_weight": 4, "row_share": 0.8}])
+def test_only_the_smaller_of_two_siblings_is_counted(spark, points, monkeypatch, settings):
+    inputs = binned.tree_inputs(points, TASK, [F.col("fold") == 0, F.col("fold") == 1], 0)
+    learner, cuts = BoostedTrees(rounds=2, depth=4, rate=0.3, **settings), binned.cut_points(inputs, 3000, 32)
+    terms = binned_boosting._terms
+
+    def grow(cells_per_task):
+        counted = spark.sparkContext.accumulator(0)
+
+        def counting(*arguments):
+            codes, summands = terms(*arguments)
+            counted.add(codes.shape[1])
+            return codes, summands
+
+        monkeypatch.setattr(binned_boosting, "_terms", counting)
+        monkeypatch.setattr(binned, "_CELLS_PER_TASK", cells_per_task)
+        deep, short = binned_boosting.boost(inputs, cuts, [(learner, 0), (replace(learner, depth=3, rounds=1), 1)])
+        return deep + short, counted.value
+
+    # A level that is too wide for one task is counted in full.
+    (expected, in_full), (trees, by_difference) = grow(8 * 3 * 32 - 1), grow(8 * 3 * 32)
+    assert by_difference < 0.7 * in_full
+    for tree, other in zip(trees, expected, strict=True):
+        np.testing.assert_array_equal(tree[:4], other[:4])
+        np.testing.assert_allclose(tree.totals, other.totals, atol=1e-9)
