@@ -4,7 +4,10 @@ Spark ML runs one job per level of each boosted tree, so the tree jobs are given
 """
 
 import shutil
+import threading
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -198,6 +201,26 @@ def test_a_saved_passenger_model_needs_only_its_folder(spark, small_dir, out):
         survival.passenger_scoring(spark, small_dir, out.root)
 
 
+def test_the_fitted_and_the_restored_voters_score_side_by_side(spark, odd_dir, monkeypatch):
+    both, scoring = threading.Barrier(2, timeout=120), survival.passenger_scoring
+    fit_and_save = survival._fit_and_save
+
+    def after_meeting(action, *arguments, **options):
+        both.wait()
+        return action(*arguments, **options)
+
+    def fit_waiting_jury(*arguments):
+        jury, rows = fit_and_save(*arguments)
+        return SimpleNamespace(transform=partial(after_meeting, jury.transform)), rows
+
+    monkeypatch.setattr(survival, "_fit_and_save", fit_waiting_jury)
+    monkeypatch.setattr(survival, "passenger_scoring", partial(after_meeting, scoring))
+    short = {"forest": replace(survival.FOREST, trees=3), "boosted": replace(survival.BOOSTED, rounds=2)}
+    rows = survival.passenger_saved_model_scoring(spark, odd_dir, age_forest=AGE_FOREST, **short).collect()
+    assert len(rows) == read_table(spark, odd_dir, "passengers").where("is_test").count() > 0
+    assert all(row.before_save == row.predicted for row in rows)
+
+
 def test_passenger_files_with_their_own_headings_reach_a_submission(spark, small_dir, tmp_path, out):
     headed = read_frame(small_dir, "passengers").convert_dtypes().rename(columns={b: a for a, b in HEADINGS.items()})
     headed.query("not is_test").to_csv(train := tmp_path / "train.csv", index=False)
